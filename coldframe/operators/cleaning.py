@@ -1,5 +1,6 @@
 """From delivered rows to staged rows, and from staged rows to lake rows."""
 
+import math
 from datetime import datetime
 from functools import reduce
 
@@ -14,6 +15,14 @@ def stamp_ingest_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumn("ingested_at", F.current_timestamp() if at is None else F.lit(at))
 
 
+def null_non_numbers(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinities, which a SQL table cannot hold, into null."""
+    fractional = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns(
+        {name: F.when(F.abs(column(name)) < math.inf, column(name)) for name in fractional}
+    )
+
+
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Keep the rows with a value in every column. A missing ingestion time costs no row."""
     return rows.where(none_null(rows.drop("ingested_at").columns))

@@ -108,7 +108,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         _with_fields(lines, columns)
         .where(F.assert_true(fits, complaint).isNull())
-        .select(*(column(name).cast(types[name]) for name in columns))
+        .select(*(column(name).cast(types.get(name, "string")) for name in columns))
     )
 
 

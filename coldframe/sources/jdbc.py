@@ -1,15 +1,13 @@
 """Tables in a SQL database, written and read over several connections."""
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql import functions as F
 
-from coldframe.functions.columns import column
+from coldframe.operators.cleaning import null_non_numbers
 from coldframe.session import materialize
 
 SETTINGS_PREFIX = "spark.coldframe.jdbc."
@@ -73,7 +71,7 @@ class SqlTable:
         again when it is retried. The load is therefore counted, and redone if the count is off.
         """
         # Written first, so that the few connections do not throttle the work that makes the rows.
-        ready = materialize(_without_non_numbers(rows), "sql-load")
+        ready = materialize(null_non_numbers(rows), "sql-load")
         expected = ready.count()
         options = {"batchsize": ROWS_PER_CALL, "numPartitions": connections, **self.options}
         for _ in range(LOAD_ATTEMPTS):
@@ -96,10 +94,3 @@ class SqlTable:
         identifier = dialects.get(self.options["url"]).quoteIdentifier(name)
         low, high = self._aggregate(spark, f"MIN({identifier}) AS lo, MAX({identifier}) AS hi")
         return (0, 0) if low is None else (low, high)
-
-
-def _without_non_numbers(rows: DataFrame) -> DataFrame:
-    fractional = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns(
-        {name: F.when(F.abs(column(name)) < math.inf, column(name)) for name in fractional}
-    )
