@@ -4,20 +4,34 @@ Spark's CSV reader knows a single missing-value token, takes ``Infinity`` and ``
 and does not keep the text of a line that it could split. Checking deliveries needs all three.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field texts that stand for a missing value. They match exactly, after unquoting.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
-_FIELD_AFTER_COMMA = r',((?:"[^"]*+"?)*+[^,]*+)'
-_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_WHOLE_NUMBER = r"^ *+[+-]?\d++ *+\z"
+_FIELD = r'(?:"[^"]*+"?)*+[^,]*+'
+_NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
+_WHOLE_NUMBER = r" *+[+-]?\d++ *+"
+
+
+def is_acceptable(line: Column, numeric: Sequence[bool]) -> Column:
+    """Whether a line has no field too many, and a number or a gap in every ``numeric`` one.
+
+    One pattern decides this, so only the few other lines have to be examined field by field.
+    """
+    value = "|".join([_NUMBER, *map(re.escape, MISSING_TOKENS)])
+    number_field = rf'(?>(?:{value}|"(?:{value})")(?=,|\z))'
+    fields = (number_field if is_numeric else _FIELD for is_numeric in numeric)
+    return line.rlike("^" + r"(?:,|\z)".join(fields) + r"\z")
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still quoted. A comma inside a quoted field separates nothing."""
-    respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, ","))
 
 
@@ -31,9 +45,9 @@ def field_text(field: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """Whether the text is a decimal number; sign, exponent and surrounding spaces are allowed."""
-    return text.rlike(_NUMBER)
+    return text.rlike(rf"^{_NUMBER}\z")
 
 
 def is_whole_number(text: Column) -> Column:
     """Whether the text is a number written without a point or an exponent."""
-    return text.rlike(_WHOLE_NUMBER)
+    return ~text.contains(".") & text.rlike(rf"^{_WHOLE_NUMBER}\z")

@@ -6,16 +6,38 @@ A payload holds its *instances*, a list of feature rows, in one of these shapes:
     [{"data": {"instances": [[5.1, 3.5, 1.4, 0.2]]}}]     if "body" is absent, null or empty
     {"instances": [[5.1, 3.5, 1.4, 0.2]]}
     [[5.1, 3.5, 1.4, 0.2]]
+
+The instances are checked as compact JSON text, because a cast would take ``"4"`` and ``true`` for
+numbers.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EMPTY_BODIES = ("null", "{}", "[]", '""')
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 
-def _at(document: Column, path: str) -> Column:
-    return F.try_variant_get(document, path, "variant")
+def is_plain(payload: Column, width: int) -> Column:
+    """Whether the payload is compact rows of numbers, bare or in an envelope with nothing else.
+
+    Most payloads are, and need no parser: :func:`numbers_in` reads them as they stand.
+    """
+    rows = _rows_pattern(width)
+    named = rf'\{{"instances":{rows}\}}'
+    return payload.rlike(rf'^(?:\[\{{"body":{named}\}}\]|{named}|{rows})\z')
+
+
+def is_rows_of_numbers(instances: Column, width: int) -> Column:
+    """Whether compact JSON is a non-empty list of lists of exactly ``width`` numbers."""
+    return instances.rlike(rf"^{_rows_pattern(width)}\z")
+
+
+def numbers_in(text: Column) -> Column:
+    """The numbers of a plain payload or of rows of numbers, row after row, as ``array<float>``."""
+    inside = F.btrim(F.substring_index(text, "[[", -1), F.lit("]}"))
+    numbers = F.split(F.replace(inside, F.lit("],["), F.lit(",")), ",")
+    return numbers.cast("array<double>").cast("array<float>")
 
 
 def parse_sealed(payload: Column) -> Column:
@@ -35,16 +57,20 @@ def unseal(sealed: Column, payload: Column) -> Column:
 
 
 def locate_instances(document: Column) -> Column:
-    """The part of a parsed payload that ought to be its list of instances."""
+    """The part of a parsed payload that ought to be its list of instances, as compact JSON."""
     is_enveloped = F.try_variant_get(document, "$[0]", "struct<>").isNotNull()
     no_body = F.coalesce(F.to_json(_at(document, "$[0].body")).isin(*_EMPTY_BODIES), F.lit(True))
     enveloped = F.coalesce(
         _at(document, "$[0].body.instances"), F.when(no_body, _at(document, "$[0].data.instances"))
     )
     bare = F.coalesce(_at(document, "$.instances"), document)
-    return F.when(is_enveloped, enveloped).otherwise(bare)
+    return F.to_json(F.when(is_enveloped, enveloped).otherwise(bare))
+
+
+def _at(document: Column, path: str) -> Column:
+    return F.try_variant_get(document, path, "variant")
 
 
-def holds_only_numbers(instances: Column) -> Column:
-    """Whether no value is a string or a boolean, both of which a cast would let pass as numbers."""
-    return F.schema_of_variant(instances).rlike("^ARRAY<ARRAY<(BIGINT|DECIMAL|DOUBLE)")
+def _rows_pattern(width: int) -> str:
+    row = rf"\[{_NUMBER}(?:,{_NUMBER}){{{width - 1}}}+\]"
+    return rf"\[{row}(?:,{row})*+\]"

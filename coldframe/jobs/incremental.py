@@ -37,8 +37,7 @@ def append_since_marks(spark: SparkSession, staging: Source, sources: Source, la
 
     # Rows that are staged while the job runs lie beyond the new marks, and wait for the next run.
     reached = dataset.read_parts([marks_part], MARKS_SCHEMA)
-    covered = due.join(reached, "source_id").where("ingested_at <= processed_until").to(staged.schema)
-    dataset.append(clean_staged(covered), base, marks=marks_part)
+    dataset.append(clean_staged(changes.rows_up_to_marks(due, reached)), base, marks=marks_part)
     return dataset.read()
 
 
@@ -57,12 +56,11 @@ def upsert(spark: SparkSession, staging: Source, lake: str) -> DataFrame:
     Returns the whole lake, each row with the ``outcome`` inserted, updated or unchanged.
     """
     complete = drop_incomplete(read_table(spark, staging))
-    winners = changes.latest_versions(complete).drop("ingested_at")
     merged = merge_by_id(
         Dataset(spark, lake),
-        winners.schema,
+        complete.drop("ingested_at").schema,
         complete,
-        lambda stored: changes.overwrite_by_id(stored, winners),
+        lambda stored: changes.overwrite_by_id(stored, complete),
     )
     untouched = merged.untouched.withColumn("outcome", F.lit(changes.UNCHANGED))
     return merged.written.unionByName(untouched)

@@ -8,7 +8,7 @@ and its number of jobs does not grow with the data.
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,9 +20,9 @@ from coldframe.functions.columns import column
 from coldframe.model import kernels
 from coldframe.model.adam import Adam
 from coldframe.model.classifier import Classifier, draw_parameters, standard_widths
-from coldframe.operators.batching import shuffle_rows
-from coldframe.operators.blocks import cached, pack_ordered_shards, pack_random_shards
-from coldframe.operators.examples import is_usable, model_inputs, usable_examples
+from coldframe.operators.batching import scatter_rows, shuffle_rows
+from coldframe.operators.blocks import WHOLE_DATASET, Block, Term, packed
+from coldframe.operators.examples import is_usable, model_inputs, stacked, usable_examples
 from coldframe.schema import feature_columns
 from coldframe.session import shuffle_tasks
 
@@ -30,6 +30,12 @@ from coldframe.session import shuffle_tasks
 MIN_ROWS_PER_TASK = 2048
 INITIAL_DRAWS = 64
 
+# A task trains as many shards side by side as hold about this many feature values.
+VALUES_PER_STACK = 2**19
+
+# Cuts that many rows into shards of at most that size: grids of row numbers, a shard per line.
+Cutter = Callable[[int, int], list[np.ndarray]]
+
 log = logging.getLogger(__name__)
 
 
@@ -94,10 +100,8 @@ def train(rows: DataFrame, model: Classifier, schedule: Schedule = Schedule()) -
     shards_per_task = math.ceil(n_rows / n_tasks / schedule.shard_rows)
     steps_per_epoch = math.ceil(n_rows / n_tasks / shards_per_task / schedule.batch_size)
     epochs = max(schedule.epochs, math.ceil(schedule.min_steps / steps_per_epoch))
-    shards = pack_random_shards(
-        examples, model.n_features, schedule.shard_rows, n_tasks, schedule.seed
-    )
-    return _train_shards(shards, model, replace(schedule, epochs=epochs))
+    scattered = scatter_rows(examples.select("features", "target"), n_tasks, schedule.seed)
+    return _train_shards(scattered, model, replace(schedule, epochs=epochs), equal_shards)
 
 
 def train_in_key_order(rows: DataFrame, model: Classifier, schedule: Schedule) -> Classifier:
@@ -105,41 +109,63 @@ def train_in_key_order(rows: DataFrame, model: Classifier, schedule: Schedule) -
 
     Shards are consecutive runs of the repeatable shuffle by ``row_id``, which must be unique.
     """
-    examples = usable_examples(rows, model).select("row_id", "features", "target")
-    shuffled = shuffle_rows(examples, seed=schedule.seed)
-    shards = pack_ordered_shards(shuffled, model.n_features, schedule.shard_rows)
-    return _train_shards(shards, model, schedule)
+    shuffled = shuffle_rows(usable_examples(rows, model), seed=schedule.seed)
+    shard = F.expr(f"position div {schedule.shard_rows}")
+    in_shards = shuffled.rows.repartition(shuffle_tasks(rows.sparkSession), shard)
+    return _train_shards(in_shards.sortWithinPartitions("position"), model, schedule, full_shards)
+
+
+def equal_shards(n_rows: int, shard_rows: int) -> list[np.ndarray]:
+    """As few shards as will do, made equally long by repeating the first few rows."""
+    n_shards = math.ceil(n_rows / shard_rows)
+    return [np.resize(np.arange(n_rows), (n_shards, math.ceil(n_rows / n_shards)))]
 
 
-def _train_shards(shards: DataFrame, model: Classifier, schedule: Schedule) -> Classifier:
+def full_shards(n_rows: int, shard_rows: int) -> list[np.ndarray]:
+    """Shards of exactly ``shard_rows`` rows, and a short one of the rest."""
+    full, rest = np.split(np.arange(n_rows), [n_rows - n_rows % shard_rows])
+    return [places for places in (full.reshape(-1, shard_rows), rest[None]) if places.size]
+
+
+def _train_shards(
+    examples: DataFrame, model: Classifier, schedule: Schedule, cut: Cutter
+) -> Classifier:
     stints = np.array_split(range(schedule.epochs), min(schedule.averagings, schedule.epochs))
-    parameters = model.parameters
-    with cached(shards) as blocks:
-        for batch, n_rows in blocks.batch_sizes.items():
-            for stint in stints:
-                run = partial(_run_alone, parameters, model.widths, schedule, len(stint))
-                parameters = blocks.sum_per_batch(run, [batch])[batch] / n_rows
-    return model.with_parameters(parameters)
-
-
-def _run_alone(
-    common: np.ndarray,
-    widths: Sequence[int],
-    schedule: Schedule,
-    epochs: int,
-    _batch: int,
-    inputs: np.ndarray,
-    targets: np.ndarray,
-) -> np.ndarray:
-    """Train a block's shards side by side, and return the sum of their weights times their rows."""
-    n_shards, n_rows = targets.shape
-    parameters, optimizer = np.tile(common, (n_shards, 1)), Adam(schedule.learning_rate)
-    cuts = range(schedule.batch_size, n_rows, schedule.batch_size)
-    batches = [
-        (np.array(batch_inputs, np.float64), batch_targets)
-        for batch_inputs, batch_targets in zip(np.split(inputs, cuts, -1), np.split(targets, cuts, -1))
-    ]
-    for batch_inputs, batch_targets in batches * epochs:
-        _, gradient, _ = kernels.backpropagate(parameters, widths, batch_inputs, batch_targets)
-        parameters = optimizer.step(parameters, gradient / batch_targets.shape[-1])
-    return parameters.sum(axis=0) * n_rows
+    with packed(examples, model.n_features) as blocks:
+        for stint in stints if blocks.batch_sizes else ():
+            work = partial(_weighted_models, model, replace(schedule, epochs=len(stint)), cut)
+            total = blocks.sum_per_batch(work, [WHOLE_DATASET])[WHOLE_DATASET]
+            model = model.with_parameters(total / blocks.batch_sizes[WHOLE_DATASET])
+    return model
+
+
+def _weighted_models(
+    common: Classifier, schedule: Schedule, cut: Cutter, blocks: Iterator[Block]
+) -> Iterator[Term]:
+    """Train each of a task's shards from the common weights; yields the results times their rows."""
+    shards_per_stack = max(1, VALUES_PER_STACK // (common.n_features * schedule.shard_rows))
+    for inputs, targets in _regroup(blocks, shards_per_stack * schedule.shard_rows):
+        for places in cut(targets.size, schedule.shard_rows):
+            n_shards, n_rows = places.shape
+            ends = range(schedule.batch_size, n_rows, schedule.batch_size)
+            batches = [stacked(inputs, targets, part) for part in np.split(places, ends, axis=1)]
+            parameters = np.tile(common.parameters, (n_shards, 1))
+            optimizer = Adam(schedule.learning_rate)
+            for x, y in batches * schedule.epochs:
+                _, gradient, _ = kernels.backpropagate(parameters, common.widths, x, y)
+                parameters = optimizer.step(parameters, gradient / y.shape[-1])
+            yield WHOLE_DATASET, parameters.sum(axis=0) * n_rows
+
+
+def _regroup(blocks: Iterator[Block], n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks' inputs and targets in consecutive runs of ``n_rows`` rows, and then the rest."""
+    inputs, targets = [], []
+    for _, block_inputs, block_targets in blocks:
+        inputs.append(block_inputs.astype(np.float64))
+        targets.append(block_targets)
+        while sum(map(len, targets)) > n_rows:
+            x, y = np.hstack(inputs), np.hstack(targets)
+            yield x[:, :n_rows], y[:n_rows]
+            inputs, targets = [x[:, n_rows:]], [y[n_rows:]]
+    if targets:
+        yield np.hstack(inputs), np.hstack(targets)

@@ -45,6 +45,20 @@ def shuffle_rows(rows: DataFrame, key: str = "row_id", seed: int = 0) -> Shuffle
     return Shuffled(numbered.drop("_digest", "_bucket"), starts[-1])
 
 
+def scatter_rows(rows: DataFrame, n_partitions: int, seed: int = 0) -> DataFrame:
+    """Rows in random order in even partitions. They need no key, and copies go separate ways.
+
+    Lots are drawn in an order that only the rows decide, so a retried task draws the same ones.
+    """
+    return (
+        rows.sortWithinPartitions(F.xxhash64(*map(column, rows.columns)))
+        .withColumn("_lot", F.rand(seed))
+        .repartition(n_partitions, "_lot")
+        .sortWithinPartitions("_lot")
+        .drop("_lot")
+    )
+
+
 def deal_to_workers(shuffled: Shuffled, workers: int = 2) -> DataFrame:
     """Deal positions out in turn, adding ``shard`` and ``padded``.
 

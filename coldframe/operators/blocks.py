@@ -8,7 +8,7 @@ pass, and the blocks of a lost executor are rebuilt, identically, from the sourc
 import io
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,20 +18,20 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldframe.operators.batching import Shuffled
-from coldframe.operators.examples import to_matrix
-from coldframe.session import shuffle_tasks
+from coldframe.operators.tally import condense
 
 BLOCK_SCHEMA = "batch bigint, n_rows bigint, inputs binary, targets binary"
 SUM_SCHEMA = "batch bigint, total binary"
 
-# A block of shards holds at most this many feature values (4 MiB), unless one shard is larger.
-VALUES_PER_BLOCK = 2**20
+# The batch of all examples, where they are not cut into several.
+WHOLE_DATASET = 0
 
 # No task, nor the application itself, adds up more partial sums than this.
 FAN_IN = 256
 
-BlockSum = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+# A block is its batch's number, its inputs (features, rows) and its targets.
+Block = tuple[int, np.ndarray, np.ndarray]
+Term = tuple[int, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -42,21 +42,26 @@ class Blocks:
     batch_sizes: dict[int, int]
     n_tasks: int
 
-    def sum_per_batch(self, block_sum: BlockSum, batches: list[int]) -> dict[int, np.ndarray]:
-        """Add up ``block_sum(batch, inputs, targets)`` over the blocks of each of these batches."""
+    def sum_per_batch(
+        self, terms_of: Callable[[Iterator[Block]], Iterable[Term]], batches: Sequence[int]
+    ) -> dict[int, np.ndarray]:
+        """One pass over these batches, adding up the ``(batch, array)`` terms of all tasks.
+
+        ``terms_of`` is given a task's blocks, in the order of the examples.
+        """
         if not batches:
             return {}
 
         def of_blocks(chunks):
-            return _add_up(
-                (batch, block_sum(batch, _decode(inputs), _decode(targets)))
-                for batch, _, inputs, targets in _rows_of(chunks)
-            )
+            blocks = ((batch, _decode(x), _decode(y)) for batch, _, x, y in _rows_of(chunks))
+            return _to_rows(_totals(terms_of(blocks)))
 
         def of_sums(chunks):
-            return _add_up((batch, _decode(total)) for batch, total in _rows_of(chunks))
+            return _to_rows(_totals((batch, _decode(total)) for batch, total in _rows_of(chunks)))
 
-        chosen = self.frame.where(f"batch IN ({', '.join(map(str, batches))})")
+        chosen = self.frame
+        if len(batches) < len(self.batch_sizes):
+            chosen = chosen.where(f"batch IN ({', '.join(map(str, batches))})")
         sums, n_tasks = chosen.mapInArrow(of_blocks, SUM_SCHEMA), self.n_tasks
         while n_tasks > FAN_IN:
             n_tasks = math.ceil(n_tasks / FAN_IN)
@@ -65,110 +70,39 @@ class Blocks:
 
 
 @contextmanager
-def cached(blocks: DataFrame) -> Iterator[Blocks]:
-    """Hold packed blocks in memory, or on disk beyond that, for the length of a training run."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+def packed(examples: DataFrame, n_features: int, batch: Column | None = None) -> Iterator[Blocks]:
+    """Hold examples as blocks in memory, or on disk beyond that, for the length of a training run.
+
+    ``batch`` numbers the batch of each example. Rows stay in their partition and their order.
+    """
+
+    def pack(inputs: np.ndarray, targets: np.ndarray, batches: np.ndarray) -> dict:
+        codes = targets.astype(np.min_scalar_type(targets.max()))
+        numbers, sizes = np.unique(batches, return_counts=True)
+        return {
+            "batch": numbers,
+            "n_rows": sizes,
+            "inputs": [_encode(inputs[:, batches == number]) for number in numbers],
+            "targets": [_encode(codes[batches == number]) for number in numbers],
+        }
+
+    number = F.lit(WHOLE_DATASET) if batch is None else batch
+    frame = condense(examples, n_features, pack, BLOCK_SCHEMA, number)
+    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        placed = blocks.select("batch", "n_rows", F.spark_partition_id().alias("task"))
+        placed = frame.select("batch", "n_rows", F.spark_partition_id().alias("task"))
         census = sorted(placed.groupBy("batch").agg(F.sum("n_rows"), F.max("task")).collect())
         n_tasks = max((last_task + 1 for _, _, last_task in census), default=0)
-        yield Blocks(blocks, {batch: n_rows for batch, n_rows, _ in census}, n_tasks)
+        yield Blocks(frame, {number: n_rows for number, n_rows, _ in census}, n_tasks)
     finally:
-        blocks.unpersist()
-
-
-def pack_batches(examples: DataFrame, n_features: int, batch: Column | None = None) -> DataFrame:
-    """Blocks of numbered batches, by default of a single one. Rows stay where they are."""
-
-    def pack(chunks):
-        for chunk in chunks:
-            inputs, targets = _arrays(chunk, n_features)
-            numbers = chunk["batch"].to_numpy()
-            for number in np.unique(numbers):
-                members = numbers == number
-                yield _block(number, inputs[:, members], targets[members])
-
-    number = F.lit(0) if batch is None else batch
-    numbered = examples.select("features", "target", number.cast("bigint").alias("batch"))
-    return numbered.mapInArrow(pack, BLOCK_SCHEMA)
-
-
-def pack_ordered_shards(shuffled: Shuffled, n_features: int, shard_rows: int) -> DataFrame:
-    """Blocks of shards of exactly ``shard_rows`` consecutive positions, and a short last one."""
-    n_shards = math.ceil(shuffled.n_rows / shard_rows)
-    fair_share = math.ceil(n_shards / shuffle_tasks(shuffled.rows.sparkSession))
-    block_rows = shard_rows * max(1, min(fair_share, _shards_per_block(n_features, shard_rows)))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        inputs, targets = _arrays(rows.sort_by("position"), n_features)
-        places = np.arange(targets.size)
-        full, short = np.split(places, [targets.size - targets.size % shard_rows])
-        stacks = (full.reshape(-1, shard_rows), short[None])
-        return pa.Table.from_batches([_shards(inputs, targets, s) for s in stacks if s.size])
-
-    rows = shuffled.rows.selectExpr("features", "target", "position", f"position div {block_rows} b")
-    return rows.groupBy("b").applyInArrow(pack, BLOCK_SCHEMA)
-
-
-def pack_random_shards(
-    examples: DataFrame, n_features: int, shard_rows: int, n_tasks: int, seed: int
-) -> DataFrame:
-    """Blocks of random shards of up to ``shard_rows`` rows. Rows need no key, and may be copies.
-
-    The shards of a block are made equally long by repeating a few of its rows.
-    """
-    block_rows = shard_rows * _shards_per_block(n_features, shard_rows)
-
-    def pack(chunks):
-        for rows in _regroup(chunks, block_rows):
-            inputs, targets = _arrays(rows, n_features)
-            n_shards = math.ceil(targets.size / shard_rows)
-            shape = (n_shards, math.ceil(targets.size / n_shards))
-            yield _shards(inputs, targets, np.resize(np.arange(targets.size), shape))
+        frame.unpersist()
 
-    # Lots are drawn in an order that only the rows decide, so a retried task draws the same ones.
-    return (
-        examples.select("features", "target")
-        .sortWithinPartitions(F.xxhash64("features", "target"))
-        .withColumn("lot", F.rand(seed))
-        .repartition(n_tasks, "lot")
-        .sortWithinPartitions("lot")
-        .mapInArrow(pack, BLOCK_SCHEMA)
-    )
 
-
-def _shards_per_block(n_features: int, shard_rows: int) -> int:
-    return max(1, VALUES_PER_BLOCK // (n_features * shard_rows))
-
-
-def _regroup(chunks: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """Consecutive tables of ``n_rows`` rows. The last takes in the rest, so that none is tiny."""
-    held = []
-    for chunk in chunks:
-        held.append(chunk)
-        while sum(map(len, held)) >= 2 * n_rows:
-            rows = pa.Table.from_batches(held)
-            yield rows.slice(0, n_rows)
-            held = rows.slice(n_rows).to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _arrays(rows: pa.RecordBatch | pa.Table, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    if isinstance(rows, pa.Table):
-        (rows,) = rows.combine_chunks().to_batches()
-    return to_matrix(rows["features"], n_features), rows["target"].to_numpy()
-
-
-def _shards(inputs: np.ndarray, targets: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """A block shaped ``(shards, features, rows)``, from each shard's row numbers."""
-    return _block(0, inputs[:, places].swapaxes(0, 1), targets[places])
-
-
-def _block(batch: int, inputs: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
-    codes = targets.astype(np.min_scalar_type(targets.max()))
-    columns = [[int(batch)], [targets.size], [_encode(inputs)], [_encode(codes)]]
-    return pa.record_batch(columns, ["batch", "n_rows", "inputs", "targets"])
+def _totals(terms: Iterable[Term]) -> dict[int, np.ndarray]:
+    totals = defaultdict(float)
+    for batch, term in terms:
+        totals[batch] += term
+    return dict(totals)
 
 
 def _rows_of(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -177,15 +111,8 @@ def _rows_of(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in values)
 
 
-def _totals(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals = defaultdict(float)
-    for batch, part in parts:
-        totals[batch] += part
-    return dict(totals)
-
-
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for batch, total in _totals(parts).items():
+def _to_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for batch, total in totals.items():
         yield pa.record_batch([[batch], [_encode(total)]], ["batch", "total"])
 
 

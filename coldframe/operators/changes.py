@@ -1,16 +1,18 @@
 """What is new in the staging table, and how it changes the rows that the lake has."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.functions.columns import all_of, column
+from coldframe.operators.cleaning import union_parts
+from coldframe.operators.joins import hot_keys, is_among, join_small, join_spread
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def unseen_rows(staged: DataFrame, seen: DataFrame) -> DataFrame:
     """The staged rows whose ``row_id`` does not occur in ``seen``, of which only ids are read."""
-    return staged.join(seen.select("row_id").distinct(), "row_id", "left_anti")
+    return join_spread(staged, seen.select("row_id").distinct(), "row_id", "left_anti")
 
 
 def rows_after_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
@@ -19,12 +21,15 @@ def rows_after_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
     A row without a time, or from a source without a mark, is never due.
     """
     due = F.isnull("processed_until") | (F.col("ingested_at") > F.col("processed_until"))
-    return (
-        staged.where(F.isnotnull("ingested_at"))
-        .join(marks.select("source_id", "processed_until"), "source_id")
-        .where(due)
-        .select(*map(column, staged.columns))
-    )
+    timed = staged.where(F.isnotnull("ingested_at"))
+    marked = join_small(timed, marks.select("source_id", "processed_until"), "source_id", "inner")
+    return marked.where(due).select(*map(column, staged.columns))
+
+
+def rows_up_to_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows ingested no later than their source's ``processed_until``."""
+    marked = join_small(staged, marks.select("source_id", "processed_until"), "source_id", "inner")
+    return marked.where("ingested_at <= processed_until").select(*map(column, staged.columns))
 
 
 def advance_marks(marks: DataFrame, due: DataFrame) -> DataFrame:
@@ -53,34 +58,46 @@ def new_data_report(staged: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
-    """One row per ``row_id``: the last ingested, a null time being the oldest.
+    """One row per ``row_id``, in ranges of ids: the last ingested, a null time being the oldest.
 
-    Ties go to the greatest values in column order. As the order is total, the winner is the same
-    whichever way the rows are split or repeated, and copies fold before the shuffle.
+    Ties go to the greatest values in column order. As that order is total, the winner is the same
+    whichever way the rows are split or repeated.
     """
-    values = [column(name) for name in staged.columns if name not in ("row_id", "ingested_at")]
-    winners = staged.groupBy("row_id").agg(F.max(F.struct("ingested_at", *values)).alias("winner"))
+    winners = _greatest_per_id(_versions(staged, "winner"))
     return winners.select("row_id", "winner.*").select(*map(column, staged.columns))
 
 
-def overwrite_by_id(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let incoming rows, one per ``row_id``, replace or join the stored ones; adds ``outcome``."""
-    names = [name for name in stored.columns if name != "row_id"]
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("row_id", F.struct(*map(column, names)).alias(side))
-
-    def same(name: str) -> Column:
-        return F.col("old")[name].eqNullSafe(F.col("new")[name])
+def overwrite_by_id(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Let the latest version of each staged row replace or join the stored rows; adds ``outcome``.
 
+    Versions compete as in :func:`latest_versions`, and the result is in ranges of ids too.
+    """
+    names = stored.drop("row_id").columns
+    old, new = F.col("old"), F.col("new")
+    both = union_parts(_versions(stored, "old"), _versions(staged, "new"))
     outcome = (
-        F.when(F.isnull("old"), INSERTED)
-        .when(F.isnull("new") | all_of(map(same, names)), UNCHANGED)
+        F.when(old.isNull(), INSERTED)
+        .when(new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in names), UNCHANGED)
         .otherwise(UPDATED)
     )
-    return (
-        packed(stored, "old")
-        .join(packed(incoming, "new"), "row_id", "full")
-        .select("row_id", F.coalesce("new", "old").alias("kept"), outcome.alias("outcome"))
-        .select("row_id", "kept.*", "outcome")
-    )
+    kept = (F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in names)
+    return _greatest_per_id(both).select("row_id", *kept, outcome.alias("outcome"))
+
+
+def _versions(rows: DataFrame, name: str) -> DataFrame:
+    """Each row's id, and the rest as a struct that sorts by time first."""
+    time_first = sorted(rows.drop("row_id").columns, key=lambda other: other != "ingested_at")
+    return rows.select("row_id", F.struct(*map(column, time_first)).alias(name))
+
+
+def _greatest_per_id(rows: DataFrame) -> DataFrame:
+    """The maximum of every column per ``row_id``.
+
+    A single range shuffle both brings an id's rows together and leaves the result in id order.
+    Only hot ids are folded beforehand, so that none of them floods a range.
+    """
+    greatest = [F.max(name).alias(name) for name in rows.drop("row_id").columns]
+    if hot := hot_keys(rows, "row_id"):
+        is_hot = is_among("row_id", hot)
+        rows = rows.where(~is_hot).union(rows.where(is_hot).groupBy("row_id").agg(*greatest))
+    return rows.repartitionByRange("row_id").groupBy("row_id").agg(*greatest)

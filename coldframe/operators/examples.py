@@ -56,6 +56,11 @@ def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T
 
 
+def stacked(inputs: np.ndarray, targets: np.ndarray, places: np.ndarray) -> tuple:
+    """Inputs ``(groups, features, rows)`` and targets ``(groups, rows)`` for a grid of row numbers."""
+    return inputs[:, places].swapaxes(0, 1), targets[places]
+
+
 def dataset_shapes(spark: SparkSession, datasets: Mapping[str, DataFrame | None]) -> DataFrame:
     """``(dataset, n_rows, n_features)``, which size a training run. None is a missing dataset."""
 

@@ -1,22 +1,18 @@
 """Loss and gradient at fixed weights, over a dataset or over each of its training steps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.model import kernels
 from coldframe.model.classifier import Classifier
 from coldframe.operators.batching import assign_steps, shuffle_rows
-from coldframe.operators.blocks import Blocks
-from coldframe.operators.examples import to_matrix, usable_examples
-from coldframe.operators.tally import tally
-
-# Steps are measured in groups of about this many rows, which keeps the matrix products large.
-ROWS_PER_GROUP = 8192
+from coldframe.operators.blocks import Block, Blocks, Term
+from coldframe.operators.examples import stacked, usable_examples
+from coldframe.operators.tally import condense, tally
 
 
 @dataclass(frozen=True)
@@ -36,10 +32,11 @@ def measure_batches(
     Tasks return sums, not means, so every row weighs the same however the rows are spread.
     """
 
-    def sums(batch: int, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        loss, gradient, logits = kernels.backpropagate(parameters[batch], widths, inputs, targets)
-        correct = (kernels.predict(logits) == targets).sum(axis=-1)
-        return np.concatenate([np.stack([loss, correct], axis=-1), gradient], axis=-1)
+    def sums(of_task: Iterator[Block]) -> Iterator[Term]:
+        for batch, inputs, targets in of_task:
+            loss, slopes, logits = kernels.backpropagate(parameters[batch], widths, inputs, targets)
+            correct = (kernels.predict(logits) == targets).sum(axis=-1)
+            yield batch, np.concatenate([np.stack([loss, correct], axis=-1), slopes], axis=-1)
 
     fits = {}
     for batch, total in blocks.sum_per_batch(sums, list(parameters)).items():
@@ -72,34 +69,38 @@ def gradients_per_step(
 
     A step's gradient is the mean over its workers' batches. One far above the others points to
     rows that would throw training off.
+
+    The shuffle leaves long runs of positions together, so nearly every step is measured whole
+    where it lies. Only a step that straddles two runs sends partial gradients on to be added.
     """
     step_rows = workers * batch_size
 
-    def measure(group: pa.Table) -> pa.Table:
-        (group,) = group.sort_by("position").combine_chunks().to_batches()
-        inputs = to_matrix(group["features"], model.n_features)
-        targets, steps = group["target"].to_numpy(), group["step"].to_numpy()
-        full, short = np.split(np.arange(steps.size), [steps.size - steps.size % step_rows])
-        reports = []
-        for places in filter(np.size, (full.reshape(-1, step_rows), short[None])):
-            n_steps, size = places.shape
-            loss, gradient, _ = kernels.backpropagate(
-                model.parameters, model.widths, inputs[:, places].swapaxes(0, 1), targets[places]
-            )
-            report = {
-                "step": steps[places[:, 0]],
-                "n_rows": np.full(n_steps, size),
-                "loss": loss / size,
-                "gradient_norm": np.linalg.norm(gradient / size, axis=-1),
-            }
-            reports.append(pa.table(report))
-        return pa.concat_tables(reports)
-
-    examples = usable_examples(rows, model).select("row_id", "features", "target")
+    def measure(inputs: np.ndarray, targets: np.ndarray, steps: np.ndarray) -> dict:
+        starts = np.flatnonzero(np.diff(steps, prepend=-1))
+        sizes = np.diff(starts, append=steps.size)
+        losses, gradients = np.empty(starts.size), np.empty(starts.size, object)
+        for size in np.unique(sizes):
+            pieces = np.flatnonzero(sizes == size)
+            stack = stacked(inputs, targets, starts[pieces, None] + np.arange(size))
+            losses[pieces], slopes, _ = kernels.backpropagate(model.parameters, model.widths, *stack)
+            if size == step_rows:
+                slopes = np.linalg.norm(slopes, axis=-1, keepdims=True)
+            for piece, gradient in zip(pieces, slopes):
+                gradients[piece] = gradient
+        return {"step": steps[starts], "n_rows": sizes, "loss": losses, "gradient": gradients}
+
+    examples = usable_examples(rows, model)
     stepped = assign_steps(shuffle_rows(examples, seed=seed), workers, batch_size)
-    group = F.expr(f"step div {max(1, ROWS_PER_GROUP // step_rows)}").alias("group")
+    schema = "step bigint, n_rows bigint, loss double, gradient array<double>"
+    added = """reduce(collect_list(gradient), array(0D),
+                      (total, part) -> zip_with(total, part, (a, b) -> coalesce(a, 0D) + b))"""
+    norm = F.expr(f"sqrt(reduce({added}, 0D, (total, slope) -> total + slope * slope))")
     return (
-        stepped.select(group, "step", "position", "features", "target")
-        .groupBy("group")
-        .applyInArrow(measure, "step bigint, n_rows bigint, loss double, gradient_norm double")
+        condense(stepped, model.n_features, measure, schema, F.col("step"))
+        .groupBy("step")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            (F.sum("loss") / F.sum("n_rows")).alias("loss"),
+            (norm / F.sum("n_rows")).alias("gradient_norm"),
+        )
     )

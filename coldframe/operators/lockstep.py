@@ -18,12 +18,10 @@ from coldframe.functions.periods import utc_week
 from coldframe.model.adam import Adam
 from coldframe.model.classifier import Classifier
 from coldframe.operators.batching import shuffle_rows
-from coldframe.operators.blocks import cached, pack_batches
+from coldframe.operators.blocks import WHOLE_DATASET, packed
 from coldframe.operators.examples import usable_examples
 from coldframe.operators.gradients import Fit, measure_batch, measure_batches
 
-WHOLE_DATASET = 0
-
 
 def train_minibatches(
     rows: DataFrame,
@@ -34,12 +32,12 @@ def train_minibatches(
     seed: int = 0,
 ) -> Classifier:
     """Shuffle the usable rows once, cut them into batches, and step through those every epoch."""
-    examples = usable_examples(rows, model).select("row_id", "features", "target")
+    examples = usable_examples(rows, model)
     shuffled = shuffle_rows(examples, seed=seed)
     batch_rows = max(1, math.ceil(shuffled.n_rows / batches_per_epoch))
     number = F.expr(f"position div {batch_rows}")
     parameters, optimizer = model.parameters, Adam(learning_rate)
-    with cached(pack_batches(shuffled.rows, model.n_features, number)) as blocks:
+    with packed(shuffled.rows, model.n_features, number) as blocks:
         for batch in list(blocks.batch_sizes) * epochs:
             fit = measure_batch(blocks, model.widths, parameters, batch)
             parameters = optimizer.step(parameters, fit.gradient)
@@ -90,7 +88,7 @@ def train_full_batch(
     """
     if state is not None and state.epoch >= epochs:
         return
-    with cached(pack_batches(usable_examples(rows, model), model.n_features)) as blocks:
+    with packed(usable_examples(rows, model), model.n_features) as blocks:
         if not blocks.batch_sizes:
             return
         if state is None:
@@ -120,7 +118,7 @@ def try_learning_rates(
     """Make full-batch steps from the same start at each rate. All rates share every pass."""
     stack = np.tile(model.parameters, (len(rates), 1))
     optimizer = Adam(np.array(rates)[:, None])
-    with cached(pack_batches(usable_examples(rows, model), model.n_features)) as blocks:
+    with packed(usable_examples(rows, model), model.n_features) as blocks:
         if not blocks.batch_sizes:
             return []
         fit = measure_batch(blocks, model.widths, stack, WHOLE_DATASET)
@@ -154,7 +152,7 @@ def train_week_by_week(
     examples = usable_examples(rows.where(F.isnotnull("ingested_at")), model)
     monday = F.unix_date(utc_week(F.col("ingested_at")))
     parameters, before, trained = model.parameters, {}, {}
-    with cached(pack_batches(examples, model.n_features, monday)) as blocks:
+    with packed(examples, model.n_features, monday) as blocks:
         for week in blocks.batch_sizes:
             optimizer = Adam(learning_rate)
             for _ in range(steps):

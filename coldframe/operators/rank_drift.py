@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldframe.operators.drift import DRIFT_THRESHOLD, finite_values, with_verdict
+from coldframe.operators.joins import MAX_BROADCAST_ROWS
 from coldframe.operators.ordering import totals_before
 from coldframe.session import materialize
 
@@ -102,12 +103,14 @@ def _ranked_steps(
         .withColumn("open", (matters & (F.col("value") < F.col("highest"))).eqNullSafe(True))
     )
     cells = materialize(cells, "cells")
-    if cells.where("open").isEmpty():
+    keys = ("feature", "n_baseline", "n_current")
+    opened = cells.where("open").select(*keys, "cell")
+    n_opened = opened.count()
+    if not n_opened:
         return cells
 
-    keys = ("feature", "n_baseline", "n_current")
-    singles = values.join(cells.where("open").select(*keys, "cell"), ["feature", "cell"])
-    steps = singles.groupBy(*keys, "value").agg(*counts)
+    opened = F.broadcast(opened) if n_opened <= MAX_BROADCAST_ROWS else opened
+    steps = values.join(opened, ["feature", "cell"]).groupBy(*keys, "value").agg(*counts)
     steps = steps.union(cells.where("NOT open").select(*steps.columns))
     amounts = {f"{side}_below": F.col(side) for side in SIDES}
     return totals_before(steps, "value", amounts, per=["feature"])

@@ -32,43 +32,45 @@ def once_each(requests: DataFrame) -> DataFrame:
 
 
 def parse_payloads(requests: DataFrame, n_features: int) -> DataFrame:
-    """Add a ``status``, ``ok`` or a key of ``ERROR_TEXTS``, and the ``instances`` if it is ``ok``."""
-    payload, rows = F.col("payload"), F.col("_rows")
-    well_shaped = F.forall(
-        rows,
-        lambda row: (F.size(row) == n_features) & F.forall(row, is_finite),
-    )
+    """Add a ``status``, which is ``ok`` or a key of ``ERROR_TEXTS``, and the ``values`` if it is ok.
+
+    ``values`` holds the features of all instances, one instance after the other, as float32.
+    """
+    payload, plain, found = F.col("payload"), F.col("_plain"), F.col("_found")
+    rows = F.when(plain, payload).when(payloads.is_rows_of_numbers(found, n_features), found)
     status = (
-        F.when(F.isnull("_document"), "not_json")
-        .when(F.coalesce(F.array_size(rows), F.lit(0)) == 0, "no_instances")
-        .when(well_shaped & payloads.holds_only_numbers(F.col("_found")), OK)
-        .otherwise("bad_instance")
+        F.when(is_finite(F.array_min("_numbers")) & is_finite(F.array_max("_numbers")), OK)
+        .when(plain | (found.startswith("[") & (found != "[]")), "bad_instance")
+        .when(F.isnull("_document"), "not_json")
+        .otherwise("no_instances")
     )
-    document = payloads.unseal(F.col("_sealed"), payload)
     return (
-        requests.withColumn("_sealed", payloads.parse_sealed(payload))
-        .withColumn("_document", document)
+        requests.withColumn("_plain", payloads.is_plain(payload, n_features))
+        .withColumn("_sealed", F.when(~plain, payloads.parse_sealed(payload)))
+        .withColumn("_document", payloads.unseal(F.col("_sealed"), payload))
         .withColumn("_found", payloads.locate_instances(F.col("_document")))
-        .withColumn("_rows", F.try_variant_get("_found", "$", "array<array<double>>"))
+        .withColumn("_numbers", payloads.numbers_in(rows))
         .withColumn("status", evaluated_once(status))
-        .withColumn("instances", F.when(F.col("status") == OK, rows.cast("array<array<float>>")))
-        .drop("_sealed", "_document", "_found", "_rows")
+        .withColumn("values", F.when(F.col("status") == OK, F.col("_numbers")))
+        .drop("_plain", "_sealed", "_document", "_found", "_numbers")
     )
 
 
 def flatten_instances(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per instance, with named features; an invalid request gives one row of nulls."""
-    instances = F.posexplode_outer("instances").alias("instance_no", "values")
-    return parsed.select("request_id", instances).select(
+    starts = F.sequence(F.lit(1), F.array_size("values"), F.lit(len(features)))
+    instances = F.transform(starts, lambda start: F.slice("values", start, len(features)))
+    numbered = parsed.select("request_id", F.posexplode_outer(instances).alias("instance_no", "row"))
+    return numbered.select(
         "request_id",
         "instance_no",
-        *(F.col("values")[place].alias(name) for place, name in enumerate(features)),
+        *(F.col("row")[place].alias(name) for place, name in enumerate(features)),
         F.isnotnull("instance_no").alias("valid"),
     )
 
 
 def predicted_codes(models: Sequence[Classifier], version: Column) -> Column:
-    """The class code of each of a request's ``instances``, from the model of this version.
+    """The class code of each of a parsed request's instances, from the model of this version.
 
     It is null for an invalid request, or if none of ``models`` has the version.
     """
@@ -88,11 +90,11 @@ def predicted_codes(models: Sequence[Classifier], version: Column) -> Column:
         offsets = np.append(0, sizes.cumsum()).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, codes, mask=pc.invert(answered))
 
-    return classify(F.flatten("instances"), version.cast("bigint"))
+    return classify("values", version.cast("bigint"))
 
 
 def codes_under(model: Classifier) -> Column:
-    """The class code of each of a request's ``instances``, from this one model."""
+    """The class code of each of a parsed request's instances, from this one model."""
     return predicted_codes([model], F.lit(model.version))
 
 
@@ -112,7 +114,7 @@ def answer_by_version(
     names = F.transform("_codes", lambda code: class_name(code, models[0].classes))
     errors = F.create_map(*(F.lit(text) for entry in ERROR_TEXTS.items() for text in entry))
     answers = {"response": F.to_json(names), "error": errors[F.col("status")]}
-    return parsed.withColumn("_codes", codes).withColumns(answers).drop("_codes", "instances")
+    return parsed.withColumn("_codes", codes).withColumns(answers).drop("_codes", "values")
 
 
 def answer(requests: DataFrame, model: Classifier) -> DataFrame:

@@ -1,37 +1,61 @@
-"""Sums over all examples of measures that take matrix arithmetic."""
+"""Condensing examples with matrix arithmetic, a few thousand at a time, where they lie."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from coldframe.operators.examples import to_matrix
 
-Measure = Callable[[np.ndarray, np.ndarray], Mapping[str, Sequence]]
+Columns = Mapping[str, Sequence]
+
+
+def condense(
+    examples: DataFrame,
+    n_features: int,
+    summarize: Callable[..., Columns],
+    schema: StructType | str,
+    *extra: Column,
+) -> DataFrame:
+    """The rows that ``summarize(inputs, targets, *extra)`` makes of each Arrow batch of examples.
+
+    This is what ``mapInArrow`` is for, but Spark 4.1 re-measures that operator's batch after every
+    row, which on rows this narrow costs ten times the arithmetic. A scalar function that hangs
+    the summary on its batch's first row is three times as fast.
+    """
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(struct)
+
+    @F.arrow_udf(ArrayType(struct))
+    def summary(vectors: pa.Array, *others: pa.Array) -> pa.Array:
+        columns = summarize(to_matrix(vectors, n_features), *(other.to_numpy() for other in others))
+        rows = pa.record_batch(dict(columns), schema=arrow_schema).to_struct_array()
+        offsets = np.append(0, np.full(len(vectors), len(rows))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, rows, mask=pa.array(np.arange(len(vectors)) > 0))
+
+    return examples.select(F.inline(summary.asNondeterministic()("features", "target", *extra)))
 
 
 def tally(
-    examples: DataFrame, n_features: int, keys: Mapping[str, Sequence], measure: Measure
+    examples: DataFrame,
+    n_features: int,
+    keys: Columns,
+    measure: Callable[[np.ndarray, np.ndarray], Columns],
 ) -> DataFrame:
     """The table ``keys``, with the columns that ``measure`` returns summed over all examples.
 
     ``measure(inputs, targets)`` gives one value per key row. Each task sends on only its own
     totals, so the shuffle does not grow with the rows. Without examples, all sums are 0.
     """
-    nothing = measure(np.empty((n_features, 0)), np.empty(0, np.int64))
-    zeros = {name: np.asarray(values) for name, values in nothing.items()}
+    zeros = measure(np.empty((n_features, 0)), np.empty(0, np.int64))
+    blank = examples.sparkSession.createDataFrame(pa.table({**keys, **zeros}))
 
-    def task_totals(batches):
-        totals = {name: values.copy() for name, values in zeros.items()}
-        for batch in batches:
-            inputs = to_matrix(batch["features"], n_features).astype(np.float64)
-            for name, values in measure(inputs, batch["target"].to_numpy()).items():
-                totals[name] += values
-        yield pa.record_batch({**keys, **totals})
+    def keyed(inputs: np.ndarray, targets: np.ndarray) -> Columns:
+        return {**keys, **measure(inputs.astype(np.float64), targets)}
 
-    blank = examples.sparkSession.createDataFrame(pa.table({**keys, **zeros}))
-    partial = examples.select("features", "target").mapInArrow(task_totals, blank.schema)
-    sums = (F.sum(name).alias(name) for name in zeros)
-    return partial.union(blank.coalesce(1)).groupBy(*keys).agg(*sums)
+    parts = condense(examples, n_features, keyed, blank.schema).union(blank.coalesce(1))
+    return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in zeros))

@@ -4,12 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from coldframe.functions.columns import column, evaluated_once
-from coldframe.functions.csv_fields import field_text, is_number, is_whole_number, split_fields
+from coldframe.functions.csv_fields import (
+    field_text,
+    is_acceptable,
+    is_number,
+    is_whole_number,
+    split_fields,
+)
 from coldframe.schema import FLOWER_FEATURES
 
 
@@ -45,31 +51,31 @@ def read_data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> Da
 
 
 def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the typed columns of each ``line_text``, and the ``reason`` if it must be rejected.
+    """Add whether each ``line_text`` is ``accepted``, and its typed columns or else the ``reason``.
 
     The reason is ``too_many_fields``, or ``not_a_number`` with the first such feature as
     ``column_name``. A short line is fine: the fields that it lacks are missing.
     """
-    too_long = F.col("n_fields") > len(layout.columns)
+    numeric = [name != layout.label for name in layout.columns]
+    accepted, too_long = F.col("accepted"), F.col("n_fields") > len(layout.columns)
     offender = F.coalesce(*(F.when(~is_number(column(name)), name) for name in layout.features))
-    reason = F.when(too_long, "too_many_fields").when(F.isnotnull("column_name"), "not_a_number")
-    return (
-        _with_fields(lines, layout.columns)
-        .withColumn("column_name", F.when(~too_long, offender))
-        .withColumn("reason", reason)
-        .withColumns({name: column(name).try_cast("double") for name in layout.features})
-        .drop("n_fields")
-    )
+    verdict = {
+        "reason": F.when(too_long, "too_many_fields").when(~accepted, "not_a_number"),
+        "column_name": F.when(~accepted & ~too_long, offender),
+    }
+    numbers = {name: F.when(accepted, column(name)).try_cast("double") for name in layout.features}
+    judged = lines.withColumn("accepted", is_acceptable(F.col("line_text"), numeric))
+    return _with_fields(judged, layout.columns).withColumns(verdict | numbers).drop("n_fields")
 
 
 def accepted_rows(checked: DataFrame, layout: CsvLayout) -> DataFrame:
     """The typed rows of the lines that passed :func:`check_lines`."""
-    return checked.where(F.isnull("reason")).select(*map(column, layout.columns))
+    return checked.where("accepted").select(*map(column, layout.columns))
 
 
 def rejected_lines(checked: DataFrame, *place: str) -> DataFrame:
     """The lines that failed :func:`check_lines`, with the columns that say where they stood."""
-    return checked.where(F.isnotnull("reason")).select(*place, "reason", "column_name", "line_text")
+    return checked.where("NOT accepted").select(*place, "reason", "column_name", "line_text")
 
 
 def infer_column_types(lines: DataFrame, columns: Sequence[str], *per: str) -> DataFrame:
@@ -78,20 +84,21 @@ def infer_column_types(lines: DataFrame, columns: Sequence[str], *per: str) -> D
     Whole numbers without gaps are ``bigint``, numbers and gaps are ``double``, and anything else
     is ``string``. Lines with too many fields belong to no column and are left out.
     """
-    text = F.col("text")
-    fields = (
-        _with_fields(lines, columns)
-        .where(F.col("n_fields") <= len(columns))
-        .unpivot(list(per), [column(name) for name in columns], "column_name", "text")
-    )
-    # The names sort from the narrowest type to the widest, so a column's type is their maximum.
-    types = ["bigint", "double", "string"]
-    width = F.when(is_whole_number(text), 0).when(text.isNull() | is_number(text), 1).otherwise(2)
-    return fields.groupBy(*per, "column_name").agg(
-        F.get(F.lit(types), F.max(width)).alias("inferred_type"),
-        F.count(text).alias("n_values"),
-        F.count_if(text.isNull()).alias("n_missing"),
-    )
+    narrowest_first = F.lit(["bigint", "double", "string"])
+
+    def summary(name: str) -> Column:
+        text = column(name)
+        needs = F.when(is_whole_number(text), 0).when(~is_number(text), 2).otherwise(1)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.get(narrowest_first, F.max(needs)).alias("inferred_type"),
+            F.count(text).alias("n_values"),
+            (F.count("*") - F.count(text)).alias("n_missing"),
+        )
+
+    fitting = _with_fields(lines, columns).where(F.col("n_fields") <= len(columns))
+    summaries = fitting.groupBy(*per).agg(F.array(*map(summary, columns)).alias("columns"))
+    return summaries.select(*per, F.inline("columns"))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -108,7 +115,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         _with_fields(lines, columns)
         .where(F.assert_true(fits, complaint).isNull())
-        .select(*(column(name).cast(types.get(name, "string")) for name in columns))
+        .select(*(column(name).cast(types[name] or "string") for name in columns))
     )
 
 

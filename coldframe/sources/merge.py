@@ -1,7 +1,9 @@
 """Merging rows into a dataset by ``row_id``, rewriting only the files that hold those ids."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from coldframe.sources.dataset import Dataset
 
+# Files are matched on runs of 2 ** 6 ids, which makes the search far cheaper than the merge.
+RUN_BITS = 6
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -26,8 +31,8 @@ def merge_by_id(
 ) -> Merged:
     """Replace the files that hold any id of ``incoming`` by ``combine(their rows)``, in one commit.
 
-    New files cover narrow ranges of ids, so that later merges can leave most of them alone.
-    Columns that ``combine`` adds to ``schema`` are written, but are no part of the dataset.
+    ``combine`` should return ranges of ids, so that later merges can leave most files alone.
+    Columns that it adds to ``schema`` are written, but are no part of the dataset.
     """
     base = dataset.snapshot()
     dataset.require_schema(base, schema)
@@ -40,19 +45,23 @@ def merge_by_id(
         if name not in touched
     ]
     merged = combine(dataset.read_parts(sorted(touched), schema))
-    part = dataset.write_part(merged.repartitionByRange("row_id"))
+    part = dataset.write_part(merged)
     dataset.commit(base, schema, [*kept, part])
     return Merged(dataset.read_parts(kept, schema), dataset.read_parts([part], merged.schema))
 
 
 def _files_holding(stored: DataFrame, incoming: DataFrame) -> set[str]:
-    """Reads only the ids, and only of the row groups that overlap the incoming range."""
-    ids = incoming.select("row_id")
-    low, high = ids.agg(F.min("row_id"), F.max("row_id")).first()
-    folder = F.regexp_extract("_metadata.file_path", r"(_parts/[^/]+/)[^/]+$", 1)
+    """The files with an id in or right next to ``incoming``.
+
+    Only ids are read, and only from the row groups that overlap the incoming range.
+    """
+    low, high = incoming.agg(F.min("row_id"), F.max("row_id")).first()
+    run = F.shiftright("row_id", RUN_BITS).alias("run")
     hits = (
         stored.where(F.col("row_id").between(F.lit(low), F.lit(high)))
-        .select("row_id", F.concat(folder, "_metadata.file_name").alias("file"))
-        .join(ids.distinct(), "row_id", "left_semi")
+        .select(run, "_metadata.file_path")
+        .distinct()
+        .join(incoming.select(run).distinct(), "run", "left_semi")
     )
-    return {name for (name,) in hits.select("file").distinct().collect()}
+    paths = (path for (path,) in hits.select("file_path").distinct().collect())
+    return {unquote(re.search(r"(_parts/[^/]+/)?[^/]+$", path)[0]) for path in paths}

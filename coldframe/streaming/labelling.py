@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldframe.functions.columns import column
 from coldframe.functions.periods import SECONDS_PER_HOUR, period_number
 from coldframe.operators.cleaning import union_parts
+from coldframe.operators.joins import hot_keys, join_spread
 from coldframe.schema import LABEL_SCHEMA, MEASUREMENT_SCHEMA
 from coldframe.sources import files
 from coldframe.sources.dataset import Dataset
@@ -34,30 +35,36 @@ def pair_arrivals(
     Either may arrive first, and arbitrarily late. Rows without a time are never paired.
     """
     seconds = within_hours * SECONDS_PER_HOUR
-    waiting = f"{runner.checkpoint}/waiting"
     measured = runner.read_parquet(spark, measurements, schema).where(F.isnotnull("measured_at"))
     labelled = runner.read_parquet(spark, labels, LABEL_SCHEMA).where(F.isnotnull("labelled_at"))
-
-    def pairs_between(left: DataFrame, right: DataFrame) -> DataFrame:
-        delay = F.unix_micros("labelled_at") - F.unix_micros("measured_at")
-        values = measured.drop("measured_at").columns
-        return (
-            left.select(*map(column, measured.columns))
-            .join(right.select(labelled.columns), "row_id")
-            .where(delay.between(0, seconds * 1_000_000))
-            .select(*map(column, values), "target", "measured_at", "labelled_at")
-        )
+    values = measured.drop("measured_at").columns
+    delay = F.unix_micros("labelled_at") - F.unix_micros("measured_at")
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        periods = [period for (period,) in batch.select("period").distinct().collect()]
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), waiting, ["period", "batch"])
-        wanted = {f"period={period + step}" for period in periods for step in (-1, 0, 1)}
-        folders = [f"{waiting}/{name}" for name in files.child_names(spark, waiting) if name in wanted]
-        stored = spark.read.schema(f"{batch.schema.toDDL()}, batch bigint")
-        nearby = stored.option("basePath", waiting).parquet(*folders)
+        nearby = _file_and_recall(spark, batch, batch_id, f"{runner.checkpoint}/waiting")
         new, old = nearby.where(f"batch = {batch_id}"), nearby.where(f"batch < {batch_id}")
-        pairs = pairs_between(new, nearby).union(pairs_between(old, new))
-        runner.append_batch(pairs, batch_id, Dataset(spark, output))
+        hot = hot_keys(nearby, "row_id")
+
+        def between(measurements: DataFrame, labels: DataFrame) -> DataFrame:
+            left = labels.where(F.isnotnull("labelled_at")).select(labelled.columns)
+            right = measurements.where(F.isnotnull("measured_at"))
+            right = right.select(*map(column, measured.columns))
+            return join_spread(left, right, "row_id", "inner", hot)
+
+        pairs = between(new, nearby).union(between(old, new))
+        timely = pairs.where(delay.between(0, seconds * 1_000_000))
+        rows = timely.select(*map(column, values), "target", "measured_at", "labelled_at")
+        runner.append_batch(rows, batch_id, Dataset(spark, output))
 
     period = period_number(F.coalesce("measured_at", "labelled_at"), seconds)
     return runner.for_each_batch(union_parts(measured, labelled).withColumn("period", period), pair)
+
+
+def _file_and_recall(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Add a batch to the waiting rows, and return those of its own and the adjacent periods."""
+    periods = [period for (period,) in batch.select("period").distinct().collect()]
+    replace_partitions(batch.withColumn("batch", F.lit(batch_id)), path, ["period", "batch"])
+    wanted = {f"period={period + step}" for period in periods for step in (-1, 0, 1)}
+    folders = [f"{path}/{name}" for name in files.child_names(spark, path) if name in wanted]
+    reader = spark.read.schema(f"{batch.schema.toDDL()}, batch bigint")
+    return reader.option("basePath", path).parquet(*folders)

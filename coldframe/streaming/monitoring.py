@@ -79,8 +79,8 @@ def watch_request_drift(
 
     counts = (
         parse_payloads(distinct_requests(spark, landing, runner, max_lateness), len(features))
-        .select(utc_day(F.col("received_at")).alias("request_day"), F.explode("instances"))
-        .select("request_day", F.posexplode("col").alias("place", "value"))
+        .select(utc_day(F.col("received_at")).alias("request_day"), F.posexplode("values"))
+        .selectExpr("request_day", f"pos % {len(features)} AS place", "col AS value")
         .groupBy("request_day", "place", bins.of(F.col("value")).alias("bin"))
         .count()
     )

@@ -2,7 +2,10 @@
 
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldframe.operators.requests import answer, once_each
@@ -25,7 +28,7 @@ def distinct_requests(
     the state, and requests that arrive later than that are dropped.
     """
     arriving = runner.read_parquet(spark, landing, REQUEST_SCHEMA)
-    requests = arriving.select("request_id", "received_at", "payload")
+    requests = _without_nearby_copies(arriving.select("request_id", "received_at", "payload"))
     if max_lateness is None:
         return once_each(requests)
     watermarked = requests.withWatermark("received_at", max_lateness)
@@ -85,3 +88,19 @@ def answer_following_deployments(
         runner.append_batch(answers.select(*RESPONSE_COLUMNS), batch_id, Dataset(spark, output))
 
     return runner.for_each_batch(distinct_requests(spark, landing, runner, max_lateness), respond)
+
+
+def _without_nearby_copies(requests: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Unlike on a table, Spark does not fold copies before the shuffle on a stream, so a flood of
+    one request would all go to the task that remembers its id.
+    """
+
+    @F.arrow_udf("boolean")
+    def comes_first(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.dictionary_encode("encode").indices, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return requests.where(comes_first.asNondeterministic()("request_id"))

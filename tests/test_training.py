@@ -14,7 +14,7 @@ from coldframe.model import kernels
 from coldframe.model.classifier import ModelError
 from coldframe.operators import averaging, blocks, lockstep
 from coldframe.operators.averaging import Schedule
-from coldframe.operators.examples import assemble_examples
+from coldframe.operators.batching import scatter_rows
 from coldframe.schema import FLOWER_CLASSES, FLOWER_FEATURES
 from coldframe.sources.files import RecordLog
 from coldframe.sources.model_store import ModelAddress
@@ -54,22 +54,24 @@ def test_lockstep_result_does_not_depend_on_layout_or_tree_depth(spark, settings
     assert in_a_tree.parameters == approx(direct.parameters, abs=1e-9)
 
 
-def test_fixed_shards_give_the_same_model_however_they_are_stacked(spark, settings):
+def test_fixed_shards_give_the_same_model_however_they_are_stacked(spark, settings, monkeypatch):
     rows = flowers(spark, [0, 1, 2, 2] * 25)
     schedule = Schedule(epochs=2, batch_size=4, shard_rows=9)
     spread = averaging.train_in_key_order(rows, random_model(), schedule)
     settings({"spark.sql.shuffle.partitions": "1"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(averaging, "VALUES_PER_STACK", 3 * 9 * 4)
     stacked = averaging.train_in_key_order(rows, random_model(), schedule)
     assert stacked.parameters == approx(spread.parameters, abs=1e-9)
 
 
-def test_random_shards_hold_every_row_and_spread_a_flood_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "VALUES_PER_BLOCK", 2000)
-    rows = spark.range(30_000).selectExpr("greatest(id, 9999) x", "int(id < 10000) target")
+def test_random_shards_hold_every_row_and_spread_a_flood_of_copies(spark):
+    rows = spark.range(30_000).selectExpr("greatest(id, 9999) x")
 
     def shards():
-        packed = blocks.pack_random_shards(assemble_examples(rows), 1, 500, n_tasks=4, seed=0)
-        return [s[0].tolist() for block in packed.collect() for s in blocks._decode(block.inputs)]
+        placed = scatter_rows(rows, 4).selectExpr("x", "spark_partition_id() task").toPandas()
+        tasks = [values.to_numpy() for _, values in placed.groupby("task").x]
+        return [s for x in tasks for s in x[averaging.equal_shards(x.size, 500)[0]].tolist()]
 
     first = shards()
     seen = Counter(value for shard in first for value in shard)
