@@ -12,7 +12,15 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from coldframe.jobs import incremental, ingestion, monitoring, serving, training, validation
+from coldframe.jobs import (
+    incremental,
+    ingestion,
+    maintenance,
+    monitoring,
+    serving,
+    training,
+    validation,
+)
 from coldframe.plans import daily, experiment, refresh
 from coldframe.queries.catalog import run_query
 from coldframe.session import build_session
@@ -30,10 +38,13 @@ JOBS = (
     incremental.append_unseen,
     incremental.append_since_marks,
     incremental.upsert,
+    maintenance.compact,
+    maintenance.list_superseded,
     training.train,
     training.train_on_unseen,
     training.train_repeatably,
     training.train_in_lockstep,
+    training.train_as_workers,
     training.train_resumably,
     training.choose_learning_rate,
     training.retrain_weekly,
@@ -89,7 +100,8 @@ def parse(arguments: Sequence[str] | None) -> Callable[[SparkSession], Any]:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         text = inspect.getdoc(job)
-        command = commands.add_parser(_dashed(job.__name__), help=text.split("\n")[0], description=text)
+        name, summary = _dashed(job.__name__), text.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
         _add_options(command, job)
     options = parser.parse_args(arguments)

@@ -16,7 +16,7 @@ from coldframe.schema import FLOWER_CLASSES, feature_columns
 
 
 class DenseClassifierModel(Model, HasPredictionCol):
-    """Adds ``logits``, ``class_name`` and the prediction. A model store keeps its ``classifier``."""
+    """Adds ``logits``, ``class_name`` and the prediction. To keep it, store its ``classifier``."""
 
     def __init__(self, classifier: Classifier):
         super().__init__()

@@ -26,7 +26,8 @@ def quantile_distance(baseline: Column, current: Column) -> Column:
     """The Kolmogorov-Smirnov distance of two equally long arrays of evenly spaced quantiles."""
 
     def steps(quantiles: Column, direction: int) -> Column:
-        return F.transform(quantiles, lambda q: F.struct(q.alias("at"), F.lit(direction).alias("by")))
+        by = F.lit(direction).alias("by")
+        return F.transform(quantiles, lambda value: F.struct(value.alias("at"), by))
 
     def walk(at: Column, gap: Column, widest: Column) -> Column:
         return F.struct(at.alias("at"), gap.alias("gap"), widest.alias("widest"))

@@ -22,7 +22,9 @@ def append_unseen(spark: SparkSession, staging: Source, lake: str) -> DataFrame:
     return dataset.read()
 
 
-def append_since_marks(spark: SparkSession, staging: Source, sources: Source, lake: str) -> DataFrame:
+def append_since_marks(
+    spark: SparkSession, staging: Source, sources: Source, lake: str
+) -> DataFrame:
     """Append each source's complete rows since its mark, move the marks, and return the lake.
 
     A source's first mark is its ``processed_until`` in ``sources``. Rows and marks are published

@@ -45,7 +45,7 @@ def store_profile(spark: SparkSession, dataset: Source, profile: Location) -> Da
 
 
 def store_summary(spark: SparkSession, dataset: Source, summary: Location) -> DataFrame:
-    """Write and return every feature's quantiles, so that drift checks need not read the dataset."""
+    """Write and return every feature's quantiles, which spare later drift checks the dataset."""
     rows = read_table(spark, dataset)
     return replace_table(profiles.quantile_summary(rows, feature_columns(rows)), summary)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldframe.operators import averaging, lockstep
-from coldframe.operators.averaging import Schedule
+from coldframe.operators.averaging import Schedule, fresh_classifier
 from coldframe.operators.changes import unseen_rows
 from coldframe.operators.evaluation import version_metrics
 from coldframe.operators.examples import usable_rows
@@ -34,10 +34,7 @@ def train(
     A fresh network takes its widths from the dataset's feature columns and from ``classes``.
     """
     rows = read_table(spark, dataset)
-    if start is None:
-        model = averaging.fresh_classifier(rows, classes, seed=schedule.seed)
-    else:
-        model = start.load(spark)
+    model = start.load(spark) if start else fresh_classifier(rows, classes, seed=schedule.seed)
     return output.save(spark, averaging.train(rows, model, schedule))
 
 
@@ -75,7 +72,7 @@ def train_in_lockstep(
     start: ModelAddress,
     batches_per_epoch: int = 8,
     epochs: int = 2,
-    learning_rate: float = 0.001,
+    learning_rate: float = Schedule.learning_rate,
 ) -> ModelAddress:
     """Train on a few large batches, every step using the gradient averaged over all workers."""
     rows, model = read_table(spark, dataset), start.load(spark)
@@ -83,6 +80,27 @@ def train_in_lockstep(
     return output.save(spark, trained)
 
 
+def train_as_workers(
+    spark: SparkSession,
+    dataset: Source,
+    output: ModelAddress,
+    start: ModelAddress | None = None,
+    classes: tuple[str, ...] = FLOWER_CLASSES,
+    workers: int = 2,
+    batch_size: int = Schedule.batch_size,
+    epochs: int = Schedule.epochs,
+    learning_rate: float = Schedule.learning_rate,
+) -> ModelAddress:
+    """Train exactly as data-parallel workers do that exchange gradients after every small batch.
+
+    Every step is a Spark job, so this is for small datasets or very many workers.
+    """
+    rows = read_table(spark, dataset)
+    model = start.load(spark) if start else fresh_classifier(rows, classes)
+    trained = lockstep.train_as_workers(rows, model, workers, batch_size, epochs, learning_rate)
+    return output.save(spark, trained)
+
+
 def train_resumably(
     spark: SparkSession,
     dataset: Source,
@@ -90,7 +108,7 @@ def train_resumably(
     start: ModelAddress,
     output: ModelAddress | None = None,
     epochs: int = 10,
-    learning_rate: float = 0.001,
+    learning_rate: float = Schedule.learning_rate,
 ) -> DataFrame:
     """Train full-batch up to epoch ``epochs``, going on from the last one in ``checkpoints``.
 
@@ -150,7 +168,7 @@ def retrain_weekly(
     output: ModelAddress,
     start: ModelAddress,
     steps: int = 3,
-    learning_rate: float = 0.001,
+    learning_rate: float = Schedule.learning_rate,
 ) -> DataFrame:
     """Replay weekly retraining over the staged rows, storing one version per week.
 

@@ -63,7 +63,9 @@ class Schedule:
 
 
 # A hundred epochs suit a small table. A large one needs only a few, at a higher rate.
-SHORT_SCHEDULE = Schedule(learning_rate=0.01, epochs=4, shard_rows=8192, averagings=4, min_steps=512)
+SHORT_SCHEDULE = Schedule(
+    learning_rate=0.01, epochs=4, shard_rows=8192, averagings=4, min_steps=512
+)
 
 
 def fresh_classifier(
@@ -142,7 +144,7 @@ def _train_shards(
 def _weighted_models(
     common: Classifier, schedule: Schedule, cut: Cutter, blocks: Iterator[Block]
 ) -> Iterator[Term]:
-    """Train each of a task's shards from the common weights; yields the results times their rows."""
+    """Train a task's shards from the common weights, and yield the results times their rows."""
     shards_per_stack = max(1, VALUES_PER_STACK // (common.n_features * schedule.shard_rows))
     for inputs, targets in _regroup(blocks, shards_per_stack * schedule.shard_rows):
         for places in cut(targets.size, schedule.shard_rows):

@@ -34,7 +34,8 @@ def rows_up_to_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
 
 def advance_marks(marks: DataFrame, due: DataFrame) -> DataFrame:
     """Each source's mark, moved to the latest ingestion time among its due rows."""
-    times = marks.select("source_id", "processed_until").union(due.select("source_id", "ingested_at"))
+    reached = due.select("source_id", "ingested_at")
+    times = marks.select("source_id", "processed_until").union(reached)
     return times.groupBy("source_id").agg(F.max("processed_until").alias("processed_until"))
 
 

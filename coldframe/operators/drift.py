@@ -48,7 +48,9 @@ def histogram(n_bins: int) -> Column:
     return F.expr(f"transform(sequence(0L, {n_bins - 1}L), place -> coalesce({counts}[place], 0L))")
 
 
-def feature_histograms(rows: DataFrame, features: Sequence[str], bins: Bins, *per: str) -> DataFrame:
+def feature_histograms(
+    rows: DataFrame, features: Sequence[str], bins: Bins, *per: str
+) -> DataFrame:
     """``(<per>, feature, counts)`` wherever there are finite values."""
     values = finite_values(rows, features, *per)
     counted = values.groupBy(*per, "feature", bins.of(F.col("value")).alias("bin")).count()
@@ -94,7 +96,8 @@ def daily_drift(
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """``(feature, day, n_values, psi, drifted)`` for each day of ``ingested_at`` with values."""
-    dated = current.withColumn("day", utc_day(F.col("ingested_at"))).where(F.isnotnull("ingested_at"))
+    timed = current.where(F.isnotnull("ingested_at"))
+    dated = timed.withColumn("day", utc_day(F.col("ingested_at")))
     old = feature_histograms(baseline, features, bins).withColumnRenamed("counts", "baseline")
     paired = feature_histograms(dated, features, bins, "day").join(old, "feature")
     return with_verdict(paired, F.col("baseline"), F.col("counts"), threshold).select(
@@ -103,7 +106,7 @@ def daily_drift(
 
 
 def drift_episodes(days: DataFrame) -> DataFrame:
-    """One row per unbroken run of calendar days on which a feature drifted in :func:`daily_drift`."""
+    """From :func:`daily_drift`, one row per unbroken run of days on which a feature drifted."""
     # Within a run, day and rank rise together, so their difference names the run.
     run = F.date_sub("day", F.row_number().over(Window.partitionBy("feature").orderBy("day")))
     return (

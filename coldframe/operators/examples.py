@@ -57,7 +57,7 @@ def to_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def stacked(inputs: np.ndarray, targets: np.ndarray, places: np.ndarray) -> tuple:
-    """Inputs ``(groups, features, rows)`` and targets ``(groups, rows)`` for a grid of row numbers."""
+    """Inputs ``(groups, features, rows)`` and targets ``(groups, rows)``, by row numbers."""
     return inputs[:, places].swapaxes(0, 1), targets[places]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A valid version reaches ``min_accuracy`` and is at most ``max_drop`` below any earlier one."""
+    """A valid version reaches ``min_accuracy`` and is at most ``max_drop`` below earlier ones."""
 
     min_accuracy: float = 0.8
     max_drop: float = 0.02

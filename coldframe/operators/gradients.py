@@ -81,8 +81,8 @@ def gradients_per_step(
         losses, gradients = np.empty(starts.size), np.empty(starts.size, object)
         for size in np.unique(sizes):
             pieces = np.flatnonzero(sizes == size)
-            stack = stacked(inputs, targets, starts[pieces, None] + np.arange(size))
-            losses[pieces], slopes, _ = kernels.backpropagate(model.parameters, model.widths, *stack)
+            x, y = stacked(inputs, targets, starts[pieces, None] + np.arange(size))
+            losses[pieces], slopes, _ = kernels.backpropagate(model.parameters, model.widths, x, y)
             if size == step_rows:
                 slopes = np.linalg.norm(slopes, axis=-1, keepdims=True)
             for piece, gradient in zip(pieces, slopes):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coldframe.functions.periods import utc_week
 from coldframe.model.adam import Adam
 from coldframe.model.classifier import Classifier
-from coldframe.operators.batching import shuffle_rows
+from coldframe.operators.batching import assign_steps, shuffle_rows
 from coldframe.operators.blocks import WHOLE_DATASET, packed
 from coldframe.operators.examples import usable_examples
 from coldframe.operators.gradients import Fit, measure_batch, measure_batches
@@ -31,15 +31,35 @@ def train_minibatches(
     learning_rate: float,
     seed: int = 0,
 ) -> Classifier:
-    """Shuffle the usable rows once, cut them into batches, and step through those every epoch."""
-    examples = usable_examples(rows, model)
-    shuffled = shuffle_rows(examples, seed=seed)
+    """Shuffle the usable rows once, cut them into so many batches, and step through every epoch."""
+    shuffled = shuffle_rows(usable_examples(rows, model), seed=seed)
     batch_rows = max(1, math.ceil(shuffled.n_rows / batches_per_epoch))
-    number = F.expr(f"position div {batch_rows}")
-    parameters, optimizer = model.parameters, Adam(learning_rate)
-    with packed(shuffled.rows, model.n_features, number) as blocks:
-        for batch in list(blocks.batch_sizes) * epochs:
-            fit = measure_batch(blocks, model.widths, parameters, batch)
+    return _train_steps(assign_steps(shuffled, 1, batch_rows), model, epochs, learning_rate)
+
+
+def train_as_workers(
+    rows: DataFrame,
+    model: Classifier,
+    workers: int,
+    batch_size: int,
+    epochs: int,
+    learning_rate: float,
+    seed: int = 0,
+) -> Classifier:
+    """Train exactly as ``workers`` replicas with ``batch_size`` rows each per step would.
+
+    The replicas' batches are equally large, so the mean of their gradients is that of their rows
+    together. The number of Spark tasks is therefore free to differ from ``workers``.
+    """
+    shuffled = shuffle_rows(usable_examples(rows, model), seed=seed)
+    return _train_steps(assign_steps(shuffled, workers, batch_size), model, epochs, learning_rate)
+
+
+def _train_steps(stepped: DataFrame, model: Classifier, epochs: int, rate: float) -> Classifier:
+    parameters, optimizer = model.parameters, Adam(rate)
+    with packed(stepped, model.n_features, F.col("step")) as blocks:
+        for step in list(blocks.batch_sizes) * epochs:
+            fit = measure_batch(blocks, model.widths, parameters, step)
             parameters = optimizer.step(parameters, fit.gradient)
     return model.with_parameters(parameters)
 

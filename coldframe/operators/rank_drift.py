@@ -36,7 +36,8 @@ def decile_drift(
 
     def bin_above(n_lower: str) -> Column:
         # The k-th decile lies below a value exactly if k tenths of the baseline do.
-        return F.expr(f"least({N_DECILES} * ({n_lower}) div nullif(n_baseline, 0), {N_DECILES - 1})")
+        tenths = F.expr(f"{N_DECILES} * ({n_lower}) div nullif(n_baseline, 0)")
+        return F.least(tenths, F.lit(N_DECILES - 1))
 
     lowest_bin = bin_above("baseline_below")
     holds_a_decile = lowest_bin != bin_above("baseline_below + baseline")

@@ -32,7 +32,7 @@ def once_each(requests: DataFrame) -> DataFrame:
 
 
 def parse_payloads(requests: DataFrame, n_features: int) -> DataFrame:
-    """Add a ``status``, which is ``ok`` or a key of ``ERROR_TEXTS``, and the ``values`` if it is ok.
+    """Add a ``status``, ``ok`` or a key of ``ERROR_TEXTS``, and the ``values`` if it is ``ok``.
 
     ``values`` holds the features of all instances, one instance after the other, as float32.
     """
@@ -60,8 +60,8 @@ def flatten_instances(parsed: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per instance, with named features; an invalid request gives one row of nulls."""
     starts = F.sequence(F.lit(1), F.array_size("values"), F.lit(len(features)))
     instances = F.transform(starts, lambda start: F.slice("values", start, len(features)))
-    numbered = parsed.select("request_id", F.posexplode_outer(instances).alias("instance_no", "row"))
-    return numbered.select(
+    rows = F.posexplode_outer(instances).alias("instance_no", "row")
+    return parsed.select("request_id", rows).select(
         "request_id",
         "instance_no",
         *(F.col("row")[place].alias(name) for place, name in enumerate(features)),
@@ -125,7 +125,7 @@ def answer(requests: DataFrame, model: Classifier) -> DataFrame:
 def answer_as_requested(
     requests: DataFrame, models: Sequence[Classifier], default_version: int
 ) -> DataFrame:
-    """Answer with the version asked for. ``status`` is ``ok``, ``invalid`` or ``unknown_version``."""
+    """Answer with the version asked for; ``status`` is ok, invalid or unknown_version."""
     asked = F.coalesce("model_version", F.lit(default_version))
     known = F.col("model_version").isin([model.version for model in models])
     status = F.when(~known, "unknown_version").when(F.isnull("error"), OK).otherwise("invalid")
@@ -151,7 +151,8 @@ def status_report(requests: DataFrame, n_features: int) -> DataFrame:
     """Per caller and status, the number of distinct requests and their ``share`` of its traffic."""
     # Parsed first, so that dropping the redeliveries shuffles a status and not the payload.
     statuses = parse_payloads(requests, n_features).select("request_id", "source_id", "status")
-    counts = statuses.distinct().groupBy("source_id", "status").agg(F.count("*").alias("n_requests"))
+    groups = statuses.distinct().groupBy("source_id", "status")
+    counts = groups.agg(F.count("*").alias("n_requests"))
     of_caller = F.sum("n_requests").over(Window.partitionBy("source_id"))
     return counts.withColumn("share", F.col("n_requests") / of_caller)
 
@@ -166,7 +167,7 @@ def shadow_report(requests: DataFrame, current: Classifier, candidate: Classifie
     per_request = (
         scored.select(F.arrays_zip("old", "new").alias("pairs"))
         .select("pairs", F.explode(F.array_distinct("pairs")).alias("pair"))
-        .select("pair", (F.size("pairs") - F.size(F.array_remove("pairs", F.col("pair")))).alias("n"))
+        .selectExpr("pair", "size(pairs) - size(array_remove(pairs, pair)) AS n")
     )
     return per_request.groupBy(
         class_name(F.col("pair.old"), current.classes).alias("current_class"),

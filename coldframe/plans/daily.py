@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from coldframe.jobs import training, validation
+from coldframe.jobs import monitoring, training, validation
 from coldframe.operators.averaging import Schedule
 from coldframe.operators.changes import unseen_rows
 from coldframe.operators.cleaning import clean_staged
@@ -35,6 +35,7 @@ def run_daily(
     releases: str,
     run: Run,
     seen: Source | None = None,
+    drift_reports: str | None = None,
     classes: tuple[str, ...] = FLOWER_CLASSES,
     schedule: Schedule = Schedule(),
     min_accuracy: float = Thresholds.min_accuracy,
@@ -42,14 +43,21 @@ def run_daily(
     """Rebuild the lake from the staging table, train a new version, and deploy it if it is valid.
 
     Does nothing and returns None if every staged ``row_id`` occurs in ``seen``, by default the
-    lake itself. The version number is fixed before training, so a restart adds no second one.
+    lake itself. With ``drift_reports``, a report on the staged rows against the seen ones and its
+    alerts are written to that folder first. The version number is fixed before training, so a
+    restart adds no second one.
     """
-    staged, dataset, records = read_table(spark, staging), Dataset(spark, lake), Releases(spark, releases)
+    staged = read_table(spark, staging)
+    known = read_table_if_present(spark, lake if seen is None else seen)
+    dataset, records = Dataset(spark, lake), Releases(spark, releases)
 
     def has_new_data() -> bool:
-        known = read_table_if_present(spark, lake if seen is None else seen)
         return not (staged if known is None else unseen_rows(staged, known)).isEmpty()
 
+    def report_drift() -> None:
+        outputs = f"{drift_reports}/report", f"{drift_reports}/alerts"
+        monitoring.report_drift(spark, known, staged, *outputs)
+
     def next_version() -> int:
         return output.version or ModelStore(spark, output.store).newest_version(output.name) + 1
 
@@ -62,6 +70,8 @@ def run_daily(
 
     if not run.stage(spark, "check", has_new_data):
         return None
+    if drift_reports and known is not None:
+        run.stage(spark, "drift", report_drift)
     run.stage(spark, "process", lambda: dataset.replace(clean_staged(staged)))
     model = output.at(run.stage(spark, "version", next_version))
     run.stage(spark, "train", train)

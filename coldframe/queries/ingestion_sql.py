@@ -40,7 +40,8 @@ FROM measurements m FULL JOIN labels l ON m.row_id = l.row_id GROUP BY ALL"""
 
 CSV_COLUMN_TYPES = f"""
 SELECT file_id, column_name,
-       CASE WHEN bool_and(coalesce(regexp_full_match(field, ' *[+-]?[0-9]+ *'), false)) THEN 'bigint'
+       CASE WHEN bool_and(coalesce(regexp_full_match(field, ' *[+-]?[0-9]+ *'), false))
+            THEN 'bigint'
             WHEN bool_and(coalesce(regexp_full_match(field, {NUMBER_PATTERN}), true)) THEN 'double'
             ELSE 'string' END AS inferred_type,
        count(field) AS n_values, count(*) - count(field) AS n_missing
@@ -63,6 +64,7 @@ GROUP BY d.source_id"""
 MERGED_LAKE = f"""
 WITH winners AS (SELECT {LAKE_COLUMNS} FROM {LATEST_STAGED}),
 changed AS (SELECT * FROM winners EXCEPT SELECT {LAKE_COLUMNS} FROM lake_rows)
-SELECT *, if(row_id IN (SELECT row_id FROM lake_rows), 'updated', 'inserted') AS outcome FROM changed
+SELECT *, if(row_id IN (SELECT row_id FROM lake_rows), 'updated', 'inserted') AS outcome
+FROM changed
 UNION ALL
 SELECT {LAKE_COLUMNS}, 'unchanged' FROM lake_rows ANTI JOIN changed USING (row_id)"""

@@ -66,7 +66,7 @@ def next_model(spark: SparkSession, data_dir: str) -> ModelAddress:
 
 
 def sql_table(spark: SparkSession, name: str) -> SqlTable:
-    """A table of the configured database or, in a local session without one, of the embedded one."""
+    """A table of the configured database or, locally and without one, of the embedded one."""
     is_local = spark.sparkContext.master.startswith("local")
     if is_local and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
         return SqlTable(name, EMBEDDED_DATABASE)

@@ -56,7 +56,8 @@ def classified(table: str, models: str = FIRST_FLOWER) -> str:
 
 def finite_values(rows: str) -> str:
     """Each row once per finite feature, with ``feature`` and ``value``."""
-    pairs = f"SELECT *, unnest({FEATURE_LIST}) AS feature, unnest([{FEATURES}]) AS value FROM {rows}"
+    pairs = f"""SELECT *, unnest({FEATURE_LIST}) AS feature, unnest([{FEATURES}]) AS value
+                FROM {rows}"""
     return f"(SELECT * FROM ({pairs}) WHERE {finite('value')})"
 
 
@@ -87,7 +88,8 @@ CSV_FIELDS = f"""(
         SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS raw
         FROM csv_lines WHERE line_no > 1 AND line_text <> ''),
     unquoted AS (
-        SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS bare FROM split),
+        SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS bare
+        FROM split),
     present AS (
         SELECT *, [if(f IN ('', 'NA', 'N/A', 'NaN', 'null'), NULL, f) FOR f IN bare] AS fields
         FROM unquoted)

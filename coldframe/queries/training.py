@@ -61,7 +61,8 @@ def warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
     start, output = stored_model(data_dir, 1), next_model(spark, data_dir)
     stored = training.train_on_unseen(spark, staged, lake, output, start, SHORT_SCHEDULE)
     before = classify_usable(table(spark, data_dir, "holdout_rows"), start.load(spark))
-    after = score_rows(before.withColumnRenamed("predicted", "predicted_before"), stored.load(spark))
+    before = before.withColumnRenamed("predicted", "predicted_before")
+    after = score_rows(before, stored.load(spark))
     return after.selectExpr("row_id", "target", "predicted_before", "predicted AS predicted_after")
 
 

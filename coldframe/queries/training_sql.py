@@ -28,9 +28,11 @@ def _backpropagated(rows: str) -> str:
         for layer in (1, 2, 3, 4)
     )
     return f"""(
-        WITH s AS (SELECT *, [exp(z - list_max(logits)) FOR z IN logits] AS odds FROM {scored(rows)}),
+        WITH s AS (SELECT *, [exp(z - list_max(logits)) FOR z IN logits] AS odds
+                   FROM {scored(rows)}),
              s4 AS (SELECT *, list_transform(odds, lambda o, j:
-                                             o / list_sum(odds) - (j = target + 1)::INT) AS e4 FROM s),
+                                             o / list_sum(odds) - (j = target + 1)::INT)
+                                             AS e4 FROM s),
              s3 AS (SELECT *, {error(3)} FROM s4),
              s2 AS (SELECT *, {error(2)} FROM s3),
              s1 AS (SELECT *, {error(1)} FROM s2)

@@ -47,7 +47,8 @@ def accuracy_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources on whose validation rows the first model does worse than overall."""
-    holdout, sources = table(spark, data_dir, "holdout_rows"), table(spark, data_dir, "data_sources")
+    holdout = table(spark, data_dir, "holdout_rows")
+    sources = table(spark, data_dir, "data_sources")
     return evaluation.per_source_accuracy(holdout, sources, stored_model(data_dir, 1).load(spark))
 
 

@@ -72,7 +72,8 @@ WHERE previous_version IS NOT NULL GROUP BY ALL"""
 
 HIGHEST_LOSSES = f"""
 SELECT target,
-       row_number() OVER (PARTITION BY target ORDER BY round(loss, 6) DESC, row_id)::INT AS loss_rank,
+       row_number() OVER (PARTITION BY target ORDER BY round(loss, 6) DESC, row_id)::INT
+           AS loss_rank,
        row_id, predicted, loss
 FROM (SELECT *, {LOSS} AS loss FROM {classified("holdout_rows")})
 QUALIFY loss_rank <= 100"""

@@ -109,7 +109,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     columns = _header(spark, path)
     lines = read_data_lines(spark.read, path)
-    types = dict(infer_column_types(lines, columns).select("column_name", "inferred_type").collect())
+    inferred = infer_column_types(lines, columns)
+    types = dict(inferred.select("column_name", "inferred_type").collect())
     fits = F.col("n_fields") <= len(columns)
     complaint = F.concat(F.lit("too many fields: "), "line_text")
     return (

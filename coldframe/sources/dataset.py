@@ -43,13 +43,11 @@ class Dataset:
 
     def snapshot(self) -> Snapshot:
         """The latest state. Its schema is None if the dataset does not exist yet."""
-        if numbers := self._commits.numbers():
-            record = self._commits.read(numbers[-1])
-            schema = StructType.fromJson(record["schema"])
-            return Snapshot(numbers[-1], schema, tuple(record["parts"]), record["notes"])
-        if plain := self._parquet_names(self.path):
-            return Snapshot(0, self.spark.read.parquet(self.path).schema, tuple(plain))
-        return Snapshot()
+        return self._snapshot_at(max(self._commits.numbers(), default=0))
+
+    def history(self) -> list[Snapshot]:
+        """Every state that the dataset has had, the oldest first."""
+        return [self._snapshot_at(number) for number in (0, *self._commits.numbers())]
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps to this snapshot, whatever is committed later."""
@@ -96,5 +94,15 @@ class Dataset:
         record = {"schema": schema.jsonValue(), "parts": list(parts), "notes": base.notes | notes}
         self._commits.write(base.number + 1, record)
 
+    def _snapshot_at(self, number: int) -> Snapshot:
+        if number:
+            record = self._commits.read(number)
+            schema = StructType.fromJson(record["schema"])
+            return Snapshot(number, schema, tuple(record["parts"]), record["notes"])
+        if plain := self._parquet_names(self.path):
+            schema = self.spark.read.parquet(f"{self.path}/{plain[0]}").schema
+            return Snapshot(0, schema, tuple(plain))
+        return Snapshot()
+
     def _parquet_names(self, folder: str) -> list[str]:
         return [name for name in child_names(self.spark, folder) if name.endswith(".parquet")]

@@ -56,7 +56,8 @@ class SqlTable:
         reader = self._reader(spark).option("dbtable", self.name)
         if split_by is None:
             whole = reader.load()
-            split_by = next((name for name, kind in whole.dtypes if kind in ("int", "bigint")), None)
+            integers = (name for name, kind in whole.dtypes if kind in ("int", "bigint"))
+            split_by = next(integers, None)
             if split_by is None:
                 return whole
         low, high = bounds or self._bounds(spark, split_by)

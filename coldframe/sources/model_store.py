@@ -85,7 +85,9 @@ class ModelStore:
         models = map(_from_record, rows.toArrow().to_pylist())
         return sorted(models, key=lambda model: model.version)
 
-    def save(self, name: str, models: Sequence[Classifier], first_version: int | None = None) -> int:
+    def save(
+        self, name: str, models: Sequence[Classifier], first_version: int | None = None
+    ) -> int:
         """Store models as consecutive versions, by default new ones, and return the last."""
         if first_version is None:
             first_version = self.newest_version(name) + 1

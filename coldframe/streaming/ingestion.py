@@ -65,4 +65,5 @@ def upsert_arrivals(
             dataset, batch.schema, batch, lambda stored: latest_versions(stored.unionByName(batch))
         )
 
-    return runner.for_each_batch(drop_incomplete(runner.read_parquet(spark, landing, schema)), merge)
+    arriving = runner.read_parquet(spark, landing, schema)
+    return runner.for_each_batch(drop_incomplete(arriving), merge)

@@ -86,7 +86,8 @@ def watch_request_drift(
     )
 
     def verdicts(totals: DataFrame) -> DataFrame:
-        days = totals.groupBy("request_day", "place").agg(drift.histogram(bins.n_bins).alias("seen"))
+        seen = drift.histogram(bins.n_bins).alias("seen")
+        days = totals.groupBy("request_day", "place").agg(seen)
         return drift.with_verdict(days, F.get(expected, "place"), F.col("seen"), threshold).select(
             "request_day",
             F.get(F.lit(list(features)), "place").alias("feature"),

@@ -49,7 +49,7 @@ class Runner:
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Call ``handle(batch, batch_id)``. After a stop, the last batch may be handed over again."""
+        """Call ``handle(batch, batch_id)``. After a stop, it may get the last batch again."""
         return self._start(rows, rows.writeStream.foreachBatch(handle))
 
     def append_batch(self, rows: DataFrame, batch_id: int, dataset: Dataset) -> None:

@@ -31,12 +31,12 @@ def train_on_arrivals(
 
     def learn(delivery: DataFrame, batch_id: int) -> None:
         stream = runner.stream_id(spark)
-        made_by = store.origins(start.name)
-        if f"{stream}/{batch_id}" in made_by.values():
+        this_batch, made_by = f"{stream}/{batch_id}", store.origins(start.name)
+        if this_batch in made_by.values():
             return
         own = [version for version, origin in made_by.items() if (origin or "").startswith(stream)]
         latest = store.load(start.name, max(own)) if own else start.load(spark)
-        trained = replace(averaging.train(delivery, latest, schedule), origin=f"{stream}/{batch_id}")
+        trained = replace(averaging.train(delivery, latest, schedule), origin=this_batch)
         store.save(start.name, [trained], max([latest.version, *made_by]) + 1)
 
     return runner.for_each_batch(runner.read_parquet(spark, landing, schema), learn)

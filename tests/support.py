@@ -50,7 +50,7 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def random_model(n_features: int = 4, classes=FLOWER_CLASSES, seed: int = 1, **details) -> Classifier:
+def random_model(n_features=4, classes=FLOWER_CLASSES, seed=1, **details) -> Classifier:
     """A model with arbitrary weights."""
     widths = standard_widths(n_features, len(classes))
     return Classifier(widths, 2 * draw_parameters(widths, seed, 1)[0], classes, **details)
@@ -67,7 +67,7 @@ def rule_model(shift: float = 0.0, **details) -> Classifier:
 
 
 def flowers(spark, targets, first_id: int = 0) -> DataFrame:
-    """Lake rows of these classes, each with its class as first feature, as ``rule_model`` expects."""
+    """Lake rows of these classes. The first feature is the class, as ``rule_model`` expects."""
     numbered = enumerate(targets, first_id)
     rows = [(row_id, 1, float(code), 3.0, 1.0 + 2 * code, 0.5, code) for row_id, code in numbered]
     return from_rows(spark, rows, LAKE_SCHEMA)

@@ -32,7 +32,8 @@ def test_stages_run_one_by_one_from_paths(spark, tmp_path):
 
 
 def test_project_query_is_run_by_name(spark, delivered_dir, tmp_path):
-    run(spark, f"run-query --name accuracy_per_class --data-dir {delivered_dir} --output {tmp_path}")
+    places = f"--data-dir {delivered_dir} --output {tmp_path}"
+    run(spark, f"run-query --name accuracy_per_class {places}")
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 

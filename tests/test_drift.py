@@ -21,7 +21,7 @@ def samples(seed, size, shift):
     return {
         "continuous": generator.normal(shift, 1, size),
         "in one cell": 1e9 + generator.normal(shift, 1, size),
-        "mostly.zero": np.where(generator.random(size) < 0.6, 0.0, generator.normal(shift, 1e-5, size)),
+        "mostly.zero": (generator.random(size) >= 0.6) * generator.normal(shift, 1e-5, size),
         "same": np.linspace(-1, 1, size),
         "wide": generator.choice([-1, 1], size) * 10 ** generator.uniform(-30, 30 + shift, size),
     }

@@ -35,10 +35,12 @@ def test_sampled_accuracy_is_close_and_repeatable(spark, data_dir):
 
 
 def test_estimated_distance_is_close_to_the_exact_one(spark, data_dir):
-    lake, staged = (pd.read_parquet(f"{data_dir}/{n}.parquet") for n in ("lake_rows", "staged_rows"))
+    lake = pd.read_parquet(f"{data_dir}/lake_rows.parquet")
+    staged = pd.read_parquet(f"{data_dir}/staged_rows.parquet")
+    old = {name: finite(lake[name]) for name in FLOWER_FEATURES}
     weeks = staged.groupby(staged.ingested_at.dt.tz_localize(None).dt.to_period("W"))
     expected = [
-        (name, week.start_time.date(), new.size, approx(largest_gap(finite(lake[name]), new), abs=0.004))
+        (name, week.start_time.date(), new.size, approx(largest_gap(old[name], new), abs=0.004))
         for name in sorted(FLOWER_FEATURES)
         for week, rows in weeks
         if (new := finite(rows[name])).size

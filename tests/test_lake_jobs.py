@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from coldframe.jobs import incremental, ingestion
+from coldframe.jobs import incremental, ingestion, maintenance
 from coldframe.queries.project import EMBEDDED_DATABASE
 from coldframe.sources.dataset import Dataset
 from coldframe.sources.frames import from_rows
@@ -23,7 +23,8 @@ def day(number):
 
 @pytest.mark.parametrize("in_sql", [True, False])
 def test_collection_stamps_one_instant_and_feeds_processing(spark, tmp_path, in_sql):
-    features = from_rows(spark, [(1, 5.1), (2, math.nan), (3, 6.0)], "row_id long, `a.b (cm)` double")
+    measured = [(1, 5.1), (2, math.nan), (3, 6.0)]
+    features = from_rows(spark, measured, "row_id long, `a.b (cm)` double")
     labels = from_rows(spark, [(1, 0), (1, 0), (2, 1), (4, 2)], "row_id long, target long")
     staging = SqlTable("handover", EMBEDDED_DATABASE) if in_sql else f"{tmp_path}/staging"
     for _ in range(2):
@@ -34,7 +35,8 @@ def test_collection_stamps_one_instant_and_feeds_processing(spark, tmp_path, in_
 
 
 def test_processing_keeps_nan_and_rows_without_a_time(spark, tmp_path):
-    staged = from_rows(spark, [(1, 1, math.nan, day(1)), (2, 1, 1.0, None), (3, None, 1.0, day(1))], STAGED)
+    rows = [(1, 1, math.nan, day(1)), (2, 1, 1.0, None), (3, None, 1.0, day(1))]
+    staged = from_rows(spark, rows, STAGED)
     lake = ingestion.process(spark, staged, str(tmp_path), n_files=0)
     assert lake.columns == ["row_id", "source_id", "x"]
     assert rows_of(lake.select("row_id")) == [(1,), (2,)]
@@ -95,7 +97,8 @@ def test_new_ids_are_appended_once_to_a_plain_parquet_folder(spark, tmp_path):
     lake = str(tmp_path)
     ingestion.process(spark, from_rows(spark, [(1, 1, 1.0, None)], STAGED), lake)
     old_files = {path: path.read_bytes() for path in tmp_path.glob("*.parquet")}
-    staged = from_rows(spark, [(1, 1, 9.0, None), (3, 1, None, None), *[(2, 1, 2.0, None)] * 2], STAGED)
+    rows = [(1, 1, 9.0, None), (2, 1, 2.0, None), (2, 1, 2.0, None), (3, 1, None, None)]
+    staged = from_rows(spark, rows, STAGED)
     for _ in range(2):
         result = incremental.append_unseen(spark, staged, lake)
         assert rows_of(result) == [(1, 1, 1.0), (2, 1, 2.0), (2, 1, 2.0)]
@@ -134,3 +137,16 @@ def test_upsert_rewrites_only_the_files_that_hold_its_ids(spark, tmp_path, many_
     again = incremental.upsert(spark, from_rows(spark, corrections, STAGED), lake)
     assert rows_of(again) == rows_of(merged.withColumn("outcome", F.lit("unchanged")))
     assert read_table(spark, lake).columns == ["row_id", "source_id", "x"]
+
+
+def test_compaction_keeps_rows_and_notes_and_frees_only_unused_files(spark, tmp_path):
+    lake, dataset = str(tmp_path), Dataset(spark, str(tmp_path))
+    for first in (0, 8):
+        dataset.append(spark.range(first, first + 8).toDF("row_id"), dataset.snapshot(), at=first)
+    old_files = {name.removeprefix("file://") for name in dataset.read().inputFiles()}
+
+    compacted = maintenance.compact(spark, lake)
+    assert rows_of(compacted) == [(row_id,) for row_id in range(16)]
+    assert (len(compacted.inputFiles()), dataset.snapshot().notes) == (1, {"at": 8})
+    assert rows_of(maintenance.list_superseded(spark, lake, keep=2)) == []
+    assert {path for (path,) in rows_of(maintenance.list_superseded(spark, lake, 1))} == old_files

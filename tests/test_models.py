@@ -31,7 +31,8 @@ def test_first_largest_logit_wins_and_huge_logits_have_a_finite_loss(spark):
     result = from_rows(spark, cases, "target long, logits array<double>").select(
         target, argmax_class(logits), cross_entropy(logits, target, 3)
     )
-    assert rows_of(result) == [(0, 0, 0.0), (1, 1, approx(math.log(2 + math.e**-2))), (2, 0, 5000.0)]
+    tied_loss = approx(math.log(2 + math.e**-2))
+    assert rows_of(result) == [(0, 0, 0.0), (1, 1, tied_loss), (2, 0, 5000.0)]
 
 
 def test_inlined_and_matrix_scoring_agree(spark):
@@ -60,7 +61,8 @@ def test_model_comes_back_bit_for_bit_and_a_version_is_replaced_alone(spark, tmp
     assert address.save(spark, first, first).version == 2
     address.at(2).save(spark, random_model(seed=2))
     loaded = address.at(1).load(spark)
-    assert (loaded.classes, loaded.features, loaded.origin) == (first.classes, first.features, "a test")
+    assert (loaded.classes, loaded.features) == (first.classes, first.features)
+    assert loaded.origin == "a test"
     assert np.array_equal(loaded.parameters, first.parameters)
     assert np.array_equal(address.load(spark).parameters, random_model(seed=2).parameters)
     assert [model.version for model in address.load_history(spark)] == [1, 2]

@@ -30,6 +30,7 @@ def daily(spark, tmp_path):
             output=ModelAddress(f"{tmp_path}/models", "m"),
             releases=f"{tmp_path}/releases",
             run=Run(f"{tmp_path}/runs/{day}", retries),
+            drift_reports=f"{tmp_path}/drift/{day}",
             schedule=schedule,
         )
 
@@ -47,9 +48,11 @@ def test_daily_chain_skips_without_new_data_and_deploys_only_valid_models(spark,
     assert (poor.model.version, poor.deployed) == (2, False)
     assert records.deployment("m") == good.model
     assert records.metrics().count() == 2
+    report = spark.read.parquet(f"{tmp_path}/drift/wednesday/report")
+    assert rows_of(report.select("n_baseline", "n_current", "drifted")) == [(30, 31, False)] * 4
 
 
-def test_restarted_daily_chain_redoes_nothing_and_adds_one_version(spark, daily, tmp_path, monkeypatch):
+def test_restarted_chain_redoes_nothing_and_adds_one_version(spark, daily, tmp_path, monkeypatch):
     models = ModelAddress(f"{tmp_path}/models", "m")
     models.at(4).save(spark, rule_model())
     stop_once(monkeypatch, training, "train", after=True)
@@ -99,6 +102,7 @@ def test_csv_files_become_a_model_that_answers_with_their_labels(spark, tmp_path
     holdout = from_frame(spark, {"c": [7.0], "b": [6.0], "a": [5.0], "target": [1]})
     requests = from_frame(spark, {"request_id": [1], "payload": ["[[5,6,7],[1,1,1]]"]})
     settings = {"label": "size", "classes": ("small", "large"), "schedule": ENOUGH}
-    responses = serve_from_csv(spark, f"{tmp_path}/raw", holdout, requests, str(tmp_path), **settings)
+    folder = str(tmp_path)
+    responses = serve_from_csv(spark, f"{folder}/raw", holdout, requests, folder, **settings)
     assert rows_of(responses) == [(1, '["large","small"]', None)]
     assert Releases(spark, f"{tmp_path}/releases").metrics().first().accuracy == 1.0

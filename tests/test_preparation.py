@@ -54,7 +54,8 @@ def test_examples_keep_column_order_whatever_the_names(spark):
     schema = "`z (cm)` double, target int, `a.b` int, features double, row_id long, `[c]` double"
     rows = from_rows(spark, [(0.5, 1, 2, 1e300, 7, None), (0.5, None, 2, 1.0, 8, 1.0)], schema)
     examples = assemble_examples(rows)
-    assert dict(examples.dtypes) == {"target": "bigint", "row_id": "bigint", "features": "array<float>"}
+    assert examples.columns == ["target", "row_id", "features"]
+    assert [kind for _, kind in examples.dtypes] == ["bigint", "bigint", "array<float>"]
     (example,) = examples.collect()
     assert example.features[:3] == [0.5, 2.0, math.inf] and math.isnan(example.features[3])
 
@@ -68,7 +69,8 @@ def test_parts_are_stacked_by_name(spark):
 def test_shuffled_order_depends_only_on_seed_and_keys(spark, settings, tasks, seed):
     settings({"spark.sql.shuffle.partitions": str(tasks)})
     shuffled = batching.shuffle_rows(spark.range(1000).repartition(3), "id", seed)
-    assert rows_of(shuffled.rows.select("position", "id")) == list(enumerate(digest_order(1000, seed)))
+    expected = list(enumerate(digest_order(1000, seed)))
+    assert rows_of(shuffled.rows.select("position", "id")) == expected
 
 
 def test_rows_without_a_key_cannot_be_shuffled(spark):

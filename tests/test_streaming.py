@@ -39,7 +39,7 @@ class Site:
         self.deliver(rows.withColumn("ingested_at", F.lit(at).cast("timestamp")))
 
     def request(self, *requests):
-        """Deliver ``(request_id, received_at, payload)``; the payloads are made up for the tests."""
+        """Deliver ``(request_id, received_at, payload)``. Payloads are made up for the tests."""
         rows = [(request_id, 1, None, at, payload) for request_id, at, payload in requests]
         self.deliver(from_rows(self.spark, rows, REQUEST_SCHEMA))
 
@@ -82,7 +82,9 @@ def test_each_staged_file_is_processed_once(spark, site):
 def test_csv_stream_stopped_between_its_two_outputs_doubles_nothing(spark, site, crash_after):
     def start():
         quarantine = f"{site.root}/bad"
-        return ingestion.ingest_csv_arrivals(spark, site.landing, site.output, quarantine, site.runner)
+        return ingestion.ingest_csv_arrivals(
+            spark, site.landing, site.output, quarantine, site.runner
+        )
 
     header = "sepal_length,sepal_width,petal_length,petal_width,species\n"
     (site.root / "landing").mkdir()
@@ -205,7 +207,8 @@ def test_request_drift_flags_the_feature_that_moved(spark, site):
     monitoring.watch_request_drift(
         spark, site.landing, baseline, site.output, site.runner
     ).awaitTermination()
-    assert [name for name, drifted in site.result("feature", "drifted") if drifted] == ["petal_width"]
+    flagged = [name for name, drifted in site.result("feature", "drifted") if drifted]
+    assert flagged == ["petal_width"]
 
 
 def test_delivery_is_not_learned_twice_after_a_stop(spark, site, crash_after):

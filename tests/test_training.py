@@ -19,6 +19,7 @@ from coldframe.schema import FLOWER_CLASSES, FLOWER_FEATURES
 from coldframe.sources.files import RecordLog
 from coldframe.sources.model_store import ModelAddress
 from tests.support import Stop, flowers, random_model, rows_of, stop_once
+from tests.textbook import Network, examples, pieces, shuffled
 
 
 def test_gradient_equals_finite_differences():
@@ -54,6 +55,17 @@ def test_lockstep_result_does_not_depend_on_layout_or_tree_depth(spark, settings
     assert in_a_tree.parameters == approx(direct.parameters, abs=1e-9)
 
 
+def test_workers_train_like_one_process_on_their_joint_batches(spark, tmp_path):
+    rows = flowers(spark, [0, 1, 2] * 7)
+    start = ModelAddress(f"{tmp_path}/store", "m").save(spark, random_model())
+    trained = training.train_as_workers(spark, rows, start.at(2), start, batch_size=4, epochs=2)
+
+    network, ordered = Network.from_table(start.parameters(spark)), shuffled(rows.toPandas())
+    for batch in pieces(ordered.iloc[[*range(21), 0]], 8) * 2:
+        network.step(*examples(batch))
+    assert Network.from_table(trained.parameters(spark)).flat() == approx(network.flat(), abs=1e-9)
+
+
 def test_fixed_shards_give_the_same_model_however_they_are_stacked(spark, settings, monkeypatch):
     rows = flowers(spark, [0, 1, 2, 2] * 25)
     schedule = Schedule(epochs=2, batch_size=4, shard_rows=9)
@@ -83,7 +95,8 @@ def test_random_shards_hold_every_row_and_spread_a_flood_of_copies(spark):
 
 def test_training_survives_the_loss_of_its_cache(spark, monkeypatch):
     rows, schedule = flowers(spark, [0, 1, 2] * 1500), Schedule(epochs=3)
-    undisturbed, one_pass = averaging.train(rows, random_model(), schedule), blocks.Blocks.sum_per_batch
+    undisturbed = averaging.train(rows, random_model(), schedule)
+    one_pass = blocks.Blocks.sum_per_batch
 
     def after_losing_everything(self, *args):
         spark.catalog.clearCache()

@@ -100,7 +100,8 @@ def test_wide_model_beats_the_nearest_mean(spark, delivered_dir):
 
 def test_warm_start_learns_the_new_rows(spark, delivered_dir):
     staged = usable(delivered_dir, "staged_rows")
-    unseen = staged[~staged.row_id.isin(pd.read_parquet(f"{delivered_dir}/lake_rows.parquet").row_id)]
+    lake = pd.read_parquet(f"{delivered_dir}/lake_rows.parquet")
+    unseen = staged[~staged.row_id.isin(lake.row_id)]
     holdout = usable(delivered_dir, "holdout_rows").sort_values("row_id")
     result = training.warm_start_training(spark, delivered_dir).toPandas().sort_values("row_id")
     before = Network.stored(delivered_dir).predict(examples(holdout)[0])
