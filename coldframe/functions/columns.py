@@ -29,7 +29,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def none_null(names: Iterable[str]) -> Column:
     """Whether all these columns hold a value. Unlike in ``dropna``, NaN is a value."""
-    return all_of(column(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def is_finite(value: Column) -> Column:
@@ -41,8 +41,9 @@ def is_finite(value: Column) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """Whether all these columns hold finite numbers."""
-    return all_of(is_finite(column(name)) for name in names)
+    """Whether all these columns pass :func:`is_finite`. Parsed as one text, it can be wide."""
+    bounds = (f"> -{FLOAT32_OVERFLOW}D", f"< {FLOAT32_OVERFLOW}D")
+    return F.expr(" AND ".join(f"{quoted(name)} {bound}" for name in names for bound in bounds))
 
 
 def long_array(values: Iterable[int]) -> Column:

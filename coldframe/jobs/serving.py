@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldframe.operators.requests import answer, once_each
 from coldframe.operators.scoring import score_rows
-from coldframe.session import materialize
+from coldframe.session import temporary_table
 from coldframe.sources.model_store import ModelAddress
 from coldframe.sources.releases import Releases
 from coldframe.sources.tables import Location, Source, read_table, replace_table, resolve
@@ -50,6 +50,6 @@ def answer_requests(
     payload_if_invalid = F.when(F.isnotnull("error"), F.col("payload")).alias("payload")
     answers = answer(distinct, model.load(spark))
     answers = answers.select("request_id", "response", "error", payload_if_invalid)
-    answers = materialize(answers, "answers")
-    replace_table(answers.where(F.isnotnull("error")).drop("response"), quarantine)
-    return replace_table(answers.drop("payload"), output)
+    with temporary_table(answers, "answers") as answered:
+        replace_table(answered.where(F.isnotnull("error")).drop("response"), quarantine)
+        return replace_table(answered.drop("payload"), output)

@@ -14,7 +14,7 @@ from coldframe.operators.changes import unseen_rows
 from coldframe.operators.evaluation import version_metrics
 from coldframe.operators.examples import usable_rows
 from coldframe.schema import FLOWER_CLASSES
-from coldframe.session import materialize
+from coldframe.session import temporary_table
 from coldframe.sources.files import RecordLog
 from coldframe.sources.frames import from_rows
 from coldframe.sources.model_store import ModelAddress
@@ -49,8 +49,8 @@ def train_on_unseen(
     """Train a stored model further on the staged rows whose ids the lake does not have yet."""
     model = start.load(spark)
     usable = usable_rows(read_table(spark, staging), model)
-    unseen = materialize(unseen_rows(usable, read_table(spark, lake)), "unseen")
-    return output.save(spark, averaging.train(unseen, model, schedule))
+    with temporary_table(unseen_rows(usable, read_table(spark, lake)), "unseen") as unseen:
+        return output.save(spark, averaging.train(unseen, model, schedule))
 
 
 def train_repeatably(

@@ -22,6 +22,11 @@ def standard_widths(n_features: int, n_classes: int) -> tuple[int, ...]:
     return (n_features, 2 * n_features, 2 * n_features, n_features, n_classes)
 
 
+def count_parameters(widths: Sequence[int]) -> int:
+    """The number of weights and biases in a network of these widths."""
+    return sum(units * (1 + inputs) for inputs, units in pairwise(widths))
+
+
 def draw_parameters(widths: Sequence[int], seed: int, draws: int) -> np.ndarray:
     """One row of fresh parameters per draw, uniform within ``1 / sqrt(inputs)`` of zero."""
     generator = np.random.default_rng(seed)
@@ -51,7 +56,7 @@ class Classifier:
     created_at: datetime | None = None
 
     def __post_init__(self) -> None:
-        expected = sum(units * (1 + inputs) for inputs, units in pairwise(self.widths))
+        expected = count_parameters(self.widths)
         if self.parameters.shape != (expected,) or not np.isfinite(self.parameters).all():
             raise ModelError(f"widths {self.widths} need {expected} finite parameters")
         if len(self.classes) != self.n_classes:

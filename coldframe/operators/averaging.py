@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from coldframe.functions.columns import column
 from coldframe.model import kernels
 from coldframe.model.adam import Adam
-from coldframe.model.classifier import Classifier, draw_parameters, standard_widths
+from coldframe.model.classifier import (
+    Classifier,
+    count_parameters,
+    draw_parameters,
+    standard_widths,
+)
 from coldframe.operators.batching import scatter_rows, shuffle_rows
 from coldframe.operators.blocks import WHOLE_DATASET, Block, Term, packed
 from coldframe.operators.examples import is_usable, model_inputs, stacked, usable_examples
@@ -28,10 +33,14 @@ from coldframe.session import shuffle_tasks
 
 # Fewer rows than this are not worth a task of their own: its shard would make too few steps.
 MIN_ROWS_PER_TASK = 2048
-INITIAL_DRAWS = 64
+
+# Fresh weights are chosen among as many draws as have this many parameters in all: 64 of the
+# flower network, and just one of a network so wide that a few dead units do not matter.
+PILOT_PARAMETERS = 10_500
+PILOT_STEPS, PILOT_RATE = 20, 0.01
 
 # A task trains as many shards side by side as hold about this many feature values.
-VALUES_PER_STACK = 2**19
+VALUES_PER_STACK = 2**20
 
 # Cuts that many rows into shards of at most that size: grids of row numbers, a shard per line.
 Cutter = Callable[[int, int], list[np.ndarray]]
@@ -64,7 +73,7 @@ class Schedule:
 
 # A hundred epochs suit a small table. A large one needs only a few, at a higher rate.
 SHORT_SCHEDULE = Schedule(
-    learning_rate=0.01, epochs=4, shard_rows=8192, averagings=4, min_steps=512
+    learning_rate=0.01, epochs=4, shard_rows=16384, averagings=4, min_steps=1024
 )
 
 
@@ -73,20 +82,17 @@ def fresh_classifier(
 ) -> Classifier:
     """An untrained model as wide as the table.
 
-    A narrow ReLU layer on unscaled inputs often starts out dead, and then never learns. So several
-    sets of weights are drawn, and the one whose units fire most on the class means is kept.
+    On unscaled inputs, about one draw in fifteen loses its narrowest ReLU layer and never learns.
+    So several are drawn, and the one that is quickest to tell the class means apart is kept.
     """
     features = tuple(features or feature_columns(rows))
     widths = standard_widths(len(features), len(classes))
     by_class = rows.where(is_usable(features, len(classes))).groupBy("target")
-    means = by_class.agg(*(F.avg(column(name)) for name in features)).drop("target").collect()
+    means = sorted(by_class.agg(*(F.avg(column(name)) for name in features)).collect())
 
-    draws = draw_parameters(widths, seed, INITIAL_DRAWS)
-    probes = np.reshape(means, (-1, len(features))).T
-    hidden = kernels.activations(kernels.layers_of(draws, widths), probes)[1:-1]
-    live_paths = np.prod([(layer > 0).sum(axis=-2) for layer in hidden], axis=0, dtype=np.float64)
-    liveliest = np.log1p(live_paths).sum(axis=-1).argmax()
-    return Classifier(widths, draws[liveliest], tuple(classes), features)
+    draws = draw_parameters(widths, seed, max(1, PILOT_PARAMETERS // count_parameters(widths)))
+    best = _quickest_learner(draws, widths, np.array(means).T) if means else 0
+    return Classifier(widths, draws[best], tuple(classes), features)
 
 
 def train(rows: DataFrame, model: Classifier, schedule: Schedule = Schedule()) -> Classifier:
@@ -129,6 +135,15 @@ def full_shards(n_rows: int, shard_rows: int) -> list[np.ndarray]:
     return [places for places in (full.reshape(-1, shard_rows), rest[None]) if places.size]
 
 
+def _quickest_learner(draws: np.ndarray, widths: Sequence[int], means: np.ndarray) -> int:
+    """The draw with the lowest loss after a few steps on ``means``, which start with the class."""
+    optimizer = Adam(PILOT_RATE)
+    for _ in range(PILOT_STEPS):
+        loss, gradient, _ = kernels.backpropagate(draws, widths, means[1:], means[0])
+        draws = optimizer.step(draws, gradient / means.shape[1])
+    return loss.argmin()
+
+
 def _train_shards(
     examples: DataFrame, model: Classifier, schedule: Schedule, cut: Cutter
 ) -> Classifier:

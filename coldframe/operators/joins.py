@@ -52,7 +52,7 @@ def join_spread(
 
 def join_small(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join a table that is usually small: by broadcast if it measures so, else by a spread join."""
-    sizes = lookup.limit(MAX_BROADCAST_ROWS + 1).selectExpr("octet_length(to_json(struct(*))) size")
+    sizes = lookup.selectExpr("octet_length(to_json(struct(*))) AS size")
     n_rows, n_bytes = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)

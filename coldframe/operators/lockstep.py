@@ -22,6 +22,9 @@ from coldframe.operators.blocks import WHOLE_DATASET, packed
 from coldframe.operators.examples import usable_examples
 from coldframe.operators.gradients import Fit, measure_batch, measure_batches
 
+# Beyond this, the Spark jobs of a single epoch would take hours, however small they are.
+MAX_STEPS_PER_EPOCH = 100_000
+
 
 def train_minibatches(
     rows: DataFrame,
@@ -52,6 +55,8 @@ def train_as_workers(
     together. The number of Spark tasks is therefore free to differ from ``workers``.
     """
     shuffled = shuffle_rows(usable_examples(rows, model), seed=seed)
+    if shuffled.n_rows > MAX_STEPS_PER_EPOCH * workers * batch_size:
+        raise ValueError(f"{shuffled.n_rows} rows need more workers, larger batches or averaging")
     return _train_steps(assign_steps(shuffled, workers, batch_size), model, epochs, learning_rate)
 
 

@@ -1,13 +1,14 @@
 """Running totals over a table that is too large to be ordered in one task."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldframe.functions.columns import all_of, column, long_array
+from coldframe.functions.columns import column
 from coldframe.session import materialize
+from coldframe.sources.frames import from_rows
 
 
 def totals_before(
@@ -15,36 +16,26 @@ def totals_before(
 ) -> DataFrame:
     """Add, under each name in ``amounts``, the sum of that count over all earlier rows.
 
-    Totals start again in each ``per`` group; there should be few groups, and ``order_by`` must
-    be unique within each. The table is cut into ranges, every range is summed up by itself, and
-    is then offset by the ranges before it. Spark places the cuts by sampling, so the ranges are
+    Totals start again in each ``per`` group. The groups must be few and not null, and ``order_by``
+    unique within each. The table is cut into ranges, every range is summed up by itself, and is
+    then offset by the ranges before it. Spark places the cuts by sampling, so the ranges are
     written down: a recomputation must not move them.
     """
-    groups, order = [column(name) for name in per], column(order_by)
-    cut = rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
+    keys, order = ["_range", *per], column(order_by)
+    cut = rows.repartitionByRange(*per, order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(cut, "ranges")
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    sizes = sorted(ranged.groupBy("_range", *groups).agg(*sums).collect(), key=lambda row: row[0])
 
-    earlier = Window.partitionBy("_range", *groups).orderBy(order)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # There is a row for each shuffle partition, and one more wherever a new group begins.
+    sizes = ranged.groupBy(keys).agg(*(F.sum(count).alias(name) for name, count in amounts.items()))
+    offsets, so_far = [], defaultdict(Counter)
+    for size in sorted(sizes.collect()):
+        group = size[1 : len(keys)]
+        offsets.append((size["_range"], *group, *(so_far[group][name] for name in amounts)))
+        so_far[group].update({name: size[name] for name in amounts})
+
+    up_to_here = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: F.sum(amount).over(earlier) - amount + _offset(sizes, name, per)
-        for name, amount in amounts.items()
+        name: F.col(name) + F.sum(count).over(up_to_here) - count for name, count in amounts.items()
     }
-    return ranged.withColumns(totals).drop("_range")
-
-
-def _offset(sizes: list, name: str, per: Sequence[str]) -> Column:
-    """What a row's group adds up to in all ranges before the row's own."""
-    n_ranges = sizes[-1]["_range"] + 1 if sizes else 0
-    offsets, so_far = {}, Counter()
-    for size in sizes:
-        group = tuple(size[key] for key in per)
-        offsets.setdefault(group, [0] * n_ranges)[size["_range"]] = so_far[group]
-        so_far[group] += size[name]
-    result = F.lit(0)
-    for group, by_range in offsets.items():
-        in_group = all_of(column(key).eqNullSafe(value) for key, value in zip(per, group))
-        result = F.when(in_group, F.get(long_array(by_range), "_range")).otherwise(result)
-    return result
+    starts = from_rows(rows.sparkSession, offsets, sizes.schema)
+    return ranged.join(F.broadcast(starts), keys).withColumns(totals).drop("_range")

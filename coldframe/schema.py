@@ -1,9 +1,9 @@
 """Column conventions that all jobs share, and the layout of the flower tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType
 
-# Columns that identify or label a row. Like times, they are never features.
+# Columns that identify or label a row. They are never features.
 BOOKKEEPING = ("row_id", "source_id", "target")
 
 # The code of a row without a label.
@@ -28,10 +28,9 @@ REQUEST_SCHEMA = (
 
 
 def feature_columns(rows: DataFrame) -> tuple[str, ...]:
-    """The model inputs of a table: every column but ids, times and the target, in table order."""
-    times = (DateType, TimestampType, TimestampNTZType)
+    """The model inputs of a table: its numeric columns but ids and target, in table order."""
     return tuple(
         field.name
         for field in rows.schema
-        if field.name not in BOOKKEEPING and not isinstance(field.dataType, times)
+        if field.name not in BOOKKEEPING and isinstance(field.dataType, NumericType | BooleanType)
     )

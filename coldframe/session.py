@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldframe.sources.files import working_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these, so every job also runs in a session that its caller built.
@@ -32,10 +35,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that every executor can reach, under the cluster's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder, which every executor can reach.
 
-    Only a session on a single machine may leave that folder unset; it gets a temporary one.
+    Only a session on a single machine may leave it unset, and then gets a temporary one.
     """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -44,11 +47,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="coldframe-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where it outlives any executor."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is not needed after the ``with`` block."""
+    spark = rows.sparkSession
+    with working_folder(spark, shared_folder(spark), purpose) as path:
+        yield _written(rows, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,28 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Fails if the new name is taken."""
+    (system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"{target} was written by another job")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A folder under a new, random name, which is removed afterwards.
+
+    This is the only place where the library removes anything.
+    """
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a small JSON file; None if it does not exist."""
     system, location = hadoop_path(spark, path)
@@ -65,15 +89,14 @@ class RecordLog:
 
     def write(self, number: int, record: dict) -> None:
         """Publish a record. Fails if another writer has taken its number."""
-        system, location = hadoop_path(self.spark, self._file(number))
-        draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
+        draft = f"{self._file(number)}.{uuid.uuid4().hex}.draft"
+        system, location = hadoop_path(self.spark, draft)
+        stream = system.create(location, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(f"{self._file(number)} was written by another job")
+        move(self.spark, draft, self._file(number))
 
     def append(self, record: dict) -> None:
         """Publish a record under the next number."""

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from coldframe.operators.cleaning import null_non_numbers
-from coldframe.session import materialize
+from coldframe.session import temporary_table
 
 SETTINGS_PREFIX = "spark.coldframe.jdbc."
 CONNECTIONS = 8
@@ -71,16 +71,16 @@ class SqlTable:
         Each task commits by itself, so one that is lost just after its commit inserts its rows
         again when it is retried. The load is therefore counted, and redone if the count is off.
         """
-        # Written first, so that the few connections do not throttle the work that makes the rows.
-        ready = materialize(null_non_numbers(rows), "sql-load")
-        expected = ready.count()
         options = {"batchsize": ROWS_PER_CALL, "numPartitions": connections, **self.options}
-        for _ in range(LOAD_ATTEMPTS):
-            ready.write.save(format="jdbc", mode="overwrite", dbtable=self.name, **options)
-            (loaded,) = self._aggregate(rows.sparkSession, "COUNT(*) AS n")
-            if loaded == expected:
-                return
-            log.warning("%s holds %d rows instead of %d", self.name, loaded, expected)
+        # Written first, so that the few connections do not throttle the work that makes the rows.
+        with temporary_table(null_non_numbers(rows), "sql-load") as ready:
+            expected = ready.count()
+            for _ in range(LOAD_ATTEMPTS):
+                ready.write.save(format="jdbc", mode="overwrite", dbtable=self.name, **options)
+                (loaded,) = self._aggregate(rows.sparkSession, "COUNT(*) AS n")
+                if loaded == expected:
+                    return
+                log.warning("%s holds %d rows instead of %d", self.name, loaded, expected)
         raise RuntimeError(f"could not load exactly {expected} rows into {self.name}")
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:

@@ -1,5 +1,11 @@
-"""Plain Parquet folders, which any other tool can read as they are."""
+"""Plain Parquet folders, which any other tool can read as they are.
 
+Spark's overwrite mode deletes the old files before it starts on the new ones, so a job that fails
+leaves neither. Here the new files are written first. The old ones are then set aside in the hidden
+folder ``_superseded``, from where they can be restored.
+"""
+
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +15,11 @@ from pyspark.sql.types import StructType
 from coldframe.sources import files
 from coldframe.sources.frames import from_rows
 
+SUPERSEDED, INCOMING = "_superseded", "_incoming"
+
+# How the names start in a folder that Spark, or this module, has written.
+_OWN_NAMES = ("part-", "_SUCCESS", "_temporary", SUPERSEDED, INCOMING)
+
 
 def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
     """Every ``*.parquet`` file at any depth under ``path``, stacked by column name.
@@ -40,24 +51,25 @@ def rebalance(rows: DataFrame, n_files: int | None) -> DataFrame:
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the Parquet dataset at ``path`` and read it back.
 
-    Only a folder of Spark's Parquet output is replaced, so a mistyped path costs no other files.
+    A folder that holds anything but Spark's output is refused, as its path is probably mistyped.
     """
     spark = rows.sparkSession
     for name in files.child_names(spark, path):
-        is_data = name.startswith("part-") and name.endswith(".parquet")
-        if not is_data and name not in ("_SUCCESS", "_temporary"):
+        if not name.startswith(_OWN_NAMES):
             raise FileExistsError(f"{path} holds {name}, so it is not a dataset to be replaced")
-    rows.write.parquet(path, mode="overwrite")
+    replace_partitions(rows, path, keys=())
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Upsert whole partitions: those that ``rows`` has are replaced, all others stay.
-
-    The new files are complete before they take the place of the old ones.
-    """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(keys))
+    """Upsert whole partitions: those that ``rows`` has are replaced, and all others stay."""
+    spark, writer = rows.sparkSession, rows.write.partitionBy(list(keys))
+    if not files.exists(spark, path):
+        writer.parquet(path)
+        return
+    with files.working_folder(spark, path, INCOMING) as incoming:
+        writer.parquet(incoming)
+        _swap_in(spark, incoming, path, f"{path}/{SUPERSEDED}/{uuid.uuid4().hex}", len(keys))
 
 
 def rows_per_file(written: DataFrame, n_files: int) -> DataFrame:
@@ -71,3 +83,21 @@ def rows_per_file(written: DataFrame, n_files: int) -> DataFrame:
         .groupBy("file_no")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
+
+
+def _swap_in(spark: SparkSession, incoming: str, path: str, aside: str, depth: int) -> None:
+    """Exchange a folder's files, or the partitions that lie ``depth`` levels below it."""
+
+    def visible(folder: str) -> list[str]:
+        return [name for name in files.child_names(spark, folder) if not name.startswith("_")]
+
+    for name in () if depth else visible(path):
+        files.move(spark, f"{path}/{name}", f"{aside}/{name}")
+    for name in visible(incoming):
+        new, current, old = (f"{folder}/{name}" for folder in (incoming, path, aside))
+        if depth > 1:
+            _swap_in(spark, new, current, old, depth - 1)
+            continue
+        if files.exists(spark, current):
+            files.move(spark, current, old)
+        files.move(spark, new, current)

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from coldframe.sources.dataset import Dataset
 from coldframe.sources.files import read_json
 
+# Left to itself, Spark ignores a file that was last modified a week before the newest one.
+ANY_AGE = "36500d"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State lives on disk instead of the heap, and a batch uploads only its changes to it. A session
@@ -35,7 +38,7 @@ class Runner:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader of the files that arrive at any depth under a folder."""
         return spark.readStream.options(
-            recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes
+            recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=ANY_AGE
         )
 
     def read_parquet(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -60,6 +63,9 @@ class Runner:
         base, stream = dataset.snapshot(), self.stream_id(dataset.spark)
         if base.notes.get(stream, -1) < batch_id:
             dataset.append(rows, base, **{stream: batch_id})
+        else:
+            # A stateful stream saves its state only when the batch is computed.
+            rows.write.save(format="noop", mode="append")
 
     def stream_id(self, spark: SparkSession) -> str:
         """The id that Spark gave the started stream. It lasts as long as the checkpoint does."""

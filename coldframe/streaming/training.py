@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coldframe.operators import averaging
-from coldframe.operators.averaging import SHORT_SCHEDULE, Schedule
+from coldframe.operators.averaging import Schedule
 from coldframe.schema import LAKE_SCHEMA
 from coldframe.sources.model_store import ModelAddress, ModelStore
 from coldframe.streaming.runner import Runner
 
+# There is no minimum of steps, so a delivery moves the model in proportion to its size.
+DELIVERY_SCHEDULE = Schedule(learning_rate=0.003, epochs=10, averagings=2)
+
 
 def train_on_arrivals(
     spark: SparkSession,
@@ -18,7 +21,7 @@ def train_on_arrivals(
     start: ModelAddress,
     models: str,
     runner: Runner,
-    schedule: Schedule = SHORT_SCHEDULE,
+    schedule: Schedule = DELIVERY_SCHEDULE,
     schema: str = LAKE_SCHEMA,
 ) -> StreamingQuery:
     """Train the latest weights on each delivery alone, and store the result as a new version.

@@ -12,7 +12,7 @@ from coldframe.operators import batching
 from coldframe.operators.cleaning import union_parts
 from coldframe.operators.examples import assemble_examples
 from coldframe.operators.labels import encode_labels
-from coldframe.schema import FLOWER_CLASSES
+from coldframe.schema import FLOWER_CLASSES, feature_columns
 from coldframe.sources.frames import from_frame, from_rows
 from tests.support import rows_of
 
@@ -60,6 +60,11 @@ def test_examples_keep_column_order_whatever_the_names(spark):
     assert example.features[:3] == [0.5, 2.0, math.inf] and math.isnan(example.features[3])
 
 
+def test_text_and_times_are_not_features(spark):
+    rows = spark.range(1).selectExpr("'setosa' species", "now() at", "1.5 x", "0 target")
+    assert feature_columns(rows) == ("x",)
+
+
 def test_parts_are_stacked_by_name(spark):
     parts = from_frame(spark, {"a": [1, 1], "b": [2, 2]}), from_frame(spark, {"c": [3], "a": [4]})
     assert rows_of(union_parts(*parts)) == [(1, 2, None), (1, 2, None), (4, None, 3)]

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from coldframe.queries.project import EMBEDDED_DATABASE
-from coldframe.session import materialize, scratch_folder
+from coldframe.session import materialize, scratch_folder, temporary_table
 from coldframe.sources import csv
 from coldframe.sources.files import RecordLog
 from coldframe.sources.frames import from_frame, from_rows
@@ -70,6 +70,22 @@ def test_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_dataset_can_be_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    path = f"{tmp_path}/my lake"
+    first = replace_parquet(spark.range(2), path)
+    assert rows_of(replace_parquet(first.where("id > 0"), path)) == [(1,)]
+    assert rows_of(read_table(spark, path)) == [(1,)]
+    assert list(pd.read_parquet(path).id) == [1]
+    assert rows_of(spark.read.parquet(f"{path}/_superseded/*")) == [(0,), (1,)]
+
+
+def test_failed_replacement_leaves_the_old_rows(spark, tmp_path):
+    replace_parquet(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        replace_parquet(spark.range(9).where("assert_true(id < 8, 'lost') IS NULL"), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path))) == [(0,), (1,)]
+
+
 def test_csv_types_come_from_all_lines_of_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,"gap (cm)",a.b\n1,1,1\n\n2,NA,2\r\n')
     (tmp_path / "b.csv").write_text('n,"gap (cm)",a.b\n3, 3 ,"x, ""y"""\n')
@@ -154,6 +170,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(str(shared) in name for name in materialize(spark.range(3), "b").inputFiles())
 
 
+def test_temporary_table_removes_only_itself(spark):
+    kept = materialize(spark.range(3), "kept")
+    with temporary_table(kept, "passing") as passing:
+        assert passing.count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("passing-*"))
+    assert kept.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

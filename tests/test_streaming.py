@@ -1,5 +1,6 @@
 """Streams under late rows, redeliveries, and stops at the worst moments."""
 
+import os
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
@@ -79,6 +80,16 @@ def test_each_staged_file_is_processed_once(spark, site):
     assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
+def test_file_with_an_old_modification_time_is_not_skipped(spark, site):
+    site.stage([0], NOON)
+    ingestion.process_arrivals(spark, site.landing, site.output, site.runner).awaitTermination()
+    site.stage([1], NOON)
+    for path in (site.root / "landing/1").iterdir():
+        os.utime(path, (path.stat().st_mtime - YEAR.total_seconds(),) * 2)
+    ingestion.process_arrivals(spark, site.landing, site.output, site.runner).awaitTermination()
+    assert site.result("target") == [(0,), (1,)]
+
+
 def test_csv_stream_stopped_between_its_two_outputs_doubles_nothing(spark, site, crash_after):
     def start():
         quarantine = f"{site.root}/bad"
@@ -173,6 +184,24 @@ def test_running_stream_follows_deployments_and_rollbacks(spark, site):
     assert site.result("request_id", "model_version") == [(0, 1), (1, 2), (2, 1)]
 
 
+def test_stream_that_stops_after_answering_keeps_those_answers(spark, site, crash_after):
+    model = site.models(rule_model(), rule_model(shift=1))
+    records = Releases(spark, f"{site.root}/releases")
+
+    def start():
+        return serving.answer_following_deployments(
+            spark, site.landing, records.path, "m", site.output, site.runner
+        )
+
+    records.deploy(model.at(1))
+    site.request((1, NOON, "[[0,0,0,0]]"))
+    crash_after(Dataset, "commit", start)
+    records.deploy(model.at(2))
+    site.request((1, NOON, "[[0,0,0,0]]"), (2, NOON, "[[0,0,0,0]]"))
+    start().awaitTermination()
+    assert site.result("request_id", "model_version") == [(1, 1), (2, 2)]
+
+
 def test_late_rows_correct_their_accuracy_windows(spark, site, crash_after):
     model = site.models(rule_model(shift=1))
 
