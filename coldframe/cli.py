@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, datetime
@@ -95,8 +96,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def parse(arguments: Sequence[str] | None) -> Callable[[SparkSession], Any]:
-    """The job that a command line asks for, waiting only for a session."""
-    parser = argparse.ArgumentParser(__package__)
+    """The job that a command line asks for, waiting only for a session.
+
+    ``@FILE`` stands for the options in that file.
+    """
+    parser = argparse.ArgumentParser(__package__, fromfile_prefix_chars="@")
+    parser.convert_arg_line_to_args = shlex.split
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         text = inspect.getdoc(job)

@@ -29,7 +29,7 @@ from coldframe.operators.batching import scatter_rows, shuffle_rows
 from coldframe.operators.blocks import WHOLE_DATASET, Block, Term, packed
 from coldframe.operators.examples import is_usable, model_inputs, stacked, usable_examples
 from coldframe.schema import feature_columns
-from coldframe.session import shuffle_tasks
+from coldframe.session import tasks_for
 
 # Fewer rows than this are not worth a task of their own: its shard would make too few steps.
 MIN_ROWS_PER_TASK = 2048
@@ -104,7 +104,7 @@ def train(rows: DataFrame, model: Classifier, schedule: Schedule = Schedule()) -
         log.warning("there are no usable training rows, so the weights stay as they are")
         return model.with_parameters(model.parameters)
 
-    n_tasks = min(shuffle_tasks(rows.sparkSession), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    n_tasks = tasks_for(rows.sparkSession, n_rows, MIN_ROWS_PER_TASK)
     shards_per_task = math.ceil(n_rows / n_tasks / schedule.shard_rows)
     steps_per_epoch = math.ceil(n_rows / n_tasks / shards_per_task / schedule.batch_size)
     epochs = max(schedule.epochs, math.ceil(schedule.min_steps / steps_per_epoch))
@@ -119,7 +119,8 @@ def train_in_key_order(rows: DataFrame, model: Classifier, schedule: Schedule) -
     """
     shuffled = shuffle_rows(usable_examples(rows, model), seed=schedule.seed)
     shard = F.expr(f"position div {schedule.shard_rows}")
-    in_shards = shuffled.rows.repartition(shuffle_tasks(rows.sparkSession), shard)
+    n_tasks = tasks_for(rows.sparkSession, shuffled.n_rows, schedule.shard_rows)
+    in_shards = shuffled.rows.repartition(n_tasks, shard)
     return _train_shards(in_shards.sortWithinPartitions("position"), model, schedule, full_shards)
 
 

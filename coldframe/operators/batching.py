@@ -10,7 +10,7 @@ from coldframe.functions.columns import column, long_array
 from coldframe.session import shuffle_tasks
 
 # Buckets of the shuffled order: enough to load all tasks evenly, and at most 2 ** 18.
-BUCKETS_PER_TASK = 16
+BUCKETS_PER_TASK = 256
 MAX_BUCKET_BITS = 18
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from coldframe.functions.columns import column, none_null
 
+STAMP = "ingested_at"
 
-def stamp_ingest_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Set ``ingested_at`` to one instant for all rows: now, or ``at`` when replaying a load."""
-    return rows.withColumn("ingested_at", F.current_timestamp() if at is None else F.lit(at))
+
+def stamp_ingest_time(rows: DataFrame, at: datetime | None = None, stamp: str = STAMP) -> DataFrame:
+    """Set the column ``stamp`` to one instant for all rows: now, or ``at`` to replay a load."""
+    return rows.withColumn(stamp, F.current_timestamp() if at is None else F.lit(at))
 
 
 def null_non_numbers(rows: DataFrame) -> DataFrame:
@@ -23,14 +25,14 @@ def null_non_numbers(rows: DataFrame) -> DataFrame:
     )
 
 
-def drop_incomplete(rows: DataFrame) -> DataFrame:
+def drop_incomplete(rows: DataFrame, stamp: str = STAMP) -> DataFrame:
     """Keep the rows with a value in every column. A missing ingestion time costs no row."""
-    return rows.where(none_null(rows.drop("ingested_at").columns))
+    return rows.where(none_null(rows.drop(stamp).columns))
 
 
-def clean_staged(staged: DataFrame) -> DataFrame:
+def clean_staged(staged: DataFrame, stamp: str = STAMP) -> DataFrame:
     """The rule of the processing job: complete rows, without their ingestion time."""
-    return drop_incomplete(staged).drop("ingested_at")
+    return drop_incomplete(staged, stamp).drop(stamp)
 
 
 def union_parts(*parts: DataFrame) -> DataFrame:
@@ -38,13 +40,13 @@ def union_parts(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def null_report(staged: DataFrame) -> DataFrame:
+def null_report(staged: DataFrame, stamp: str = STAMP) -> DataFrame:
     """Why :func:`clean_staged` loses rows, from a single aggregation.
 
     Per column, ``n_null`` rows lack it and ``n_only`` of them lack nothing else. ``n_dropped``
     and ``n_kept`` describe the whole table.
     """
-    names = staged.drop("ingested_at").columns
+    names = staged.drop(stamp).columns
     gaps = sum((column(name).isNull().cast("int") for name in names), F.lit(0))
     per_column = [
         F.struct(

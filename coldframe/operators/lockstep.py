@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from coldframe.functions.periods import utc_week
 from coldframe.model.adam import Adam
 from coldframe.model.classifier import Classifier
-from coldframe.operators.batching import assign_steps, shuffle_rows
+from coldframe.operators.batching import Shuffled, assign_steps, shuffle_rows
 from coldframe.operators.blocks import WHOLE_DATASET, packed
 from coldframe.operators.examples import usable_examples
 from coldframe.operators.gradients import Fit, measure_batch, measure_batches
+from coldframe.session import tasks_for
+
+# Fewer rows than this take less time to differentiate than a task takes to start.
+MIN_ROWS_PER_TASK = 50_000
 
 # Beyond this, the Spark jobs of a single epoch would take hours, however small they are.
 MAX_STEPS_PER_EPOCH = 100_000
@@ -37,7 +41,7 @@ def train_minibatches(
     """Shuffle the usable rows once, cut them into so many batches, and step through every epoch."""
     shuffled = shuffle_rows(usable_examples(rows, model), seed=seed)
     batch_rows = max(1, math.ceil(shuffled.n_rows / batches_per_epoch))
-    return _train_steps(assign_steps(shuffled, 1, batch_rows), model, epochs, learning_rate)
+    return _train_steps(shuffled, model, 1, batch_rows, epochs, learning_rate)
 
 
 def train_as_workers(
@@ -57,10 +61,14 @@ def train_as_workers(
     shuffled = shuffle_rows(usable_examples(rows, model), seed=seed)
     if shuffled.n_rows > MAX_STEPS_PER_EPOCH * workers * batch_size:
         raise ValueError(f"{shuffled.n_rows} rows need more workers, larger batches or averaging")
-    return _train_steps(assign_steps(shuffled, workers, batch_size), model, epochs, learning_rate)
+    return _train_steps(shuffled, model, workers, batch_size, epochs, learning_rate)
 
 
-def _train_steps(stepped: DataFrame, model: Classifier, epochs: int, rate: float) -> Classifier:
+def _train_steps(
+    shuffled: Shuffled, model: Classifier, workers: int, batch_size: int, epochs: int, rate: float
+) -> Classifier:
+    n_tasks = tasks_for(shuffled.rows.sparkSession, shuffled.n_rows, MIN_ROWS_PER_TASK)
+    stepped = assign_steps(shuffled, workers, batch_size).coalesce(n_tasks)
     parameters, optimizer = model.parameters, Adam(rate)
     with packed(stepped, model.n_features, F.col("step")) as blocks:
         for step in list(blocks.batch_sizes) * epochs:

@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder that holds intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,9 @@ from coldframe.sources.files import working_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows that a task can be given before it is worth having more tasks than cores.
+ROWS_PER_FULL_TASK = 1_000_000
+
 # No result depends on these, so every job also runs in a session that its caller built.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,11 +34,36 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a ``with`` block."""
+    before = spark.conf.getAll
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in settings:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to spread a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, min_rows: int) -> int:
+    """How many tasks of at least ``min_rows`` rows to cache a table in.
+
+    Spark does not merge the small partitions of a cached plan, and every pass pays for each.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_FULL_TASK)
+    return max(1, min(wanted, shuffle_tasks(spark), math.ceil(n_rows / min_rows)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder, which every executor can reach.
 

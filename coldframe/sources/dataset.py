@@ -39,15 +39,16 @@ class Dataset:
         self._commits = RecordLog(spark, f"{self.path}/_commits")
 
     def has_commits(self) -> bool:
-        return bool(self._commits.numbers())
+        """Whether this is more than a folder of plain Parquet files."""
+        return self._commits.last_number() > 0
 
     def snapshot(self) -> Snapshot:
         """The latest state. Its schema is None if the dataset does not exist yet."""
-        return self._snapshot_at(max(self._commits.numbers(), default=0))
+        return self._snapshot_at(self._commits.last_number())
 
     def history(self) -> list[Snapshot]:
         """Every state that the dataset has had, the oldest first."""
-        return [self._snapshot_at(number) for number in (0, *self._commits.numbers())]
+        return [self._snapshot_at(number) for number in range(self._commits.last_number() + 1)]
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps to this snapshot, whatever is committed later."""

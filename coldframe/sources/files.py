@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -67,16 +68,23 @@ class RecordLog:
     """A folder of numbered JSON records. A record appears whole or not at all, and never changes.
 
     Dataset commits, deployments, training checkpoints and finished stages are all kept this way.
+    Numbers start at 0 or 1 and have no gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def numbers(self) -> list[int]:
-        """The numbers of all records, ascending."""
-        names = child_names(self.spark, self.path)
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def last_number(self) -> int:
+        """The highest number, or 0 without records. Found by bisection, as a log can get long."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
     def read(self, number: int) -> dict | None:
         """The record with this number, if there is one."""
@@ -84,8 +92,7 @@ class RecordLog:
 
     def latest(self) -> dict | None:
         """The record with the highest number, if there is one."""
-        numbers = self.numbers()
-        return self.read(numbers[-1]) if numbers else None
+        return self.read(self.last_number())
 
     def write(self, number: int, record: dict) -> None:
         """Publish a record. Fails if another writer has taken its number."""
@@ -100,7 +107,7 @@ class RecordLog:
 
     def append(self, record: dict) -> None:
         """Publish a record under the next number."""
-        self.write(max(self.numbers(), default=0) + 1, record)
+        self.write(self.last_number() + 1, record)
 
     def _file(self, number: int) -> str:
         return f"{self.path}/{number:010d}.json"

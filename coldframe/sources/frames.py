@@ -9,12 +9,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def from_frame(spark: SparkSession, frame: pd.DataFrame | Mapping[str, Sequence]) -> DataFrame:
+def from_frame(
+    spark: SparkSession, frame: pd.DataFrame | Mapping[str, Sequence], index_as: str | None = None
+) -> DataFrame:
     """A table from a pandas frame or a mapping of columns, with inferred types.
 
     Whole numbers become ``bigint``, categories their values, and missing values null. Times
-    without a zone are taken as UTC, so the result does not depend on the machine.
+    without a zone are taken as UTC, so the result does not depend on the machine. A table has no
+    row order, so to pair two frames by their index, keep it as the column ``index_as``.
     """
+    if index_as:
+        frame = pd.DataFrame(frame).reset_index(names=index_as)
     if isinstance(frame, pd.DataFrame):
         table = pa.Table.from_pandas(frame, preserve_index=False)
     else:

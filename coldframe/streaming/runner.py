@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from coldframe.session import changed_settings
 from coldframe.sources.dataset import Dataset
 from coldframe.sources.files import read_json
 
@@ -28,12 +29,14 @@ STATE_SETTINGS = {
 class Runner:
     """Runs a stream ``every`` interval, such as "1 minute", or else until all files are done.
 
-    A backlog is worked off in batches of at most ``max_batch_bytes`` of input.
+    A backlog is worked off in batches of at most ``max_batch_bytes`` of input. State is cut into
+    ``state_partitions``, by default the session's shuffle partitions, for the checkpoint's life.
     """
 
     checkpoint: str
     every: str | None = None
     max_batch_bytes: int = 64 * 2**30
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader of the files that arrive at any depth under a folder."""
@@ -81,13 +84,10 @@ class Runner:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        settings = rows.sparkSession.conf
+        chosen = rows.sparkSession.conf.getAll
+        settings = {key: chosen.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the settings when it starts, so the session gets its own back right away.
-        lent = STATE_SETTINGS.keys() - settings.getAll.keys()
-        for key in lent:
-            settings.set(key, STATE_SETTINGS[key])
-        try:
+        with changed_settings(rows.sparkSession, settings):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
-        finally:
-            for key in lent:
-                settings.unset(key)

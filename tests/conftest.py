@@ -1,10 +1,11 @@
 """The session, and the sets of tables that the queries are tested on."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from coldframe.session import build_session
+from coldframe.session import build_session, changed_settings
 from tests import built_tables
 
 
@@ -29,19 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    before, changed = spark.conf.getAll, set()
-
-    def change(values):
-        changed.update(values)
-        for key, value in values.items():
-            spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        if key in before:
-            spark.conf.set(key, before[key])
-        else:
-            spark.conf.unset(key)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

@@ -22,7 +22,8 @@ def test_stages_run_one_by_one_from_paths(spark, tmp_path):
     inputs = f"--features {tmp_path}/features --labels {tmp_path}/labels"
     staged = run(spark, f"collect {inputs} --staging {tmp_path}/staged --ingested-at 2025-05-12")
     assert set(staged.toArrow()["ingested_at"].to_pylist()) == {datetime(2025, 5, 12, tzinfo=UTC)}
-    written = run(spark, f"process --staging {tmp_path}/staged --lake {lake} --n-files 2")
+    (tmp_path / "process.conf").write_text(f"--staging {tmp_path}/staged\n--n-files 2\n")
+    written = run(spark, f"process @{tmp_path}/process.conf --lake {lake}")
     assert len(written.inputFiles()) == 2
     schedule = "--learning-rate 0.02 --epochs 150 --averagings 1 --classes a,b,c"
     stored = run(spark, f"train --dataset {lake} --output {model}@3 {schedule}")

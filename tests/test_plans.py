@@ -1,15 +1,19 @@
 """Chains of jobs: skipping, retrying and restarting."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from coldframe.jobs import ingestion, training
+from coldframe.jobs import ingestion, training, validation
 from coldframe.operators.averaging import Schedule
 from coldframe.plans.daily import run_daily
 from coldframe.plans.experiment import serve_from_csv
 from coldframe.plans.refresh import refresh_lake
 from coldframe.plans.stages import Run
+from coldframe.queries.project import EMBEDDED_DATABASE
 from coldframe.sources.dataset import Dataset
 from coldframe.sources.frames import from_frame
+from coldframe.sources.jdbc import SqlTable
 from coldframe.sources.model_store import ModelAddress
 from coldframe.sources.releases import Releases
 from tests.support import Stop, flowers, rows_of, rule_model, stop_once
@@ -106,3 +110,20 @@ def test_csv_files_become_a_model_that_answers_with_their_labels(spark, tmp_path
     responses = serve_from_csv(spark, f"{folder}/raw", holdout, requests, folder, **settings)
     assert rows_of(responses) == [(1, '["large","small"]', None)]
     assert Releases(spark, f"{tmp_path}/releases").metrics().first().accuracy == 1.0
+
+
+def test_frames_in_memory_become_a_validated_model_by_way_of_sql(spark, tmp_path):
+    names = ("sepal length (cm)", "sepal width (cm)", "petal length (cm)", "petal width (cm)")
+    targets = np.repeat([0, 1, 2], 50)
+    values = np.random.default_rng(0).normal([5, 3, 1.5, 0.3], 0.2, (150, 4))
+    values += np.outer(targets, [1, 0, 2, 1])
+    frames = pd.DataFrame(values, columns=names), {"target": targets}
+    features, labels = (from_frame(spark, frame, index_as="row_id") for frame in frames)
+
+    staging, lake = SqlTable("walkthrough", EMBEDDED_DATABASE), f"{tmp_path}/lake"
+    ingestion.collect(spark, features, labels, staging, stamp="timestamp")
+    written = ingestion.process(spark, staging, lake, stamp="timestamp")
+    model = training.train(spark, lake, ModelAddress(f"{tmp_path}/models", "m"), schedule=ENOUGH)
+    assert written.columns == ["row_id", *names, "target"]
+    assert model.load(spark).features == names
+    assert rows_of(validation.validate(spark, lake, model)) == [(150, 0, 150, 1.0)]

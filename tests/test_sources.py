@@ -161,7 +161,14 @@ def test_record_is_never_overwritten(spark, tmp_path):
     log.append({"value": 0.1 + 0.2})
     with pytest.raises(FileExistsError):
         log.write(1, {"value": 0})
-    assert (log.numbers(), log.latest()) == ([1], {"value": 0.1 + 0.2})
+    assert (log.last_number(), log.latest()) == (1, {"value": 0.1 + 0.2})
+
+
+def test_last_record_is_found_in_a_log_of_any_length(spark, tmp_path):
+    log = RecordLog(spark, f"{tmp_path}/log")
+    for number in range(20):
+        log.write(number, {"n": number})
+        assert (log.last_number(), log.latest()) == (number, {"n": number})
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

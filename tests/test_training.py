@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pytest import approx
 
+from coldframe import session
 from coldframe.estimator import DenseClassifier
 from coldframe.jobs import training
 from coldframe.model import kernels
@@ -50,6 +51,8 @@ def test_lockstep_result_does_not_depend_on_layout_or_tree_depth(spark, settings
     rows = flowers(spark, [0, 1, 2, 2] * 25)
     direct = lockstep.train_minibatches(rows.coalesce(1), random_model(), 3, 1, 0.01)
     settings({"spark.sql.shuffle.partitions": "11"})
+    monkeypatch.setattr(session, "ROWS_PER_FULL_TASK", 1)
+    monkeypatch.setattr(lockstep, "MIN_ROWS_PER_TASK", 1)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     in_a_tree = lockstep.train_minibatches(rows.repartition(5), random_model(), 3, 1, 0.01)
     assert in_a_tree.parameters == approx(direct.parameters, abs=1e-9)
@@ -120,7 +123,7 @@ def test_stopped_run_resumes_without_repeating_an_epoch(spark, tmp_path, monkeyp
         stop_once(monkeypatch, RecordLog, "write", after=True)
         with pytest.raises(Stop):
             run("stopped", 3)
-    assert RecordLog(spark, f"{tmp_path}/stopped").numbers() == [0, 1]
+    assert RecordLog(spark, f"{tmp_path}/stopped").last_number() == 1
     assert run("stopped", 3) == undisturbed
     assert np.array_equal(start.at(2).load(spark).parameters, start.at(3).load(spark).parameters)
 
