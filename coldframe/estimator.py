@@ -5,6 +5,12 @@ from dataclasses import asdict, fields
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +19,37 @@ from coldframe.model.classifier import Classifier
 from coldframe.operators.averaging import Schedule, fresh_classifier, train
 from coldframe.operators.scoring import score_rows
 from coldframe.schema import FLOWER_CLASSES, feature_columns
+from coldframe.sources.model_store import ModelAddress
 
 
-class DenseClassifierModel(Model, HasPredictionCol):
-    """Adds ``logits``, ``class_name`` and the prediction. To keep it, store its ``classifier``."""
+class DenseClassifierModel(Model, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``logits``, ``class_name`` and the prediction of its ``classifier``."""
 
-    def __init__(self, classifier: Classifier):
+    def __init__(self, classifier: Classifier | None = None):
         super().__init__()
         self.classifier = classifier
 
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _ModelReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = score_rows(dataset, self.classifier)
         as_evaluators_expect = scored.withColumn("predicted", F.col("predicted").cast("double"))
         return as_evaluators_expect.withColumnRenamed("predicted", self.getPredictionCol())
 
 
-class DenseClassifier(Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
+class DenseClassifier(
+    Estimator,
+    HasInputCols,
+    HasLabelCol,
+    HasPredictionCol,
+    DefaultParamsReadable,
+    DefaultParamsWritable,
+):
     """Trains a fresh network on plain numeric columns, by default all of a table's features.
 
     ``classes`` and every field of :class:`Schedule` are params, so a parameter grid can vary them.
@@ -49,3 +70,20 @@ class DenseClassifier(Estimator, HasInputCols, HasLabelCol, HasPredictionCol):
         fresh = fresh_classifier(rows, self.getOrDefault("classes"), features, schedule.seed)
         model = DenseClassifierModel(train(rows, fresh, schedule))
         return model._set(predictionCol=self.getPredictionCol())
+
+
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        _weights_at(path).save(self.sparkSession, self.instance.classifier)
+
+
+class _ModelReader(DefaultParamsReader):
+    def load(self, path: str) -> DenseClassifierModel:
+        model = super().load(path)
+        model.classifier = _weights_at(path).load(self.sparkSession)
+        return model
+
+
+def _weights_at(path: str) -> ModelAddress:
+    return ModelAddress(f"{path}/weights", "classifier", 1)

@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldframe.functions.columns import column
 from coldframe.operators.requests import answer, once_each
 from coldframe.operators.scoring import score_rows
 from coldframe.session import temporary_table
-from coldframe.sources.model_store import ModelAddress
+from coldframe.sources.model_store import Model, load_model
 from coldframe.sources.releases import Releases
 from coldframe.sources.tables import Location, Source, read_table, replace_table, resolve
 
 
-def score(spark: SparkSession, rows: Source, model: ModelAddress, output: Location) -> DataFrame:
+def score(
+    spark: SparkSession,
+    rows: Source,
+    model: Model,
+    output: Location,
+    keep: tuple[str, ...] = ("row_id",),
+) -> DataFrame:
     """Write each row's raw logits and class, with the version that made them, and read them back.
 
-    A row with a feature that is not finite is kept, with nulls for its scores.
+    The columns ``keep`` identify the rows. One with a feature that is not finite has null scores.
     """
-    classifier = model.load(spark)
+    classifier = load_model(spark, model)
     scores = score_rows(read_table(spark, rows), classifier).select(
-        "row_id",
+        *map(column, keep),
         F.lit(classifier.version).cast("bigint").alias("model_version"),
         *(F.col("logits")[code].alias(f"logit_{code}") for code in range(classifier.n_classes)),
         "predicted",
@@ -37,7 +44,7 @@ def score_deployed(
 def answer_requests(
     spark: SparkSession,
     requests: Source,
-    model: ModelAddress,
+    model: Model,
     output: Location,
     quarantine: Location,
 ) -> DataFrame:
@@ -48,7 +55,7 @@ def answer_requests(
     output, quarantine = resolve(spark, output), resolve(spark, quarantine)
     distinct = once_each(read_table(spark, requests).select("request_id", "payload"))
     payload_if_invalid = F.when(F.isnotnull("error"), F.col("payload")).alias("payload")
-    answers = answer(distinct, model.load(spark))
+    answers = answer(distinct, load_model(spark, model))
     answers = answers.select("request_id", "response", "error", payload_if_invalid)
     with temporary_table(answers, "answers") as answered:
         replace_table(answered.where(F.isnotnull("error")).drop("response"), quarantine)

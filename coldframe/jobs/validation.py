@@ -40,15 +40,15 @@ def release(
     If ``model`` names a version, earlier ones are left out. If no version is valid, the present
     deployment stays. Returns the verdict on each version.
     """
-    metrics = version_metrics(read_table(spark, holdout), model.load_history(spark))
-    judged = judge_versions(metrics, thresholds)
+    versions = model.load_history(spark)
+    judged = judge_versions(version_metrics(read_table(spark, holdout), versions), thresholds)
     rows = judged.collect()
     verdicts = from_rows(spark, rows, judged.schema)
 
     records = Releases(spark, releases)
     records.record_alerts(verdicts.where("alert"))
-    if promoted := next((row for row in rows if row.promoted), None):
-        records.deploy(model.at(promoted.model_version))
+    if promoted := [row.model_version for row in rows if row.promoted]:
+        records.deploy(next(version for version in versions if version.version in promoted))
     return verdicts.selectExpr(
         "model_version", "accuracy", "best_earlier", "alert", "valid", "promoted AS deployed"
     )
@@ -56,6 +56,6 @@ def release(
 
 def deploy(spark: SparkSession, model: ModelAddress, releases: str) -> ModelAddress:
     """Deploy a stored version without validating it, as for a manual release or a rollback."""
-    exact = model.at(model.load(spark).version)
-    Releases(spark, releases).deploy(exact)
-    return exact
+    classifier = model.load(spark)
+    Releases(spark, releases).deploy(classifier)
+    return model.at(classifier.version)

@@ -153,14 +153,19 @@ def _train_shards(
         for stint in stints if blocks.batch_sizes else ():
             work = partial(_weighted_models, model, replace(schedule, epochs=len(stint)), cut)
             total = blocks.sum_per_batch(work, [WHOLE_DATASET])[WHOLE_DATASET]
-            model = model.with_parameters(total / blocks.batch_sizes[WHOLE_DATASET])
+            means = total / blocks.batch_sizes[WHOLE_DATASET]
+            log.info("epoch %d of %d: loss %.4f", stint[-1] + 1, schedule.epochs, means[0])
+            model = model.with_parameters(means[1:])
     return model
 
 
 def _weighted_models(
     common: Classifier, schedule: Schedule, cut: Cutter, blocks: Iterator[Block]
 ) -> Iterator[Term]:
-    """Train a task's shards from the common weights, and yield the results times their rows."""
+    """Train a task's shards from the common weights.
+
+    Each term is the summed loss of the last epoch, followed by the new weights times the rows.
+    """
     shards_per_stack = max(1, VALUES_PER_STACK // (common.n_features * schedule.shard_rows))
     for inputs, targets in _regroup(blocks, shards_per_stack * schedule.shard_rows):
         for places in cut(targets.size, schedule.shard_rows):
@@ -169,10 +174,20 @@ def _weighted_models(
             batches = [stacked(inputs, targets, part) for part in np.split(places, ends, axis=1)]
             parameters = np.tile(common.parameters, (n_shards, 1))
             optimizer = Adam(schedule.learning_rate)
-            for x, y in batches * schedule.epochs:
-                _, gradient, _ = kernels.backpropagate(parameters, common.widths, x, y)
-                parameters = optimizer.step(parameters, gradient / y.shape[-1])
-            yield WHOLE_DATASET, parameters.sum(axis=0) * n_rows
+            for _ in range(schedule.epochs):
+                loss, parameters = _run_epoch(parameters, common.widths, optimizer, batches)
+            yield WHOLE_DATASET, np.append(loss, parameters.sum(axis=0) * n_rows)
+
+
+def _run_epoch(
+    parameters: np.ndarray, widths: Sequence[int], optimizer: Adam, batches: Sequence[tuple]
+) -> tuple[float, np.ndarray]:
+    total_loss = 0.0
+    for inputs, targets in batches:
+        loss, gradient, _ = kernels.backpropagate(parameters, widths, inputs, targets)
+        parameters = optimizer.step(parameters, gradient / targets.shape[-1])
+        total_loss += loss.sum()
+    return total_loss, parameters
 
 
 def _regroup(blocks: Iterator[Block], n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

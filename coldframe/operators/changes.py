@@ -1,6 +1,6 @@
 """What is new in the staging table, and how it changes the rows that the lake has."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.functions.columns import all_of, column
@@ -64,25 +64,30 @@ def latest_versions(staged: DataFrame) -> DataFrame:
     Ties go to the greatest values in column order. As that order is total, the winner is the same
     whichever way the rows are split or repeated.
     """
-    winners = _greatest_per_id(_versions(staged, "winner"))
+    winners = _per_id(_versions(staged, "winner"), F.max("winner").alias("winner"))
     return winners.select("row_id", "winner.*").select(*map(column, staged.columns))
 
 
 def overwrite_by_id(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Let the latest version of each staged row replace or join the stored rows; adds ``outcome``.
 
-    Versions compete as in :func:`latest_versions`, and the result is in ranges of ids too.
+    Versions compete as in :func:`latest_versions`, and the result is in ranges of ids too. Fails
+    if an id is stored twice, as a merge by id would silently lose one of the rows.
     """
     names = stored.drop("row_id").columns
     old, new = F.col("old"), F.col("new")
-    both = union_parts(_versions(stored, "old"), _versions(staged, "new"))
+    counted = _versions(stored, "old").withColumn("n_stored", F.lit(1))
+    folds = F.max(old).alias("old"), F.max(new).alias("new"), F.sum("n_stored").alias("n_stored")
+    repeated = F.raise_error(F.format_string("row_id %s is stored more than once", "row_id"))
     outcome = (
-        F.when(old.isNull(), INSERTED)
+        F.when(F.col("n_stored") > 1, repeated)
+        .when(old.isNull(), INSERTED)
         .when(new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in names), UNCHANGED)
         .otherwise(UPDATED)
     )
     kept = (F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in names)
-    return _greatest_per_id(both).select("row_id", *kept, outcome.alias("outcome"))
+    merged = _per_id(union_parts(counted, _versions(staged, "new")), *folds)
+    return merged.select("row_id", *kept, outcome.alias("outcome"))
 
 
 def _versions(rows: DataFrame, name: str) -> DataFrame:
@@ -91,14 +96,13 @@ def _versions(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("row_id", F.struct(*map(column, time_first)).alias(name))
 
 
-def _greatest_per_id(rows: DataFrame) -> DataFrame:
-    """The maximum of every column per ``row_id``.
+def _per_id(rows: DataFrame, *folds: Column) -> DataFrame:
+    """Aggregate by ``row_id``, with folds that can be applied again to their own results.
 
     A single range shuffle both brings an id's rows together and leaves the result in id order.
     Only hot ids are folded beforehand, so that none of them floods a range.
     """
-    greatest = [F.max(name).alias(name) for name in rows.drop("row_id").columns]
     if hot := hot_keys(rows, "row_id"):
         is_hot = is_among("row_id", hot)
-        rows = rows.where(~is_hot).union(rows.where(is_hot).groupBy("row_id").agg(*greatest))
-    return rows.repartitionByRange("row_id").groupBy("row_id").agg(*greatest)
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy("row_id").agg(*folds))
+    return rows.repartitionByRange("row_id").groupBy("row_id").agg(*folds)

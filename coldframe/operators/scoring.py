@@ -13,9 +13,10 @@ from coldframe.functions.columns import all_finite, evaluated_once, quoted
 from coldframe.model.classifier import Classifier
 from coldframe.operators.examples import feature_vector, model_inputs, to_matrix
 
-# Up to this size a network is written out as arithmetic. Beyond it, the generated method would be
-# too long for the JVM to compile, and matrix products on Arrow batches are faster.
-MAX_INLINED_PARAMETERS = 200
+# Up to this size a network is written out as arithmetic. Beyond it, the generated method would
+# pass the 8,000 bytes that the JVM compiles, and matrix products on Arrow batches are far faster.
+# Each column of the table takes up as much of that method as two parameters do.
+MAX_INLINED_PARAMETERS = 196
 
 
 def score_rows(rows: DataFrame, model: Classifier) -> DataFrame:
@@ -24,7 +25,7 @@ def score_rows(rows: DataFrame, model: Classifier) -> DataFrame:
     Inputs are taken as float32, and all arithmetic is then done in double precision.
     """
     features = model_inputs(rows, model)
-    if model.parameters.size <= MAX_INLINED_PARAMETERS:
+    if model.parameters.size + 2 * len(rows.columns) <= MAX_INLINED_PARAMETERS:
         scored = _with_inlined_logits(rows, model, features)
     else:
         scored = rows.withColumn("logits", _matrix_logits(feature_vector(features), model))

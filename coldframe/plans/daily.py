@@ -78,5 +78,5 @@ def run_daily(
     accuracy = run.stage(spark, "validate", validate)
     valid = accuracy is not None and accuracy >= min_accuracy
     if valid:
-        run.stage(spark, "deploy", lambda: records.deploy(model))
+        run.stage(spark, "deploy", lambda: records.deploy(model.load(spark)))
     return Outcome(model, accuracy, valid)

@@ -63,9 +63,8 @@ def serve_from_csv(
     )
     output = ModelAddress(f"{folder}/models", name)
     measured = train_and_validate(spark, encoded, holdout, output, releases, classes, schedule)
-    records = Releases(spark, releases)
-    records.deploy(measured.model)
-    deployed = records.require_deployment(name)
+    validation.deploy(spark, measured.model, releases)
+    deployed = Releases(spark, releases).require_deployment(name)
     return serving.answer_requests(
         spark, requests, deployed, f"{folder}/responses", f"{folder}/rejected_requests"
     )

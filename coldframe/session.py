@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split up generated code that is too long for the JVM to compile, instead of interpreting it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -155,6 +155,14 @@ class ModelAddress:
         return parameter_rows(store.table(self.name, version)).drop(*MODEL_KEY)
 
 
+Model = ModelAddress | Classifier
+
+
+def load_model(spark: SparkSession, model: Model) -> Classifier:
+    """The model at an address; one that is loaded already is returned as it is."""
+    return model.load(spark) if isinstance(model, ModelAddress) else model
+
+
 def parameter_rows(models: DataFrame) -> DataFrame:
     """One row per model and parameter, with ``input_index`` -1 for a unit's bias."""
     layers = ", ".join(f"{layer}, w{layer}, b{layer}" for layer in LAYERS)

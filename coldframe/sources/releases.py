@@ -3,10 +3,11 @@
 from datetime import UTC, datetime
 from urllib.parse import quote
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldframe.model.classifier import ModelError
+from coldframe.model.classifier import Classifier, ModelError
 from coldframe.sources.files import RecordLog
 from coldframe.sources.model_store import MODEL_KEY, ModelAddress
 from coldframe.sources.parquet import read_or_empty, replace_partitions
@@ -45,22 +46,40 @@ class Releases:
         """Upsert alerts by model name and version."""
         self._upsert("alerts", alerts.select(*MODEL_KEY, "accuracy", "best_earlier"))
 
-    def deploy(self, model: ModelAddress) -> None:
-        """Make a version the one that scoring jobs use. Earlier deployments stay on record."""
-        if model.version is None:
-            raise ValueError("name the version to deploy")
-        if self.deployment(model.name) != model:
-            now = datetime.now(UTC).isoformat()
-            record = {"store": model.store, "version": model.version, "deployed_at": now}
-            self._deployments(model.name).append(record)
-
-    def deployment(self, name: str) -> ModelAddress | None:
-        """The deployed version of a model, if any has been deployed."""
+    def deploy(self, model: Classifier) -> None:
+        """Make a stored version the one that scoring jobs use. Earlier deployments stay on record.
+
+        The record holds a copy of the weights, so replacing the version in its store later does
+        not put an unvalidated model into service.
+        """
+        copy = {
+            "version": model.version,
+            "widths": list(model.widths),
+            "parameters": model.parameters.tolist(),
+            "classes": list(model.classes),
+            "features": list(model.features or ()),
+        }
+        log = self._deployments(model.name)
+        if (log.latest() or {}).get("model") != copy:
+            log.append({"deployed_at": datetime.now(UTC).isoformat(), "model": copy})
+
+    def deployment(self, name: str) -> Classifier | None:
+        """The deployed copy of a model, if any version has been deployed."""
         record = self._deployments(name).latest()
-        return ModelAddress(record["store"], name, record["version"]) if record else None
-
-    def require_deployment(self, name: str) -> ModelAddress:
-        """The deployed version of a model. Fails if there is none."""
+        if record is None:
+            return None
+        copy = record["model"]
+        return Classifier(
+            tuple(copy["widths"]),
+            np.array(copy["parameters"]),
+            tuple(copy["classes"]),
+            tuple(copy["features"]) or None,
+            name=name,
+            version=copy["version"],
+        )
+
+    def require_deployment(self, name: str) -> Classifier:
+        """The deployed copy of a model. Fails if there is none."""
         deployed = self.deployment(name)
         if deployed is None:
             raise ModelError(f"{self.path} records no deployment of model {name!r}")

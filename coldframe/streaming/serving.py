@@ -1,7 +1,5 @@
 """Streams that answer scoring requests, each exactly once."""
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldframe.operators.requests import answer, once_each
 from coldframe.schema import REQUEST_SCHEMA
 from coldframe.sources.dataset import Dataset
-from coldframe.sources.model_store import ModelAddress
+from coldframe.sources.model_store import Model, load_model
 from coldframe.sources.releases import Releases
 from coldframe.streaming.runner import Runner
 
@@ -38,13 +36,14 @@ def distinct_requests(
 def answer_arrivals(
     spark: SparkSession,
     landing: str,
-    model: ModelAddress,
+    model: Model,
     output: str,
     runner: Runner,
     max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Append a ``response`` or an ``error`` for every arriving request, from one stored model."""
-    answers = answer(distinct_requests(spark, landing, runner, max_lateness), model.load(spark))
+    requests = distinct_requests(spark, landing, runner, max_lateness)
+    answers = answer(requests, load_model(spark, model))
     return runner.append_to(answers.select(*RESPONSE_COLUMNS), output)
 
 
@@ -76,15 +75,13 @@ def answer_following_deployments(
 ) -> StreamingQuery:
     """Answer arriving requests, switching to each newly deployed version without a restart.
 
-    The deployment is looked up before every batch, so all answers of a batch come from one
-    version. Weights are loaded only when it has changed.
+    The deployment is looked up before every batch, so a batch is answered by a single version.
     """
     records = Releases(spark, releases)
-    load = lru_cache(maxsize=1)(lambda deployed: deployed.load(spark))
-    load(records.require_deployment(name))
+    records.require_deployment(name)
 
     def respond(requests: DataFrame, batch_id: int) -> None:
-        answers = answer(requests, load(records.require_deployment(name)))
+        answers = answer(requests, records.require_deployment(name))
         runner.append_batch(answers.select(*RESPONSE_COLUMNS), batch_id, Dataset(spark, output))
 
     return runner.for_each_batch(distinct_requests(spark, landing, runner, max_lateness), respond)

@@ -139,6 +139,14 @@ def test_upsert_rewrites_only_the_files_that_hold_its_ids(spark, tmp_path, many_
     assert read_table(spark, lake).columns == ["row_id", "source_id", "x"]
 
 
+def test_upsert_refuses_to_merge_away_repeated_lake_rows(spark, tmp_path):
+    lake, repeated = str(tmp_path), [(1, 1, 1.0, None), (1, 1, 2.0, None), (2, 1, 0.0, None)]
+    before = incremental.append_unseen(spark, from_rows(spark, repeated, STAGED).coalesce(1), lake)
+    with pytest.raises(Exception, match="row_id 1 is stored more than once"):
+        incremental.upsert(spark, from_rows(spark, [(2, 1, 5.0, None)], STAGED), lake)
+    assert rows_of(read_table(spark, lake)) == rows_of(before)
+
+
 def test_compaction_keeps_rows_and_notes_and_frees_only_unused_files(spark, tmp_path):
     lake, dataset = str(tmp_path), Dataset(spark, str(tmp_path))
     for first in (0, 8):

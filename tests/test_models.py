@@ -119,7 +119,7 @@ def test_release_alerts_once_and_keeps_the_deployment_if_nothing_is_valid(spark,
         serving.score_deployed(spark, holdout, folder, "m", f"{tmp_path}/scores")
     for thresholds in (Thresholds(), Thresholds(min_accuracy=1.5)):
         validation.release(spark, holdout, model, folder, thresholds)
-        assert records.deployment("m") == model.at(2)
+        assert records.deployment("m").version == 2
         assert rows_of(records.alerts()) == [("m", 3, 0.5, 1.0)]
 
     validation.deploy(spark, model.at(1), folder)
@@ -127,6 +127,18 @@ def test_release_alerts_once_and_keeps_the_deployment_if_nothing_is_valid(spark,
     assert rows_of(scores.select("model_version", "predicted")) == [(1, 0), (1, 1), (1, 2), (1, 2)]
 
 
+def test_replacing_a_stored_version_does_not_change_what_is_served(spark, tmp_path):
+    model, folder = ModelAddress(f"{tmp_path}/store", "m", 1), f"{tmp_path}/releases"
+    validated = random_model(2, ("no", "yes"), features=("b", "a"))
+    for _ in range(2):
+        validation.deploy(spark, model.save(spark, validated), folder)
+    model.save(spark, random_model())
+    served = Releases(spark, folder).require_deployment("m")
+    assert (served.classes, served.features) == (validated.classes, validated.features)
+    assert np.array_equal(served.parameters, validated.parameters)
+    assert len(list(tmp_path.glob("releases/deployments/m/*.json"))) == 1
+
+
 def test_metrics_are_upserted_by_version(spark, tmp_path):
     model, folder = ModelAddress(f"{tmp_path}/store", "m"), f"{tmp_path}/releases"
     model.save(spark, rule_model(), rule_model(shift=1))

@@ -50,7 +50,7 @@ def test_daily_chain_skips_without_new_data_and_deploys_only_valid_models(spark,
     poor = daily("wednesday", 31, Schedule(learning_rate=1e-9, epochs=1))
     records = Releases(spark, f"{tmp_path}/releases")
     assert (poor.model.version, poor.deployed) == (2, False)
-    assert records.deployment("m") == good.model
+    assert records.deployment("m").version == good.model.version
     assert records.metrics().count() == 2
     report = spark.read.parquet(f"{tmp_path}/drift/wednesday/report")
     assert rows_of(report.select("n_baseline", "n_current", "drifted")) == [(30, 31, False)] * 4

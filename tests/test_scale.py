@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from coldframe.operators import changes, joins
 from coldframe.operators.cleaning import clean_staged
+from coldframe.operators.evaluation import classify_usable
 from coldframe.operators.labels import attach_labels, encode_labels
 from coldframe.operators.scoring import score_rows
 from coldframe.queries import catalog
 from coldframe.queries.project import EMBEDDED_DATABASE, table
+from coldframe.schema import FLOWER_FEATURES
 from coldframe.sources.jdbc import SqlTable
-from tests.support import plan_of, random_model, rows_of
+from tests.support import flowers, plan_of, random_model, rows_of
 
 N_ROWS = 60_000
 
@@ -103,6 +105,16 @@ def test_small_network_runs_once_in_the_jvm_even_under_a_filter(spark, delivered
     assert plan.count("greatest(") == 8 + 8 + 4
 
 
+@pytest.mark.parametrize("n_extra", [0, 9, 10, 60])
+def test_generated_scoring_code_stays_compilable(spark, tmp_path, n_extra):
+    extra = {f"note{number}": F.lit("text") for number in range(n_extra)}
+    flowers(spark, [0]).withColumns(extra).write.parquet(f"{tmp_path}/rows")
+    model = random_model(features=FLOWER_FEATURES)
+    scored = classify_usable(spark.read.parquet(f"{tmp_path}/rows"), model)
+    code = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_processing_is_pushed_into_the_database(spark):
     staging = SqlTable("pushdown", EMBEDDED_DATABASE)
     staging.replace(spark.range(9).selectExpr("id", "id / 2 x", "now() ingested_at"))

@@ -155,7 +155,7 @@ def test_restart_picks_up_the_deployment_and_redoes_no_answer(spark, site):
     model = site.models(rule_model(), rule_model(shift=1))
     records = Releases(spark, f"{site.root}/releases")
     for version in (1, 2):
-        records.deploy(model.at(version))
+        records.deploy(model.at(version).load(spark))
         site.request(*((request_id, NOON, "[[0,0,0,0]]") for request_id in range(version)))
         serving.answer_with_deployed(
             spark, site.landing, records.path, "m", site.output, site.runner
@@ -166,7 +166,7 @@ def test_restart_picks_up_the_deployment_and_redoes_no_answer(spark, site):
 def test_running_stream_follows_deployments_and_rollbacks(spark, site):
     model = site.models(rule_model(), rule_model(shift=1))
     records = Releases(spark, f"{site.root}/releases")
-    records.deploy(model.at(1))
+    records.deploy(model.at(1).load(spark))
     (site.root / "landing").mkdir()
     always_on = Runner(site.runner.checkpoint, every="50 milliseconds")
     stream = serving.answer_following_deployments(
@@ -174,7 +174,7 @@ def test_running_stream_follows_deployments_and_rollbacks(spark, site):
     )
     try:
         for request_id, version in enumerate((1, 2, 1)):
-            records.deploy(model.at(version))
+            records.deploy(model.at(version).load(spark))
             site.request((request_id, NOON, "[[0,0,0,0]]"))
             # The first call can return on a listing that began before the file had landed.
             stream.processAllAvailable()
@@ -193,10 +193,10 @@ def test_stream_that_stops_after_answering_keeps_those_answers(spark, site, cras
             spark, site.landing, records.path, "m", site.output, site.runner
         )
 
-    records.deploy(model.at(1))
+    records.deploy(model.at(1).load(spark))
     site.request((1, NOON, "[[0,0,0,0]]"))
     crash_after(Dataset, "commit", start)
-    records.deploy(model.at(2))
+    records.deploy(model.at(2).load(spark))
     site.request((1, NOON, "[[0,0,0,0]]"), (2, NOON, "[[0,0,0,0]]"))
     start().awaitTermination()
     assert site.result("request_id", "model_version") == [(1, 1), (2, 2)]

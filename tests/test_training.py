@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pytest import approx
@@ -149,3 +150,15 @@ def test_estimator_can_be_tuned_by_spark(spark):
     search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=accuracy)
     slow, fast = search.fit(rows).validationMetrics
     assert slow < fast == 1.0
+
+
+def test_estimator_and_its_model_are_saved_with_a_spark_pipeline(spark, tmp_path):
+    rows = flowers(spark, [0, 1, 2])
+    estimator = DenseClassifier(inputCols=["petal_length"], predictionCol="guess", epochs=2)
+    Pipeline(stages=[estimator]).save(f"{tmp_path}/untrained")
+    fitted = Pipeline.load(f"{tmp_path}/untrained").fit(rows)
+    fitted.save(f"{tmp_path}/trained")
+    scored = PipelineModel.load(f"{tmp_path}/trained").transform(rows)
+    assert fitted.stages[0].classifier.widths == (1, 2, 2, 1, 3)
+    assert "guess" in scored.columns
+    assert rows_of(scored) == rows_of(fitted.transform(rows))
