@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 _EMPTY_BODIES = ("null", "{}", "[]", '""')
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
+# A string, with its colon if it is a key, or the text between two strings.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?(?:\s*+:)?|[^"]++'
+# A key that is none of the envelope's, and cannot be one of them in escaped form.
+_OTHER_KEY = r'(?s)^"(?!(?:body|data|instances)"|.*\\u00[67]).*:\z'
+
 
 def is_plain(payload: Column, width: int) -> Column:
     """Whether the payload is compact rows of numbers, bare or in an envelope with nothing else.
@@ -47,7 +52,8 @@ def parse_sealed(payload: Column) -> Column:
     as the seal if the payload is exactly one value, which is what :func:`unseal` checks.
     """
     seal = F.xxhash64(payload).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]"))
+    return F.coalesce(F.try_parse_json(sealed), F.try_parse_json(_with_numbered_keys(sealed)))
 
 
 def unseal(sealed: Column, payload: Column) -> Column:
@@ -71,6 +77,16 @@ def _at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "variant")
 
 
+def _with_numbered_keys(text: Column) -> Column:
+    """Make the keys that mean nothing to a request unique, as the parser refuses any repeat."""
+
+    def numbered(token: Column, place: Column) -> Column:
+        renamed = F.overlay(token, F.format_string('"%d:', place), 1, 1)
+        return F.when(token.rlike(_OTHER_KEY), renamed).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), numbered), "")
+
+
 def _rows_pattern(width: int) -> str:
     row = rf"\[{_NUMBER}(?:,{_NUMBER}){{{width - 1}}}+\]"
     return rf"\[{row}(?:,{row})*+\]"

@@ -18,6 +18,8 @@ from coldframe.functions.csv_fields import (
 )
 from coldframe.schema import FLOWER_FEATURES
 
+CHECK_COLUMNS = frozenset({"line_text", "n_fields", "accepted", "reason", "column_name"})
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -29,6 +31,8 @@ class CsvLayout:
     def __post_init__(self) -> None:
         if self.label not in self.columns:
             raise ValueError(f"the label {self.label!r} is not among the columns {self.columns}")
+        if taken := sorted(CHECK_COLUMNS.intersection(self.columns)):
+            raise ValueError(f"the column names {taken} are needed for the result of the check")
 
     @classmethod
     def from_header(cls, spark: SparkSession, path: str, label: str) -> Self:

@@ -63,6 +63,8 @@ ODD_PAYLOADS = [
     '[{"body":{"instances":null},"data":{"instances":[[1,2,3,4]]}}]',
     '[{"b\\u006fdy":{"instances":[[1,2,3,4]]}}]',
     "{'instances':[[1,2,3,4]]}",
+    '{"tag":":a\\":","tag" :{"":1,"":2},"instances":[[1,2,3,4]]}',
+    '[{"id":1,"id":2,"body":{"x":1,"x":1},"data":{"instances":[[1,2,3,4]]}}]',
 ]
 
 
