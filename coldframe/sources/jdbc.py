@@ -1,8 +1,10 @@
 """Tables in a SQL database, written and read over several connections."""
 
 import logging
-from collections.abc import Mapping
+from bisect import bisect
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -14,6 +16,9 @@ SETTINGS_PREFIX = "spark.coldframe.jdbc."
 CONNECTIONS = 8
 ROWS_PER_CALL = 10_000
 LOAD_ATTEMPTS = 3
+SAMPLED_ROWS_PER_RANGE = 100
+
+_NEVER, _ALWAYS = "(1 = 0)", "(1 = 1)"
 
 log = logging.getLogger(__name__)
 
@@ -48,22 +53,30 @@ class SqlTable:
         ranges: int = CONNECTIONS,
         bounds: tuple[int, int] | None = None,
     ) -> DataFrame:
-        """The whole table, in concurrent ranges of a column: by default its first integer one.
+        """The whole table, in concurrent ranges of an integer column, by default its first.
 
-        The bounds only place the cuts, and are asked of the database if not given. Rows outside
-        them, or with a null in the column, are read too. Filters and projections are pushed down.
+        Ranges hold about equally many rows; a value too frequent for one range is divided by a
+        second integer column. With ``bounds``, they are equally wide instead. Either way every row
+        is read exactly once, and filters and projections are pushed down.
         """
         reader = self._reader(spark).option("dbtable", self.name)
-        if split_by is None:
-            whole = reader.load()
-            integers = (name for name, kind in whole.dtypes if kind in ("int", "bigint"))
-            split_by = next(integers, None)
-            if split_by is None:
-                return whole
-        low, high = bounds or self._bounds(spark, split_by)
-        return reader.load(
-            partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=ranges
-        )
+        whole = reader.load()
+        integers = [name for name, kind in whole.dtypes if kind in ("int", "bigint")]
+        if split_by and split_by not in integers:
+            raise ValueError(f"{split_by!r} is not among the integer columns {integers}")
+        keys = list(dict.fromkeys([split_by, *integers] if split_by else integers))[:2]
+        if not keys:
+            return whole
+        if bounds:
+            low, high = bounds
+            return reader.load(
+                partitionColumn=keys[0], lowerBound=low, upperBound=high, numPartitions=ranges
+            )
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        keys = list(map(dialects.get(self.options["url"]).quoteIdentifier, keys))
+        ends = [_is_before(keys, cut) for cut in self._even_cuts(spark, keys, ranges)]
+        predicates = [f"NOT {start} AND {end}" for start, end in pairwise([_NEVER, *ends, _ALWAYS])]
+        return reader.jdbc(self.options["url"], self.name, predicates=predicates)
 
     def replace(self, rows: DataFrame, connections: int = CONNECTIONS) -> None:
         """Make ``rows`` the table's content. NaN and infinities, which SQL lacks, become null.
@@ -90,8 +103,27 @@ class SqlTable:
         (row,) = self._reader(spark).load(query=f"SELECT {expressions} FROM {self.name}").collect()
         return row
 
-    def _bounds(self, spark: SparkSession, name: str) -> tuple[int, int]:
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        identifier = dialects.get(self.options["url"]).quoteIdentifier(name)
-        low, high = self._aggregate(spark, f"MIN({identifier}) AS lo, MAX({identifier}) AS hi")
-        return (0, 0) if low is None else (low, high)
+    def _even_cuts(self, spark: SparkSession, keys: Sequence[str], ranges: int) -> list[tuple]:
+        """Ascending key values between the ranges, from a sample that the database takes."""
+        (n_rows,) = self._aggregate(spark, "COUNT(*) AS n")
+        # Ids often come in steps of 2, 5 or 10, and the sampling interval must not match those.
+        step = n_rows // (10 * SAMPLED_ROWS_PER_RANGE * ranges) * 10 + 1
+        remainders = [f"COALESCE({key} - FLOOR({key} / {step}) * {step}, 0)" for key in keys]
+        sampled, listed = " = ".join([*remainders, "0"][:2]), ", ".join(keys)
+        query = f"SELECT {listed}, COUNT(*) AS n FROM {self.name} WHERE {sampled} GROUP BY {listed}"
+        sample = self._reader(spark).load(query=query).take(100 * SAMPLED_ROWS_PER_RANGE * ranges)
+        if not sample:
+            return []
+        sample.sort(key=lambda row: [(value is not None, value) for value in row])
+        totals = list(accumulate(row[-1] for row in sample))
+        return [sample[bisect(totals, totals[-1] * n / ranges)][:-1] for n in range(1, ranges)]
+
+
+def _is_before(keys: Sequence[str], cut: Sequence[int | None]) -> str:
+    """SQL for whether a row's keys sort before the cut, nulls first. It is never unknown."""
+    if not keys:
+        return _NEVER
+    key, value, by_rest = keys[0], cut[0], _is_before(keys[1:], cut[1:])
+    if value is None:
+        return f"({key} IS NULL AND {by_rest})"
+    return f"({key} IS NULL OR {key} < {value} OR {key} = {value} AND {by_rest})"

@@ -115,6 +115,20 @@ def test_generated_scoring_code_stays_compilable(spark, tmp_path, n_extra):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+@pytest.mark.parametrize("split_by", ["row_id", "source_id"])
+def test_sql_ranges_are_even_despite_a_hot_source_and_clustered_ids(spark, hot, split_by):
+    rows = spark.range(N_ROWS, numPartitions=1).selectExpr(
+        "if(id < 30000, 4 * id, 1000000000000 + id) row_id",
+        f"if(id % 3 = 0, {hot}, pmod(hash(id), 200)) source_id",
+    )
+    staging = SqlTable("skewed", EMBEDDED_DATABASE)
+    staging.replace(rows)
+    read = staging.read(spark, split_by)
+    assert largest_share(read) < 0.2
+    assert rows_of(read) == rows_of(rows)
+
+
 def test_processing_is_pushed_into_the_database(spark):
     staging = SqlTable("pushdown", EMBEDDED_DATABASE)
     staging.replace(spark.range(9).selectExpr("id", "id / 2 x", "now() ingested_at"))

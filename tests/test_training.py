@@ -1,9 +1,12 @@
 """The trainers' arithmetic, and their independence from the cluster."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -20,7 +23,7 @@ from coldframe.operators.batching import scatter_rows
 from coldframe.schema import FLOWER_CLASSES, FLOWER_FEATURES
 from coldframe.sources.files import RecordLog
 from coldframe.sources.model_store import ModelAddress
-from tests.support import Stop, flowers, random_model, rows_of, stop_once
+from tests.support import Stop, flowers, random_model, rows_of, rule_model, stop_once
 from tests.textbook import Network, examples, pieces, shuffled
 
 
@@ -97,20 +100,33 @@ def test_random_shards_hold_every_row_and_spread_a_flood_of_copies(spark):
     assert shards() == first
 
 
-def test_training_survives_the_loss_of_its_cache(spark, monkeypatch):
+@pytest.mark.parametrize("train", [averaging.train, averaging.train_in_key_order])
+def test_training_survives_the_loss_of_its_cache_and_shuffle_files(spark, monkeypatch, train):
     rows, schedule = flowers(spark, [0, 1, 2] * 1500), Schedule(epochs=3)
-    undisturbed = averaging.train(rows, random_model(), schedule)
-    one_pass = blocks.Blocks.sum_per_batch
+    undisturbed = train(rows, random_model(), schedule)
+    one_pass, executor = blocks.Blocks.sum_per_batch, spark._jvm.org.apache.spark.SparkEnv.get()
 
     def after_losing_everything(self, *args):
-        spark.catalog.clearCache()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(cached, True)
         return one_pass(self, *args)
 
     monkeypatch.setattr(blocks.Blocks, "sum_per_batch", after_losing_everything)
-    rebuilt = averaging.train(rows, random_model(), schedule)
+    rebuilt = train(rows, random_model(), schedule)
     assert rebuilt.parameters == approx(undisturbed.parameters, abs=1e-12)
 
 
+def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys; sys.modules['coldframe'] = None; "
+        "print(pickle.load(sys.stdin.buffer).predict([[2], [0], [0], [0]]))"
+    )
+    shipped = cloudpickle.dumps(rule_model())
+    output = subprocess.check_output([sys.executable, "-c", script], input=shipped, cwd=tmp_path)
+    assert output.strip() == b"[2]"
+
+
 def test_stopped_run_resumes_without_repeating_an_epoch(spark, tmp_path, monkeypatch):
     rows = flowers(spark, [0, 1, 2] * 5)
     start = ModelAddress(f"{tmp_path}/store", "m").save(spark, random_model())
