@@ -100,7 +100,10 @@ class Dataset:
             record = self._commits.read(number)
             schema = StructType.fromJson(record["schema"])
             return Snapshot(number, schema, tuple(record["parts"]), record["notes"])
-        if plain := self._parquet_names(self.path):
+        plain = [name for name in child_names(self.spark, self.path) if name[0] not in "_."]
+        if others := [name for name in plain if not name.endswith(".parquet")]:
+            raise ValueError(f"{self.path} holds {others[0]}; a dataset starts as a flat folder")
+        if plain:
             schema = self.spark.read.parquet(f"{self.path}/{plain[0]}").schema
             return Snapshot(0, schema, tuple(plain))
         return Snapshot()

@@ -139,6 +139,22 @@ def test_upsert_rewrites_only_the_files_that_hold_its_ids(spark, tmp_path, many_
     assert read_table(spark, lake).columns == ["row_id", "source_id", "x"]
 
 
+def test_upsert_takes_over_a_plain_parquet_folder(spark, tmp_path):
+    lake = f"{tmp_path}/my lake"
+    ingestion.process(spark, from_rows(spark, [(1, 1, 1.0, None)], STAGED), lake)
+    staged = from_rows(spark, [(1, 1, 2.0, None), (2, 1, 2.0, None)], STAGED)
+    merged = incremental.upsert(spark, staged, lake)
+    assert rows_of(merged) == [(1, 1, 2.0, "updated"), (2, 1, 2.0, "inserted")]
+
+
+def test_folder_with_nested_data_is_not_taken_over(spark, tmp_path):
+    staged = from_rows(spark, [(1, 1, 1.0, None)], STAGED)
+    ingestion.process(spark, staged, f"{tmp_path}/march")
+    with pytest.raises(ValueError, match="holds march"):
+        incremental.append_unseen(spark, staged, str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path))) == [(1, 1, 1.0)]
+
+
 def test_upsert_refuses_to_merge_away_repeated_lake_rows(spark, tmp_path):
     lake, repeated = str(tmp_path), [(1, 1, 1.0, None), (1, 1, 2.0, None), (2, 1, 0.0, None)]
     before = incremental.append_unseen(spark, from_rows(spark, repeated, STAGED).coalesce(1), lake)

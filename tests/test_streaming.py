@@ -139,6 +139,10 @@ def test_either_side_waits_for_its_partner_however_late(spark, site, crash_after
     start().awaitTermination()
     assert site.result("row_id", "target") == [(1, 0), (1, 0), (1, 2), (2, 1)]
 
+    deliver([], [(9, 1, NOON + YEAR)])
+    start().awaitTermination()
+    assert site.result("row_id", "target")[4:] == [(9, 1)]
+
 
 @pytest.mark.parametrize(("max_lateness", "answered"), [(None, [1, 2, 3]), ("1 day", [1, 2])])
 def test_requests_are_answered_once(spark, site, max_lateness, answered):
@@ -183,6 +187,10 @@ def test_running_stream_follows_deployments_and_rollbacks(spark, site):
         stream.stop()
     assert site.result("request_id", "model_version") == [(0, 1), (1, 2), (2, 1)]
 
+    deliver([], [(9, 1, NOON + YEAR)])
+    start().awaitTermination()
+    assert site.result("row_id", "target")[4:] == [(9, 1)]
+
 
 def test_stream_that_stops_after_answering_keeps_those_answers(spark, site, crash_after):
     model = site.models(rule_model(), rule_model(shift=1))
