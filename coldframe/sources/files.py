@@ -59,7 +59,8 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return None
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        # A larger answer from the JVM is sent in two writes, and TCP holds the second back 40 ms.
+        return json.loads(b"".join(iter(lambda: stream.readNBytes(4096), b"")))
     finally:
         stream.close()
 

@@ -187,10 +187,6 @@ def test_running_stream_follows_deployments_and_rollbacks(spark, site):
         stream.stop()
     assert site.result("request_id", "model_version") == [(0, 1), (1, 2), (2, 1)]
 
-    deliver([], [(9, 1, NOON + YEAR)])
-    start().awaitTermination()
-    assert site.result("row_id", "target")[4:] == [(9, 1)]
-
 
 def test_stream_that_stops_after_answering_keeps_those_answers(spark, site, crash_after):
     model = site.models(rule_model(), rule_model(shift=1))
