@@ -7,7 +7,7 @@ from coldframe.operators import changes
 from coldframe.operators.cleaning import clean_staged, drop_incomplete
 from coldframe.sources.dataset import Dataset, Snapshot
 from coldframe.sources.merge import merge_by_id
-from coldframe.sources.tables import Source, read_table
+from coldframe.sources.tables import Source, read_table, stable_table
 
 MARKS_SCHEMA = "source_id bigint, processed_until timestamp"
 
@@ -16,9 +16,10 @@ def append_unseen(spark: SparkSession, staging: Source, lake: str) -> DataFrame:
     """Append the complete staged rows whose ids the lake lacks, and return the whole lake."""
     dataset = Dataset(spark, lake)
     base = dataset.snapshot()
-    complete = clean_staged(read_table(spark, staging))
-    seen = dataset.read_parts(base.parts, complete.schema)
-    dataset.append(changes.unseen_rows(complete, seen), base)
+    with stable_table(spark, staging) as staged:
+        complete = clean_staged(staged)
+        seen = dataset.read_parts(base.parts, complete.schema)
+        dataset.append(changes.unseen_rows(complete, seen), base)
     return dataset.read()
 
 
@@ -32,14 +33,11 @@ def append_since_marks(
     """
     dataset = Dataset(spark, lake)
     base = dataset.snapshot()
-    staged = read_table(spark, staging)
     marks = current_marks(dataset, base, read_table(spark, sources))
-    due = changes.rows_after_marks(staged, marks)
-    marks_part = dataset.write_part(changes.advance_marks(marks, due))
-
-    # Rows that are staged while the job runs lie beyond the new marks, and wait for the next run.
-    reached = dataset.read_parts([marks_part], MARKS_SCHEMA)
-    dataset.append(clean_staged(changes.rows_up_to_marks(due, reached)), base, marks=marks_part)
+    with stable_table(spark, staging) as staged:
+        due = changes.rows_after_marks(staged, marks)
+        moved = dataset.write_part(changes.advance_marks(marks, due))
+        dataset.append(clean_staged(due), base, marks=moved)
     return dataset.read()
 
 
@@ -57,12 +55,13 @@ def upsert(spark: SparkSession, staging: Source, lake: str) -> DataFrame:
 
     Returns the whole lake, each row with the ``outcome`` inserted, updated or unchanged.
     """
-    complete = drop_incomplete(read_table(spark, staging))
-    merged = merge_by_id(
-        Dataset(spark, lake),
-        complete.drop("ingested_at").schema,
-        complete,
-        lambda stored: changes.overwrite_by_id(stored, complete),
-    )
+    with stable_table(spark, staging) as staged:
+        complete = drop_incomplete(staged)
+        merged = merge_by_id(
+            Dataset(spark, lake),
+            complete.drop("ingested_at").schema,
+            complete,
+            lambda stored: changes.overwrite_by_id(stored, complete),
+        )
     untouched = merged.untouched.withColumn("outcome", F.lit(changes.UNCHANGED))
     return merged.written.unionByName(untouched)

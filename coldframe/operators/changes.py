@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from coldframe.functions.columns import all_of, column
 from coldframe.operators.cleaning import union_parts
-from coldframe.operators.joins import hot_keys, is_among, join_small, join_spread
+from coldframe.operators.joins import hot_keys, is_among, join_small, join_spread, within_range_of
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def unseen_rows(staged: DataFrame, seen: DataFrame) -> DataFrame:
     """The staged rows whose ``row_id`` does not occur in ``seen``, of which only ids are read."""
-    return join_spread(staged, seen.select("row_id").distinct(), "row_id", "left_anti")
+    ids = within_range_of(seen.select("row_id"), staged, "row_id").distinct()
+    return join_spread(staged, ids, "row_id", "left_anti")
 
 
 def rows_after_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
@@ -26,12 +27,6 @@ def rows_after_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where(due).select(*map(column, staged.columns))
 
 
-def rows_up_to_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows ingested no later than their source's ``processed_until``."""
-    marked = join_small(staged, marks.select("source_id", "processed_until"), "source_id", "inner")
-    return marked.where("ingested_at <= processed_until").select(*map(column, staged.columns))
-
-
 def advance_marks(marks: DataFrame, due: DataFrame) -> DataFrame:
     """Each source's mark, moved to the latest ingestion time among its due rows."""
     reached = due.select("source_id", "ingested_at")

@@ -33,6 +33,15 @@ def is_among(key: str, values: Sequence) -> Column:
     return F.when(column(key).isNull(), None in values).otherwise(listed)
 
 
+def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the lowest and highest one of ``other``.
+
+    The bounds reach the scan, so where ids grow with time, a day's load skips most of the lake.
+    """
+    low, high = other.agg(F.min(column(key)), F.max(column(key))).first()
+    return rows.where(column(key).between(F.lit(low), F.lit(high)))
+
+
 def join_spread(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Sequence | None = None
 ) -> DataFrame:

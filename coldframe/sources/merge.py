@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldframe.operators.joins import within_range_of
 from coldframe.sources.dataset import Dataset
 
 # Files are matched on runs of 2 ** 6 ids, which makes the search far cheaper than the merge.
@@ -55,10 +56,9 @@ def _files_holding(stored: DataFrame, incoming: DataFrame) -> set[str]:
 
     Only ids are read, and only from the row groups that overlap the incoming range.
     """
-    low, high = incoming.agg(F.min("row_id"), F.max("row_id")).first()
     run = F.shiftright("row_id", RUN_BITS).alias("run")
     hits = (
-        stored.where(F.col("row_id").between(F.lit(low), F.lit(high)))
+        within_range_of(stored, incoming, "row_id")
         .select(run, "_metadata.file_path")
         .distinct()
         .join(incoming.select(run).distinct(), "run", "left_semi")

@@ -4,8 +4,12 @@ A location is a path, a :class:`SqlTable`, or ``sql:NAME`` for a table of the co
 An input may also be a DataFrame.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from coldframe.session import temporary_table
 from coldframe.sources.dataset import Dataset
 from coldframe.sources.jdbc import SqlTable
 from coldframe.sources.parquet import read_parquet_tree, replace_parquet
@@ -35,6 +39,20 @@ def read_table_if_present(spark: SparkSession, source: Source) -> DataFrame | No
         return None
 
 
+@contextmanager
+def stable_table(spark: SparkSession, source: Source) -> Iterator[DataFrame]:
+    """A source's rows, which stay the same however often a job reads them.
+
+    Files are listed once, so they do anyway. A SQL table can change, and is copied first.
+    """
+    rows = read_table(spark, source)
+    if rows is source or not isinstance(resolve(spark, source), SqlTable):
+        yield rows
+    else:
+        with temporary_table(rows, "sql-copy") as copy:
+            yield copy
+
+
 def replace_table(rows: DataFrame, destination: Location) -> DataFrame:
     """Make ``rows`` the content of a table, creating it if need be, and read them back."""
     spark = rows.sparkSession

@@ -1,9 +1,9 @@
 """Pairing a stream of measurements with a stream of labels that come hours or days later.
 
-A stream-to-stream join must either drop late rows or hold every row in its state store for good,
-with all labels of one id in one task. Here the waiting rows are a Parquet table instead, filed by
-the period of their own time. A batch opens only the periods next to those of its rows, however
-late these are, and pairs them with a batch join, whose hot keys Spark can split.
+If rows can be only so late, this is a stream-to-stream join with watermarks. If not, that join
+would hold every row in its state store for good. The waiting rows are then a Parquet table instead,
+filed by the period of their own time: a batch opens only the periods next to those of its rows,
+and pairs them in a batch join that spreads hot ids. That suits large, infrequent batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,38 +28,56 @@ def pair_arrivals(
     output: str,
     runner: Runner,
     within_hours: int = 168,
+    max_lateness: str | None = None,
     schema: str = MEASUREMENT_SCHEMA,
 ) -> StreamingQuery:
     """Append each measurement once for every label given up to ``within_hours`` after it.
 
-    Either may arrive first, and arbitrarily late. Rows without a time are never paired.
+    Either may arrive first, and arbitrarily late unless ``max_lateness``, such as "10 days", is
+    given. Rows without a time are never paired.
     """
-    seconds = within_hours * SECONDS_PER_HOUR
     measured = runner.read_parquet(spark, measurements, schema).where(F.isnotnull("measured_at"))
     labelled = runner.read_parquet(spark, labels, LABEL_SCHEMA).where(F.isnotnull("labelled_at"))
-    values = measured.drop("measured_at").columns
-    delay = F.unix_micros("labelled_at") - F.unix_micros("measured_at")
+    names = [*measured.drop("measured_at").columns, "target", "measured_at", "labelled_at"]
+    seconds = within_hours * SECONDS_PER_HOUR
+
+    def timely(pairs: DataFrame) -> DataFrame:
+        delay = F.unix_micros("labelled_at") - F.unix_micros("measured_at")
+        return pairs.where(delay.between(0, seconds * 1_000_000)).select(*map(column, names))
+
+    if max_lateness is not None:
+        pairs = _join_with_watermarks(measured, labelled, within_hours, max_lateness)
+        return runner.append_to(timely(pairs), output)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
         nearby = _file_and_recall(spark, batch, batch_id, f"{runner.checkpoint}/waiting")
         new, old = nearby.where(f"batch = {batch_id}"), nearby.where(f"batch < {batch_id}")
         hot = hot_keys(nearby, "row_id")
-
-        def between(measurements: DataFrame, labels: DataFrame) -> DataFrame:
-            left = labels.where(F.isnotnull("labelled_at")).select(labelled.columns)
-            right = measurements.where(F.isnotnull("measured_at"))
-            right = right.select(*map(column, measured.columns))
-            return join_spread(left, right, "row_id", "inner", hot)
-
-        pairs = between(new, nearby).union(between(old, new))
-        timely = pairs.where(delay.between(0, seconds * 1_000_000))
-        rows = timely.select(*map(column, values), "target", "measured_at", "labelled_at")
-        runner.append_batch(rows, batch_id, Dataset(spark, output))
+        pairs = _join_filed(new, nearby, hot).union(_join_filed(old, new, hot))
+        runner.append_batch(timely(pairs), batch_id, Dataset(spark, output))
 
     period = period_number(F.coalesce("measured_at", "labelled_at"), seconds)
     return runner.for_each_batch(union_parts(measured, labelled).withColumn("period", period), pair)
 
 
+def _join_with_watermarks(
+    measured: DataFrame, labelled: DataFrame, within_hours: int, max_lateness: str
+) -> DataFrame:
+    # Spark adds intervals on the session's calendar, where a change of the clocks can cost an hour.
+    deadline = f"measured_at + INTERVAL {within_hours + 1} HOURS"
+    matches = f"row_id = label_id AND labelled_at >= measured_at AND labelled_at <= {deadline}"
+    left = measured.withWatermark("measured_at", max_lateness)
+    right = labelled.withWatermark("labelled_at", max_lateness)
+    return left.join(right.withColumnRenamed("row_id", "label_id"), F.expr(matches))
+
+
+def _join_filed(measurements: DataFrame, labels: DataFrame, hot: list) -> DataFrame:
+    """The measurements among some waiting rows, paired with the labels among others."""
+    left = labels.where(F.isnotnull("labelled_at")).select("row_id", "target", "labelled_at")
+    right = measurements.where(F.isnotnull("measured_at")).drop("target", "labelled_at")
+    return join_spread(left, right, "row_id", "inner", hot)
+
+
 def _file_and_recall(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Add a batch to the waiting rows, and return those of its own and the adjacent periods."""
     periods = [period for (period,) in batch.select("period").distinct().collect()]

@@ -49,6 +49,7 @@ def test_processing_without_an_output_fails_before_reading(spark):
 
 def test_csv_job_codes_labels_and_sets_bad_lines_aside(spark, tmp_path):
     (tmp_path / "raw").mkdir()
+    # The bad lines are made up for the test.
     (tmp_path / "raw/a.csv").write_text("kind,size (cm)\nb,1\nB,NA\nkind,size (cm)\nNA,3\n")
     (tmp_path / "raw/b.csv").write_text("kind,size (cm)\na,4\nz,5 mm\nz,6,extra\n")
     paths = [f"{tmp_path}/{name}" for name in ("raw", "new/lake", "bad", "codes")]
@@ -122,6 +123,24 @@ def test_stop_between_rows_and_marks_loses_and_doubles_nothing(spark, tmp_path,
     assert run(first + later) == run(first + later) == [2, 3, 6]
 
 
+def test_row_staged_in_sql_while_the_job_runs_is_taken_once(spark, tmp_path, monkeypatch):
+    staging, lake = SqlTable("moving", EMBEDDED_DATABASE), str(tmp_path)
+    sources = from_rows(spark, [(1, None)], incremental.MARKS_SCHEMA)
+    rows, write_part = [(1, 1, 0.0, day(1)), (2, 1, 0.0, day(2))], Dataset.write_part
+    staging.replace(from_rows(spark, rows[:1], STAGED))
+
+    def write_then_stage_more(self, part):
+        monkeypatch.undo()
+        name = write_part(self, part)
+        staging.replace(from_rows(spark, rows, STAGED))
+        return name
+
+    monkeypatch.setattr(Dataset, "write_part", write_then_stage_more)
+    assert incremental.append_since_marks(spark, staging, sources, lake).count() == 1
+    result = incremental.append_since_marks(spark, staging, sources, lake)
+    assert rows_of(result) == [(1, 1, 0.0), (2, 1, 0.0)]
+
+
 def test_upsert_rewrites_only_the_files_that_hold_its_ids(spark, tmp_path, many_partitions):
     lake = str(tmp_path)
     initial = from_rows(spark, [(row_id, 1, 0.0, day(1)) for row_id in range(800)], STAGED)

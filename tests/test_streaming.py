@@ -99,6 +99,7 @@ def test_csv_stream_stopped_between_its_two_outputs_doubles_nothing(spark, site,
 
     header = "sepal_length,sepal_width,petal_length,petal_width,species\n"
     (site.root / "landing").mkdir()
+    # The bad line is made up for the test.
     (site.root / "landing/a.csv").write_text(header + "1,1,1,1,virginica\n1,x,1,1,setosa\n")
     crash_after(Dataset, "commit", start)
     (site.root / "landing/b.csv").write_text(header + "2,2,2,2,aster\n3,3,3,3,virginica\n")
@@ -144,6 +145,24 @@ def test_either_side_waits_for_its_partner_however_late(spark, site, crash_after
     assert site.result("row_id", "target")[4:] == [(9, 1)]
 
 
+def test_limit_on_lateness_pairs_the_same_rows_and_frees_the_state(spark, site):
+    # The week after this instant has a change to summer time in the session's zone.
+    spring, week = datetime(2025, 9, 25, tzinfo=UTC), timedelta(hours=168)
+    sides = f"{site.root}/measured", f"{site.root}/labelled"
+    deliveries = [
+        (1, spring, [(1, 0, spring)]),
+        (2, spring + YEAR, [(1, 1, spring + week), (1, 7, spring + week + timedelta(seconds=1))]),
+        (3, spring + YEAR, [(2, 2, spring + YEAR)]),
+    ]
+    for row_id, at, labels in deliveries:
+        site.deliver(flowers(spark, [0], row_id).withColumn("measured_at", F.lit(at)), "measured")
+        site.deliver(from_rows(spark, labels, LABEL_SCHEMA), "labelled")
+        stream = labelling.pair_arrivals(spark, *sides, site.output, site.runner, 168, "10 days")
+        stream.awaitTermination()
+    assert site.result("row_id", "target") == [(1, 0), (1, 1), (2, 2)]
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 @pytest.mark.parametrize(("max_lateness", "answered"), [(None, [1, 2, 3]), ("1 day", [1, 2])])
 def test_requests_are_answered_once(spark, site, max_lateness, answered):
     model = site.models(rule_model())
