@@ -16,7 +16,7 @@ from coldframe.operators.drift import DRIFT_THRESHOLD, Bins
 from coldframe.operators.evaluation import classify_usable
 from coldframe.operators.requests import codes_under, parse_payloads
 from coldframe.schema import STAGED_SCHEMA, feature_columns
-from coldframe.sources.model_store import ModelAddress
+from coldframe.sources.model_store import Model, load_model
 from coldframe.sources.tables import Source, read_table
 from coldframe.streaming.runner import Runner
 from coldframe.streaming.serving import distinct_requests
@@ -25,7 +25,7 @@ from coldframe.streaming.serving import distinct_requests
 def watch_accuracy(
     spark: SparkSession,
     landing: str,
-    model: ModelAddress,
+    model: Model,
     report: str,
     runner: Runner,
     window_days: int = 7,
@@ -39,7 +39,7 @@ def watch_accuracy(
     """
     rows = runner.read_parquet(spark, landing, schema).where(F.isnotnull("ingested_at"))
     days = (
-        classify_usable(rows, model.load(spark))
+        classify_usable(rows, load_model(spark, model))
         .groupBy(utc_day(F.col("ingested_at")).alias("day"))
         .agg(F.count("*").alias("n_rows"), F.expr("count_if(predicted = target) AS n_correct"))
     )
@@ -102,13 +102,13 @@ def watch_request_drift(
 def count_traffic(
     spark: SparkSession,
     landing: str,
-    model: ModelAddress,
+    model: Model,
     report: str,
     runner: Runner,
     max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep, per UTC hour, the number of requests, of invalid ones, and of instances per class."""
-    classifier = model.load(spark)
+    classifier = load_model(spark, model)
     requests = distinct_requests(spark, landing, runner, max_lateness)
     codes = F.coalesce(codes_under(classifier), F.array())
     per_class = (
