@@ -1,12 +1,25 @@
-"""Each corpus operator applied to a whole table of a data folder, with a row of results per input."""
+"""Each corpus operator applied to a whole table of a data folder."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldframe.llm import bpe, decontamination, language, licenses, toxicity, url_filter
+from coldframe.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    search,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
+from coldframe.llm.pigeonhole import Similarity
 from coldframe.llm.url_filter import ALLOW, BLOCK, Rule
+from coldframe.session import scratch_folder
 
 URL_RULES = (
     Rule(ALLOW, "org"),
@@ -48,6 +61,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    return suffix_dedup.find_repeats(read(spark, data_dir, "documents")["doc_id", "text"]).select(
+        "doc_id",
+        "repeats.n_bytes",
+        "repeats.n_removed",
+        F.size("repeats.spans").cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = load_vocabulary()
@@ -85,7 +109,27 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that share 90% of their 3-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.9)
+    return jaccard.similar_groups(read(spark, data_dir, "documents"), similarity)
+
+
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of every twentieth one."""
+    docs = read(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 20 == 0)
+    return search.top_k(docs, queries.select(F.col("doc_id").alias("query_id"), "text"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence phrases and tags of each document, and whether its terms are permissive."""
     found = licenses.scan_licenses(read(spark, data_dir, "documents")).select("doc_id", "license.*")
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page's record says after all pages are archived and the archives read back."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    return warc.resolve_revisits(warc.read_archives(spark, folder))

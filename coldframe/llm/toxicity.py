@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import from_lists, owners, tally_within, to_lists
-from coldframe.llm.texts import Words, map_texts
+from coldframe.llm.texts import Words, map_texts, ngram_hashes
 
-STEM_BYTES = 5
+STEM_BYTES = (4, 5)
 # A feature is considered if it multiplies the odds of a grade above 0 by this much.
-MIN_ODDS_RATIO = 3.0
+MIN_ODDS_RATIO = 8.0
 MIN_THRESHOLD_GAP = 0.01
+# Examples count as copies if their lowest-hashing run of so many words is the same.
+COPY_WORDS = 16
 
 SEVERITY = "expected double, grade int, probability double, toxic boolean"
 
@@ -29,12 +31,15 @@ class Training:
     """How a model is fitted.
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their ids,
-    and from the ``max_features`` features that tell most about their grades.
+    of which only one per group of near copies counts. It considers the ``max_features`` features
+    most associated with toxicity. The L1 penalty adapts to that evidence: it is 1 for a feature
+    whose chi-square is ``telling_chi_square``, and falls with the square of it.
     """
 
     max_examples: int = 30_000
     max_features: int = 2048
-    l1_penalty: float = 0.5
+    telling_chi_square: float = 30.0
+    l2_penalty: float = 0.003
     steps: int = 500
     learning_rate: float = 0.3
 
@@ -53,6 +58,7 @@ class _Examples:
     """A sparse 0/1 matrix of documents by ``features``, and each document's grade."""
 
     features: np.ndarray
+    chi_squares: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     grades: np.ndarray
@@ -75,15 +81,16 @@ def fit_severity_from_flags(
 ) -> SeverityModel:
     """Learn three grades from ``labels`` that only say whether a ``doc_id`` is ``toxic``.
 
-    A two-grade fit first finds the offending features. Toxic documents with more of them than
-    the median one are then graded 2, severe, and the others 1, mild.
+    A two-grade fit first weighs the offending features. Toxic documents with more of that weight
+    than the median one are then graded 2, severe, and the others 1, mild.
     """
     flags = labels.select("doc_id", F.sign(F.col("toxic").cast("int")).alias("grade"))
     examples = _examples(docs, flags, how)
     two_grades = _fit(examples, how)
     if not len(two_grades.features):
         return two_grades
-    offences = examples.times(np.isin(examples.features, two_grades.features))
+    weights = pd.Series(two_grades.weights, two_grades.features)
+    offences = examples.times(weights.reindex(examples.features, fill_value=0).to_numpy())
     is_severe = offences > np.median(offences[examples.grades > 0])
     return _fit(replace(examples, grades=examples.grades * (1 + is_severe)), how)
 
@@ -123,8 +130,8 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and hashes of each text's words and stems, with repeats."""
     words = Words.of_prose(texts)
-    pairs = np.column_stack([words.hashes(), ~words.hashes(STEM_BYTES)])
-    return 2 * words.offsets, pairs.ravel().view(np.int64)
+    kinds = [words.hashes(), *(words.hashes(n) + np.uint64(n) for n in STEM_BYTES)]
+    return len(kinds) * words.offsets, np.column_stack(kinds).ravel().view(np.int64)
 
 
 def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
@@ -137,24 +144,46 @@ def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.nd
 
 
 def _examples(docs: DataFrame, grades: DataFrame, how: Training) -> _Examples:
-    graded = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0))
-    highest = graded.groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))
-    draw = F.xxhash64("doc_id")
-    chosen = highest.orderBy(draw, "doc_id").limit(how.max_examples).toArrow()
-    small = F.broadcast(docs.sparkSession.createDataFrame(chosen))
-    sample = docs.select("doc_id", "text").join(small, "doc_id")
-    n_toxic = int(np.count_nonzero(chosen["grade"].to_numpy()))
-    known = pd.Index(_telling_features(sample, n_toxic, len(chosen) - n_toxic, how.max_features))
+    sample, chosen_grades = _sample(docs, grades, how.max_examples)
+    n_toxic = int(np.count_nonzero(chosen_grades))
+    telling = _telling_features(sample, n_toxic, len(chosen_grades) - n_toxic)
+    telling = telling.orderBy(F.desc("chi_square"), "feature").limit(how.max_features).toArrow()
+    features, chi_squares = (column.to_numpy() for column in telling.columns)
+    known = pd.Index(features)
 
     present = map_texts("text", lambda t: to_lists(*_known_features(t, known)), "array<long>")
-    matrix = sample.select(draw.alias("draw"), "grade", present.alias("columns")).distinct()
-    matrix = matrix.orderBy("draw", "columns").limit(how.max_examples).toArrow()
+    matrix = sample.select("doc_id", "grade", present.alias("columns")).distinct()
+    matrix = matrix.orderBy("doc_id", "columns").limit(how.max_examples).toArrow()
     offsets, columns = from_lists(matrix["columns"])
-    return _Examples(known.values, owners(np.diff(offsets)), columns, matrix["grade"].to_numpy())
+    rows = owners(np.diff(offsets))
+    return _Examples(features, chi_squares, rows, columns, matrix["grade"].to_numpy())
+
+
+def _sample(docs: DataFrame, grades: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """The graded texts of at most ``size`` ids, and their grades. No text is shuffled."""
+
+    def with_texts(ids: pa.Table) -> DataFrame:
+        small = F.broadcast(docs.sparkSession.createDataFrame(ids))
+        return docs.select("doc_id", "text").join(small, "doc_id")
+
+    def lowest_run(texts: pa.Array) -> pa.Array:
+        words = Words.of_prose(texts)
+        offsets, runs = ngram_hashes(words.hashes(), words.offsets, COPY_WORDS)
+        pieces = np.split(runs.view(np.int64), offsets[1:-1])
+        return pa.array([piece.min() if len(piece) else None for piece in pieces], pa.int64())
+
+    graded = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0))
+    highest = graded.groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))
+    drawn = with_texts(highest.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).toArrow())
+    # Every word of an often copied toxic document would otherwise look like an insult.
+    family = F.coalesce(map_texts("text", lowest_run, "long"), F.xxhash64("text"))
+    families = drawn.withColumn("family", family).groupBy("family", "grade")
+    chosen = families.agg(F.min("doc_id").alias("doc_id")).drop("family").distinct().toArrow()
+    return with_texts(chosen), chosen["grade"].to_numpy()
 
 
-def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> np.ndarray:
-    """The features that are most surely more common in toxic documents, by chi-square."""
+def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """The features that are far more common in toxic documents, each with its chi-square."""
 
     def distinct_features(texts: pa.Array) -> pa.Array:
         offsets, features = _all_features(texts)
@@ -168,14 +197,14 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int, limit: int)
         .groupBy("feature")
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
     )
-    toxic, clean = F.least("toxic", F.lit(n_toxic)), F.least("clean", F.lit(n_clean))
-    agreeing = (toxic + 0.5) * (n_clean - clean + 0.5)
-    opposing = (clean + 0.5) * (n_toxic - toxic + 0.5)
-    margins = (toxic + clean + 1) * (n_toxic + n_clean - toxic - clean + 1)
-    chi_square = (agreeing - opposing) ** 2 / margins
-    telling = counts.where((toxic > 1) & (agreeing >= MIN_ODDS_RATIO * opposing))
-    best = telling.orderBy(chi_square.desc(), "feature").limit(limit)
-    return best.toArrow()["feature"].to_numpy()
+    # The four cells of the contingency table, each with half a document added.
+    toxic, clean = F.least("toxic", F.lit(n_toxic)) + 0.5, F.least("clean", F.lit(n_clean)) + 0.5
+    other_toxic, other_clean = n_toxic + 1 - toxic, n_clean + 1 - clean
+    agreeing, opposing = toxic * other_clean, clean * other_toxic
+    margins = (toxic + clean) * (other_toxic + other_clean) * (n_toxic + 1) * (n_clean + 1)
+    chi_square = (n_toxic + n_clean + 2) * (agreeing - opposing) ** 2 / margins
+    telling = counts.where((F.col("toxic") > 1) & (agreeing >= MIN_ODDS_RATIO * opposing))
+    return telling.select("feature", chi_square.alias("chi_square"))
 
 
 def _fit(examples: _Examples, how: Training) -> SeverityModel:
@@ -185,10 +214,11 @@ def _fit(examples: _Examples, how: Training) -> SeverityModel:
     parameters = np.concatenate([np.zeros(n_weights), np.ones(n_thresholds)])
     floor = np.concatenate([np.zeros(n_weights), np.full(n_thresholds, MIN_THRESHOLD_GAP)])
     floor[n_weights : n_weights + 1] = -np.inf
+    l1_penalty = (how.telling_chi_square / examples.chi_squares) ** 2
     mean, square = np.zeros((2, len(parameters)))
     for step in range(1, how.steps + 1):
         gradient = _gradient(examples, parameters[:n_weights], parameters[n_weights:])
-        gradient[:n_weights] += how.l1_penalty
+        gradient[:n_weights] += l1_penalty + how.l2_penalty * parameters[:n_weights]
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
