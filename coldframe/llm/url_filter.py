@@ -109,8 +109,8 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     pages = pages.drop("log_ratio", "p_allow").alias("page")
     url = F.coalesce("page.url", F.lit(""))
     salt = F.pmod(F.xxhash64("page.page_id"), F.lit(shuffle_tasks(pages.sparkSession)))
-    scores = _log_ratios(pages.select(url.alias("url"), salt.alias("salt")).distinct(), model)
-    same = (url == F.col("score.url")) & (salt == F.col("score.salt"))
+    scores = _log_ratios(pages.select(url.alias("url"), salt.alias("salt")), "salt", model)
+    same = (F.sha2(url, 256) == F.col("score.digest")) & (salt == F.col("score.salt"))
     log_odds = model.slope * F.col("log_ratio") + model.intercept
     p_allow = (1 / (1 + F.exp(-log_odds))).alias("p_allow")
     return pages.join(scores.alias("score"), same).select("page.*", "log_ratio", p_allow)
@@ -160,11 +160,12 @@ def _count_grams(urls: DataFrame, max_order: int, max_grams: int) -> DataFrame:
     return kept.select(roles.alias("role", "gram"), *VERDICTS).groupBy("gram").agg(*statistics)
 
 
-def _log_ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """Add ``log_ratio`` to distinct rows with a ``url``."""
-    # Rows per symbol carry a digest, and only the last one the URL, which may be very long.
-    others = [name for name in urls.columns if name != "url"]
-    symbols = urls.withColumn("digest", F.sha2("url", 256)).select("*", _windows(model.max_order))
+def _log_ratios(urls: DataFrame, by: str, model: UrlModel) -> DataFrame:
+    """``log_ratio`` for each value of the column ``by`` and each ``url``, named by its ``digest``."""
+    # The number of tasks is given, as Spark would size them for the URLs, not for their symbols.
+    spread = urls.withColumn("digest", F.sha2("url", 256))
+    spread = spread.repartition(shuffle_tasks(urls.sparkSession), "digest", by).distinct()
+    symbols = spread.select("digest", by, _windows(model.max_order))
     grams = F.broadcast(model.grams)
     chances = dict.fromkeys(VERDICTS, F.lit(1 / _N_SYMBOLS))
     for order in range(model.max_order + 1):
@@ -177,15 +178,14 @@ def _log_ratios(urls: DataFrame, model: UrlModel) -> DataFrame:
             total = F.zeroifnull(f"{context}.total_{verdict}")
             kinds = F.greatest(f"{context}.kinds_{verdict}", F.lit(1))
             chances[verdict] = (n + kinds * shorter) / (total + kinds)
-    url = F.collect_list(F.when(F.col("window").endswith(_END), F.col("url")))[0].alias("url")
     log_ratio = F.avg(F.log(chances[ALLOW] / chances[BLOCK])).alias("log_ratio")
-    return symbols.groupBy("digest", *others).agg(url, log_ratio).drop("digest")
+    return symbols.groupBy("digest", by).agg(log_ratio)
 
 
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     """Fit a normal distribution to each verdict's scores; a shared variance makes it a line."""
     moments = F.count("*").alias("n"), F.avg("log_ratio").alias("mean"), F.var_pop("log_ratio")
-    rows = _log_ratios(held_out, model).groupBy("verdict").agg(*moments).collect()
+    rows = _log_ratios(held_out, "verdict", model).groupBy("verdict").agg(*moments).collect()
     if len(rows) < len(VERDICTS):
         return model
     allowed, blocked = sorted(rows)
