@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import from_lists, offsets_of, owners, run_bounds
@@ -94,12 +94,14 @@ def fit_language_model(
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
     coverage: float = 0.995,
+    margin: float = 0.25,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are left out.
 
     Centroids are clustered from at most ``sample_per_language`` distinct texts, chosen by hash.
     The document frequencies come from all rows, and so do the radii: each takes in the share
-    ``coverage`` of the texts that its centroid identifies correctly.
+    ``coverage`` of the texts that its centroid identifies correctly, and then a cosine lower by
+    the share ``margin``, as new texts vary more than those that made the centroid.
     """
     labelled = docs.select("lang", text_or_empty("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -107,7 +109,8 @@ def fit_language_model(
     idf = _inverse_frequencies(labelled.select("text"))
 
     def cluster(sample: pa.Table) -> pa.Table:
-        centres = _spherical_kmeans(sample.sort_by("draw")["text"], idf, centroids_per_language)
+        texts = sample.sort_by("draw")["text"][:sample_per_language]
+        centres = _spherical_kmeans(texts, idf, centroids_per_language)
         return pa.table({"lang": [sample["lang"][0]] * len(centres), "centre": list(centres)})
 
     sample = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
@@ -115,7 +118,7 @@ def fit_language_model(
     found = found.toArrow().sort_by("lang")
     centroids = from_lists(found["centre"])[1].reshape(-1, N_FEATURES).T.copy()
     model = LanguageModel(idf, centroids, found["lang"].to_pylist(), np.ones(len(found)))
-    return replace(model, radii=_radii(labelled, model, coverage))
+    return replace(model, radii=margin + (1 - margin) * _radii(labelled, model, coverage))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,11 +170,9 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Each language's ``size`` distinct texts with the lowest hashes. Only these are shuffled."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    cuts = lowest.where(F.col("place") <= size).groupBy("lang").agg(F.max("draw").alias("cut"))
+    """About ``size`` distinct texts of each language, or all that it has. Only these are shuffled."""
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
+    cuts = drawn.groupBy("lang").agg((size / F.count_distinct("draw")).alias("cut"))
     cuts = cuts.limit(max_languages + 1).toArrow()
     if len(cuts) > max_languages:
         raise ValueError(f"over {max_languages} languages; ask for fewer centroids per language")
