@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coldframe.llm.arrays import from_lists, owners, tally_within, to_lists
 from coldframe.llm.texts import Words, map_texts, ngram_hashes
 
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 7)
 # A feature is considered if it multiplies the odds of a grade above 0 by this much.
 MIN_ODDS_RATIO = 8.0
 MIN_THRESHOLD_GAP = 0.01
@@ -38,8 +38,8 @@ class Training:
 
     max_examples: int = 30_000
     max_features: int = 2048
-    telling_chi_square: float = 30.0
-    l2_penalty: float = 0.003
+    telling_chi_square: float = 15.0
+    l2_penalty: float = 0.1
     steps: int = 500
     learning_rate: float = 0.3
 
