@@ -45,17 +45,24 @@ def many_partitions(settings):
     )
 
 
+@pytest.fixture(scope="session")
+def tables_root():
+    """The folder with the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session", params=["sf0.001", "sf0.01"])
-def delivered_dir(request):
+def delivered_dir(request, tables_root):
     """The project's real tables, in two sizes."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(tables_root, request.param)
 
 
 @pytest.fixture(scope="session", params=["delivered", "awkward", "empty"])
-def data_dir(request, tmp_path_factory):
+def data_dir(request, tables_root, tmp_path_factory):
     """The real tables, a copy with nulls, hot keys and extremes, and a copy without rows."""
-    root = os.environ["TEST_DATA_DIR"]
     if request.param == "delivered":
-        return os.path.join(root, "sf0.01")
+        return os.path.join(tables_root, "sf0.01")
     build = built_tables.awkward_copy if request.param == "awkward" else built_tables.empty_copy
-    return build(os.path.join(root, "sf0.001"), tmp_path_factory.mktemp(request.param))
+    return build(os.path.join(tables_root, "sf0.001"), tmp_path_factory.mktemp(request.param))
