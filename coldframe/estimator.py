@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coldframe.functions.columns import column
 from coldframe.model.classifier import Classifier
-from coldframe.operators.averaging import Schedule, fresh_classifier, train
+from coldframe.operators.averaging import Schedule, train_fresh
 from coldframe.operators.scoring import score_rows
 from coldframe.schema import FLOWER_CLASSES, feature_columns
 from coldframe.sources.model_store import ModelAddress
@@ -67,9 +67,8 @@ class DenseClassifier(
         schedule = Schedule(**{f.name: self.getOrDefault(f.name) for f in fields(Schedule)})
         features = self.getInputCols() or feature_columns(dataset.drop(self.getLabelCol()))
         rows = dataset.select(*map(column, features), column(self.getLabelCol()).alias("target"))
-        fresh = fresh_classifier(rows, self.getOrDefault("classes"), features, schedule.seed)
-        model = DenseClassifierModel(train(rows, fresh, schedule))
-        return model._set(predictionCol=self.getPredictionCol())
+        classifier = train_fresh(rows, self.getOrDefault("classes"), schedule, features)
+        return DenseClassifierModel(classifier)._set(predictionCol=self.getPredictionCol())
 
 
 class _ModelWriter(DefaultParamsWriter):

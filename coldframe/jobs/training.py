@@ -17,7 +17,7 @@ from coldframe.schema import FLOWER_CLASSES
 from coldframe.session import temporary_table
 from coldframe.sources.files import RecordLog
 from coldframe.sources.frames import from_rows
-from coldframe.sources.model_store import ModelAddress
+from coldframe.sources.model_store import Model, ModelAddress, load_model
 from coldframe.sources.tables import Source, read_table
 
 
@@ -25,7 +25,7 @@ def train(
     spark: SparkSession,
     dataset: Source,
     output: ModelAddress,
-    start: ModelAddress | None = None,
+    start: Model | None = None,
     classes: tuple[str, ...] = FLOWER_CLASSES,
     schedule: Schedule = Schedule(),
 ) -> ModelAddress:
@@ -34,8 +34,9 @@ def train(
     A fresh network takes its widths from the dataset's feature columns and from ``classes``.
     """
     rows = read_table(spark, dataset)
-    model = start.load(spark) if start else fresh_classifier(rows, classes, seed=schedule.seed)
-    return output.save(spark, averaging.train(rows, model, schedule))
+    if start is None:
+        return output.save(spark, averaging.train_fresh(rows, classes, schedule))
+    return output.save(spark, averaging.train(rows, load_model(spark, start), schedule))
 
 
 def train_on_unseen(
@@ -60,7 +61,7 @@ def train_repeatably(
     start: ModelAddress,
     schedule: Schedule = Schedule(),
 ) -> ModelAddress:
-    """Train in small batches on shards that the row ids fix, with the same result anywhere."""
+    """Train in small batches on equally long shards that the row ids fix."""
     trained = averaging.train_in_key_order(read_table(spark, dataset), start.load(spark), schedule)
     return output.save(spark, trained)
 

@@ -15,12 +15,21 @@ class Adam:
     learning_rate: float | np.ndarray
     mean: float | np.ndarray = 0.0
     square: float | np.ndarray = 0.0
-    steps: int = 0
+    steps: int | np.ndarray = 0
 
     def step(self, parameters: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """Take in one mean gradient and return the moved parameters."""
-        self.steps += 1
+        self.steps = self.steps + 1
         self.mean = BETA1 * self.mean + (1 - BETA1) * gradient
         self.square = BETA2 * self.square + (1 - BETA2) * gradient * gradient
         scale = np.sqrt(self.square / (1 - BETA2**self.steps)) + EPSILON
         return parameters - self.learning_rate / (1 - BETA1**self.steps) * self.mean / scale
+
+    def step_some(self, parameters: np.ndarray, gradient: np.ndarray, due: np.ndarray) -> np.ndarray:
+        """Step only the models of a stack that the column ``due`` marks; the others stand still."""
+        if due.all():
+            return self.step(parameters, gradient)
+        before = parameters, self.mean, self.square, self.steps
+        after = self.step(parameters, gradient), self.mean, self.square, self.steps
+        moved, self.mean, self.square, self.steps = map(np.where, [due] * 4, after, before)
+        return moved

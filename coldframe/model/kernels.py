@@ -44,13 +44,17 @@ def predict(outputs: np.ndarray) -> np.ndarray:
 
 
 def cross_entropy(outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss summed over the rows, and its derivative by every logit. Neither can overflow."""
+    """The loss summed over the rows, and its derivative by every logit. Neither can overflow.
+
+    A row with a negative target is padding, and counts for nothing.
+    """
+    is_row = targets[..., None, :] >= 0
     is_target = targets[..., None, :] == np.arange(outputs.shape[-2])[:, None]
     shifted = outputs - outputs.max(axis=-2, keepdims=True)
     error = np.exp(shifted)
     total = error.sum(axis=-2, keepdims=True)
-    loss = np.log(total).sum(axis=(-2, -1)) - (shifted * is_target).sum(axis=(-2, -1))
-    error /= total
+    loss = (np.log(total) * is_row).sum(axis=(-2, -1)) - (shifted * is_target).sum(axis=(-2, -1))
+    error *= is_row / total
     error -= is_target
     return loss, error
 

@@ -3,14 +3,17 @@
 Exchanging gradients after every 64 rows would take a Spark job per step. Here each shard runs Adam
 by itself from the common weights, which then become the mean of the shards, weighted by rows
 (McMahan et al., 2017). That is a different algorithm from :mod:`coldframe.operators.lockstep`,
-and its number of jobs does not grow with the data.
+and its number of jobs does not grow with the data. The result depends on the rows and the schedule
+alone, not on the cluster.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,31 +22,26 @@ from pyspark.sql import functions as F
 from coldframe.functions.columns import column
 from coldframe.model import kernels
 from coldframe.model.adam import Adam
-from coldframe.model.classifier import (
-    Classifier,
-    count_parameters,
-    draw_parameters,
-    standard_widths,
-)
-from coldframe.operators.batching import scatter_rows, shuffle_rows
+from coldframe.model.classifier import Classifier, draw_parameters, standard_widths
+from coldframe.operators.batching import draw_lots, shuffle_rows
 from coldframe.operators.blocks import WHOLE_DATASET, Block, Term, packed
-from coldframe.operators.examples import is_usable, model_inputs, stacked, usable_examples
+from coldframe.operators.examples import (
+    assemble_examples,
+    is_usable,
+    model_inputs,
+    usable_examples,
+    usable_rows,
+)
 from coldframe.schema import feature_columns
 from coldframe.session import tasks_for
 
-# Fewer rows than this are not worth a task of their own: its shard would make too few steps.
-MIN_ROWS_PER_TASK = 2048
-
-# Fresh weights are chosen among as many draws as have this many parameters in all: 64 of the
-# flower network, and just one of a network so wide that a few dead units do not matter.
-PILOT_PARAMETERS = 10_500
 PILOT_STEPS, PILOT_RATE = 20, 0.01
 
 # A task trains as many shards side by side as hold about this many feature values.
 VALUES_PER_STACK = 2**20
 
-# Cuts that many rows into shards of at most that size: grids of row numbers, a shard per line.
-Cutter = Callable[[int, int], list[np.ndarray]]
+# A shard's share of a change is a multiple of this, so that shares add up exactly in any order.
+CHANGE_UNIT = 2.0**-44
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +50,9 @@ log = logging.getLogger(__name__)
 class Schedule:
     """How to train.
 
-    Shards hold at most ``shard_rows`` rows, and are averaged ``averagings`` times in the run, but
-    not more than once per epoch. On a small dataset, epochs are added until a shard has made
-    ``min_steps`` steps.
+    Every epoch uses each row once. Shards hold about ``shard_rows`` rows at most, and are averaged
+    ``averagings`` times in the run, but not more than once per epoch. Fresh weights are the best
+    of ``draws`` random ones.
     """
 
     learning_rate: float = 0.001
@@ -62,78 +60,73 @@ class Schedule:
     batch_size: int = 64
     shard_rows: int = 2048
     averagings: int = 5
-    min_steps: int = 0
+    draws: int = 64
     seed: int = 0
 
     def __post_init__(self) -> None:
         sizes = (self.learning_rate, self.epochs, self.batch_size, self.shard_rows, self.averagings)
-        if min(sizes) <= 0:
+        if min(*sizes, self.draws) <= 0:
             raise ValueError(f"rate and sizes must be positive: {self}")
 
 
-# A hundred epochs suit a small table. A large one needs only a few, at a higher rate.
-SHORT_SCHEDULE = Schedule(
-    learning_rate=0.01, epochs=4, shard_rows=16384, averagings=4, min_steps=1024
-)
+# A higher rate gets as far in fewer epochs, even on a few hundred rows.
+SHORT_SCHEDULE = Schedule(learning_rate=0.01, epochs=40, averagings=4)
 
 
 def fresh_classifier(
-    rows: DataFrame, classes: Sequence[str], features: Sequence[str] | None = None, seed: int = 0
+    rows: DataFrame,
+    classes: Sequence[str],
+    features: Sequence[str] | None = None,
+    seed: int = 0,
+    draws: int = Schedule.draws,
 ) -> Classifier:
     """An untrained model as wide as the table.
 
     On unscaled inputs, about one draw in fifteen loses its narrowest ReLU layer and never learns.
     So several are drawn, and the one that is quickest to tell the class means apart is kept.
     """
-    features = tuple(features or feature_columns(rows))
-    widths = standard_widths(len(features), len(classes))
-    by_class = rows.where(is_usable(features, len(classes))).groupBy("target")
-    means = sorted(by_class.agg(*(F.avg(column(name)) for name in features)).collect())
+    return _fresh_and_count(rows, classes, features, seed, draws)[0]
+
 
-    draws = draw_parameters(widths, seed, max(1, PILOT_PARAMETERS // count_parameters(widths)))
-    best = _quickest_learner(draws, widths, np.array(means).T) if means else 0
-    return Classifier(widths, draws[best], tuple(classes), features)
+def train_fresh(
+    rows: DataFrame,
+    classes: Sequence[str],
+    schedule: Schedule = Schedule(),
+    features: Sequence[str] | None = None,
+) -> Classifier:
+    """Train a :func:`fresh_classifier` on all usable rows, in random shards."""
+    model, n_rows = _fresh_and_count(rows, classes, features, schedule.seed, schedule.draws)
+    return _train_random_shards(rows, n_rows, model, schedule)
 
 
 def train(rows: DataFrame, model: Classifier, schedule: Schedule = Schedule()) -> Classifier:
     """Train a model further on all usable rows, in random shards, with a fresh optimizer."""
     model = replace(model, features=model_inputs(rows, model))
-    examples = usable_examples(rows, model)
-    n_rows = examples.count()
-    if not n_rows:
-        log.warning("there are no usable training rows, so the weights stay as they are")
-        return model.with_parameters(model.parameters)
-
-    n_tasks = tasks_for(rows.sparkSession, n_rows, MIN_ROWS_PER_TASK)
-    shards_per_task = math.ceil(n_rows / n_tasks / schedule.shard_rows)
-    steps_per_epoch = math.ceil(n_rows / n_tasks / shards_per_task / schedule.batch_size)
-    epochs = max(schedule.epochs, math.ceil(schedule.min_steps / steps_per_epoch))
-    scattered = scatter_rows(examples.select("features", "target"), n_tasks, schedule.seed)
-    return _train_shards(scattered, model, replace(schedule, epochs=epochs), equal_shards)
+    return _train_random_shards(rows, usable_rows(rows, model).count(), model, schedule)
 
 
 def train_in_key_order(rows: DataFrame, model: Classifier, schedule: Schedule) -> Classifier:
-    """Like :func:`train`, but the same on every cluster, at the price of a second shuffle.
+    """Like :func:`train`, with shards of exactly ``shard_rows`` rows and a short one of the rest.
 
     Shards are consecutive runs of the repeatable shuffle by ``row_id``, which must be unique.
     """
     shuffled = shuffle_rows(usable_examples(rows, model), seed=schedule.seed)
     shard = F.expr(f"position div {schedule.shard_rows}")
-    n_tasks = tasks_for(rows.sparkSession, shuffled.n_rows, schedule.shard_rows)
-    in_shards = shuffled.rows.repartition(n_tasks, shard)
-    return _train_shards(in_shards.sortWithinPartitions("position"), model, schedule, full_shards)
-
+    examples = shuffled.rows.withColumns({"shard": shard, "lot": F.col("position")})
+    return _train_shards(examples, shuffled.n_rows, model, schedule)
 
-def equal_shards(n_rows: int, shard_rows: int) -> list[np.ndarray]:
-    """As few shards as will do, made equally long by repeating the first few rows."""
-    n_shards = math.ceil(n_rows / shard_rows)
-    return [np.resize(np.arange(n_rows), (n_shards, math.ceil(n_rows / n_shards)))]
 
+def _fresh_and_count(
+    rows: DataFrame, classes: Sequence[str], features: Sequence[str] | None, seed: int, draws: int
+) -> tuple[Classifier, int]:
+    features = tuple(features or feature_columns(rows))
+    widths = standard_widths(len(features), len(classes))
+    by_class = rows.where(is_usable(features, len(classes))).groupBy("target")
+    means = sorted(by_class.agg(*map(F.avg, map(column, features)), F.count("*")).collect())
 
-def full_shards(n_rows: int, shard_rows: int) -> list[np.ndarray]:
-    """Shards of exactly ``shard_rows`` rows, and a short one of the rest."""
-    full, rest = np.split(np.arange(n_rows), [n_rows - n_rows % shard_rows])
-    return [places for places in (full.reshape(-1, shard_rows), rest[None]) if places.size]
+    drawn = draw_parameters(widths, seed, draws)
+    best = _quickest_learner(drawn, widths, np.array(means).T[:-1]) if means else 0
+    return Classifier(widths, drawn[best], tuple(classes), features), sum(row[-1] for row in means)
 
 
 def _quickest_learner(draws: np.ndarray, widths: Sequence[int], means: np.ndarray) -> int:
@@ -145,60 +138,74 @@ def _quickest_learner(draws: np.ndarray, widths: Sequence[int], means: np.ndarra
     return loss.argmin()
 
 
+def _train_random_shards(
+    rows: DataFrame, n_rows: int, model: Classifier, schedule: Schedule
+) -> Classifier:
+    names = [f"x{place}" for place in range(model.n_features)]
+    inputs = (column(name).cast("float") for name in model.features)
+    flat = usable_rows(rows, model).select(*inputs, F.col("target").cast("bigint"))
+    examples = assemble_examples(draw_lots(flat.toDF(*names, "target"), schedule.seed), names)
+    shard = F.pmod("lot", F.lit(max(1, math.ceil(n_rows / schedule.shard_rows))))
+    return _train_shards(examples.withColumn("shard", shard), n_rows, model, schedule)
+
+
 def _train_shards(
-    examples: DataFrame, model: Classifier, schedule: Schedule, cut: Cutter
+    examples: DataFrame, n_rows: int, model: Classifier, schedule: Schedule
 ) -> Classifier:
+    """Train on examples that have a ``shard``, and in it are taken in the order of their ``lot``."""
+    if not n_rows:
+        log.warning("there are no usable training rows, so the weights stay as they are")
+        return model.with_parameters(model.parameters)
+    n_tasks = tasks_for(examples.sparkSession, n_rows, schedule.shard_rows)
+    dealt = examples.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
     stints = np.array_split(range(schedule.epochs), min(schedule.averagings, schedule.epochs))
-    with packed(examples, model.n_features) as blocks:
-        for stint in stints if blocks.batch_sizes else ():
-            work = partial(_weighted_models, model, replace(schedule, epochs=len(stint)), cut)
-            total = blocks.sum_per_batch(work, [WHOLE_DATASET])[WHOLE_DATASET]
-            means = total / blocks.batch_sizes[WHOLE_DATASET]
+    with packed(dealt.sortWithinPartitions("shard", "lot"), model.n_features, F.col("shard")) as held:
+        for stint in stints:
+            work = partial(_weighted_changes, model, replace(schedule, epochs=len(stint)), n_rows)
+            means = held.sum_per_batch(work)[WHOLE_DATASET]
             log.info("epoch %d of %d: loss %.4f", stint[-1] + 1, schedule.epochs, means[0])
-            model = model.with_parameters(means[1:])
+            model = model.with_parameters(model.parameters + means[1:])
     return model
 
 
-def _weighted_models(
-    common: Classifier, schedule: Schedule, cut: Cutter, blocks: Iterator[Block]
+def _weighted_changes(
+    common: Classifier, schedule: Schedule, n_rows: int, blocks: Iterator[Block]
 ) -> Iterator[Term]:
     """Train a task's shards from the common weights.
 
-    Each term is the summed loss of the last epoch, followed by the new weights times the rows.
+    Each term is some shards' share of the last epoch's mean loss, and then of the mean change.
     """
+    shards = (list(parts) for _, parts in groupby(blocks, itemgetter(0)))
     shards_per_stack = max(1, VALUES_PER_STACK // (common.n_features * schedule.shard_rows))
-    for inputs, targets in _regroup(blocks, shards_per_stack * schedule.shard_rows):
-        for places in cut(targets.size, schedule.shard_rows):
-            n_shards, n_rows = places.shape
-            ends = range(schedule.batch_size, n_rows, schedule.batch_size)
-            batches = [stacked(inputs, targets, part) for part in np.split(places, ends, axis=1)]
-            parameters = np.tile(common.parameters, (n_shards, 1))
-            optimizer = Adam(schedule.learning_rate)
-            for _ in range(schedule.epochs):
-                loss, parameters = _run_epoch(parameters, common.widths, optimizer, batches)
-            yield WHOLE_DATASET, np.append(loss, parameters.sum(axis=0) * n_rows)
+    while stack := list(islice(shards, shards_per_stack)):
+        batches = _side_by_side(stack, common.n_features, schedule.batch_size)
+        parameters = np.tile(common.parameters, (len(stack), 1))
+        optimizer = Adam(schedule.learning_rate, steps=np.zeros((len(stack), 1), int))
+        for _ in range(schedule.epochs):
+            loss, parameters = _run_epoch(parameters, common.widths, optimizer, batches)
+        shares = (parameters - common.parameters) * sum(sizes for _, _, sizes in batches) / n_rows
+        change = np.rint(shares / CHANGE_UNIT).sum(axis=0) * CHANGE_UNIT
+        yield WHOLE_DATASET, np.append(loss / n_rows, change)
 
 
 def _run_epoch(
     parameters: np.ndarray, widths: Sequence[int], optimizer: Adam, batches: Sequence[tuple]
 ) -> tuple[float, np.ndarray]:
     total_loss = 0.0
-    for inputs, targets in batches:
+    for inputs, targets, sizes in batches:
         loss, gradient, _ = kernels.backpropagate(parameters, widths, inputs, targets)
-        parameters = optimizer.step(parameters, gradient / targets.shape[-1])
+        parameters = optimizer.step_some(parameters, gradient / np.maximum(sizes, 1), sizes > 0)
         total_loss += loss.sum()
     return total_loss, parameters
 
 
-def _regroup(blocks: Iterator[Block], n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The blocks' inputs and targets in consecutive runs of ``n_rows`` rows, and then the rest."""
-    inputs, targets = [], []
-    for _, block_inputs, block_targets in blocks:
-        inputs.append(block_inputs.astype(np.float64))
-        targets.append(block_targets)
-        while sum(map(len, targets)) > n_rows:
-            x, y = np.hstack(inputs), np.hstack(targets)
-            yield x[:, :n_rows], y[:n_rows]
-            inputs, targets = [x[:, n_rows:]], [y[n_rows:]]
-    if targets:
-        yield np.hstack(inputs), np.hstack(targets)
+def _side_by_side(shards: list[list[Block]], n_features: int, batch_size: int) -> list[tuple]:
+    """For each step, all shards' inputs, targets and number of rows. Padding has target -1."""
+    sizes = [sum(len(targets) for _, _, targets in blocks) for blocks in shards]
+    n_steps = math.ceil(max(sizes) / batch_size)
+    inputs = np.zeros((len(shards), n_features, n_steps * batch_size))
+    targets = np.full((len(shards), n_steps * batch_size), -1)
+    for number, (blocks, size) in enumerate(zip(shards, sizes)):
+        _, inputs[number, :, :size], targets[number, :size] = map(np.hstack, zip(*blocks))
+    steps = zip(np.split(inputs, n_steps, axis=2), np.split(targets, n_steps, axis=1))
+    return [(x.copy(), y.copy(), (y >= 0).sum(axis=1, keepdims=True)) for x, y in steps]

@@ -13,6 +13,9 @@ from coldframe.session import shuffle_tasks
 BUCKETS_PER_TASK = 256
 MAX_BUCKET_BITS = 18
 
+# The copies of one row are dealt to the tasks in runs of this length.
+COPIES_PER_RUN = 2**16
+
 
 @dataclass(frozen=True)
 class Shuffled:
@@ -45,18 +48,19 @@ def shuffle_rows(rows: DataFrame, key: str = "row_id", seed: int = 0) -> Shuffle
     return Shuffled(numbered.drop("_digest", "_bucket"), starts[-1])
 
 
-def scatter_rows(rows: DataFrame, n_partitions: int, seed: int = 0) -> DataFrame:
-    """Rows in random order in even partitions. They need no key, and copies go separate ways.
+def draw_lots(rows: DataFrame, seed: int = 0) -> DataFrame:
+    """Add a random ``lot`` to each row. Rows need no key, and copies get lots of their own.
 
-    Lots are drawn in an order that only the rows decide, so a retried task draws the same ones.
+    A lot is a hash of the row and of its number among its copies, so the lots of a table are the
+    same however it is partitioned. To be numbered, copies are counted and then made anew.
     """
-    return (
-        rows.sortWithinPartitions(F.xxhash64(*map(column, rows.columns)))
-        .withColumn("_lot", F.rand(seed))
-        .repartition(n_partitions, "_lot")
-        .sortWithinPartitions("_lot")
-        .drop("_lot")
-    )
+    values = list(map(column, rows.columns))
+    firsts = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_RUN)))
+    runs = rows.groupBy(*values).agg(F.count("*").alias("_copies")).withColumn("_first", firsts)
+    spread = runs.where("_first = 0").union(runs.where("_first > 0").repartition("_first"))
+    last = F.least(F.col("_first") + COPIES_PER_RUN, "_copies") - 1
+    copies = spread.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    return copies.select(*values, F.xxhash64(F.lit(seed), *values, "_copy").alias("lot"))
 
 
 def deal_to_workers(shuffled: Shuffled, workers: int = 2) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,20 +37,30 @@ Term = tuple[int, np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cached blocks, the number of rows in each batch, and the number of tasks in a pass."""
+    """Cached blocks. Each holds rows of one batch."""
 
     frame: DataFrame
-    batch_sizes: dict[int, int]
-    n_tasks: int
+
+    @cached_property
+    def batch_sizes(self) -> dict[int, int]:
+        """The number of rows in each batch, in the order of the batches."""
+        return dict(sorted(self.frame.groupBy("batch").agg(F.sum("n_rows")).collect()))
+
+    @cached_property
+    def n_tasks(self) -> int:
+        """The number of tasks in a pass."""
+        return self.frame.select("batch").rdd.getNumPartitions()
 
     def sum_per_batch(
-        self, terms_of: Callable[[Iterator[Block]], Iterable[Term]], batches: Sequence[int]
+        self,
+        terms_of: Callable[[Iterator[Block]], Iterable[Term]],
+        batches: Sequence[int] | None = None,
     ) -> dict[int, np.ndarray]:
-        """One pass over these batches, adding up the ``(batch, array)`` terms of all tasks.
+        """One pass over all or some batches, adding up the ``(batch, array)`` terms of all tasks.
 
         ``terms_of`` is given a task's blocks, in the order of the examples.
         """
-        if not batches:
+        if batches is not None and not batches:
             return {}
 
         def of_blocks(chunks):
@@ -60,7 +71,7 @@ class Blocks:
             return _to_rows(_totals((batch, _decode(total)) for batch, total in _rows_of(chunks)))
 
         chosen = self.frame
-        if len(batches) < len(self.batch_sizes):
+        if batches is not None and len(batches) < len(self.batch_sizes):
             chosen = chosen.where(f"batch IN ({', '.join(map(str, batches))})")
         sums, n_tasks = chosen.mapInArrow(of_blocks, SUM_SCHEMA), self.n_tasks
         while n_tasks > FAN_IN:
@@ -90,10 +101,7 @@ def packed(examples: DataFrame, n_features: int, batch: Column | None = None) ->
     frame = condense(examples, n_features, pack, BLOCK_SCHEMA, number)
     frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        placed = frame.select("batch", "n_rows", F.spark_partition_id().alias("task"))
-        census = sorted(placed.groupBy("batch").agg(F.sum("n_rows"), F.max("task")).collect())
-        n_tasks = max((last_task + 1 for _, _, last_task in census), default=0)
-        yield Blocks(frame, {number: n_rows for number, n_rows, _ in census}, n_tasks)
+        yield Blocks(frame)
     finally:
         frame.unpersist()
 

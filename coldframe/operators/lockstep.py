@@ -26,9 +26,6 @@ from coldframe.session import tasks_for
 # Fewer rows than this take less time to differentiate than a task takes to start.
 MIN_ROWS_PER_TASK = 50_000
 
-# Beyond this, the Spark jobs of a single epoch would take hours, however small they are.
-MAX_STEPS_PER_EPOCH = 100_000
-
 
 def train_minibatches(
     rows: DataFrame,
@@ -56,11 +53,10 @@ def train_as_workers(
     """Train exactly as ``workers`` replicas with ``batch_size`` rows each per step would.
 
     The replicas' batches are equally large, so the mean of their gradients is that of their rows
-    together. The number of Spark tasks is therefore free to differ from ``workers``.
+    together. The number of Spark tasks is therefore free to differ from ``workers``. Every step
+    is a Spark job of a tenth of a second at least, so many rows need many workers.
     """
     shuffled = shuffle_rows(usable_examples(rows, model), seed=seed)
-    if shuffled.n_rows > MAX_STEPS_PER_EPOCH * workers * batch_size:
-        raise ValueError(f"{shuffled.n_rows} rows need more workers, larger batches or averaging")
     return _train_steps(shuffled, model, workers, batch_size, epochs, learning_rate)
 
 

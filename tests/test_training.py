@@ -2,7 +2,6 @@
 
 import subprocess
 import sys
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,13 +16,12 @@ from coldframe.estimator import DenseClassifier
 from coldframe.jobs import training
 from coldframe.model import kernels
 from coldframe.model.classifier import ModelError
-from coldframe.operators import averaging, blocks, lockstep
+from coldframe.operators import averaging, batching, blocks, lockstep
 from coldframe.operators.averaging import Schedule
-from coldframe.operators.batching import scatter_rows
 from coldframe.schema import FLOWER_CLASSES, FLOWER_FEATURES
 from coldframe.sources.files import RecordLog
 from coldframe.sources.model_store import ModelAddress
-from tests.support import Stop, flowers, random_model, rows_of, rule_model, stop_once
+from tests.support import Stop, flowers, history_of, random_model, rows_of, rule_model, stop_once
 from tests.textbook import Network, examples, pieces, shuffled
 
 
@@ -84,20 +82,46 @@ def test_fixed_shards_give_the_same_model_however_they_are_stacked(spark, settin
     assert stacked.parameters == approx(spread.parameters, abs=1e-9)
 
 
-def test_random_shards_hold_every_row_and_spread_a_flood_of_copies(spark):
+def test_lots_keep_every_row_once_and_spread_a_flood_of_copies(spark, monkeypatch):
     rows = spark.range(30_000).selectExpr("greatest(id, 9999) x")
+    first = rows_of(batching.draw_lots(rows))
+    values, lots = np.array(first).T
+    assert values.tolist() == [max(number, 9999) for number in range(30_000)]
+    assert all(0.2 < np.mean(values[lots % 60 == shard] == 9999) < 0.47 for shard in range(60))
+    monkeypatch.setattr(batching, "COPIES_PER_RUN", 700)
+    assert rows_of(batching.draw_lots(rows.repartition(3))) == first
 
-    def shards():
-        placed = scatter_rows(rows, 4).selectExpr("x", "spark_partition_id() task").toPandas()
-        tasks = [values.to_numpy() for _, values in placed.groupby("task").x]
-        return [s for x in tasks for s in x[averaging.equal_shards(x.size, 500)[0]].tolist()]
 
-    first = shards()
-    seen = Counter(value for shard in first for value in shard)
-    assert set(seen) == set(range(9999, 30_000))
-    assert 30_000 <= seen.total() <= 30_000 + len(first)
-    assert all(len(shard) <= 500 and 0.2 < shard.count(9999) / len(shard) < 0.47 for shard in first)
-    assert shards() == first
+def test_random_shards_train_like_one_after_the_other_for_just_the_given_epochs(spark, tmp_path):
+    rows = flowers(spark, [0, 1, 2, 2] * 25)
+    start = ModelAddress(f"{tmp_path}/store", "m").save(spark, random_model())
+    schedule = Schedule(epochs=3, batch_size=4, shard_rows=20, averagings=1)
+    trained = training.train(spark, rows, start.at(2), start, schedule=schedule)
+
+    flat = rows.selectExpr(*(f"float({name}) {name}" for name in FLOWER_FEATURES), "target")
+    drawn = batching.draw_lots(flat).toPandas().sort_values("lot")
+    shards = [shard for _, shard in drawn.groupby(drawn.lot % 5)]
+    copies = [Network.from_table(start.parameters(spark)) for _ in shards]
+    for copy, shard in zip(copies, shards):
+        for batch in pieces(shard, 4) * 3:
+            copy.step(*examples(batch))
+    mean = np.average([copy.flat() for copy in copies], 0, list(map(len, shards)))
+    assert len({len(shard) // 4 for shard in shards}) > 1
+    assert Network.from_table(trained.parameters(spark)).flat() == approx(mean, abs=1e-9)
+
+
+def test_averaging_unequal_shards_that_learn_nothing_changes_nothing(spark):
+    schedule = Schedule(learning_rate=1e-300, epochs=3, shard_rows=64)
+    trained = averaging.train(flowers(spark, [0, 1, 2] * 111), random_model(), schedule)
+    assert trained.parameters == approx(random_model().parameters, abs=1e-12)
+
+
+def test_any_number_of_tasks_gives_the_very_same_model(spark, settings):
+    rows, schedule = flowers(spark, [0, 1, 2] * 400), Schedule(0.01, 20, 16, shard_rows=100)
+    on_many = averaging.train_fresh(rows.repartition(5), FLOWER_CLASSES, schedule)
+    settings({"spark.sql.shuffle.partitions": "1"})
+    on_one = averaging.train_fresh(rows.coalesce(1), FLOWER_CLASSES, schedule)
+    assert np.array_equal(on_many.parameters, on_one.parameters)
 
 
 @pytest.mark.parametrize("train", [averaging.train, averaging.train_in_key_order])
@@ -151,7 +175,7 @@ def test_warm_start_adds_a_version_and_needs_weights_that_fit(spark, tmp_path):
     unchanged = training.train_on_unseen(spark, rows, rows, address, start)
     trained = training.train(spark, rows, address, start, schedule=Schedule(epochs=1))
     assert (unchanged.version, trained.version) == (2, 3)
-    first, second, third = (model.parameters for model in address.load_history(spark))
+    first, second, third = (model.parameters for model in history_of(spark, address))
     assert np.array_equal(first, random_model().parameters) and np.array_equal(first, second)
     assert np.abs(third - first).max() == approx(0.001)
     with pytest.raises(ModelError, match="takes 4 features"):
