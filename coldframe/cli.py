@@ -120,6 +120,9 @@ def _add_options(command: argparse.ArgumentParser, target: Callable, defaults: A
         if _is_group(parameter.annotation):
             _add_options(command, parameter.annotation, default)
             continue
+        if parameter.annotation is bool:
+            command.add_argument(f"--{_dashed(parameter.name)}", action="store_true")
+            continue
         required = default is parameter.empty
         command.add_argument(
             f"--{_dashed(parameter.name)}",

@@ -35,12 +35,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, ","))
 
 
+def unquoted(field: Column) -> Column:
+    """A field without its quotes."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
 def field_text(field: Column) -> Column:
     """A field without its quotes; null if it is missing."""
-    is_quoted = field.like('"%"')
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     missing = field.isin(*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS))
-    return F.when(missing, None).when(is_quoted, inner).otherwise(field)
+    return F.when(missing, None).otherwise(unquoted(field))
 
 
 def is_number(text: Column) -> Column:

@@ -8,19 +8,24 @@ A payload holds its *instances*, a list of feature rows, in one of these shapes:
     [[5.1, 3.5, 1.4, 0.2]]
 
 The instances are checked as compact JSON text, because a cast would take ``"4"`` and ``true`` for
-numbers.
+numbers. Of a key that stands twice in an object, the last value counts.
 """
 
+import json
+import re
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EMPTY_BODIES = ("null", "{}", "[]", '""')
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
-# A string, with its colon if it is a key, or the text between two strings.
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.?)*+"?(?:\s*+:)?|[^"]++'
-# A key that is none of the envelope's, and cannot be one of them in escaped form.
-_OTHER_KEY = r'(?s)^"(?!(?:body|data|instances)"|.*\\u00[67]).*:\z'
+# A string, a bracket, or the text between those.
+_TOKEN = re.compile(r'(?s)"(?:[^"\\]++|\\.?)*+"?|[][{}]|[^][{}"]++')
+# Nothing nested this deep matters to a request, as long as it is well-formed.
+_MAX_DEPTH = 100
 
 
 def is_plain(payload: Column, width: int) -> Column:
@@ -52,8 +57,7 @@ def parse_sealed(payload: Column) -> Column:
     as the seal if the payload is exactly one value, which is what :func:`unseal` checks.
     """
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]"))
-    return F.coalesce(F.try_parse_json(sealed), F.try_parse_json(_with_numbered_keys(sealed)))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
 
 
 def unseal(sealed: Column, payload: Column) -> Column:
@@ -73,18 +77,59 @@ def locate_instances(document: Column) -> Column:
     return F.to_json(F.when(is_enveloped, enveloped).otherwise(bare))
 
 
-def _at(document: Column, path: str) -> Column:
-    return F.try_variant_get(document, path, "variant")
+def locate_tolerantly(payload: Column) -> Column:
+    """Like :func:`locate_instances`, for the few payloads that Spark's parser refuses; else null.
+
+    That parser also refuses well-formed JSON: repeated keys, deep nesting, very long values.
+    """
 
+    @F.arrow_udf("string")
+    def instances(texts: pa.Array) -> pa.Array:
+        found = pa.array(map(_instances_of, texts.drop_null().to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, texts.is_valid(), found)
 
-def _with_numbered_keys(text: Column) -> Column:
-    """Make the keys that mean nothing to a request unique, as the parser refuses any repeat."""
+    return instances(F.make_valid_utf8(payload))
+
+
+def _at(document: Column, path: str) -> Column:
+    return F.try_variant_get(document, path, "variant")
 
-    def numbered(token: Column, place: Column) -> Column:
-        renamed = F.overlay(token, F.format_string('"%d:', place), 1, 1)
-        return F.when(token.rlike(_OTHER_KEY), renamed).otherwise(token)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), numbered), "")
+def _instances_of(payload: str) -> str | None:
+    try:
+        found = _loads(_flattened(payload))
+    except ValueError:
+        return None
+    if isinstance(found, list) and found and isinstance(found[0], dict):
+        body = found[0].get("body")
+        holder = found[0].get("data") if body in (None, {}, [], "") else body
+        found = holder if isinstance(holder, dict) else {}
+    instances = found.get("instances") if isinstance(found, dict) else found
+    return json.dumps(instances, separators=(",", ":"))
+
+
+def _loads(text: str) -> object:
+    # Python would accept NaN and Infinity, which ``int`` refuses.
+    return json.loads(text, parse_int=float, parse_constant=int)
+
+
+def _flattened(text: str) -> str:
+    """The text with very deep lists and objects checked one by one, and replaced by ``[]``."""
+    if text.count("[") + text.count("{") <= _MAX_DEPTH:
+        return text
+    tokens, opened = [], []
+    for token in _TOKEN.findall(text):
+        tokens.append(token)
+        if token in ("[", "{"):
+            opened.append(len(tokens) - 1)
+        elif token in ("]", "}") and opened:
+            start = opened.pop()
+            if len(opened) >= _MAX_DEPTH:
+                _loads("".join(tokens[start:]))
+                tokens[start:] = ["[]"]
+    if opened:
+        raise ValueError("a list or object is not closed")
+    return "".join(tokens)
 
 
 def _rows_pattern(width: int) -> str:

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from coldframe.operators import changes
 from coldframe.operators.cleaning import clean_staged, drop_incomplete
+from coldframe.session import materialize, temporary_table
 from coldframe.sources.dataset import Dataset, Snapshot
-from coldframe.sources.merge import merge_by_id
+from coldframe.sources.files import child_names
+from coldframe.sources.merge import affected_by
 from coldframe.sources.tables import Source, read_table, stable_table
 
 MARKS_SCHEMA = "source_id bigint, processed_until timestamp"
@@ -18,7 +20,7 @@ def append_unseen(spark: SparkSession, staging: Source, lake: str) -> DataFrame:
     base = dataset.snapshot()
     with stable_table(spark, staging) as staged:
         complete = clean_staged(staged)
-        seen = dataset.read_parts(base.parts, complete.schema)
+        seen = dataset.read(if_absent=complete.schema)
         dataset.append(changes.unseen_rows(complete, seen), base)
     return dataset.read()
 
@@ -34,9 +36,8 @@ def append_since_marks(
     dataset = Dataset(spark, lake)
     base = dataset.snapshot()
     marks = current_marks(dataset, base, read_table(spark, sources))
-    with stable_table(spark, staging) as staged:
-        due = changes.rows_after_marks(staged, marks)
-        moved = dataset.write_part(changes.advance_marks(marks, due))
+    with temporary_table(changes.rows_after_marks(read_table(spark, staging), marks), "due") as due:
+        moved = dataset.write_side_table(changes.advance_marks(marks, due))
         dataset.append(clean_staged(due), base, marks=moved)
     return dataset.read()
 
@@ -46,7 +47,7 @@ def current_marks(dataset: Dataset, snapshot: Snapshot, sources: DataFrame) -> D
     initial = sources.select("source_id", "processed_until")
     if "marks" not in snapshot.notes:
         return initial
-    stored = dataset.read_parts([snapshot.notes["marks"]], MARKS_SCHEMA)
+    stored = dataset.read_side_table(snapshot.notes["marks"], MARKS_SCHEMA)
     return stored.union(initial.join(stored, "source_id", "left_anti"))
 
 
@@ -55,13 +56,14 @@ def upsert(spark: SparkSession, staging: Source, lake: str) -> DataFrame:
 
     Returns the whole lake, each row with the ``outcome`` inserted, updated or unchanged.
     """
-    with stable_table(spark, staging) as staged:
-        complete = drop_incomplete(staged)
-        merged = merge_by_id(
-            Dataset(spark, lake),
-            complete.drop("ingested_at").schema,
-            complete,
-            lambda stored: changes.overwrite_by_id(stored, complete),
-        )
-    untouched = merged.untouched.withColumn("outcome", F.lit(changes.UNCHANGED))
-    return merged.written.unionByName(untouched)
+    dataset, complete = Dataset(spark, lake), drop_incomplete(read_table(spark, staging))
+    with temporary_table(changes.latest_versions(complete), "winners") as winners:
+        affected = affected_by(dataset, complete.drop("ingested_at").schema, winners)
+        merged = materialize(changes.overwrite_by_id(affected.rows, winners), "merged")
+    old_names = set(child_names(spark, lake))
+    affected.replace_by(merged.drop("outcome"))
+    if affected.names is None:
+        return merged
+    new_names = [name for name in child_names(spark, lake) if name not in old_names]
+    untouched = dataset.read().where(~F.col("_metadata.file_name").isin(new_names))
+    return merged.unionByName(untouched.withColumn("outcome", F.lit(changes.UNCHANGED)))

@@ -1,37 +1,39 @@
 """Upkeep of datasets that incremental and streaming jobs have been adding to."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coldframe.sources.dataset import Dataset, Snapshot
+from coldframe.sources import files
+from coldframe.sources.dataset import Dataset
 from coldframe.sources.frames import from_rows
-from coldframe.sources.parquet import rebalance
+from coldframe.sources.swaps import Annex
 
 
-def compact(spark: SparkSession, lake: str) -> DataFrame:
-    """Rewrite a dataset into well-sized files, in ranges of ``row_id`` if it has that column.
+def compact(spark: SparkSession, lake: str, rows_per_file: int = 8_000_000) -> DataFrame:
+    """Rewrite a dataset into few files, in ranges of ``row_id`` if it has that column.
 
     Marks and stream positions are kept. If another job commits meanwhile, this one fails.
     """
     dataset = Dataset(spark, lake)
     base, rows = dataset.snapshot(), dataset.read()
-    rows = rows.sort("row_id") if "row_id" in rows.columns else rebalance(rows, None)
-    dataset.commit(base, rows.schema, [dataset.write_part(rows)])
+    n_files = max(1, math.ceil(rows.count() / rows_per_file))
+    if "row_id" in rows.columns:
+        # A row's place in its file lets the range of a hot id be cut into several files.
+        placed = rows.withColumn("_place", rows["_metadata"]["row_index"])
+        ranges = placed.repartitionByRange(n_files, "row_id", "_place").drop("_place")
+        dataset.replace(ranges.sortWithinPartitions("row_id"), base)
+    else:
+        dataset.replace(rows.repartition(n_files), base)
     return dataset.read()
 
 
 def list_superseded(spark: SparkSession, lake: str, keep: int = 7) -> DataFrame:
-    """List the data files that none of a dataset's last ``keep`` snapshots uses any more.
+    """List the folders of data that a table's changes have set aside, but for the last ``keep``.
 
     The library deletes nothing; hand the list to whatever enforces retention on your storage.
     """
-    if keep < 1:
-        raise ValueError("the current snapshot must be kept")
-    dataset = Dataset(spark, lake)
-
-    def files_in(snapshots: list[Snapshot]) -> set[str]:
-        parts = {part for snapshot in snapshots for part in snapshot.parts}
-        return {name for part in parts for name in dataset.files_of(part)}
-
-    history = dataset.history()
-    unused = files_in(history[:-keep]) - files_in(history[-keep:])
-    return from_rows(spark, [(f"{dataset.path}/{name}",) for name in sorted(unused)], "path string")
+    annex = Annex(spark, lake)
+    annex.settle()
+    folders = (f"{annex.change(number + 1)}/old" for number in range(annex.last_change() - keep))
+    return from_rows(spark, [(old,) for old in folders if files.exists(spark, old)], "path string")

@@ -15,6 +15,12 @@ def validate(spark: SparkSession, holdout: Source, model: ModelAddress) -> DataF
     return overall_accuracy(read_table(spark, holdout), model.load(spark))
 
 
+def history_metrics(spark: SparkSession, holdout: Source, model: ModelAddress) -> DataFrame:
+    """The metrics of a version and all later ones; without a version, of all of them."""
+    rows = read_table(spark, holdout)
+    return model.over_history(spark, lambda versions, _: version_metrics(rows, versions))
+
+
 def record_metrics(
     spark: SparkSession, holdout: Source, model: ModelAddress, releases: str
 ) -> DataFrame:
@@ -22,9 +28,11 @@ def record_metrics(
 
     Returns the whole table.
     """
-    versions = model.load_history(spark) if model.version is None else [model.load(spark)]
     records = Releases(spark, releases)
-    records.record_metrics(version_metrics(read_table(spark, holdout), versions))
+    if model.version is None:
+        records.record_metrics(history_metrics(spark, holdout, model))
+    else:
+        records.record_metrics(version_metrics(read_table(spark, holdout), [model.load(spark)]))
     return records.metrics()
 
 
@@ -40,15 +48,14 @@ def release(
     If ``model`` names a version, earlier ones are left out. If no version is valid, the present
     deployment stays. Returns the verdict on each version.
     """
-    versions = model.load_history(spark)
-    judged = judge_versions(version_metrics(read_table(spark, holdout), versions), thresholds)
+    judged = judge_versions(history_metrics(spark, holdout, model), thresholds)
     rows = judged.collect()
     verdicts = from_rows(spark, rows, judged.schema)
 
     records = Releases(spark, releases)
     records.record_alerts(verdicts.where("alert"))
     if promoted := [row.model_version for row in rows if row.promoted]:
-        records.deploy(next(version for version in versions if version.version in promoted))
+        records.deploy(model.at(promoted[0]).load(spark))
     return verdicts.selectExpr(
         "model_version", "accuracy", "best_earlier", "alert", "valid", "promoted AS deployed"
     )

@@ -5,24 +5,41 @@ from pyspark.sql import functions as F
 
 from coldframe.functions.columns import all_of, column
 from coldframe.operators.cleaning import union_parts
-from coldframe.operators.joins import hot_keys, is_among, join_small, join_spread, within_range_of
+from coldframe.operators.joins import join_small, join_spread, key_profile
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# So many sources without a mark can be named in a scan's filter.
+MAX_LISTED_SOURCES = 1000
+
 
 def unseen_rows(staged: DataFrame, seen: DataFrame) -> DataFrame:
     """The staged rows whose ``row_id`` does not occur in ``seen``, of which only ids are read."""
-    ids = within_range_of(seen.select("row_id"), staged, "row_id").distinct()
-    return join_spread(staged, ids, "row_id", "left_anti")
+    profile = key_profile(staged, "row_id")
+    ids = seen.select("row_id").where(F.col("row_id").between(profile.low, profile.high))
+    return join_spread(staged, ids.distinct(), "row_id", "left_anti", profile.hot)
+
+
+def has_unseen_ids(staged: DataFrame, seen: DataFrame) -> bool:
+    """Whether any staged ``row_id`` does not occur in ``seen``. Each table is read once."""
+    staged_ids, seen_ids = (rows.select("row_id").distinct() for rows in (staged, seen))
+    return not staged_ids.join(seen_ids, "row_id", "left_anti").isEmpty()
+
+
+def has_same_rows(staged: DataFrame, seen: DataFrame) -> bool:
+    """Whether two tables hold the same rows, judged by their number and the sum of their hashes."""
+    digest = F.xxhash64(*map(column, staged.columns)).cast("decimal(20)")
+    return len({rows.agg(F.count("*"), F.sum(digest)).first() for rows in (staged, seen)}) == 1
 
 
 def rows_after_marks(staged: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows ingested after their source's ``processed_until``; all of them if that is null.
 
-    A row without a time, or from a source without a mark, is never due.
+    A row without a time, or from a source without a mark, is never due. The lowest mark reaches
+    the scan, so that a run skips the history.
     """
     due = F.isnull("processed_until") | (F.col("ingested_at") > F.col("processed_until"))
-    timed = staged.where(F.isnotnull("ingested_at"))
+    timed = staged.where(F.isnotnull("ingested_at") & _after_lowest_mark(marks))
     marked = join_small(timed, marks.select("source_id", "processed_until"), "source_id", "inner")
     return marked.where(due).select(*map(column, staged.columns))
 
@@ -54,20 +71,20 @@ def new_data_report(staged: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
-    """One row per ``row_id``, in ranges of ids: the last ingested, a null time being the oldest.
+    """One row per ``row_id``: the last ingested, a null time being the oldest.
 
     Ties go to the greatest values in column order. As that order is total, the winner is the same
-    whichever way the rows are split or repeated.
+    whichever way the rows are split or repeated. Each task folds its own rows before the shuffle.
     """
-    winners = _per_id(_versions(staged, "winner"), F.max("winner").alias("winner"))
+    winners = _versions(staged, "winner").groupBy("row_id").agg(F.max("winner").alias("winner"))
     return winners.select("row_id", "winner.*").select(*map(column, staged.columns))
 
 
-def overwrite_by_id(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """Let the latest version of each staged row replace or join the stored rows; adds ``outcome``.
+def overwrite_by_id(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """Let the result of :func:`latest_versions` replace or join the stored rows; adds ``outcome``.
 
-    Versions compete as in :func:`latest_versions`, and the result is in ranges of ids too. Fails
-    if an id is stored twice, as a merge by id would silently lose one of the rows.
+    The result is in ranges of ids. Fails if an id is stored twice, as a merge by id would
+    silently lose one of the rows.
     """
     names = stored.drop("row_id").columns
     old, new = F.col("old"), F.col("new")
@@ -81,7 +98,9 @@ def overwrite_by_id(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .otherwise(UPDATED)
     )
     kept = (F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in names)
-    merged = _per_id(union_parts(counted, _versions(staged, "new")), *folds)
+    # An id has two rows at most, so nothing is gained by folding before the shuffle.
+    both = union_parts(counted, _versions(winners, "new")).repartitionByRange("row_id")
+    merged = both.groupBy("row_id").agg(*folds)
     return merged.select("row_id", *kept, outcome.alias("outcome"))
 
 
@@ -91,13 +110,14 @@ def _versions(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("row_id", F.struct(*map(column, time_first)).alias(name))
 
 
-def _per_id(rows: DataFrame, *folds: Column) -> DataFrame:
-    """Aggregate by ``row_id``, with folds that can be applied again to their own results.
-
-    A single range shuffle both brings an id's rows together and leaves the result in id order.
-    Only hot ids are folded beforehand, so that none of them floods a range.
-    """
-    if hot := hot_keys(rows, "row_id"):
-        is_hot = is_among("row_id", hot)
-        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).groupBy("row_id").agg(*folds))
-    return rows.repartitionByRange("row_id").groupBy("row_id").agg(*folds)
+def _after_lowest_mark(marks: DataFrame) -> Column:
+    """A filter of plain values that every due row passes."""
+    lowest_first = marks.orderBy(F.asc_nulls_first("processed_until"))
+    first = lowest_first.select("source_id", F.unix_micros("processed_until"))
+    unmarked = []
+    for source_id, mark in first.take(MAX_LISTED_SOURCES + 1):
+        if mark is not None:
+            is_later = F.col("ingested_at") > F.timestamp_micros(F.lit(mark))
+            return is_later | F.col("source_id").isin(unmarked) if unmarked else is_later
+        unmarked.append(source_id)
+    return F.lit(True)

@@ -5,6 +5,7 @@ shuffle, and only once the partition is several times the size of the others.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,30 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
+@dataclass(frozen=True)
+class KeyProfile:
+    """A table's lowest and highest key, and its most frequent ones as judged from a sample."""
+
+    low: object
+    high: object
+    hot: list
+
+
+def key_profile(rows: DataFrame, key: str) -> KeyProfile:
+    """Profile a key in one pass. The hot keys decide where work goes, not its result."""
+    drawn = F.when(F.rand(0) < SAMPLED_SHARE, F.struct(column(key))).alias("drawn")
+    groups = rows.select(column(key).alias("key"), drawn).rollup("drawn")
+    bounds = F.min("key"), F.max("key")
+    counts = groups.agg(F.grouping("drawn").alias("total"), F.count("*").alias("n"), *bounds)
+    wanted = counts.where(f"total = 1 OR drawn IS NOT NULL AND n >= {MIN_HOT_ROWS * SAMPLED_SHARE}")
+    found = wanted.orderBy(F.desc("total"), F.desc("n")).take(1 + MAX_HOT_KEYS)
+    low, high = found[0][-2:] if found else (None, None)
+    return KeyProfile(low, high, [row.drawn[0] for row in found[1:]])
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys, judged from a sample. They decide where work goes, not its result."""
-    counts = rows.select(column(key).alias("key")).sample(SAMPLED_SHARE, 0).groupBy("key").count()
-    frequent = counts.where(F.col("count") >= MIN_HOT_ROWS * SAMPLED_SHARE)
-    return [value for value, _ in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    """The most frequent keys, judged from a sample."""
+    return key_profile(rows, key).hot
 
 
 def is_among(key: str, values: Sequence) -> Column:

@@ -5,6 +5,7 @@ needs no shuffle and no state, and works on a stream just as on a table.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,19 @@ def parse_payloads(requests: DataFrame, n_features: int) -> DataFrame:
     """
     payload, plain, found = F.col("payload"), F.col("_plain"), F.col("_found")
     rows = F.when(plain, payload).when(payloads.is_rows_of_numbers(found, n_features), found)
+    refused = F.when(~plain & found.isNull(), payload)
     status = (
         F.when(is_finite(F.array_min("_numbers")) & is_finite(F.array_max("_numbers")), OK)
         .when(plain | (found.startswith("[") & (found != "[]")), "bad_instance")
-        .when(F.isnull("_document"), "not_json")
+        .when(found.isNull(), "not_json")
         .otherwise("no_instances")
     )
     return (
         requests.withColumn("_plain", payloads.is_plain(payload, n_features))
         .withColumn("_sealed", F.when(~plain, payloads.parse_sealed(payload)))
         .withColumn("_document", payloads.unseal(F.col("_sealed"), payload))
-        .withColumn("_found", payloads.locate_instances(F.col("_document")))
+        .withColumn("_found", evaluated_once(payloads.locate_instances(F.col("_document"))))
+        .withColumn("_found", F.coalesce(found, payloads.locate_tolerantly(refused)))
         .withColumn("_numbers", payloads.numbers_in(rows))
         .withColumn("status", evaluated_once(status))
         .withColumn("values", F.when(F.col("status") == OK, F.col("_numbers")))
@@ -132,19 +135,16 @@ def answer_as_requested(
     return answer_by_version(requests, models, asked).withColumn("status", status)
 
 
-def answer_as_of_arrival(requests: DataFrame, models: Sequence[Classifier]) -> DataFrame:
-    """Answer with the model that was the latest at ``received_at``; none before the first."""
-
-    def latest_of(history: Sequence[Classifier]) -> Column:
-        # A binary search through the creation times takes the place of a range join.
-        if len(history) == 1:
-            return F.when(F.col("received_at") >= history[0].created_at, history[0].version)
-        older, newer = history[: len(history) // 2], history[len(history) // 2 :]
-        is_recent = F.col("received_at") >= newer[0].created_at
-        return F.when(is_recent, latest_of(newer)).otherwise(latest_of(older))
-
-    history = sorted(models, key=lambda model: (model.created_at, model.version))
-    return answer_by_version(requests, models, latest_of(history))
+def version_at_arrival(history: Sequence[tuple[datetime, int]]) -> Column:
+    """Of ``(created_at, version)``, the latest version at ``received_at``; null before the first."""
+    # A binary search through the creation times takes the place of a range join.
+    history, middle = sorted(history), len(history) // 2
+    created_at, version = history[middle]
+    is_recent = F.col("received_at") >= created_at
+    if not middle:
+        return F.when(is_recent, version)
+    older, newer = version_at_arrival(history[:middle]), version_at_arrival(history[middle:])
+    return F.when(is_recent, newer).otherwise(older)
 
 
 def status_report(requests: DataFrame, n_features: int) -> DataFrame:

@@ -1,17 +1,21 @@
 """The daily chain: check for new data, process, train, validate and deploy."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from coldframe.jobs import monitoring, training, validation
+from coldframe.jobs import monitoring, training
+from coldframe.model.classifier import Classifier
 from coldframe.operators.averaging import Schedule
-from coldframe.operators.changes import unseen_rows
+from coldframe.operators.changes import has_same_rows, has_unseen_ids
 from coldframe.operators.cleaning import clean_staged
-from coldframe.operators.gate import Thresholds
+from coldframe.operators.evaluation import version_metrics
+from coldframe.operators.examples import usable_rows
+from coldframe.operators.gate import Thresholds, judge_versions
 from coldframe.plans.stages import Run
 from coldframe.schema import FLOWER_CLASSES
 from coldframe.sources.dataset import Dataset
+from coldframe.sources.frames import from_rows
 from coldframe.sources.model_store import ModelAddress, ModelStore
 from coldframe.sources.releases import Releases
 from coldframe.sources.tables import Source, read_table, read_table_if_present
@@ -19,11 +23,16 @@ from coldframe.sources.tables import Source, read_table, read_table_if_present
 
 @dataclass(frozen=True)
 class Outcome:
-    """The version that a run made, its accuracy, and whether that earned it the deployment."""
+    """The version that a run made, its accuracy, and whether that earned it the deployment.
+
+    ``previous_version`` was deployed before. ``alert`` says that the new one is much worse.
+    """
 
     model: ModelAddress
     accuracy: float | None
     deployed: bool
+    alert: bool
+    previous_version: int | None
 
 
 def run_daily(
@@ -39,20 +48,33 @@ def run_daily(
     classes: tuple[str, ...] = FLOWER_CLASSES,
     schedule: Schedule = Schedule(),
     min_accuracy: float = Thresholds.min_accuracy,
+    max_drop: float | None = None,
+    warm_start: bool = False,
+    on_any_change: bool = False,
 ) -> Outcome | None:
     """Rebuild the lake from the staging table, train a new version, and deploy it if it is valid.
 
-    Does nothing and returns None if every staged ``row_id`` occurs in ``seen``, by default the
-    lake itself. With ``drift_reports``, a report on the staged rows against the seen ones and its
-    alerts are written to that folder first. The version number is fixed before training, so a
-    restart adds no second one.
+    Does nothing and returns None if the id of every complete staged row occurs in ``seen``, by
+    default the lake itself; with ``on_any_change``, only if the rows are all the same. With
+    ``drift_reports``, a report on the staged rows against the seen ones and its alerts are written
+    to that folder first. The version number is fixed before training, so a restart adds no second.
+
+    With ``warm_start``, training goes on from the deployed weights if there are any, and the run
+    ends with None if the lake has nothing for them to learn. With ``max_drop``, a version whose
+    accuracy is more than that below the deployed one's raises an alert and is not deployed.
     """
     staged = read_table(spark, staging)
     known = read_table_if_present(spark, lake if seen is None else seen)
     dataset, records = Dataset(spark, lake), Releases(spark, releases)
+    complete, incumbent = clean_staged(staged), records.deployment(output.name)
+    start = incumbent if warm_start else None
 
     def has_new_data() -> bool:
-        return not (staged if known is None else unseen_rows(staged, known)).isEmpty()
+        if known is None:
+            return not complete.isEmpty()
+        if on_any_change:
+            return not has_same_rows(complete, known)
+        return has_unseen_ids(complete, known)
 
     def report_drift() -> None:
         outputs = f"{drift_reports}/report", f"{drift_reports}/alerts"
@@ -62,21 +84,42 @@ def run_daily(
         return output.version or ModelStore(spark, output.store).newest_version(output.name) + 1
 
     def train() -> None:
-        training.train(spark, dataset.read(), model, classes=classes, schedule=schedule)
+        training.train(spark, dataset.read(), model, start, classes, schedule)
 
-    def validate() -> float | None:
-        validation.record_metrics(spark, holdout, model, releases)
-        return records.accuracy_of(model)
+    def validate() -> dict:
+        rival = None if max_drop is None else incumbent
+        thresholds = Thresholds(min_accuracy, max_drop or 0.0)
+        verdict = _judge(read_table(spark, holdout), model.load(spark), rival, thresholds, records)
+        return verdict | {"previous_version": incumbent and incumbent.version}
 
     if not run.stage(spark, "check", has_new_data):
         return None
     if drift_reports and known is not None:
         run.stage(spark, "drift", report_drift)
-    run.stage(spark, "process", lambda: dataset.replace(clean_staged(staged)))
+    run.stage(spark, "process", lambda: dataset.replace(complete))
+    if start and usable_rows(dataset.read(), start).isEmpty():
+        return None
     model = output.at(run.stage(spark, "version", next_version))
     run.stage(spark, "train", train)
-    accuracy = run.stage(spark, "validate", validate)
-    valid = accuracy is not None and accuracy >= min_accuracy
-    if valid:
+    outcome = Outcome(model, **run.stage(spark, "validate", validate))
+    if outcome.deployed:
         run.stage(spark, "deploy", lambda: records.deploy(model.load(spark)))
-    return Outcome(model, accuracy, valid)
+    return outcome
+
+
+def _judge(
+    holdout: DataFrame,
+    new: Classifier,
+    rival: Classifier | None,
+    thresholds: Thresholds,
+    records: Releases,
+) -> dict:
+    """Measure a new version and its rival on the same rows, and record its metrics and alert."""
+    models = [replace(rival, version=new.version - 1), new] if rival else [new]
+    judged = judge_versions(version_metrics(holdout, models), thresholds)
+    verdict = judged.where(judged.model_version == new.version).first()
+    row = from_rows(holdout.sparkSession, [verdict], judged.schema)
+    records.record_metrics(row)
+    if verdict.alert:
+        records.record_alerts(row)
+    return {"accuracy": verdict.accuracy, "deployed": verdict.valid, "alert": verdict.alert}

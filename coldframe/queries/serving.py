@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldframe.jobs import serving
+from coldframe.jobs import serving, validation
+from coldframe.model.classifier import Classifier
 from coldframe.operators import requests
-from coldframe.operators.evaluation import version_metrics
 from coldframe.operators.gate import judge_versions
 from coldframe.operators.scoring import score_rows, score_vectors
 from coldframe.queries.project import stored_model, table
 from coldframe.schema import FLOWER_FEATURES
 from coldframe.session import scratch_folder
 from coldframe.sources.frames import from_rows
+from coldframe.sources.model_store import ModelStore
 
 DEFAULT_VERSION = 1
 
@@ -43,7 +44,7 @@ def score_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_promoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement's class under the newest valid version; no rows if none is valid."""
     flower = stored_model(data_dir)
-    metrics = version_metrics(table(spark, data_dir, "holdout_rows"), flower.load_history(spark))
+    metrics = validation.history_metrics(spark, table(spark, data_dir, "holdout_rows"), flower)
     promoted = judge_versions(metrics).where("promoted").first()
     if promoted is None:
         return from_rows(spark, [], "row_id bigint, model_version bigint, class_name string")
@@ -72,16 +73,25 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requested_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered by the version it asks for, or by the default one."""
-    log, models = _distinct_requests(spark, data_dir), stored_model(data_dir).load_history(spark)
-    answers = requests.answer_as_requested(log, models, DEFAULT_VERSION)
+    log = _distinct_requests(spark, data_dir)
+
+    def answered(models: list[Classifier], versions: range) -> DataFrame:
+        return requests.answer_as_requested(_asking_for(log, versions), models, DEFAULT_VERSION)
+
+    answers = stored_model(data_dir).over_history(spark, answered)
     return answers.select("request_id", "model_version", "status", "response")
 
 
 def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered by the version that was the latest when it arrived."""
-    log, models = _distinct_requests(spark, data_dir), stored_model(data_dir).load_history(spark)
-    answers = requests.answer_as_of_arrival(log, models)
-    return answers.select("request_id", "model_version", "response")
+    flower = stored_model(data_dir)
+    latest = requests.version_at_arrival(ModelStore(spark, flower.store).creation_times(flower.name))
+    log = _distinct_requests(spark, data_dir).withColumn("model_version", latest)
+
+    def answered(models: list[Classifier], versions: range) -> DataFrame:
+        return requests.answer_by_version(_asking_for(log, versions), models, F.col("model_version"))
+
+    return flower.over_history(spark, answered).select("request_id", "model_version", "response")
 
 
 def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +103,9 @@ def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.once_each(table(spark, data_dir, "serving_requests"))
+
+
+def _asking_for(log: DataFrame, versions: range) -> DataFrame:
+    """The requests for a range of versions. Those without one go with the default version."""
+    asked = F.coalesce("model_version", F.lit(DEFAULT_VERSION))
+    return log.where(asked.between(versions[0], versions[-1]))

@@ -1,12 +1,16 @@
 """Gradients, training runs, and the storage of what they make."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldframe.jobs import training
+from coldframe.jobs import training, validation
+from coldframe.model.classifier import Classifier
 from coldframe.operators import gradients
 from coldframe.operators.averaging import SHORT_SCHEDULE, Schedule
 from coldframe.operators.evaluation import classify_usable
+from coldframe.operators.gate import Thresholds
 from coldframe.operators.scoring import score_rows
 from coldframe.plans.daily import run_daily
 from coldframe.plans.experiment import train_and_validate
@@ -15,9 +19,17 @@ from coldframe.queries.project import new_model, next_model, stored_model, table
 from coldframe.session import scratch_folder
 from coldframe.sources.frames import from_rows
 from coldframe.sources.model_store import ModelStore, parameter_rows
+from coldframe.sources.releases import Releases
 
 WIDE_CLASSES = ("0", "1", "2", "3", "4")
 
+# When the replay of daily retraining moves on to its second and its third delivery.
+DELIVERY_STARTS = (datetime(2025, 3, 28, tzinfo=UTC), datetime(2025, 4, 1, tzinfo=UTC))
+RETRAINING_SCHEMA = (
+    "run_no int, base_version bigint, model_version bigint, row_id bigint, target bigint, "
+    "predicted_before bigint, predicted_after bigint, alert boolean, deployed boolean"
+)
+
 
 def dataset_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gradient of the first model's mean loss over the whole lake."""
@@ -60,10 +72,8 @@ def warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, lake = table(spark, data_dir, "staged_rows"), table(spark, data_dir, "lake_rows")
     start, output = stored_model(data_dir, 1), next_model(spark, data_dir)
     stored = training.train_on_unseen(spark, staged, lake, output, start, SHORT_SCHEDULE)
-    before = classify_usable(table(spark, data_dir, "holdout_rows"), start.load(spark))
-    before = before.withColumnRenamed("predicted", "predicted_before")
-    after = score_rows(before, stored.load(spark))
-    return after.selectExpr("row_id", "target", "predicted_before", "predicted AS predicted_after")
+    holdout = table(spark, data_dir, "holdout_rows")
+    return _before_and_after(holdout, start.load(spark), stored.load(spark))
 
 
 def sync_minibatch_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +137,36 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation classes before and after each of three days on which the deployed model learns.
+
+    A version whose accuracy drops raises an alert, and the next day starts from its predecessor.
+    """
+    staged, holdout = table(spark, data_dir, "staged_rows"), table(spark, data_dir, "holdout_rows")
+    folder, output = scratch_folder(spark, "retrain"), next_model(spark, data_dir)
+    lake, records = f"{folder}/lake", Releases(spark, f"{folder}/releases")
+    validation.deploy(spark, stored_model(data_dir, 1), records.path)
+    options = {"max_drop": Thresholds.max_drop, "warm_start": True, "on_any_change": True}
+    day = 1 + sum(F.when(F.col("ingested_at") >= at, 1).otherwise(0) for at in DELIVERY_STARTS)
+
+    report = from_rows(spark, [], RETRAINING_SCHEMA)
+    for run_no in range(1, len(DELIVERY_STARTS) + 2):
+        delivery, run = staged.where(day == run_no), Run(f"{folder}/journal/{run_no}")
+        base = records.require_deployment(output.name)
+        if outcome := run_daily(spark, delivery, lake, holdout, output, records.path, run, **options):
+            facts = {
+                "run_no": run_no,
+                "base_version": base.version,
+                "model_version": output.version,
+                "alert": outcome.alert,
+                "deployed": outcome.deployed,
+            }
+            rows = _before_and_after(holdout, base, output.load(spark))
+            report = report.unionByName(rows.withColumns({k: F.lit(v) for k, v in facts.items()}))
+            output = output.at(output.version + 1)
+    return report
+
+
 def model_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parameter of every model, from a new store in which one version was then replaced."""
     source = ModelStore(spark, table_path(data_dir, "model_store"))
@@ -134,3 +174,9 @@ def model_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     export.save_table(source.table())
     export.save_table(source.table("flower", 1))
     return parameter_rows(export.table())
+
+
+def _before_and_after(holdout: DataFrame, before: Classifier, after: Classifier) -> DataFrame:
+    old = classify_usable(holdout, before).withColumnRenamed("predicted", "predicted_before")
+    both = score_rows(old, after)
+    return both.selectExpr("row_id", "target", "predicted_before", "predicted AS predicted_after")

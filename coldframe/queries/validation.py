@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coldframe.jobs import validation
+from coldframe.model.classifier import Classifier
 from coldframe.operators import evaluation
 from coldframe.operators.cleaning import clean_staged, union_parts
 from coldframe.queries.project import stored_model, table
@@ -30,12 +31,13 @@ def record_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after each model's first version, and then all versions, are recorded."""
     records = Releases(spark, scratch_folder(spark, "releases"))
     families = [
-        (table(spark, data_dir, holdout), stored_model(data_dir, name=name).load_history(spark))
+        (table(spark, data_dir, holdout), stored_model(data_dir, name=name))
         for name, holdout in HOLDOUTS.items()
     ]
-    for versions in (slice(1), slice(None)):
-        metrics = (evaluation.version_metrics(rows, models[versions]) for rows, models in families)
-        records.record_metrics(union_parts(*metrics))
+    first = (evaluation.version_metrics(rows, [model.at(1).load(spark)]) for rows, model in families)
+    records.record_metrics(union_parts(*first))
+    every = (validation.history_metrics(spark, rows, model) for rows, model in families)
+    records.record_metrics(union_parts(*every))
     return records.metrics()
 
 
@@ -54,14 +56,19 @@ def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every version, which classes it takes for which."""
-    models = stored_model(data_dir).load_history(spark)
-    return evaluation.confusion_matrices(table(spark, data_dir, "holdout_rows"), models)
+    holdout, flower = table(spark, data_dir, "holdout_rows"), stored_model(data_dir)
+    return flower.over_history(spark, lambda group, _: evaluation.confusion_matrices(holdout, group))
 
 
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation rows that each version repairs and breaks, against the one before it."""
-    models = stored_model(data_dir).load_history(spark)
-    return evaluation.version_changes(table(spark, data_dir, "holdout_rows"), models)
+    holdout, before = table(spark, data_dir, "holdout_rows"), []
+
+    def changes(group: list[Classifier], _: range) -> DataFrame:
+        models, before[:] = before + group, group[-1:]
+        return evaluation.version_changes(holdout, models)
+
+    return stored_model(data_dir).over_history(spark, changes)
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +80,5 @@ def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's accuracy on the staged rows, estimated from the same random tenth."""
     sample = evaluation.sample_file_rows(table(spark, data_dir, "staged_rows"), SAMPLED_SHARE)
-    metrics = evaluation.version_metrics(sample, stored_model(data_dir).load_history(spark))
+    metrics = validation.history_metrics(spark, sample, stored_model(data_dir))
     return metrics.selectExpr("model_version", "n_rows AS n_sampled", "accuracy")

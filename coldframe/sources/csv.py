@@ -1,9 +1,11 @@
 """CSV deliveries: reading their lines, checking them, and inferring their column types."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +17,7 @@ from coldframe.functions.csv_fields import (
     is_number,
     is_whole_number,
     split_fields,
+    unquoted,
 )
 from coldframe.schema import FLOWER_FEATURES
 
@@ -44,14 +47,22 @@ class CsvLayout:
         return tuple(name for name in self.columns if name != self.label)
 
 
-def read_data_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``line_text`` of CSV files, as a table or a stream, without headers and blank lines.
+def read_data_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str]
+) -> DataFrame:
+    """The ``line_text`` of CSV files, as a table or a stream: every non-empty line but the header.
 
-    The separator is one that no text holds, so Spark splits large files over tasks and skips
-    each file's first line, but leaves the lines whole.
+    Lines are read as text, as Spark's CSV reader drops those of white space. Large files are
+    split over tasks. A file whose header does not list ``columns`` in this order fails the read.
     """
-    whole_lines = reader.schema("line_text string").options(sep="\uffff", quote="")
-    return whole_lines.csv(path, header=True, recursiveFileLookup=True)
+    lines = reader.text(path, recursiveFileLookup=True).where("value != ''")
+    file, line = F.col("_metadata.file_path"), F.col("value")
+    starts_file = F.col("_metadata.file_block_start") == 0
+    is_header = _differs_from_previous(F.when(starts_file, F.xxhash64(file)).otherwise(0))
+    marked = lines.withColumn("is_header", is_header & starts_file)
+    complaint = F.format_string("expected the header %s, not %s", F.lit(",".join(columns)), line)
+    is_data = F.when(~F.col("is_header"), True).when(_names_are(line, columns), False)
+    return marked.where(is_data.otherwise(F.raise_error(complaint))).select(line.alias("line_text"))
 
 
 def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -82,17 +93,21 @@ def rejected_lines(checked: DataFrame, *place: str) -> DataFrame:
     return checked.where("NOT accepted").select(*place, "reason", "column_name", "line_text")
 
 
-def infer_column_types(lines: DataFrame, columns: Sequence[str], *per: str) -> DataFrame:
+def infer_column_types(
+    lines: DataFrame, columns: Sequence[str], *per: str, for_loading: bool = False
+) -> DataFrame:
     """The type that each column would load as, judged on every line of each ``per`` group.
 
     Whole numbers without gaps are ``bigint``, numbers and gaps are ``double``, and anything else
-    is ``string``. Lines with too many fields belong to no column and are left out.
+    is ``string``. Lines with too many fields belong to no column and are left out. With
+    ``for_loading`` they count too, and a whole number beyond 64 bits makes its column ``double``.
     """
     narrowest_first = F.lit(["bigint", "double", "string"])
 
     def summary(name: str) -> Column:
         text = column(name)
-        needs = F.when(is_whole_number(text), 0).when(~is_number(text), 2).otherwise(1)
+        fits = text.try_cast("bigint").isNotNull() if for_loading else F.lit(True)
+        needs = F.when(is_whole_number(text) & fits, 0).when(~is_number(text), 2).otherwise(1)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.get(narrowest_first, F.max(needs)).alias("inferred_type"),
@@ -100,28 +115,52 @@ def infer_column_types(lines: DataFrame, columns: Sequence[str], *per: str) -> D
             (F.count("*") - F.count(text)).alias("n_missing"),
         )
 
-    fitting = _with_fields(lines, columns).where(F.col("n_fields") <= len(columns))
+    fitting = _with_fields(lines, columns).where((F.col("n_fields") <= len(columns)) | for_loading)
     summaries = fitting.groupBy(*per).agg(F.array(*map(summary, columns)).alias("columns"))
     return summaries.select(*per, F.inline("columns"))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with any header as a table, with types inferred from all of their lines.
+def read_csv(spark: SparkSession, path: str, surplus: str | None = None) -> DataFrame:
+    """CSV files that share any header as a table, with types inferred from all of their lines.
 
-    A line with more fields than the header fails the read; :func:`check_lines` sets such lines
-    aside instead.
+    The fields of a line beyond those of the header go, as they are, to the column ``surplus``.
+    Without one, such a line fails the read; :func:`check_lines` sets it aside instead.
     """
     columns = _header(spark, path)
-    lines = read_data_lines(spark.read, path)
-    inferred = infer_column_types(lines, columns)
+    lines = read_data_lines(spark.read, path, columns)
+    inferred = infer_column_types(lines, columns, for_loading=True)
     types = dict(inferred.select("column_name", "inferred_type").collect())
-    fits = F.col("n_fields") <= len(columns)
-    complaint = F.concat(F.lit("too many fields: "), "line_text")
-    return (
-        _with_fields(lines, columns)
-        .where(F.assert_true(fits, complaint).isNull())
-        .select(*(column(name).cast(types[name] or "string") for name in columns))
-    )
+    typed = [column(name).cast(types[name] or "string") for name in columns]
+    rows, too_long = _with_fields(lines, columns), F.col("n_fields") > len(columns)
+    if surplus is None:
+        complaint = F.concat(F.lit("too many fields: "), "line_text")
+        return rows.where(F.assert_true(~too_long, complaint).isNull()).select(typed)
+    others = F.slice(split_fields(F.col("line_text")), len(columns) + 1, F.col("n_fields"))
+    return rows.select(*typed, F.when(too_long, F.array_join(others, ",")).alias(surplus))
+
+
+def _differs_from_previous(key: Column) -> Column:
+    """Whether a row is its task's first, or has another key than the row before. No shuffle."""
+
+    @F.arrow_udf("boolean")
+    def differs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for keys in (batch.to_numpy() for batch in batches):
+            yield pa.array(np.append(keys[0] != last, keys[1:] != keys[:-1]))
+            last = keys[-1]
+
+    return differs.asNondeterministic()(key)
+
+
+def _names_are(header: Column, columns: Sequence[str]) -> Column:
+    """Whether a line names these columns. Spark numbers an empty or repeated name by its place."""
+    spellings = [
+        F.lit([name, name.removesuffix(str(place)), name.removesuffix(f"_c{place}")])
+        for place, name in enumerate(columns)
+    ]
+    names = F.transform(split_fields(header), unquoted)
+    fitting = F.zip_with(F.array(*spellings), names, lambda some, one: F.array_contains(some, one))
+    return F.forall(fitting, lambda fits: fits.eqNullSafe(True))
 
 
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:

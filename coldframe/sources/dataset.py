@@ -1,8 +1,9 @@
-"""A Parquet dataset whose changes become visible all at once.
+"""A flat Parquet folder that jobs change safely, and that any Parquet reader can read.
 
-New rows go to a new folder under ``_parts``. They count only once a record in ``_commits`` lists
-them, so a reader never sees half a write, and a job that stops early has changed nothing. No file
-is ever rewritten or deleted, which keeps running readers and earlier snapshots intact.
+The folder holds the current data files and no others. A replacement exchanges the whole folder
+(see :mod:`coldframe.sources.swaps`). A smaller change is written to the annex, recorded in
+``_commits``, and only then moved in. Whoever opens the dataset next finishes a recorded change, so
+a stopped job has done either nothing or everything. One job at a time may write.
 """
 
 import uuid
@@ -12,21 +13,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coldframe.sources.files import RecordLog, child_names
+from coldframe.sources import files
+from coldframe.sources.files import RecordLog
 from coldframe.sources.frames import from_rows
+from coldframe.sources.swaps import Annex
+
+# The log of Spark's streaming file sink. Spark reads only the files that it lists.
+SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The dataset as of one commit.
+    """The state after a dataset's ``number``-th change.
 
-    ``parts`` are folders or files, relative to the dataset. ``notes`` is bookkeeping that must
-    change together with the rows, and is carried over from commit to commit.
+    ``notes`` is bookkeeping that must change together with the rows, and is carried over.
     """
 
     number: int = 0
     schema: StructType | None = None
-    parts: tuple[str, ...] = ()
     notes: dict = field(default_factory=dict)
 
 
@@ -36,35 +40,71 @@ class Dataset:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.annex = Annex(spark, path)
         self._commits = RecordLog(spark, f"{self.path}/_commits")
 
     def has_commits(self) -> bool:
         """Whether this is more than a folder of plain Parquet files."""
+        self.annex.settle()
         return self._commits.last_number() > 0
 
     def snapshot(self) -> Snapshot:
         """The latest state. Its schema is None if the dataset does not exist yet."""
-        return self._snapshot_at(self._commits.last_number())
-
-    def history(self) -> list[Snapshot]:
-        """Every state that the dataset has had, the oldest first."""
-        return [self._snapshot_at(number) for number in range(self._commits.last_number() + 1)]
+        if not files.exists(self.spark, self.path):
+            self.annex.settle()
+        if record := self._commits.latest():
+            self._carry_out(record)
+            return Snapshot(record["number"], StructType.fromJson(record["schema"]), record["notes"])
+        names = files.child_names(self.spark, self.path)
+        plain = [name for name in names if name[0] not in "_." or name == SINK_LOG]
+        if others := [name for name in plain if not name.endswith(".parquet")]:
+            raise ValueError(f"{self.path} holds {others[0]}; a dataset starts as a flat folder")
+        if plain:
+            return Snapshot(0, self.spark.read.parquet(f"{self.path}/{plain[0]}").schema)
+        return Snapshot()
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps to this snapshot, whatever is committed later."""
-        snapshot = self.snapshot()
-        if snapshot.schema is None:
+    def read(self, if_absent: StructType | None = None) -> DataFrame:
+        """The current rows; of a dataset that does not exist yet, none with the given schema."""
+        if schema := self.snapshot().schema:
+            return self.spark.read.schema(schema).parquet(self.path)
+        if if_absent is None:
             raise FileNotFoundError(f"there is no dataset at {self.path}")
-        return self.read_parts(snapshot.parts, snapshot.schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content. They may be derived from the dataset itself."""
-        self.commit(self.snapshot(), rows.schema, [self.write_part(rows)])
-
-    def append(self, rows: DataFrame, base: Snapshot, **notes) -> None:
-        """Add ``rows`` to ``base``, the snapshot against which they were found to be new."""
+        return from_rows(self.spark, [], if_absent)
+
+    def replace(self, rows: DataFrame, base: Snapshot | None = None) -> None:
+        """Make ``rows`` the whole content. They may be derived from the snapshot ``base``."""
+        base = base or self.snapshot()
+        with self.annex.drafting() as draft:
+            rows.write.parquet(draft)
+            self.commit(base, rows.schema, draft, None)
+
+    def append(
+        self, rows: DataFrame, base: Snapshot, replacing: Sequence[str] = (), **notes
+    ) -> None:
+        """Add ``rows`` to ``base``, against which they were found to be new, in place of some files."""
         self.require_schema(base, rows.schema)
-        self.commit(base, base.schema or rows.schema, [*base.parts, self.write_part(rows)], **notes)
+        with self.annex.drafting() as draft:
+            rows.write.parquet(draft)
+            self.commit(base, base.schema or rows.schema, draft, replacing, **notes)
+
+    def commit(
+        self, base: Snapshot, schema: StructType, draft: str, replacing: Sequence[str] | None, **notes
+    ) -> None:
+        """Publish a draft in place of some files, or with None, of all.
+
+        Fails if another job has changed the dataset since ``base``.
+        """
+        last = self._commits.last_number()
+        if self.snapshot().number != base.number:
+            raise FileExistsError(f"{self.path} was changed by another job")
+        record = {"number": base.number + 1, "schema": schema.jsonValue(), "notes": base.notes | notes}
+        if replacing is None or base.schema is None:
+            RecordLog(self.spark, f"{draft}/_commits").write(1, record)
+            self.annex.swap_in(draft)
+        else:
+            record |= {"change": self.annex.accept(draft), "replacing": list(replacing)}
+            self._commits.write(last + 1, record)
+            self._carry_out(record)
 
     def require_schema(self, base: Snapshot, schema: StructType) -> None:
         """Fail unless rows of this schema can stand beside the rows of ``base``."""
@@ -72,41 +112,24 @@ class Dataset:
         if stored != offered:
             raise ValueError(f"{self.path} has the columns {sorted(stored)}, not {sorted(offered)}")
 
-    def read_parts(self, parts: Sequence[str], schema: StructType | str) -> DataFrame:
-        """The rows of some parts, committed or not."""
-        if not parts:
-            return from_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
-
-    def write_part(self, rows: DataFrame) -> str:
-        """Write rows where no reader looks yet, and return the new part's name."""
-        part = f"_parts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{part}")
-        return part
-
-    def files_of(self, part: str) -> list[str]:
-        """The single files of a part, each as a part of its own."""
-        if part.endswith(".parquet"):
-            return [part]
-        return [f"{part}/{name}" for name in self._parquet_names(f"{self.path}/{part}")]
-
-    def commit(self, base: Snapshot, schema: StructType, parts: Sequence[str], **notes) -> None:
-        """Make ``parts`` the content. Fails if another job has committed since ``base``."""
-        record = {"schema": schema.jsonValue(), "parts": list(parts), "notes": base.notes | notes}
-        self._commits.write(base.number + 1, record)
-
-    def _snapshot_at(self, number: int) -> Snapshot:
-        if number:
-            record = self._commits.read(number)
-            schema = StructType.fromJson(record["schema"])
-            return Snapshot(number, schema, tuple(record["parts"]), record["notes"])
-        plain = [name for name in child_names(self.spark, self.path) if name[0] not in "_."]
-        if others := [name for name in plain if not name.endswith(".parquet")]:
-            raise ValueError(f"{self.path} holds {others[0]}; a dataset starts as a flat folder")
-        if plain:
-            schema = self.spark.read.parquet(f"{self.path}/{plain[0]}").schema
-            return Snapshot(0, schema, tuple(plain))
-        return Snapshot()
-
-    def _parquet_names(self, folder: str) -> list[str]:
-        return [name for name in child_names(self.spark, folder) if name.endswith(".parquet")]
+    def write_side_table(self, rows: DataFrame) -> str:
+        """Store bookkeeping that is too large for a note, and return a name to note instead."""
+        name = f"tables/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.annex.path}/{name}")
+        return name
+
+    def read_side_table(self, name: str, schema: str) -> DataFrame:
+        """What :meth:`write_side_table` has stored under this name."""
+        return self.spark.read.schema(schema).parquet(f"{self.annex.path}/{name}")
+
+    def _carry_out(self, record: dict) -> None:
+        """Move the files of a recorded change that are not in their place yet."""
+        if "change" not in record:
+            return
+        change = self.annex.change(record["change"])
+        names = files.child_names(self.spark, f"{change}/new")
+        if waiting := [name for name in names if name.endswith(".parquet")]:
+            for name in record["replacing"]:
+                files.move_if_present(self.spark, f"{self.path}/{name}", f"{change}/old/{name}")
+            for name in waiting:
+                files.move_if_present(self.spark, f"{change}/new/{name}", f"{self.path}/{name}")

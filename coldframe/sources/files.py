@@ -3,10 +3,11 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,7 +28,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = hadoop_path(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # All paths come in one answer from the JVM, instead of three round trips for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        system.listStatus(location)
+    )
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    folder = paths[0].getParent().toString().rstrip("/") if listed else ""
+    return sorted(f",{listed}".split(f",{folder}/")[1:])
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -38,6 +45,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"{target} was written by another job")
 
 
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Like :func:`move`, for a step that an earlier run or another job may have taken already."""
+    try:
+        if exists(spark, source):
+            move(spark, source, target)
+    except (FileExistsError, Py4JJavaError):
+        if exists(spark, source):
+            raise
+
+
+def last_taken(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The highest of gapless numbers from 1 whose path exists, or 0. Found by bisection."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """A folder under a new, random name, which is removed afterwards.
@@ -77,15 +106,8 @@ class RecordLog:
         self.path = path
 
     def last_number(self) -> int:
-        """The highest number, or 0 without records. Found by bisection, as a log can get long."""
-
-        def is_free(number: int) -> bool:
-            return not exists(self.spark, self._file(number))
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        """The highest number, or 0 without records."""
+        return last_taken(self.spark, self._file)
 
     def read(self, number: int) -> dict | None:
         """The record with this number, if there is one."""

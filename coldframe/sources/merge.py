@@ -1,7 +1,5 @@
 """Merging rows into a dataset by ``row_id``, rewriting only the files that hold those ids."""
 
-import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,58 +8,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldframe.operators.joins import within_range_of
-from coldframe.sources.dataset import Dataset
+from coldframe.sources.dataset import Dataset, Snapshot
+from coldframe.sources.frames import from_rows
 
 # Files are matched on runs of 2 ** 6 ids, which makes the search far cheaper than the merge.
 RUN_BITS = 6
 
 
 @dataclass(frozen=True)
-class Merged:
-    """The dataset after a merge: the rows of the files it left alone, and of those it wrote."""
+class Affected:
+    """The ``rows`` of those files of a dataset that a merge has to rewrite. None means all files."""
 
-    untouched: DataFrame
-    written: DataFrame
+    dataset: Dataset
+    base: Snapshot
+    names: list[str] | None
+    rows: DataFrame
 
+    def replace_by(self, merged: DataFrame) -> None:
+        """Put ``merged`` in the place of these files, in one commit.
 
-def merge_by_id(
-    dataset: Dataset,
-    schema: StructType,
-    incoming: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-) -> Merged:
-    """Replace the files that hold any id of ``incoming`` by ``combine(their rows)``, in one commit.
+        It should come in ranges of ids, so that later merges can leave most files alone.
+        """
+        if self.names is None:
+            self.dataset.replace(merged, self.base)
+        else:
+            self.dataset.append(merged, self.base, self.names)
 
-    ``combine`` should return ranges of ids, so that later merges can leave most files alone.
-    Columns that it adds to ``schema`` are written, but are no part of the dataset.
-    """
-    base = dataset.snapshot()
-    dataset.require_schema(base, schema)
-    touched = _files_holding(dataset.read_parts(base.parts, schema), incoming) if base.parts else ()
-    opened = {name.rpartition("/")[0] for name in touched}
-    kept = [
-        name
-        for part in base.parts
-        for name in (dataset.files_of(part) if part in opened else [part])
-        if name not in touched
-    ]
-    merged = combine(dataset.read_parts(sorted(touched), schema))
-    part = dataset.write_part(merged)
-    dataset.commit(base, schema, [*kept, part])
-    return Merged(dataset.read_parts(kept, schema), dataset.read_parts([part], merged.schema))
 
-
-def _files_holding(stored: DataFrame, incoming: DataFrame) -> set[str]:
-    """The files with an id in or right next to ``incoming``.
+def affected_by(dataset: Dataset, schema: StructType, incoming: DataFrame) -> Affected:
+    """The files with an id in or right next to ``incoming``, which should be a stored table.
 
     Only ids are read, and only from the row groups that overlap the incoming range.
     """
+    spark, base = dataset.spark, dataset.snapshot()
+    dataset.require_schema(base, schema)
+    if base.schema is None:
+        return Affected(dataset, base, None, from_rows(spark, [], schema))
+    stored = spark.read.schema(schema).parquet(dataset.path)
     run = F.shiftright("row_id", RUN_BITS).alias("run")
     hits = (
         within_range_of(stored, incoming, "row_id")
-        .select(run, "_metadata.file_path")
+        .select(run, "_metadata.file_name")
         .distinct()
         .join(incoming.select(run).distinct(), "run", "left_semi")
     )
-    paths = (path for (path,) in hits.select("file_path").distinct().collect())
-    return {unquote(re.search(r"(_parts/[^/]+/)?[^/]+$", path)[0]) for path in paths}
+    names = [unquote(name) for (name,) in hits.select("file_name").distinct().collect()]
+    if len(names) == len(stored._jdf.inputFiles()):
+        return Affected(dataset, base, None, stored)
+    paths = (f"{dataset.path}/{name}" for name in names)
+    return Affected(dataset, base, names, spark.read.schema(schema).parquet(*paths))

@@ -1,9 +1,11 @@
 """Named, versioned models as a Parquet table with one row, in one partition, per version."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from coldframe.model.classifier import N_LAYERS, Classifier, ModelError
 from coldframe.schema import FLOWER_CLASSES
+from coldframe.session import materialize
 from coldframe.sources.frames import from_rows
-from coldframe.sources.parquet import read_or_empty, replace_partitions
+from coldframe.sources.parquet import read_partitions, replace_partitions
 
 MODEL_KEY = ("model_name", "model_version")
 LAYERS = range(1, N_LAYERS + 1)
@@ -34,8 +37,9 @@ SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.ite
 # Class names of models that were stored without any. Other such models answer with their codes.
 KNOWN_CLASSES = {"flower": FLOWER_CLASSES}
 
-# Loaded models travel to every task, so their parameters are limited to 256 MiB in all.
+# Loaded models travel to every task, so a history is taken in groups of up to 256 MiB.
 MAX_LOADED_PARAMETERS = 2**25
+ALL_VERSIONS = range(-(2**63), 2**63)
 
 
 class ModelStore:
@@ -47,18 +51,16 @@ class ModelStore:
 
     def table(self, name: str | None = None, version: int | None = None) -> DataFrame:
         """The stored rows, of all models or of one name or version."""
-        rows = read_or_empty(self.spark, self.path, SCHEMA)
+        rows = read_partitions(self.spark, self.path, SCHEMA, MODEL_KEY)
         for key, value in zip(MODEL_KEY, (name, version)):
             rows = rows if value is None else rows.where(F.col(key) == value)
         return rows
 
-    def origins(self, name: str) -> dict[int, str | None]:
-        """The versions of a model, each with the note on what made it."""
-        return dict(self.table(name).select("model_version", "origin").collect())
-
-    def newest_version(self, name: str) -> int:
-        """The highest version of a model; 0 if there is none."""
-        return max(self.origins(name), default=0)
+    def newest_version(self, name: str, origin: str | None = None) -> int:
+        """The highest version of a model, or of those whose origin starts so; 0 if there is none."""
+        rows = self.table(name)
+        rows = rows if origin is None else rows.where(F.col("origin").startswith(origin))
+        return rows.agg(F.max("model_version")).first()[0] or 0
 
     def load(self, name: str, version: int | None = None) -> Classifier:
         """One version of a model, by default the highest."""
@@ -68,22 +70,29 @@ class ModelStore:
             raise ModelError(f"{self.path} does not hold {wanted} of model {name!r}")
         return _from_record(found.to_pylist()[0])
 
-    def load_versions(self, name: str, versions: range | None = None) -> list[Classifier]:
-        """A model's versions in ascending order: all of them, or those in a range.
+    def load_versions(self, name: str, versions: range) -> list[Classifier]:
+        """A model's versions in a range, such as one of :meth:`version_groups`, in their order."""
+        models = map(_from_record, self._within(name, versions).toArrow().to_pylist())
+        return sorted(models, key=lambda model: model.version)
 
-        Their size is checked before they are fetched. A longer history is taken range by range.
-        """
-        rows = self.table(name)
-        if versions is not None:
-            rows = rows.where(F.col("model_version").between(versions.start, versions.stop - 1))
+    def version_groups(self, name: str, versions: range = ALL_VERSIONS) -> list[range]:
+        """A range of versions, cut so that the models of each piece can be loaded together."""
         size = " + ".join(f"size(flatten(w{layer})) + size(b{layer})" for layer in LAYERS)
-        n_parameters = sum(count for (count,) in rows.selectExpr(size).collect())
-        if not n_parameters:
+        sizes = sorted(self._within(name, versions).selectExpr("model_version", size).collect())
+        if not sizes:
             raise ModelError(f"{self.path} does not hold such versions of model {name!r}")
-        if n_parameters > MAX_LOADED_PARAMETERS:
-            raise ModelError(f"the versions of {name!r} are too large together; name a range")
-        models = map(_from_record, rows.toArrow().to_pylist())
-        return sorted(models, key=lambda model: model.version)
+        starts, n_loaded = [versions.start], 0
+        for version, n_parameters in sizes:
+            if n_loaded and n_loaded + n_parameters > MAX_LOADED_PARAMETERS:
+                starts.append(version)
+                n_loaded = 0
+            n_loaded += n_parameters
+        return [range(*ends) for ends in pairwise([*starts, versions.stop])]
+
+    def creation_times(self, name: str) -> list[tuple[datetime, int]]:
+        """When each version of a model was made, and its number."""
+        times = self.table(name).select("created_at", "model_version").toArrow()
+        return list(zip(*times.to_pydict().values()))
 
     def save(
         self, name: str, models: Sequence[Classifier], first_version: int | None = None
@@ -114,6 +123,9 @@ class ModelStore:
         )
         replace_partitions(checked, self.path, MODEL_KEY)
 
+    def _within(self, name: str, versions: range) -> DataFrame:
+        return self.table(name).where(F.col("model_version").between(versions[0], versions[-1]))
+
 
 @dataclass(frozen=True)
 class ModelAddress:
@@ -135,10 +147,21 @@ class ModelAddress:
     def load(self, spark: SparkSession) -> Classifier:
         return ModelStore(spark, self.store).load(self.name, self.version)
 
-    def load_history(self, spark: SparkSession) -> list[Classifier]:
-        """This version and all later ones; without a version, all of them."""
-        versions = None if self.version is None else range(self.version, 2**63)
-        return ModelStore(spark, self.store).load_versions(self.name, versions)
+    def over_history(
+        self, spark: SparkSession, report: Callable[[list[Classifier], range], DataFrame]
+    ) -> DataFrame:
+        """A report on this version and all later ones; without a version, on all of them.
+
+        ``report`` gets some loaded versions and the range that they stand for. A long history
+        takes several calls, each of which is computed before the next group is loaded.
+        """
+        store = ModelStore(spark, self.store)
+        wanted = ALL_VERSIONS if self.version is None else range(self.version, ALL_VERSIONS.stop)
+        groups = store.version_groups(self.name, wanted)
+        reports = (report(store.load_versions(self.name, group), group) for group in groups)
+        if len(groups) > 1:
+            reports = (materialize(rows, "versions") for rows in reports)
+        return reduce(DataFrame.union, reports)
 
     def save(self, spark: SparkSession, *models: Classifier) -> Self:
         """Store one model, or several as consecutive versions. Returns the last one's address."""

@@ -1,11 +1,10 @@
 """Plain Parquet folders, which any other tool can read as they are.
 
 Spark's overwrite mode deletes the old files before it starts on the new ones, so a job that fails
-leaves neither. Here the new files are written first. The old ones are then set aside in the hidden
-folder ``_superseded``, from where they can be restored.
+leaves neither. Here the new files are written first, and then whole folders change places (see
+:mod:`coldframe.sources.swaps`).
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +13,10 @@ from pyspark.sql.types import StructType
 
 from coldframe.sources import files
 from coldframe.sources.frames import from_rows
+from coldframe.sources.swaps import Annex
 
-SUPERSEDED, INCOMING = "_superseded", "_incoming"
-
-# How the names start in a folder that Spark, or this module, has written.
-_OWN_NAMES = ("part-", "_SUCCESS", "_temporary", SUPERSEDED, INCOMING)
+# How the names start in a folder that a Spark batch job has written.
+_OWN_NAMES = ("part-", "_SUCCESS", "_temporary")
 
 
 def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
@@ -26,6 +24,7 @@ def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
 
     Other files are ignored, and a column that a file lacks is null for that file's rows.
     """
+    Annex(spark, path).settle()
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no dataset at {path}")
     return spark.read.parquet(
@@ -33,8 +32,11 @@ def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A table of known schema that has no rows until something is first written to it."""
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+) -> DataFrame:
+    """A table that :func:`replace_partitions` keeps. It has no rows until it is first written."""
+    Annex(spark, path, len(keys)).settle()
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return from_rows(spark, [], schema)
@@ -63,13 +65,10 @@ def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Upsert whole partitions: those that ``rows`` has are replaced, and all others stay."""
-    spark, writer = rows.sparkSession, rows.write.partitionBy(list(keys))
-    if not files.exists(spark, path):
-        writer.parquet(path)
-        return
-    with files.working_folder(spark, path, INCOMING) as incoming:
-        writer.parquet(incoming)
-        _swap_in(spark, incoming, path, f"{path}/{SUPERSEDED}/{uuid.uuid4().hex}", len(keys))
+    annex = Annex(rows.sparkSession, path, len(keys))
+    with annex.drafting() as draft:
+        rows.write.partitionBy(list(keys)).parquet(draft)
+        annex.swap_in(draft)
 
 
 def rows_per_file(written: DataFrame, n_files: int) -> DataFrame:
@@ -83,21 +82,3 @@ def rows_per_file(written: DataFrame, n_files: int) -> DataFrame:
         .groupBy("file_no")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
-
-
-def _swap_in(spark: SparkSession, incoming: str, path: str, aside: str, depth: int) -> None:
-    """Exchange a folder's files, or the partitions that lie ``depth`` levels below it."""
-
-    def visible(folder: str) -> list[str]:
-        return [name for name in files.child_names(spark, folder) if not name.startswith("_")]
-
-    for name in () if depth else visible(path):
-        files.move(spark, f"{path}/{name}", f"{aside}/{name}")
-    for name in visible(incoming):
-        new, current, old = (f"{folder}/{name}" for folder in (incoming, path, aside))
-        if depth > 1:
-            _swap_in(spark, new, current, old, depth - 1)
-            continue
-        if files.exists(spark, current):
-            files.move(spark, current, old)
-        files.move(spark, new, current)

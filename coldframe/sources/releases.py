@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coldframe.model.classifier import Classifier, ModelError
 from coldframe.sources.files import RecordLog
 from coldframe.sources.model_store import MODEL_KEY, ModelAddress
-from coldframe.sources.parquet import read_or_empty, replace_partitions
+from coldframe.sources.parquet import read_partitions, replace_partitions
 
 _KEY_SCHEMA = "model_name string, model_version bigint"
 METRICS_SCHEMA = f"{_KEY_SCHEMA}, n_rows bigint, accuracy double, cross_entropy double"
@@ -92,5 +92,5 @@ class Releases:
         replace_partitions(rows, f"{self.path}/{table}", MODEL_KEY)
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        rows = read_or_empty(self.spark, f"{self.path}/{table}", schema)
+        rows = read_partitions(self.spark, f"{self.path}/{table}", schema, MODEL_KEY)
         return rows.select(*MODEL_KEY, *(name for name in rows.columns if name not in MODEL_KEY))

@@ -8,18 +8,23 @@ from coldframe.functions.columns import column
 from coldframe.operators.changes import latest_versions
 from coldframe.operators.cleaning import clean_staged, drop_incomplete
 from coldframe.schema import FLOWER_CLASSES, STAGED_SCHEMA
+from coldframe.session import temporary_table
 from coldframe.sources import csv
 from coldframe.sources.csv import CsvLayout
 from coldframe.sources.dataset import Dataset
-from coldframe.sources.merge import merge_by_id
+from coldframe.sources.merge import affected_by
 from coldframe.streaming.runner import Runner
 
 
 def process_arrivals(
     spark: SparkSession, landing: str, lake: str, runner: Runner, schema: str = STAGED_SCHEMA
 ) -> StreamingQuery:
-    """Append the complete rows of arriving staged files to the lake, each file once."""
-    return runner.append_to(clean_staged(runner.read_parquet(spark, landing, schema)), lake)
+    """Append the complete rows of arriving staged files to the lake, each file once.
+
+    Between the stream's batches, other jobs may append to the lake, compact or replace it.
+    """
+    rows = clean_staged(runner.read_parquet(spark, landing, schema))
+    return runner.append_to_dataset(rows, Dataset(spark, lake))
 
 
 def ingest_csv_arrivals(
@@ -46,7 +51,7 @@ def ingest_csv_arrivals(
         finally:
             checked.unpersist()
 
-    lines = csv.read_data_lines(runner.reader(spark), landing)
+    lines = csv.read_data_lines(runner.reader(spark), landing, layout.columns)
     return runner.for_each_batch(csv.check_lines(lines, layout), store)
 
 
@@ -61,9 +66,10 @@ def upsert_arrivals(
     dataset = Dataset(spark, table)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_by_id(
-            dataset, batch.schema, batch, lambda stored: latest_versions(stored.unionByName(batch))
-        )
+        with temporary_table(latest_versions(batch), "winners") as winners:
+            affected = affected_by(dataset, batch.schema, winners)
+            rivals = affected.rows.unionByName(winners).repartitionByRange("row_id")
+            affected.replace_by(latest_versions(rivals))
 
     arriving = runner.read_parquet(spark, landing, schema)
     return runner.for_each_batch(drop_incomplete(arriving), merge)

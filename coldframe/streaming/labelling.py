@@ -1,9 +1,7 @@
 """Pairing a stream of measurements with a stream of labels that come hours or days later.
 
-If rows can be only so late, this is a stream-to-stream join with watermarks. If not, that join
-would hold every row in its state store for good. The waiting rows are then a Parquet table instead,
-filed by the period of their own time: a batch opens only the periods next to those of its rows,
-and pairs them in a batch join that spreads hot ids. That suits large, infrequent batches.
+This is Spark's stream-to-stream join, whose waiting rows lie in the state store on disk. Unless
+rows can be only so late, they wait there for good. A batch looks up just the ids that it brings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldframe.functions.columns import column
-from coldframe.functions.periods import SECONDS_PER_HOUR, period_number
-from coldframe.operators.cleaning import union_parts
-from coldframe.operators.joins import hot_keys, join_spread
+from coldframe.functions.periods import SECONDS_PER_HOUR
+from coldframe.operators.joins import hot_keys, is_among
 from coldframe.schema import LABEL_SCHEMA, MEASUREMENT_SCHEMA
-from coldframe.sources import files
+from coldframe.session import shuffle_tasks
 from coldframe.sources.dataset import Dataset
-from coldframe.sources.parquet import replace_partitions
+from coldframe.sources.files import RecordLog
 from coldframe.streaming.runner import Runner
 
 
@@ -30,59 +27,47 @@ def pair_arrivals(
     within_hours: int = 168,
     max_lateness: str | None = None,
     schema: str = MEASUREMENT_SCHEMA,
+    hot_ids: tuple[int, ...] = (),
 ) -> StreamingQuery:
     """Append each measurement once for every label given up to ``within_hours`` after it.
 
     Either may arrive first, and arbitrarily late unless ``max_lateness``, such as "10 days", is
-    given. Rows without a time are never paired.
+    given. Rows without a time are never paired. The labels of an id that is hot when the stream
+    first starts, or is among ``hot_ids`` then, are spread over all tasks.
     """
     measured = runner.read_parquet(spark, measurements, schema).where(F.isnotnull("measured_at"))
     labelled = runner.read_parquet(spark, labels, LABEL_SCHEMA).where(F.isnotnull("labelled_at"))
     names = [*measured.drop("measured_at").columns, "target", "measured_at", "labelled_at"]
-    seconds = within_hours * SECONDS_PER_HOUR
-
-    def timely(pairs: DataFrame) -> DataFrame:
-        delay = F.unix_micros("labelled_at") - F.unix_micros("measured_at")
-        return pairs.where(delay.between(0, seconds * 1_000_000)).select(*map(column, names))
 
+    # A label is salted by its place in its file, and a measurement repeated for each salt.
+    layout = _state_layout(spark, labels, runner, hot_ids)
+    n_salts = F.when(is_among("row_id", layout["hot_ids"]), layout["n_salts"]).otherwise(1)
+    left = measured.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salt = (F.col("_metadata.row_index") % n_salts).cast("int").alias("_label_salt")
+    right = labelled.select(F.col("row_id").alias("_label_id"), salt, "target", "labelled_at")
     if max_lateness is not None:
-        pairs = _join_with_watermarks(measured, labelled, within_hours, max_lateness)
-        return runner.append_to(timely(pairs), output)
-
-    def pair(batch: DataFrame, batch_id: int) -> None:
-        nearby = _file_and_recall(spark, batch, batch_id, f"{runner.checkpoint}/waiting")
-        new, old = nearby.where(f"batch = {batch_id}"), nearby.where(f"batch < {batch_id}")
-        hot = hot_keys(nearby, "row_id")
-        pairs = _join_filed(new, nearby, hot).union(_join_filed(old, new, hot))
-        runner.append_batch(timely(pairs), batch_id, Dataset(spark, output))
-
-    period = period_number(F.coalesce("measured_at", "labelled_at"), seconds)
-    return runner.for_each_batch(union_parts(measured, labelled).withColumn("period", period), pair)
-
-
-def _join_with_watermarks(
-    measured: DataFrame, labelled: DataFrame, within_hours: int, max_lateness: str
-) -> DataFrame:
-    # Spark adds intervals on the session's calendar, where a change of the clocks can cost an hour.
+        left = left.withWatermark("measured_at", max_lateness)
+        right = right.withWatermark("labelled_at", max_lateness)
+    pairs = _timely_pairs(left, right, within_hours).select(*map(column, names))
+    return runner.append_to_dataset(pairs, Dataset(spark, output))
+
+
+def _state_layout(spark: SparkSession, labels: str, runner: Runner, hot_ids: tuple) -> dict:
+    """Which ids are salted, and how. The state depends on it, so it is fixed at the first start."""
+    saved = RecordLog(spark, f"{runner.checkpoint}/layout")
+    if not saved.latest():
+        reader = spark.read.schema(LABEL_SCHEMA)
+        waiting = reader.parquet(labels, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        hot = [*hot_ids, *hot_keys(waiting, "row_id")]
+        saved.append({"hot_ids": hot, "n_salts": 4 * shuffle_tasks(spark)})
+    return saved.latest()
+
+
+def _timely_pairs(measured: DataFrame, labelled: DataFrame, within_hours: int) -> DataFrame:
+    # The join's own range lets a watermark free the state. It has an hour to spare, as Spark adds
+    # intervals on the session's calendar, where a change of the clocks can cost one.
     deadline = f"measured_at + INTERVAL {within_hours + 1} HOURS"
-    matches = f"row_id = label_id AND labelled_at >= measured_at AND labelled_at <= {deadline}"
-    left = measured.withWatermark("measured_at", max_lateness)
-    right = labelled.withWatermark("labelled_at", max_lateness)
-    return left.join(right.withColumnRenamed("row_id", "label_id"), F.expr(matches))
-
-
-def _join_filed(measurements: DataFrame, labels: DataFrame, hot: list) -> DataFrame:
-    """The measurements among some waiting rows, paired with the labels among others."""
-    left = labels.where(F.isnotnull("labelled_at")).select("row_id", "target", "labelled_at")
-    right = measurements.where(F.isnotnull("measured_at")).drop("target", "labelled_at")
-    return join_spread(left, right, "row_id", "inner", hot)
-
-
-def _file_and_recall(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Add a batch to the waiting rows, and return those of its own and the adjacent periods."""
-    periods = [period for (period,) in batch.select("period").distinct().collect()]
-    replace_partitions(batch.withColumn("batch", F.lit(batch_id)), path, ["period", "batch"])
-    wanted = {f"period={period + step}" for period in periods for step in (-1, 0, 1)}
-    folders = [f"{path}/{name}" for name in files.child_names(spark, path) if name in wanted]
-    reader = spark.read.schema(f"{batch.schema.toDDL()}, batch bigint")
-    return reader.option("basePath", path).parquet(*folders)
+    same_row = "row_id = _label_id AND _salt = _label_salt"
+    matches = F.expr(f"{same_row} AND labelled_at >= measured_at AND labelled_at <= {deadline}")
+    delay = F.unix_micros("labelled_at") - F.unix_micros("measured_at")
+    return measured.join(labelled, matches).where(delay <= within_hours * SECONDS_PER_HOUR * 10**6)

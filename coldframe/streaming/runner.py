@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from coldframe.session import changed_settings
-from coldframe.sources.dataset import Dataset
-from coldframe.sources.files import read_json
+from coldframe.sources.dataset import SINK_LOG, Dataset
+from coldframe.sources.files import child_names, read_json
 
 # Left to itself, Spark ignores a file that was last modified a week before the newest one.
 ANY_AGE = "36500d"
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Both sides of a join share one store per task, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -35,23 +38,29 @@ class Runner:
 
     checkpoint: str
     every: str | None = None
-    max_batch_bytes: int = 64 * 2**30
+    max_batch_bytes: int | None = 64 * 2**30
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader of the files that arrive at any depth under a folder."""
-        return spark.readStream.options(
-            recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=ANY_AGE
-        )
+        limit = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        return spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_AGE, **limit)
 
     def read_parquet(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """The Parquet files that arrive under a folder, as a stream of the declared schema."""
         return self.reader(spark).schema(schema).parquet(folder, pathGlobFilter="*.parquet")
 
     def append_to(self, rows: DataFrame, folder: str) -> StreamingQuery:
-        """Append the stream to a Parquet folder, whose commit log makes that exactly-once."""
+        """Append the stream, exactly once, to a Parquet folder that nothing else writes to."""
+        names = child_names(rows.sparkSession, folder)
+        if names and SINK_LOG not in names:
+            raise FileExistsError(f"{folder} holds {names[0]}, which the stream's log would hide")
         return self._start(rows, rows.writeStream.format("parquet").option("path", folder))
 
+    def append_to_dataset(self, rows: DataFrame, dataset: Dataset) -> StreamingQuery:
+        """Append the stream, exactly once, to a dataset that batch jobs may change as well."""
+        return self.for_each_batch(rows, partial(self.append_batch, dataset=dataset))
+
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:

@@ -1,8 +1,10 @@
 """A stream that keeps training a model as labelled files arrive."""
 
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldframe.operators import averaging
@@ -11,7 +13,7 @@ from coldframe.schema import LAKE_SCHEMA
 from coldframe.sources.model_store import ModelAddress, ModelStore
 from coldframe.streaming.runner import Runner
 
-# There is no minimum of steps, so a delivery moves the model in proportion to its size.
+# A delivery moves the model in proportion to its size.
 DELIVERY_SCHEDULE = Schedule(learning_rate=0.003, epochs=10, averagings=2)
 
 
@@ -26,20 +28,33 @@ def train_on_arrivals(
 ) -> StreamingQuery:
     """Train the latest weights on each delivery alone, and store the result as a new version.
 
-    The latest weights are those that this stream last stored in ``models``, and at first those of
-    ``start``. Each version names the batch that made it, so a batch that is handed over again
-    after a stop is recognized and not learned twice.
+    A delivery is the files that have newly arrived in one folder under ``landing``, however large.
+    Waiting deliveries are learned in the order in which they were completed. The latest weights
+    are those that this stream last stored in ``models``, and at first those of ``start``. Each
+    version's origin names its delivery, so after a stop none is learned twice.
     """
     store = ModelStore(spark, models)
 
-    def learn(delivery: DataFrame, batch_id: int) -> None:
+    def learn(batch: DataFrame, batch_id: int) -> None:
         stream = runner.stream_id(spark)
-        this_batch, made_by = f"{stream}/{batch_id}", store.origins(start.name)
-        if this_batch in made_by.values():
-            return
-        own = [version for version, origin in made_by.items() if (origin or "").startswith(stream)]
-        latest = store.load(start.name, max(own)) if own else start.load(spark)
-        trained = replace(averaging.train(delivery, latest, schedule), origin=this_batch)
-        store.save(start.name, [trained], max([latest.version, *made_by]) + 1)
-
-    return runner.for_each_batch(runner.read_parquet(spark, landing, schema), learn)
+        own = store.newest_version(start.name, origin=stream)
+        latest = store.load(start.name, own) if own else start.load(spark)
+        version = max(latest.version, store.newest_version(start.name))
+        waiting = {f"{stream}/{batch_id}/{folder}": paths for folder, paths in _deliveries(batch)}
+        n_learned = [*waiting].index(latest.origin) + 1 if latest.origin in waiting else 0
+        for origin in [*waiting][n_learned:]:
+            rows = spark.read.schema(schema).parquet(*map(unquote, waiting[origin]))
+            latest = replace(averaging.train(rows, latest, schedule), origin=origin)
+            version = store.save(start.name, [latest], version + 1)
+
+    uncut = replace(runner, max_batch_bytes=None)
+    return uncut.for_each_batch(uncut.read_parquet(spark, landing, schema).select("_metadata"), learn)
+
+
+def _deliveries(batch: DataFrame) -> list[tuple[str, list[str]]]:
+    """Each folder of a batch with its files, the earliest complete one first."""
+    files = batch.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+    folders = files.groupBy(F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).agg(
+        F.collect_list("file_path").alias("paths"), F.max("file_modification_time").alias("complete")
+    )
+    return [row[:2] for row in sorted(folders.collect(), key=lambda row: (row.complete, row.folder))]

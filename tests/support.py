@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from coldframe.model.classifier import Classifier, draw_parameters, standard_widths
 from coldframe.schema import FLOWER_CLASSES, LAKE_SCHEMA
 from coldframe.sources.frames import from_rows
+from coldframe.sources.model_store import ALL_VERSIONS, ModelAddress, ModelStore
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -66,6 +67,11 @@ def rule_model(shift: float = 0.0, **details) -> Classifier:
     return Classifier.from_layers(weights, biases, classes=FLOWER_CLASSES, **details)
 
 
+def history_of(spark, model: ModelAddress) -> list[Classifier]:
+    """All stored versions of a model."""
+    return ModelStore(spark, model.store).load_versions(model.name, ALL_VERSIONS)
+
+
 def flowers(spark, targets, first_id: int = 0) -> DataFrame:
     """Lake rows of these classes. The first feature is the class, as ``rule_model`` expects."""
     numbered = enumerate(targets, first_id)

@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,12 +76,27 @@ def test_failed_write_leaves_the_dataset_as_it_was(spark, tmp_path):
     assert rows_of(dataset.read()) == [(0,), (1,), (2,)]
 
 
-def test_reader_keeps_its_snapshot_while_the_dataset_is_replaced(spark, tmp_path):
-    dataset = Dataset(spark, str(tmp_path))
-    dataset.replace(spark.range(2))
-    reading = dataset.read()
-    dataset.replace(reading.selectExpr("id + 10 AS id"))
-    assert (rows_of(reading), rows_of(dataset.read())) == ([(0,), (1,)], [(10,), (11,)])
+def test_any_parquet_reader_gets_the_current_rows_after_every_kind_of_change(spark, tmp_path):
+    lake = str(tmp_path)
+
+    def staged(*rows):
+        return from_rows(spark, [(row_id, 1, x, None) for row_id, x in rows], STAGED)
+
+    def seen():
+        in_all_files = [pd.read_parquet(file).x for file in tmp_path.rglob("*.parquet")]
+        values = sorted(pd.concat(in_all_files))
+        assert rows_of(spark.read.parquet(lake).select("x")) == [(x,) for x in values]
+        return values
+
+    ingestion.process(spark, staged((1, 1.0)), lake)
+    incremental.append_unseen(spark, staged((1, 9.0), (200, 2.0)), lake)
+    assert seen() == [1.0, 2.0]
+    incremental.upsert(spark, staged((200, 3.0)), lake)
+    assert seen() == [1.0, 3.0]
+    maintenance.compact(spark, lake)
+    assert seen() == [1.0, 3.0]
+    ingestion.process(spark, staged((5, 5.0)), lake)
+    assert seen() == [5.0]
 
 
 def test_append_against_a_stale_snapshot_or_with_other_columns_is_refused(spark, tmp_path):
@@ -126,16 +142,16 @@ def test_stop_between_rows_and_marks_loses_and_doubles_nothing(spark, tmp_path,
 def test_row_staged_in_sql_while_the_job_runs_is_taken_once(spark, tmp_path, monkeypatch):
     staging, lake = SqlTable("moving", EMBEDDED_DATABASE), str(tmp_path)
     sources = from_rows(spark, [(1, None)], incremental.MARKS_SCHEMA)
-    rows, write_part = [(1, 1, 0.0, day(1)), (2, 1, 0.0, day(2))], Dataset.write_part
+    rows, write_marks = [(1, 1, 0.0, day(1)), (2, 1, 0.0, day(2))], Dataset.write_side_table
     staging.replace(from_rows(spark, rows[:1], STAGED))
 
     def write_then_stage_more(self, part):
         monkeypatch.undo()
-        name = write_part(self, part)
+        name = write_marks(self, part)
         staging.replace(from_rows(spark, rows, STAGED))
         return name
 
-    monkeypatch.setattr(Dataset, "write_part", write_then_stage_more)
+    monkeypatch.setattr(Dataset, "write_side_table", write_then_stage_more)
     assert incremental.append_since_marks(spark, staging, sources, lake).count() == 1
     result = incremental.append_since_marks(spark, staging, sources, lake)
     assert rows_of(result) == [(1, 1, 0.0), (2, 1, 0.0)]
@@ -144,11 +160,12 @@ def test_row_staged_in_sql_while_the_job_runs_is_taken_once(spark, tmp_path, mon
 def test_upsert_rewrites_only_the_files_that_hold_its_ids(spark, tmp_path, many_partitions):
     lake = str(tmp_path)
     initial = from_rows(spark, [(row_id, 1, 0.0, day(1)) for row_id in range(800)], STAGED)
-    before = set(incremental.upsert(spark, initial, lake).inputFiles())
+    incremental.upsert(spark, initial, lake)
+    before = set(tmp_path.glob("*.parquet"))
     corrections = [(5, 1, 1.0, day(3)), (5, 1, 2.0, day(2)), (6, 1, 0.0, None), (900, 1, 0.0, None)]
     merged = incremental.upsert(spark, from_rows(spark, corrections, STAGED), lake)
     assert len(before) == 8
-    assert len(before - set(merged.inputFiles())) == 1
+    assert len(before - set(tmp_path.glob("*.parquet"))) == 1
     assert merged.count() == 801
     changed = merged.where("outcome != 'unchanged'")
     assert rows_of(changed) == [(5, 1, 1.0, "updated"), (900, 1, 0.0, "inserted")]
@@ -183,13 +200,13 @@ def test_upsert_refuses_to_merge_away_repeated_lake_rows(spark, tmp_path):
 
 
 def test_compaction_keeps_rows_and_notes_and_frees_only_unused_files(spark, tmp_path):
-    lake, dataset = str(tmp_path), Dataset(spark, str(tmp_path))
+    lake, dataset = f"{tmp_path}/lake", Dataset(spark, f"{tmp_path}/lake")
     for first in (0, 8):
         dataset.append(spark.range(first, first + 8).toDF("row_id"), dataset.snapshot(), at=first)
-    old_files = {name.removeprefix("file://") for name in dataset.read().inputFiles()}
 
     compacted = maintenance.compact(spark, lake)
     assert rows_of(compacted) == [(row_id,) for row_id in range(16)]
     assert (len(compacted.inputFiles()), dataset.snapshot().notes) == (1, {"at": 8})
-    assert rows_of(maintenance.list_superseded(spark, lake, keep=2)) == []
-    assert {path for (path,) in rows_of(maintenance.list_superseded(spark, lake, 1))} == old_files
+    assert rows_of(maintenance.list_superseded(spark, lake, keep=1)) == []
+    ((unused,),) = rows_of(maintenance.list_superseded(spark, lake, keep=0))
+    assert rows_of(spark.read.parquet(unused)) == rows_of(compacted)

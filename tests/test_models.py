@@ -17,12 +17,13 @@ from coldframe.operators.examples import feature_vector
 from coldframe.operators.gate import Thresholds, judge_versions
 from coldframe.operators.scoring import score_rows, score_vectors
 from coldframe.schema import FLOWER_CLASSES
+from coldframe.queries.catalog import QUERIES
 from coldframe.sources import model_store
 from coldframe.sources.frames import from_frame, from_rows
 from coldframe.sources.model_store import ModelAddress, ModelStore
 from coldframe.sources.releases import Releases
 from coldframe.sources.tables import read_table
-from tests.support import flowers, random_model, rows_of, rule_model
+from tests.support import flowers, history_of, random_model, rows_of, rule_model
 
 
 def test_first_largest_logit_wins_and_huge_logits_have_a_finite_loss(spark):
@@ -65,7 +66,7 @@ def test_model_comes_back_bit_for_bit_and_a_version_is_replaced_alone(spark, tmp
     assert loaded.origin == "a test"
     assert np.array_equal(loaded.parameters, first.parameters)
     assert np.array_equal(address.load(spark).parameters, random_model(seed=2).parameters)
-    assert [model.version for model in address.load_history(spark)] == [1, 2]
+    assert [model.version for model in history_of(spark, address)] == [1, 2]
 
 
 def test_layers_that_do_not_fit_are_refused(spark, tmp_path):
@@ -78,13 +79,16 @@ def test_layers_that_do_not_fit_are_refused(spark, tmp_path):
     assert np.array_equal(store.load("m").parameters, random_model().parameters)
 
 
-def test_versions_too_large_to_ship_are_taken_in_ranges(spark, tmp_path, monkeypatch):
-    store = ModelStore(spark, f"{tmp_path}/store")
-    store.save("m", [random_model()] * 3)
-    monkeypatch.setattr(model_store, "MAX_LOADED_PARAMETERS", 2 * 163)
-    with pytest.raises(ModelError, match="too large"):
-        store.load_versions("m")
-    assert [model.version for model in store.load_versions("m", range(2, 4))] == [2, 3]
+@pytest.mark.parametrize(
+    "name",
+    ["validate_deploy_job", "compare_versions", "score_requested_version", "replay_requests_as_of"],
+)
+def test_history_too_large_to_ship_is_taken_in_groups(spark, tables_root, monkeypatch, name):
+    data_dir = f"{tables_root}/sf0.001"
+    at_once = rows_of(QUERIES[name](spark, data_dir))
+    monkeypatch.setattr(model_store, "MAX_LOADED_PARAMETERS", 3 * 163)
+    assert len(ModelStore(spark, f"{data_dir}/model_store.parquet").version_groups("flower")) == 3
+    assert rows_of(QUERIES[name](spark, data_dir)) == at_once
 
 
 def test_validation_fails_clearly_on_an_absent_or_unfit_model(spark, tmp_path):

@@ -65,6 +65,25 @@ def test_payloads_are_read_as_a_json_parser_reads_them(spark):
         assert (status, values) == read_payload(payload), payload
 
 
+def test_repeated_keys_deep_nesting_and_long_numbers_are_json_too(spark):
+    rows, deep, digits = '"instances":[[1,2,3,4]]', "[" * 1100 + "]" * 1100, "1." + "0" * 1100
+    valid = [
+        f'{{{rows},"meta":{{"data":1,"data":2}}}}',
+        f'{{{rows},"a":1,"\\u0061":2}}',
+        f'[{{"body":{{{rows}}}}},{{"body":1,"body":2}}]',
+        f'{{"instances":7,{rows}}}',
+        f'{{{rows},"ignored":{deep}}}',
+        f"[[1, 2, 3, {digits}]]",
+    ]
+    generator = random.Random(1)
+    texts = [*valid, deep, "[[1,2,3,NaN]]", *(damaged(text, generator) for text in valid * 100)]
+    parsed = parse_payloads(from_frame(spark, {"payload": texts}), 4).collect()
+    assert {row.status for row in parsed if row.payload in valid} == {"ok"}
+    for payload, status, values in parsed:
+        expected = ("not_json", None) if "NaN" in payload else read_payload(payload)
+        assert (status, values) == expected, payload
+
+
 @pytest.mark.parametrize("separator", [",", ", "])
 def test_request_with_very_many_instances_is_read_whole(spark, separator):
     payload = "[" + separator.join(["[1.5,2,3,4]"] * 200_000) + "]"

@@ -16,7 +16,7 @@ from coldframe.sources.frames import from_frame
 from coldframe.sources.jdbc import SqlTable
 from coldframe.sources.model_store import ModelAddress
 from coldframe.sources.releases import Releases
-from tests.support import Stop, flowers, rows_of, rule_model, stop_once
+from tests.support import Stop, flowers, history_of, rows_of, rule_model, stop_once
 
 ENOUGH = Schedule(learning_rate=0.02, epochs=150, averagings=1)
 
@@ -25,7 +25,7 @@ ENOUGH = Schedule(learning_rate=0.02, epochs=150, averagings=1)
 def daily(spark, tmp_path):
     """Runs the daily chain for a day on the given number of staged rows."""
 
-    def run(day, n_rows, schedule=ENOUGH, retries=1):
+    def run(day, n_rows, schedule=ENOUGH, retries=1, **options):
         return run_daily(
             spark,
             staging=flowers(spark, [n % 3 for n in range(n_rows)]),
@@ -36,6 +36,7 @@ def daily(spark, tmp_path):
             run=Run(f"{tmp_path}/runs/{day}", retries),
             drift_reports=f"{tmp_path}/drift/{day}",
             schedule=schedule,
+            **options,
         )
 
     return run
@@ -56,6 +57,23 @@ def test_daily_chain_skips_without_new_data_and_deploys_only_valid_models(spark,
     assert rows_of(report.select("n_baseline", "n_current", "drifted")) == [(30, 31, False)] * 4
 
 
+def test_chain_goes_on_from_the_deployed_weights_and_alerts_once_on_a_drop(spark, daily, tmp_path):
+    options = {"warm_start": True, "max_drop": 0.02, "min_accuracy": 0.0}
+    standstill, records = Schedule(1e-9, epochs=1), Releases(spark, f"{tmp_path}/releases")
+    first, second = daily("monday", 30, **options), daily("tuesday", 31, standstill, **options)
+    assert (second.previous_version, second.deployed, second.alert) == (1, True, False)
+    before, after = history_of(spark, first.model)
+    assert after.parameters == pytest.approx(before.parameters, abs=1e-8)
+
+    for _ in range(2):
+        worse = daily("wednesday", 32, standstill, **options | {"warm_start": False})
+    assert (worse.model.version, worse.deployed, worse.alert) == (3, False, True)
+    assert rows_of(records.alerts()) == [("m", 3, worse.accuracy, 1.0)]
+    assert records.deployment("m").version == 2
+    assert daily("thursday", 32, on_any_change=True, **options) is None
+    assert daily("friday", 29, standstill, on_any_change=True, **options).previous_version == 2
+
+
 def test_restarted_chain_redoes_nothing_and_adds_one_version(spark, daily, tmp_path, monkeypatch):
     models = ModelAddress(f"{tmp_path}/models", "m")
     models.at(4).save(spark, rule_model())
@@ -64,7 +82,7 @@ def test_restarted_chain_redoes_nothing_and_adds_one_version(spark, daily, tmp_p
         daily("monday", 30, retries=0)
     outcome = daily("monday", 30)
     assert outcome.deployed and outcome == daily("monday", 30)
-    assert [model.version for model in models.load_history(spark)] == [4, 5]
+    assert [model.version for model in history_of(spark, models)] == [4, 5]
     assert Dataset(spark, f"{tmp_path}/lake").snapshot().number == 1
 
 
@@ -91,7 +109,7 @@ def test_refresh_shows_the_old_lake_until_the_new_one_is_whole(spark, tmp_path,
     inputs = delivered.drop("target"), delivered, f"{tmp_path}/staging", lake.path
     run = Run(f"{tmp_path}/journal", retries=0)
 
-    stop_once(monkeypatch, Dataset, "write_part", after=True)
+    stop_once(monkeypatch, Dataset, "commit")
     with pytest.raises(Stop):
         refresh_lake(spark, *inputs, run)
     assert rows_of(lake.read()) == rows_of(flowers(spark, [2]))

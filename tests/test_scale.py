@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from coldframe.jobs import incremental
 from coldframe.operators import changes, joins
 from coldframe.operators.cleaning import clean_staged
 from coldframe.operators.evaluation import classify_usable
@@ -72,6 +73,31 @@ def test_marks_are_broadcast_only_while_they_are_small(spark, skewed, monkeypatc
     assert rows_of(small) == rows_of(large)
 
 
+def test_lowest_mark_and_unmarked_sources_reach_the_scan(spark, settings, delivered_dir):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    marks = spark.range(3).selectExpr("id source_id", "timestamp_seconds(nullif(id, 0)) at")
+    staged = table(spark, delivered_dir, "staged_rows")
+    plan = plan_of(changes.rows_after_marks(staged, marks.toDF("source_id", "processed_until")))
+    assert re.search(r"PushedFilters: .*Or\(GreaterThan\(ingested_at,.*EqualTo\(source_id,0", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "n_scans"), [(incremental.upsert, 1), (incremental.append_unseen, 2)]
+)
+def test_staged_rows_are_not_scanned_again_and_again(spark, tmp_path, job, n_scans):
+    staged = flowers(spark, [0] * 100).withColumn("ingested_at", F.current_timestamp())
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    job(spark, staged.limit(50), str(tmp_path))
+    assert job(spark, staged.mapInArrow(counted, staged.schema), str(tmp_path)).count() == 100
+    assert n_read.value == 100 * n_scans
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [

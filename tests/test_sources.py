@@ -1,7 +1,9 @@
 """Frames, Parquet folders, CSV files and SQL tables."""
 
 import math
+from contextlib import suppress
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import pandas as pd
@@ -11,13 +13,15 @@ from pyspark.errors import PySparkException
 
 from coldframe.queries.project import EMBEDDED_DATABASE
 from coldframe.session import materialize, scratch_folder, temporary_table
-from coldframe.sources import csv
+from coldframe.sources import csv, files, parquet
+from coldframe.sources.dataset import Dataset
 from coldframe.sources.files import RecordLog
 from coldframe.sources.frames import from_frame, from_rows
 from coldframe.sources.jdbc import SqlTable
 from coldframe.sources.parquet import read_parquet_tree, rebalance, replace_parquet, rows_per_file
+from coldframe.sources.swaps import Annex
 from coldframe.sources.tables import read_table, replace_table
-from tests.support import plan_of, rows_of
+from tests.support import Stop, plan_of, rows_of
 
 
 def test_frame_types_are_inferred_and_gaps_become_null(spark):
@@ -76,7 +80,7 @@ def test_dataset_can_be_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
     assert rows_of(replace_parquet(first.where("id > 0"), path)) == [(1,)]
     assert rows_of(read_table(spark, path)) == [(1,)]
     assert list(pd.read_parquet(path).id) == [1]
-    assert rows_of(spark.read.parquet(f"{path}/_superseded/*")) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(f"{Annex(spark, path).change(2)}/old")) == [(0,), (1,)]
 
 
 def test_failed_replacement_leaves_the_old_rows(spark, tmp_path):
@@ -86,6 +90,56 @@ def test_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path))) == [(0,), (1,)]
 
 
+def _replace_part(rows, path):
+    parquet.replace_partitions(rows.selectExpr("id", "1 AS part"), path, ["part"])
+
+
+def _read_part(spark, path):
+    return parquet.read_partitions(spark, path, "id long, part int", ["part"]).select("id")
+
+
+def _replace_dataset(rows, path):
+    Dataset(rows.sparkSession, path).replace(rows)
+
+
+def _replace_files(rows, path):
+    dataset = Dataset(rows.sparkSession, path)
+    base, names = dataset.snapshot(), [file.name for file in Path(path).glob("*.parquet")]
+    dataset.append(rows.coalesce(2), base, names)
+
+
+@pytest.mark.parametrize(
+    ("write", "read", "n_renames"),
+    [
+        (replace_parquet, read_table, 3),
+        (_replace_part, _read_part, 3),
+        (_replace_dataset, read_table, 4),
+        (_replace_files, read_table, 6),
+    ],
+)
+def test_stop_at_any_rename_leaves_all_old_or_all_new_rows(
+    spark, tmp_path, monkeypatch, write, read, n_renames
+):
+    old, new, move = spark.range(8, numPartitions=8), spark.range(8, 16, 1, 8), files.move
+    seen = []
+    for stop_at in range(n_renames + 1):
+        path, renames = f"{tmp_path}/{stop_at}", count()
+        write(old, path)
+
+        def stopping(*arguments):
+            if next(renames) == stop_at:
+                raise Stop
+            move(*arguments)
+
+        with monkeypatch.context() as patched, suppress(Stop):
+            patched.setattr(files, "move", stopping)
+            write(new, path)
+            assert next(renames) == n_renames == stop_at
+        seen.append(rows_of(read(spark, path)))
+    assert seen[0] == rows_of(old) and seen[-1] == seen[-2] == rows_of(new)
+    assert all(rows in (seen[0], seen[-1]) for rows in seen)
+
+
 def test_csv_types_come_from_all_lines_of_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,"gap (cm)",a.b\n1,1,1\n\n2,NA,2\r\n')
     (tmp_path / "b.csv").write_text('n,"gap (cm)",a.b\n3, 3 ,"x, ""y"""\n')
@@ -105,13 +159,30 @@ def test_overlong_csv_line_fails_a_plain_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n1,2,3\n")
     with pytest.raises(PySparkException, match="too many fields: 1,2,3"):
         csv.read_csv(spark, str(tmp_path)).collect()
+    assert rows_of(csv.read_csv(spark, str(tmp_path), "more")) == [(1, 2, None), (1, 2, "3")]
+
+
+def test_csv_files_with_reordered_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",a,b\n0,1,2\n")
+    (tmp_path / "b.csv").write_text('"","a",b\n0,1,2\n')
+    assert rows_of(csv.read_csv(spark, str(tmp_path))) == [(0, 1, 2)] * 2
+    (tmp_path / "c.csv").write_text(",b,a\n0,2,1\n")
+    with pytest.raises(PySparkException, match="expected the header"):
+        csv.read_csv(spark, str(tmp_path))
+
+
+def test_csv_integer_beyond_64_bits_widens_its_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"a,b\n1,1\n{2**63},{2**63 - 1}\n")
+    table = csv.read_csv(spark, str(tmp_path))
+    assert table.dtypes == [("a", "double"), ("b", "bigint")]
+    assert rows_of(table) == [(1.0, 1), (2.0**63, 2**63 - 1)]
 
 
 def test_csv_file_split_over_tasks_loses_only_its_header(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = [f' {n},"a\\b",# ' for n in range(1000)]
     (tmp_path / "large.csv").write_text("\n".join(["x,y,z", *lines]))
-    read = csv.read_data_lines(spark.read, str(tmp_path))
+    read = csv.read_data_lines(spark.read, str(tmp_path), ["x", "y", "z"])
     assert rows_of(read) == sorted((line,) for line in lines)
 
 

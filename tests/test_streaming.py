@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from coldframe.jobs.ingestion import ingest_csv
+from coldframe.jobs.maintenance import compact
 from coldframe.operators.averaging import Schedule
 from coldframe.schema import LABEL_SCHEMA, REQUEST_SCHEMA
 from coldframe.sources.dataset import Dataset
@@ -18,7 +20,7 @@ from coldframe.sources.releases import Releases
 from coldframe.sources.tables import read_table
 from coldframe.streaming import ingestion, labelling, monitoring, serving, training
 from coldframe.streaming.runner import STATE_SETTINGS, Runner
-from tests.support import flowers, random_model, rows_of, rule_model, stop_once
+from tests.support import flowers, history_of, random_model, rows_of, rule_model, stop_once
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 YEAR = timedelta(days=365)
@@ -80,6 +82,25 @@ def test_each_staged_file_is_processed_once(spark, site):
     assert not STATE_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
+def test_rows_streamed_after_a_compaction_are_kept(spark, site):
+    for target in (0, 1):
+        site.stage([target], NOON)
+        ingestion.process_arrivals(spark, site.landing, site.output, site.runner).awaitTermination()
+        assert spark.read.parquet(site.output).count() == target + 1
+        compact(spark, site.output)
+    assert site.result("target") == [(0,), (1,)]
+
+
+def test_folder_of_a_file_sink_is_never_shared_with_other_writers(spark, site):
+    site.request((1, NOON, "[[0,0,0,0]]"))
+    model = site.models(rule_model())
+    serving.answer_arrivals(spark, site.landing, model, site.output, site.runner).awaitTermination()
+    with pytest.raises(ValueError, match="_spark_metadata"):
+        compact(spark, site.output)
+    with pytest.raises(FileExistsError, match="would hide"):
+        serving.answer_arrivals(spark, site.landing, model, model.store, site.runner)
+
+
 def test_file_with_an_old_modification_time_is_not_skipped(spark, site):
     site.stage([0], NOON)
     ingestion.process_arrivals(spark, site.landing, site.output, site.runner).awaitTermination()
@@ -108,6 +129,20 @@ def test_csv_stream_stopped_between_its_two_outputs_doubles_nothing(spark, site,
     assert read_table(spark, f"{site.root}/bad").count() == 1
 
 
+def test_every_csv_line_is_accepted_or_quarantined_in_batch_and_stream(spark, site):
+    # The bad lines are made up for the test.
+    bad = ["\t", "  ", "1,1,1,1,set\uffffosa,6"]
+    lines = ["sepal_length,sepal_width,petal_length,petal_width,species", *bad, "", "1,,,,a\uffffb"]
+    (site.root / "landing").mkdir()
+    (site.root / "landing/a.csv").write_text("\n".join(lines))
+    batch, stream = ([f"{site.root}/{kind}/{name}" for name in ("lake", "bad")] for kind in "ab")
+    ingest_csv(spark, site.landing, *batch, f"{site.root}/codes")
+    ingestion.ingest_csv_arrivals(spark, site.landing, *stream, site.runner).awaitTermination()
+    for lake, quarantine in (map(spark.read.parquet, outputs) for outputs in (batch, stream)):
+        assert lake.count() == 1
+        assert rows_of(quarantine.select("line_text")) == [(line,) for line in bad]
+
+
 def test_late_old_version_never_overwrites_a_newer_one(spark, site, crash_after):
     def start():
         return ingestion.upsert_arrivals(spark, site.landing, site.output, site.runner)
@@ -145,6 +180,25 @@ def test_either_side_waits_for_its_partner_however_late(spark, site, crash_after
     assert site.result("row_id", "target")[4:] == [(9, 1)]
 
 
+def test_hot_id_is_paired_in_many_tasks_and_a_small_batch_stays_small(spark, site):
+    def pair(labels):
+        site.deliver(labels.withColumns({"target": F.lit(1).cast("long"), **at("labelled")}), "right")
+        sides = f"{site.root}/left", f"{site.root}/right"
+        stream = labelling.pair_arrivals(spark, *sides, site.output, site.runner)
+        stream.awaitTermination()
+        return stream.lastProgress
+
+    def at(verb):
+        return {f"{verb}_at": F.lit(NOON)}
+
+    site.deliver(flowers(spark, [0, 0]).withColumns(at("measured")), "left")
+    pair(spark.range(20_000).selectExpr("0L row_id"))
+    sizes = rows_of(spark.read.parquet(site.output).groupBy("_metadata.file_name").count())
+    assert sum(n for _, n in sizes) == 20_000 and max(n for _, n in sizes) < 7000
+    progress = pair(spark.range(1, 2).toDF("row_id"))
+    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 1
+
+
 def test_limit_on_lateness_pairs_the_same_rows_and_frees_the_state(spark, site):
     # The week after this instant has a change to summer time in the session's zone.
     spring, week = datetime(2025, 9, 25, tzinfo=UTC), timedelta(hours=168)
@@ -275,5 +329,20 @@ def test_delivery_is_not_learned_twice_after_a_stop(spark, site, crash_after):
     crash_after(ModelStore, "save", start)
     site.deliver(flowers(spark, [0]))
     start().awaitTermination()
-    history = [model.parameters for model in first.load_history(spark)]
+    history = [model.parameters for model in history_of(spark, first)]
     assert np.abs(np.diff(history, axis=0)).max(axis=1) == pytest.approx([0.001, 0.001])
+
+
+def test_each_waiting_delivery_gives_one_version_whatever_its_size(spark, site, crash_after):
+    first, runner = site.models(random_model()), Runner(site.runner.checkpoint, max_batch_bytes=1)
+
+    def start():
+        return training.train_on_arrivals(
+            spark, site.landing, first, first.store, runner, Schedule(epochs=1)
+        )
+
+    for name, n_files in (("c", 1), ("a", 3), ("b", 1)):
+        flowers(spark, [0, 1, 2]).repartition(n_files).write.parquet(f"{site.landing}/{name}")
+    crash_after(ModelStore, "save", start)
+    start().awaitTermination()
+    assert [model.origin[-2:] for model in history_of(spark, first)[1:]] == ["/c", "/a", "/b"]

@@ -120,6 +120,21 @@ def test_daily_run_deploys_a_good_next_version(spark, delivered_dir):
     assert accuracy >= nearest_mean_accuracy(dataset, holdout) - 0.05
 
 
+def test_daily_retraining_deploys_all_but_a_version_that_got_worse(spark, delivered_dir):
+    staged, holdout = usable(delivered_dir, "staged_rows"), usable(delivered_dir, "holdout_rows")
+    days = 1 + sum((staged.ingested_at >= at).astype(int) for at in training.DELIVERY_STARTS)
+    runs = training.daily_retrain_job(spark, delivered_dir).toPandas().groupby("run_no")
+    assert runs.size().to_dict() == dict.fromkeys((1, 2, 3), len(holdout))
+    serving = 1
+    for run_no, rows in runs:
+        before, after = ((rows[f"predicted_{at}"] == rows.target).mean() for at in ("before", "after"))
+        alert = before - after > 0.02
+        facts = (serving, 8 + run_no, alert, not alert and after >= 0.8)
+        assert set(zip(rows.base_version, rows.model_version, rows.alert, rows.deployed)) == {facts}
+        serving = 8 + run_no if facts[-1] else serving
+        assert run_no == 2 or after >= nearest_mean_accuracy(staged[days == run_no], holdout) - 0.05
+
+
 @pytest.mark.parametrize(
     ("query", "holdout", "n_classes"),
     [
