@@ -18,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import batches_by_weight, from_lists, offsets_of, to_lists
@@ -139,13 +139,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the bytes that ``token_ids`` stand for. Needs no shuffle.
+    """Add or replace ``decoded``, the :func:`bytes_of` the column ``token_ids``."""
+    return docs.withColumn("decoded", bytes_of(docs.sparkSession, "token_ids", vocabulary))
+
+
+def bytes_of(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The bytes that a list of ids stands for.
 
     A null list gives no bytes. An id that is null or not in the vocabulary is an error.
     """
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    shared = spark.sparkContext.broadcast(tokens)
 
     def joined(lists: pa.Array) -> pa.Array:
         offsets, ids = from_lists(lists)
@@ -159,4 +164,4 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         batches = batches_by_weight(lengths, DECODED_IDS_AT_ONCE)
         return pa.concat_arrays([joined(lists[rows]) for rows in batches])
 
-    return docs.withColumn("decoded", F.arrow_udf(decoded, "binary")("token_ids"))
+    return F.arrow_udf(decoded, "binary")(token_ids)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from coldframe.llm.staging import open_store
+from coldframe.llm.stores import open_store
 
 END_MARK = 256
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import from_lists, run_bounds, to_lists
+from coldframe.llm.staging import stored
 from coldframe.session import shuffle_tasks
 
 TALLIES = "bucket long, shard long, keys array<long>, counts array<int>"
@@ -24,21 +25,28 @@ _MIN_SHARD_BYTES = 1 << 15
 _ROW_BYTES = 32
 
 
-def corpus_bytes(docs: DataFrame) -> int:
-    """The size of all of ``text``, with a little added for each row."""
-    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
-
-
 def shards_of(docs: DataFrame, shard_bytes: int) -> tuple[GroupedData, int]:
     """``docs`` in groups of at most about ``shard_bytes`` of text, and the number of groups.
 
-    Id and text are hashed together, so copies of a text and rows of one id both spread out. Steps
-    of one query that use the same shards share a single shuffle of the texts.
+    Id and text are hashed together, so copies of a text and rows of one id both spread out. If one
+    row is repeated often enough to fill a shard, all rows are first stored with a number to hash
+    instead. Steps of one query that use the same shards share a single shuffle of the texts.
     """
-    n_bytes, n_tasks = corpus_bytes(docs), shuffle_tasks(docs.sparkSession)
+    draw, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = docs.groupBy(draw).agg(F.sum(size).alias("together"), F.max(size).alias("once"))
+    sizes = F.sum("together"), F.max(F.col("together") - F.col("once"))
+    n_bytes, most_repeated = alike.agg(*map(F.zeroifnull, sizes)).first()
+    n_tasks = shuffle_tasks(docs.sparkSession)
     n_shards = max(math.ceil(n_bytes / shard_bytes), min(n_tasks, n_bytes // _MIN_SHARD_BYTES), 1)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
-    return docs.withColumn("shard", shard).repartition(n_tasks, "shard").groupBy("shard"), n_shards
+
+    def dealt_by(lot: Column) -> DataFrame:
+        return docs.withColumn("shard", F.pmod(lot, F.lit(n_shards)))
+
+    if most_repeated > shard_bytes:
+        dealt = stored(dealt_by(F.xxhash64(F.monotonically_increasing_id())), "shards")
+    else:
+        dealt = dealt_by(draw)
+    return dealt.repartition(n_tasks, "shard").groupBy("shard"), n_shards
 
 
 def tallies(shard: pa.Table, n_buckets: int, *kinds: np.ndarray) -> pa.Table:

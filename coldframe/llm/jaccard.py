@@ -83,8 +83,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = similar_groups(docs, similarity)
     later = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
-    kept = docs.dropDuplicates(["doc_id", "text"]).alias("doc")
-    return kept.join(later.alias("later"), F.col("doc.doc_id") == F.col("later.doc_id"), "anti")
+    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    is_later = F.col("doc.doc_id") == F.col("later.doc_id")
+    return docs.alias("doc").join(later.alias("later"), is_later, "anti")
 
 
 def _sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -170,7 +170,7 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """About ``size`` distinct texts of each language, or all that it has. Only these are shuffled."""
+    """About ``size`` distinct texts of each language, or all it has. Only these are shuffled."""
     drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63)
     cuts = drawn.groupBy("lang").agg((size / F.count_distinct("draw")).alias("cut"))
     cuts = cuts.limit(max_languages + 1).toArrow()

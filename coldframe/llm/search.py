@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import tally_within, to_lists
-from coldframe.llm.staging import open_store, staging, stored
+from coldframe.llm.staging import staging, stored
+from coldframe.llm.stores import open_store
 from coldframe.llm.texts import Words, map_texts, text_or_empty, text_slices
 from coldframe.llm.wand import ShardIndex
 
@@ -31,7 +32,7 @@ _WAVE_GROWTH = 8
 
 @dataclass(frozen=True)
 class Ranking:
-    """The ``k`` best by BM25 with ``k1`` and ``b``. A shard has about ``shard_postings`` postings."""
+    """The ``k`` best by BM25 with ``k1`` and ``b``. A shard has about ``shard_postings``."""
 
     k: int = 10
     k1: float = 1.2
@@ -61,7 +62,8 @@ def top_k(docs: DataFrame, queries: DataFrame, how: Ranking = Ranking()) -> Data
         cores = spark.sparkContext.defaultParallelism
         n_shards = cores * math.ceil((n_postings + n_docs + 1) / (how.shard_postings * cores))
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        rank = F.row_number().over(best_first)
         best, done = None, 0
         while True:
             reached = min(max(cores, _WAVE_GROWTH * done), n_shards)
@@ -85,7 +87,7 @@ def _bag_of_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[np.ndarray]]:
-    """Ids, numbers of words and of terms, terms and counts, for about ``limit`` postings at a time."""
+    """Ids, numbers of words and of terms, terms and counts, in lots of ``limit`` postings."""
     parts, n_held = [], 0
     for batch in batches:
         ids = batch["doc_id"].to_numpy()

@@ -1,10 +1,8 @@
-"""Intermediate tables in the shared folder, and access to shared storage from inside tasks."""
+"""Intermediate tables in the shared folder; they cut the lineage of long jobs."""
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from coldframe.session import changed_settings, materialize, temporary_table
@@ -36,10 +34,3 @@ def staging(purpose: str) -> Iterator[Stage]:
                 return tables.enter_context(temporary_table(rows, purpose))
 
         yield stage
-
-
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system behind a path as Spark spells it, and the path in its terms."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", uri):
-        return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

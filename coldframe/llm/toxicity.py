@@ -39,7 +39,7 @@ class Training:
     max_examples: int = 30_000
     max_features: int = 2048
     telling_chi_square: float = 15.0
-    l2_penalty: float = 0.1
+    l2_penalty: float = 0.2
     steps: int = 500
     learning_rate: float = 0.3
 

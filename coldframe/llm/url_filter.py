@@ -161,7 +161,7 @@ def _count_grams(urls: DataFrame, max_order: int, max_grams: int) -> DataFrame:
 
 
 def _log_ratios(urls: DataFrame, by: str, model: UrlModel) -> DataFrame:
-    """``log_ratio`` for each value of the column ``by`` and each ``url``, named by its ``digest``."""
+    """``log_ratio`` for each value of ``by`` and each ``url``, named by its ``digest``."""
     # The number of tasks is given, as Spark would size them for the URLs, not for their symbols.
     spread = urls.withColumn("digest", F.sha2("url", 256))
     spread = spread.repartition(shuffle_tasks(urls.sparkSession), "digest", by).distinct()

@@ -37,7 +37,7 @@ class _Terms:
 
 
 class ShardIndex:
-    """Posting lists of documents and their *impacts*, the part of a score that is not the query's."""
+    """Posting lists of documents and their *impacts*, their own factor in a term's score."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray):
         """Invert documents that have ``sizes`` terms each."""
@@ -61,7 +61,8 @@ class ShardIndex:
         A score is added up in the order of those lists, so it is the same in every shard.
         """
         offsets, terms = from_lists(queries["terms"])
-        known = _Terms(offsets, self.vocabulary.get_indexer(terms), from_lists(queries["weights"])[1])
+        lists = self.vocabulary.get_indexer(terms)
+        known = _Terms(offsets, lists, from_lists(queries["weights"])[1])
         is_common = from_lists(queries["common"])[1]
         rare = known.where((known.lists >= 0) & ~is_common)
         common = known.where((known.lists >= 0) & is_common)
@@ -79,7 +80,9 @@ class ShardIndex:
         found = []
         for step in batches_by_weight(work, _STEP_ENTRIES):
             partial = self._partial_scores(rare.of(step))
-            rows, *hits = self._best(partial, shallow[step], common.of(step), impacts, floors[step], k)
+            rows, *hits = self._best(
+                partial, shallow[step], common.of(step), impacts, floors[step], k
+            )
             found.append((rows + step.start, *hits))
         rows, docs, scores = map(np.concatenate, zip(*found))
         order = np.lexsort((self.ids[docs], -scores, rows))
@@ -99,7 +102,8 @@ class ShardIndex:
         lengths, n_queries = self.lengths[rare.lists], len(rare.offsets) - 1
         entries = ranges(self.starts[rare.lists], lengths)
         n_cells = self.n_blocks * BLOCK_DOCS
-        cells = np.repeat(np.arange(n_queries) * n_cells, np.diff(offsets_of(lengths)[rare.offsets]))
+        n_postings = np.diff(offsets_of(lengths)[rare.offsets])
+        cells = np.repeat(np.arange(n_queries) * n_cells, n_postings)
         cells += self.docs.take(entries)
         gains = self.impacts.take(entries)
         gains *= np.repeat(rare.weights, lengths)

@@ -30,7 +30,8 @@ from pyspark.sql.types import StructType
 
 from coldframe.llm import warc_records as records
 from coldframe.llm.grouping import with_group_folds
-from coldframe.llm.staging import Stage, open_store, staging, stored
+from coldframe.llm.staging import Stage, staging, stored
+from coldframe.llm.stores import open_store
 from coldframe.sources.files import exists, hadoop_path, move, working_folder
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -246,7 +247,7 @@ def _candidates(stream: io.BufferedReader, start: int, length: int) -> Iterator[
 
 
 def _reachable(origins: DataFrame, links: DataFrame, max_splits: int, stage: Stage) -> DataFrame:
-    """The offsets that the chains from ``origins`` reach. Each round doubles every link's stride."""
+    """The offsets that the chains from ``origins`` reach. Each round doubles every jump."""
     targets = links.select("path", F.col("target").alias("offset"))
     gates = links.join(origins.union(targets).distinct(), ["path", "offset"], "semi")
     gates = gates.withColumn("reached", F.col("offset") == 0).withColumn("jump", F.col("target"))

@@ -33,8 +33,8 @@ def payload_digest(payload: bytes) -> str:
 
 def http_head(n_bytes: int) -> bytes:
     """Status line and headers of the response that delivered an HTML page."""
-    lines = "HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {n_bytes}"
-    return "\r\n".join(lines).encode() + _TRAILER
+    head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
+    return f"{head}\r\nContent-Length: {n_bytes}".encode() + _TRAILER
 
 
 def format_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:

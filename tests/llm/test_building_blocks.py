@@ -4,14 +4,17 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coldframe.llm.census import shards_of
 from coldframe.llm.components import connected_components
 from coldframe.llm.grouping import with_group_folds
-from coldframe.llm.staging import open_store, staging
+from coldframe.llm.staging import staging
+from coldframe.llm.stores import open_store
 from coldframe.llm.texts import AT_WHITESPACE, Words, folded
 from coldframe.sources.frames import from_rows
 from tests.support import rows_of
@@ -39,6 +42,14 @@ def test_group_folds_equal_a_window_on_a_hot_key(spark, many_partitions):
     assert rows_of(folded.select("id", "last", "n")) == expected
 
 
+@pytest.mark.parametrize("doc_id, text", [("id", "'copy'"), ("7", "string(id)"), ("7", "'copy'")])
+def test_shards_stay_small_under_a_flood_of_one_text_id_or_row(spark, doc_id, text):
+    docs = spark.range(3000).selectExpr(f"{doc_id} AS doc_id", f"{text} AS text")
+    shards, n_shards = shards_of(docs, shard_bytes=4000)
+    sizes = [n for _, n in shards.count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1.5 * 3000 / n_shards
+
+
 def test_components_of_a_shuffled_path_a_hub_and_a_loop(spark):
     path = random.Random(1).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((199, n) for n in range(100, 199)), (7, 7), (500, 500)]

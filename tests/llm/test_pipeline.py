@@ -41,6 +41,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         for n, text in enumerate([*clean, own])
     ]
     assert rows_of(result.select("doc_id", "text", "n_chars", "shard", "decoded")) == expected
+    assert result.where("NOT lossless").isEmpty()
 
 
 def test_empty_tables(spark, tmp_path):

@@ -79,7 +79,9 @@ def test_repeats_equal_brute_force_on_odd_rows(spark, many_partitions, monkeypat
     monkeypatch.setattr(suffix_dedup, "_LOCKSTEP_BYTES", 5000)
     rng = random.Random(3)
     passage, long = prose(rng, 30), prose(rng, 6000)
-    texts = [f"{prose(rng, n % 7)} {edited(rng, passage, n % 3)} {prose(rng, 9)}" for n in range(40)]
+    texts = [
+        f"{prose(rng, n % 7)} {edited(rng, passage, n % 3)} {prose(rng, 9)}" for n in range(40)
+    ]
     texts += [None, "", "a" * 99, "a" * 101, "xy" * 400, long, edited(rng, long, 30)]
     texts += [long[:50], long[50:100], long[200:300]]
     rows = [*zip(rng.sample(range(-5, 200), len(texts)), texts), (None, passage)]

@@ -52,7 +52,8 @@ def test_only_records_on_the_chain_from_the_start_count(spark, tmp_path, name, s
     def pack(record):
         return gzip.compress(record, compresslevel=0) if name.endswith("gz") else record
 
-    blocks = [pack(DECOY) * (n % 5) + b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n" for n in range(40)]
+    endless = b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"
+    blocks = [pack(DECOY) * (n % 5) + endless for n in range(40)]
     # This decoy ends where its host does, and so points at a true record.
     blocks[7] = DECOY[:-4]
     records = [format_record({"WARC-Page-ID": n}, block, False) for n, block in enumerate(blocks)]
