@@ -38,9 +38,15 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``token_ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, queries.load_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add or replace ``token_ids``, ``n_tokens``, and whether the ids decode to the same text."""
+    vocabulary = queries.load_vocabulary()
+    decoded = bpe.bytes_of(spark, "token_ids", vocabulary).cast("string")
+    return bpe.encode(docs, vocabulary).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "lossless": decoded == F.coalesce("text", F.lit("")),
+        }
+    )
 
 
 STAGES = [
