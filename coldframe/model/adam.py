@@ -25,7 +25,9 @@ class Adam:
         scale = np.sqrt(self.square / (1 - BETA2**self.steps)) + EPSILON
         return parameters - self.learning_rate / (1 - BETA1**self.steps) * self.mean / scale
 
-    def step_some(self, parameters: np.ndarray, gradient: np.ndarray, due: np.ndarray) -> np.ndarray:
+    def step_some(
+        self, parameters: np.ndarray, gradient: np.ndarray, due: np.ndarray
+    ) -> np.ndarray:
         """Step only the models of a stack that the column ``due`` marks; the others stand still."""
         if due.all():
             return self.step(parameters, gradient)

@@ -152,14 +152,15 @@ def _train_random_shards(
 def _train_shards(
     examples: DataFrame, n_rows: int, model: Classifier, schedule: Schedule
 ) -> Classifier:
-    """Train on examples that have a ``shard``, and in it are taken in the order of their ``lot``."""
+    """Train on examples that have a ``shard``, and a ``lot`` that orders them in it."""
     if not n_rows:
         log.warning("there are no usable training rows, so the weights stay as they are")
         return model.with_parameters(model.parameters)
     n_tasks = tasks_for(examples.sparkSession, n_rows, schedule.shard_rows)
     dealt = examples.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
     stints = np.array_split(range(schedule.epochs), min(schedule.averagings, schedule.epochs))
-    with packed(dealt.sortWithinPartitions("shard", "lot"), model.n_features, F.col("shard")) as held:
+    in_order = dealt.sortWithinPartitions("shard", "lot")
+    with packed(in_order, model.n_features, F.col("shard")) as held:
         for stint in stints:
             work = partial(_weighted_changes, model, replace(schedule, epochs=len(stint)), n_rows)
             means = held.sum_per_batch(work)[WHOLE_DATASET]

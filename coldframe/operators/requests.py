@@ -136,7 +136,7 @@ def answer_as_requested(
 
 
 def version_at_arrival(history: Sequence[tuple[datetime, int]]) -> Column:
-    """Of ``(created_at, version)``, the latest version at ``received_at``; null before the first."""
+    """Of ``(created_at, version)``, the latest version at ``received_at``; null before any."""
     # A binary search through the creation times takes the place of a range join.
     history, middle = sorted(history), len(history) // 2
     created_at, version = history[middle]

@@ -85,11 +85,12 @@ def score_requested_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered by the version that was the latest when it arrived."""
     flower = stored_model(data_dir)
-    latest = requests.version_at_arrival(ModelStore(spark, flower.store).creation_times(flower.name))
+    history = ModelStore(spark, flower.store).creation_times(flower.name)
+    latest, asked = requests.version_at_arrival(history), F.col("model_version")
     log = _distinct_requests(spark, data_dir).withColumn("model_version", latest)
 
     def answered(models: list[Classifier], versions: range) -> DataFrame:
-        return requests.answer_by_version(_asking_for(log, versions), models, F.col("model_version"))
+        return requests.answer_by_version(_asking_for(log, versions), models, asked)
 
     return flower.over_history(spark, answered).select("request_id", "model_version", "response")
 

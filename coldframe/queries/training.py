@@ -138,7 +138,7 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation classes before and after each of three days on which the deployed model learns.
+    """The validation classes before and after the deployed model learns, on each of three days.
 
     A version whose accuracy drops raises an alert, and the next day starts from its predecessor.
     """
@@ -153,7 +153,8 @@ def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no in range(1, len(DELIVERY_STARTS) + 2):
         delivery, run = staged.where(day == run_no), Run(f"{folder}/journal/{run_no}")
         base = records.require_deployment(output.name)
-        if outcome := run_daily(spark, delivery, lake, holdout, output, records.path, run, **options):
+        outcome = run_daily(spark, delivery, lake, holdout, output, records.path, run, **options)
+        if outcome:
             facts = {
                 "run_no": run_no,
                 "base_version": base.version,

@@ -34,7 +34,7 @@ def record_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         (table(spark, data_dir, holdout), stored_model(data_dir, name=name))
         for name, holdout in HOLDOUTS.items()
     ]
-    first = (evaluation.version_metrics(rows, [model.at(1).load(spark)]) for rows, model in families)
+    first = (evaluation.version_metrics(rows, [each.at(1).load(spark)]) for rows, each in families)
     records.record_metrics(union_parts(*first))
     every = (validation.history_metrics(spark, rows, model) for rows, model in families)
     records.record_metrics(union_parts(*every))
@@ -57,7 +57,9 @@ def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every version, which classes it takes for which."""
     holdout, flower = table(spark, data_dir, "holdout_rows"), stored_model(data_dir)
-    return flower.over_history(spark, lambda group, _: evaluation.confusion_matrices(holdout, group))
+    return flower.over_history(
+        spark, lambda group, _: evaluation.confusion_matrices(holdout, group)
+    )
 
 
 def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:

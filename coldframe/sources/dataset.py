@@ -54,7 +54,8 @@ class Dataset:
             self.annex.settle()
         if record := self._commits.latest():
             self._carry_out(record)
-            return Snapshot(record["number"], StructType.fromJson(record["schema"]), record["notes"])
+            schema = StructType.fromJson(record["schema"])
+            return Snapshot(record["number"], schema, record["notes"])
         names = files.child_names(self.spark, self.path)
         plain = [name for name in names if name[0] not in "_." or name == SINK_LOG]
         if others := [name for name in plain if not name.endswith(".parquet")]:
@@ -81,14 +82,19 @@ class Dataset:
     def append(
         self, rows: DataFrame, base: Snapshot, replacing: Sequence[str] = (), **notes
     ) -> None:
-        """Add ``rows`` to ``base``, against which they were found to be new, in place of some files."""
+        """Add ``rows``, found to be new against ``base``, perhaps in the place of some files."""
         self.require_schema(base, rows.schema)
         with self.annex.drafting() as draft:
             rows.write.parquet(draft)
             self.commit(base, base.schema or rows.schema, draft, replacing, **notes)
 
     def commit(
-        self, base: Snapshot, schema: StructType, draft: str, replacing: Sequence[str] | None, **notes
+        self,
+        base: Snapshot,
+        schema: StructType,
+        draft: str,
+        replacing: Sequence[str] | None,
+        **notes,
     ) -> None:
         """Publish a draft in place of some files, or with None, of all.
 
@@ -97,7 +103,8 @@ class Dataset:
         last = self._commits.last_number()
         if self.snapshot().number != base.number:
             raise FileExistsError(f"{self.path} was changed by another job")
-        record = {"number": base.number + 1, "schema": schema.jsonValue(), "notes": base.notes | notes}
+        notes = base.notes | notes
+        record = {"number": base.number + 1, "schema": schema.jsonValue(), "notes": notes}
         if replacing is None or base.schema is None:
             RecordLog(self.spark, f"{draft}/_commits").write(1, record)
             self.annex.swap_in(draft)

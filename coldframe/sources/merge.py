@@ -17,7 +17,7 @@ RUN_BITS = 6
 
 @dataclass(frozen=True)
 class Affected:
-    """The ``rows`` of those files of a dataset that a merge has to rewrite. None means all files."""
+    """The ``names`` and ``rows`` of the files that a merge rewrites. None stands for all files."""
 
     dataset: Dataset
     base: Snapshot

@@ -57,7 +57,7 @@ class ModelStore:
         return rows
 
     def newest_version(self, name: str, origin: str | None = None) -> int:
-        """The highest version of a model, or of those whose origin starts so; 0 if there is none."""
+        """The highest version of a model, or of those whose origin starts so; 0 without any."""
         rows = self.table(name)
         rows = rows if origin is None else rows.where(F.col("origin").startswith(origin))
         return rows.agg(F.max("model_version")).first()[0] or 0

@@ -48,13 +48,14 @@ def train_on_arrivals(
             version = store.save(start.name, [latest], version + 1)
 
     uncut = replace(runner, max_batch_bytes=None)
-    return uncut.for_each_batch(uncut.read_parquet(spark, landing, schema).select("_metadata"), learn)
+    arriving = uncut.read_parquet(spark, landing, schema)
+    return uncut.for_each_batch(arriving.select("_metadata"), learn)
 
 
 def _deliveries(batch: DataFrame) -> list[tuple[str, list[str]]]:
     """Each folder of a batch with its files, the earliest complete one first."""
     files = batch.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
     folders = files.groupBy(F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).agg(
-        F.collect_list("file_path").alias("paths"), F.max("file_modification_time").alias("complete")
+        F.collect_list("file_path").alias("paths"), F.max("file_modification_time").alias("ready")
     )
-    return [row[:2] for row in sorted(folders.collect(), key=lambda row: (row.complete, row.folder))]
+    return [row[:2] for row in sorted(folders.collect(), key=lambda row: (row.ready, row.folder))]

@@ -182,7 +182,7 @@ def test_either_side_waits_for_its_partner_however_late(spark, site, crash_after
 
 def test_hot_id_is_paired_in_many_tasks_and_a_small_batch_stays_small(spark, site):
     def pair(labels):
-        site.deliver(labels.withColumns({"target": F.lit(1).cast("long"), **at("labelled")}), "right")
+        site.deliver(labels.selectExpr("*", "1L target").withColumns(at("labelled")), "right")
         sides = f"{site.root}/left", f"{site.root}/right"
         stream = labelling.pair_arrivals(spark, *sides, site.output, site.runner)
         stream.awaitTermination()

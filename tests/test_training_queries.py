@@ -127,7 +127,7 @@ def test_daily_retraining_deploys_all_but_a_version_that_got_worse(spark, delive
     assert runs.size().to_dict() == dict.fromkeys((1, 2, 3), len(holdout))
     serving = 1
     for run_no, rows in runs:
-        before, after = ((rows[f"predicted_{at}"] == rows.target).mean() for at in ("before", "after"))
+        before, after = rows[["predicted_before", "predicted_after"]].eq(rows.target, axis=0).mean()
         alert = before - after > 0.02
         facts = (serving, 8 + run_no, alert, not alert and after >= 0.8)
         assert set(zip(rows.base_version, rows.model_version, rows.alert, rows.deployed)) == {facts}
