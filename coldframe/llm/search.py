@@ -22,12 +22,14 @@ from coldframe.llm.stores import open_store
 from coldframe.llm.texts import Words, map_texts, text_or_empty, text_slices
 from coldframe.llm.wand import ShardIndex
 
-# A term in more than this share of the documents has a long list, which is read only for pivots.
-COMMON_SHARE = 0.1
+# A term in more than this share of the documents has a long list, read only in promising blocks.
+COMMON_SHARE = 0.07
 
 _HITS = "query_id long, doc_id long, score double"
-_QUERIES_AT_ONCE = 512
+_QUERIES_AT_ONCE = 384
 _WAVE_GROWTH = 8
+# A document's accumulators weigh as much as so many postings.
+_POSTINGS_PER_DOC = 64
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ def top_k(docs: DataFrame, queries: DataFrame, how: Ranking = Ranking()) -> Data
         mean_words = n_words / n_docs if n_words else 1.0
 
         cores = spark.sparkContext.defaultParallelism
-        n_shards = cores * math.ceil((n_postings + n_docs + 1) / (how.shard_postings * cores))
+        size = n_postings + _POSTINGS_PER_DOC * max(n_docs, 1)
+        n_shards = cores * math.ceil(size / (how.shard_postings * cores))
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
         rank = F.row_number().over(best_first)
@@ -95,7 +98,7 @@ def _bags(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[np.nda
             terms, counts, offsets, n_words = _bag_of_words(texts)
             own, ids = np.split(ids, [len(texts)])
             parts.append((own.copy(), n_words, np.diff(offsets), terms, counts.astype(np.int32)))
-            n_held += len(terms) + len(texts)
+            n_held += len(terms) + _POSTINGS_PER_DOC * len(texts)
             if n_held >= limit:
                 full, parts, n_held = [np.concatenate(each) for each in zip(*parts)], [], 0
                 yield full

@@ -1,11 +1,13 @@
 """One shard's inverted index, searched by block-max WAND (Ding and Suel, SIGIR 2011).
 
-The cursors move for many queries at once. The short lists of a query's rare terms lead, and give
-each document a partial score. The long lists of its common terms move only shallowly: they add
-their maxima in the document's block. Only a document whose bound reaches the query's threshold
-becomes a pivot, for which the long lists are read. The threshold is the k-th best score so far.
+The cursors move for many queries at once, block by block. The short lists of a query's rare terms
+lead, and give each document a partial score. The long lists of its common terms move only
+shallowly: they add their maxima in the block. A block is skipped unless it has a pivot, a document
+whose bound reaches the query's threshold. That is the k-th best score so far, and rises as blocks
+are scored.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +16,11 @@ import pyarrow as pa
 
 from coldframe.llm.arrays import batches_by_weight, from_lists, offsets_of, owners, ranges
 
-BLOCK_DOCS = 16
+BLOCK_DOCS = 32
+# Pruning works in single precision, with this much room for rounding. Hits are scored in double.
+_ROOM = 1 - 2e-3
 # Postings and accumulators of one step, so that they stay in the processor's cache.
-_STEP_ENTRIES = 1 << 16
+_STEP_ENTRIES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -30,10 +34,14 @@ class _Terms:
     def where(self, wanted: np.ndarray) -> "_Terms":
         return _Terms(offsets_of(wanted)[self.offsets], self.lists[wanted], self.weights[wanted])
 
-    def of(self, queries: slice) -> "_Terms":
-        offsets = self.offsets[queries.start : queries.stop + 1]
-        terms = slice(offsets[0], offsets[-1])
-        return _Terms(offsets - offsets[0], self.lists[terms], self.weights[terms])
+
+@dataclass(frozen=True)
+class _LongLists:
+    """Posting lists as the columns of a matrix of documents, and their maxima in each block."""
+
+    lists: np.ndarray
+    impacts: np.ndarray
+    maxima: np.ndarray
 
 
 class ShardIndex:
@@ -41,18 +49,19 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray):
         """Invert documents that have ``sizes`` terms each."""
-        # Documents of like length have like impacts, which keeps the maxima of a block tight.
-        by_size = sizes.argsort(kind="stable")
+        # Documents of like length keep the maxima tight, and long ones raise thresholds soonest.
+        by_size = (-sizes).argsort(kind="stable")
         entries = ranges(offsets_of(sizes)[by_size], sizes[by_size])
         codes, vocabulary = pd.factorize(terms[entries])
         by_term = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
         self.ids, self.vocabulary = ids[by_size], pd.Index(vocabulary)
         self.lengths = np.bincount(codes)
         self.starts = offsets_of(self.lengths)
-        self.docs = owners(sizes[by_size]).astype(np.int32)[by_term]
+        self.docs = owners(sizes[by_size]).astype(np.min_scalar_type(len(ids)))[by_term]
         self.impacts = impacts[entries[by_term]]
         self.n_blocks = -(-len(ids) // BLOCK_DOCS)
-        self.n_pivots = 0
+        self.n_blocks_scored = 0
+        self._long = None
 
     def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Each query's ``k`` best documents, of those that score above 0 and reach its ``floor``.
@@ -61,85 +70,81 @@ class ShardIndex:
         A score is added up in the order of those lists, so it is the same in every shard.
         """
         offsets, terms = from_lists(queries["terms"])
-        lists = self.vocabulary.get_indexer(terms)
+        lists, is_common = self.vocabulary.get_indexer(terms), from_lists(queries["common"])[1]
         known = _Terms(offsets, lists, from_lists(queries["weights"])[1])
-        is_common = from_lists(queries["common"])[1]
-        rare = known.where((known.lists >= 0) & ~is_common)
-        common = known.where((known.lists >= 0) & is_common)
-
+        partial = self._partial_scores(known.where((lists >= 0) & ~is_common))
+        common = known.where((lists >= 0) & is_common)
         long_lists, columns = np.unique(common.lists, return_inverse=True)
         common = _Terms(common.offsets, columns, common.weights)
-        impacts = self._unpacked(long_lists)
-        weights = np.zeros((len(queries), len(long_lists)))
-        weights[owners(np.diff(common.offsets)), columns] = common.weights
-        maxima = impacts.reshape(self.n_blocks, BLOCK_DOCS, -1).max(axis=1)
-        shallow = weights @ maxima.T
-
-        floors = np.maximum(queries["floor"].to_numpy(), np.finfo(float).tiny)
-        work = np.diff(offsets_of(self.lengths[rare.lists])[rare.offsets]) + len(self.ids)
-        found = []
-        for step in batches_by_weight(work, _STEP_ENTRIES):
-            partial = self._partial_scores(rare.of(step))
-            rows, *hits = self._best(
-                partial, shallow[step], common.of(step), impacts, floors[step], k
-            )
-            found.append((rows + step.start, *hits))
-        rows, docs, scores = map(np.concatenate, zip(*found))
+        self._unpack(long_lists)
+
+        floors = queries["floor"].to_numpy()
+        rows, docs = self._contenders(partial, common, floors, k)
+        rest = np.concatenate([[], *self._common_scores(common, rows, docs)])
+        scores = partial[rows, docs] + rest
         order = np.lexsort((self.ids[docs], -scores, rows))
-        top = order[ranges(0, np.bincount(rows)) < k]
+        top = order[(ranges(0, np.bincount(rows)) < k) & (scores >= floors[rows])[order]]
         hits = {"doc_id": self.ids[docs[top]], "score": scores[top]}
         return pa.record_batch({"query_id": queries["query_id"].take(rows[top])} | hits)
 
-    def _unpacked(self, lists: np.ndarray) -> np.ndarray:
-        """Posting lists as the columns of a matrix, in which a cursor can jump to any document."""
-        entries = ranges(self.starts[lists], self.lengths[lists])
-        matrix = np.zeros((self.n_blocks * BLOCK_DOCS, len(lists)))
-        matrix[self.docs[entries], owners(self.lengths[lists])] = self.impacts[entries]
-        return matrix
+    def _unpack(self, lists: np.ndarray) -> None:
+        if self._long is None or not np.array_equal(self._long.lists, lists):
+            entries = ranges(self.starts[lists], self.lengths[lists])
+            impacts = np.zeros((self.n_blocks * BLOCK_DOCS, len(lists)))
+            impacts[self.docs[entries], owners(self.lengths[lists])] = self.impacts[entries]
+            maxima = impacts.reshape(self.n_blocks, BLOCK_DOCS, len(lists)).max(axis=1)
+            self._long = _LongLists(lists, impacts, maxima.astype(np.float32))
 
     def _partial_scores(self, rare: _Terms) -> np.ndarray:
-        """What the rare terms add up to, by query, block and document."""
-        lengths, n_queries = self.lengths[rare.lists], len(rare.offsets) - 1
-        entries = ranges(self.starts[rare.lists], lengths)
-        n_cells = self.n_blocks * BLOCK_DOCS
+        """What the rare terms add up to, by query and document."""
+        starts, lengths = self.starts[rare.lists], self.lengths[rare.lists]
         n_postings = np.diff(offsets_of(lengths)[rare.offsets])
-        cells = np.repeat(np.arange(n_queries) * n_cells, n_postings)
-        cells += self.docs.take(entries)
-        gains = self.impacts.take(entries)
-        gains *= np.repeat(rare.weights, lengths)
-        return np.bincount(cells, gains, n_queries * n_cells).reshape(n_queries, -1, BLOCK_DOCS)
-
-    def _best(
-        self,
-        partial: np.ndarray,
-        shallow: np.ndarray,
-        common: _Terms,
-        impacts: np.ndarray,
-        thresholds: np.ndarray,
-        k: int,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, document and score of the pivots that reach their query's threshold."""
-        bounds = (partial + shallow[:, :, None]).reshape(len(partial), -1)
-        partial = partial.reshape(bounds.shape)
-
-        def full_scores(rows: np.ndarray, docs: np.ndarray) -> np.ndarray:
-            self.n_pivots += len(docs)
-            counts = np.diff(common.offsets)[rows]
-            terms = ranges(common.offsets[rows], counts)
-            cells = np.repeat(docs * impacts.shape[1], counts) + common.lists.take(terms)
-            gains = impacts.take(cells) * common.weights.take(terms)
-            return partial[rows, docs] + np.bincount(owners(counts), gains, len(docs))
-
-        # Scoring the most promising documents first gives a query without a floor its threshold.
-        fresh = np.flatnonzero(thresholds <= np.finfo(float).tiny)
-        if len(fresh) and 2 * k < bounds.shape[1]:
-            docs = np.argpartition(bounds[fresh], -2 * k)[:, -2 * k :]
-            scores = full_scores(np.repeat(fresh, 2 * k), docs.ravel()).reshape(docs.shape)
-            thresholds[fresh] = np.maximum(thresholds[fresh], np.sort(scores)[:, -k])
-
-        # Bounds are added up in another order than scores, so they get room for rounding.
-        pivots = np.flatnonzero(bounds >= thresholds[:, None] * (1 - 1e-9))
-        rows, docs = np.divmod(pivots, bounds.shape[1])
-        scores = full_scores(rows, docs)
+        partial = np.zeros((len(n_postings), self.n_blocks * BLOCK_DOCS))
+        firsts = np.arange(0, partial.size, partial.shape[1])
+        for step in batches_by_weight(n_postings, _STEP_ENTRIES):
+            terms = slice(rare.offsets[step.start], rare.offsets[step.stop])
+            entries = ranges(starts[terms], lengths[terms])
+            cells = np.repeat(firsts[step], n_postings[step])
+            cells += self.docs.take(entries)
+            gains = np.repeat(rare.weights[terms], lengths[terms])
+            gains *= self.impacts.take(entries)
+            np.add.at(partial.ravel(), cells, gains)
+        return partial
+
+    def _contenders(
+        self, partial: np.ndarray, common: _Terms, floors: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Walk the blocks. Returns the queries and documents that reach the final thresholds."""
+        weights = np.zeros((len(partial), len(self._long.lists)), np.float32)
+        np.add.at(weights, (owners(np.diff(common.offsets)), common.lists), common.weights)
+        leading = np.maximum.reduceat(partial, range(0, partial.shape[1], BLOCK_DOCS), axis=1)
+        bounds = leading.T + self._long.maxima @ weights.T
+
+        best = np.zeros((len(partial), k))
+        thresholds = np.maximum(floors * _ROOM, np.finfo(float).tiny)
+        found = []
+        for block, bound in enumerate(bounds):
+            rows = np.flatnonzero(bound >= thresholds)
+            self.n_blocks_scored += len(rows)
+            docs = slice(block * BLOCK_DOCS, (block + 1) * BLOCK_DOCS)
+            scores = partial[rows, docs] + weights[rows] @ np.float32(self._long.impacts[docs]).T
+            at, places = np.nonzero(scores >= thresholds[rows, None])
+            found.append((rows[at], docs.start + places, scores[at, places]))
+
+            improved = np.unique(at)
+            rows, scores = rows[improved], scores[improved]
+            best[rows] = np.sort(np.hstack([best[rows], scores]))[:, -k:]
+            thresholds[rows] = np.maximum(thresholds[rows], best[rows, 0] * _ROOM)
+        rows, docs, scores = map(np.concatenate, zip(*found))
         reached = scores >= thresholds[rows]
-        return rows[reached], docs[reached], scores[reached]
+        return rows[reached], docs[reached]
+
+    def _common_scores(
+        self, common: _Terms, rows: np.ndarray, docs: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """What the common terms add up to for these queries and documents, in portions."""
+        counts = np.diff(common.offsets)[rows]
+        for step in batches_by_weight(counts + 1, _STEP_ENTRIES):
+            terms, pairs = ranges(common.offsets[rows[step]], counts[step]), owners(counts[step])
+            impacts = self._long.impacts[docs[step][pairs], common.lists[terms]]
+            yield np.bincount(pairs, impacts * common.weights[terms], len(counts[step]))

@@ -58,10 +58,10 @@ def test_query_equals_brute_force(spark, corpus_dir):
 
 
 def test_block_maxima_spare_most_documents_their_scoring():
-    index = ShardIndex(np.arange(1600), np.ones(1600, int), np.zeros(1600), np.arange(1.0, 1601))
+    index = ShardIndex(np.arange(1600), np.ones(1600, int), np.zeros(1600), np.arange(1600.0)[::-1])
     query = {"query_id": 1, "floor": 0.0, "terms": [0], "weights": [2.0], "common": [True]}
     hits = index.search(pa.RecordBatch.from_pylist([query]), k=2)
-    assert hits["doc_id"].to_pylist() == [1599, 1598] and index.n_pivots < 50
+    assert hits["doc_id"].to_pylist() == [0, 1] and index.n_blocks_scored == 1
 
 
 def test_empty_tables(spark):
