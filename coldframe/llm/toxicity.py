@@ -1,8 +1,9 @@
 """Severity of toxic language, by cumulative-link ordinal regression.
 
 ``P(grade > k) = sigmoid(w . x - threshold[k])``: all grades share the weights ``w``, and only the
-ordered thresholds tell them apart. ``x`` says which words and word stems a text has. Weights are
-sparse and never negative, so that harmless text neither adds up to an insult nor dilutes one.
+ordered thresholds tell them apart. ``x`` says which words and word stems a text has, and which it
+repeats. Weights are sparse and never negative, so that harmless text neither adds up to an insult
+nor dilutes one.
 """
 
 from dataclasses import dataclass, replace
@@ -128,19 +129,21 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and hashes of each text's words and stems, with repeats."""
+    """Offsets and hashes of each text's distinct features. A repeat has the inverted hash."""
     words = Words.of_prose(texts)
     kinds = [words.hashes(), *(words.hashes(n) + np.uint64(n) for n in STEM_BYTES)]
-    return len(kinds) * words.offsets, np.column_stack(kinds).ravel().view(np.int64)
+    hashes = np.column_stack(kinds).ravel().view(np.int64)
+    hashes, counts, offsets = tally_within(hashes, len(kinds) * words.offsets)
+    again = np.flatnonzero(counts > 1)
+    return offsets + np.searchsorted(again, offsets), np.insert(hashes, again, ~hashes[again])
 
 
 def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and positions in ``known`` of the distinct features that each text has."""
+    """Offsets and positions in ``known`` of the features that each text has."""
     offsets, features = _all_features(texts)
     columns = known.get_indexer(features)
     found = np.flatnonzero(columns >= 0)
-    columns, _, offsets = tally_within(columns[found], np.searchsorted(found, offsets))
-    return offsets, columns
+    return np.searchsorted(found, offsets), columns[found]
 
 
 def _examples(docs: DataFrame, grades: DataFrame, how: Training) -> _Examples:
@@ -184,13 +187,8 @@ def _sample(docs: DataFrame, grades: DataFrame, size: int) -> tuple[DataFrame, n
 
 def _telling_features(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
     """The features that are far more common in toxic documents, each with its chi-square."""
-
-    def distinct_features(texts: pa.Array) -> pa.Array:
-        offsets, features = _all_features(texts)
-        features, _, offsets = tally_within(features, offsets)
-        return to_lists(offsets, features)
-
-    feature = F.explode(map_texts("text", distinct_features, "array<long>")).alias("feature")
+    features = map_texts("text", lambda texts: to_lists(*_all_features(texts)), "array<long>")
+    feature = F.explode(features).alias("feature")
     is_toxic = F.col("grade") > 0
     counts = (
         sample.select("grade", feature)
