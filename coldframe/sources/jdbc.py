@@ -52,12 +52,14 @@ class SqlTable:
         split_by: str | None = None,
         ranges: int = CONNECTIONS,
         bounds: tuple[int, int] | None = None,
+        n_rows: int | None = None,
     ) -> DataFrame:
         """The whole table, in concurrent ranges of an integer column, by default its first.
 
         Ranges hold about equally many rows; a value too frequent for one range is divided by a
         second integer column. With ``bounds``, they are equally wide instead. Either way every row
-        is read exactly once, and filters and projections are pushed down.
+        is read exactly once, and filters and projections are pushed down. Knowing about how many
+        ``n_rows`` there are saves counting them.
         """
         reader = self._reader(spark).option("dbtable", self.name)
         whole = reader.load()
@@ -74,15 +76,16 @@ class SqlTable:
             )
         dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         keys = list(map(dialects.get(self.options["url"]).quoteIdentifier, keys))
-        ends = [_is_before(keys, cut) for cut in self._even_cuts(spark, keys, ranges)]
+        ends = [_is_before(keys, cut) for cut in self._even_cuts(spark, keys, ranges, n_rows)]
         predicates = [f"NOT {start} AND {end}" for start, end in pairwise([_NEVER, *ends, _ALWAYS])]
         return reader.jdbc(self.options["url"], self.name, predicates=predicates)
 
-    def replace(self, rows: DataFrame, connections: int = CONNECTIONS) -> None:
+    def replace(self, rows: DataFrame, connections: int = CONNECTIONS) -> int:
         """Make ``rows`` the table's content. NaN and infinities, which SQL lacks, become null.
 
         Each task commits by itself, so one that is lost just after its commit inserts its rows
         again when it is retried. The load is therefore counted, and redone if the count is off.
+        Returns the count.
         """
         options = {"batchsize": ROWS_PER_CALL, "numPartitions": connections, **self.options}
         # Written first, so that the few connections do not throttle the work that makes the rows.
@@ -92,7 +95,7 @@ class SqlTable:
                 ready.write.save(format="jdbc", mode="overwrite", dbtable=self.name, **options)
                 (loaded,) = self._aggregate(rows.sparkSession, "COUNT(*) AS n")
                 if loaded == expected:
-                    return
+                    return loaded
                 log.warning("%s holds %d rows instead of %d", self.name, loaded, expected)
         raise RuntimeError(f"could not load exactly {expected} rows into {self.name}")
 
@@ -103,9 +106,11 @@ class SqlTable:
         (row,) = self._reader(spark).load(query=f"SELECT {expressions} FROM {self.name}").collect()
         return row
 
-    def _even_cuts(self, spark: SparkSession, keys: Sequence[str], ranges: int) -> list[tuple]:
+    def _even_cuts(
+        self, spark: SparkSession, keys: Sequence[str], ranges: int, n_rows: int | None
+    ) -> list[tuple]:
         """Ascending key values between the ranges, from a sample that the database takes."""
-        (n_rows,) = self._aggregate(spark, "COUNT(*) AS n")
+        n_rows = n_rows or self._aggregate(spark, "COUNT(*) AS n")[0]
         # Ids often come in steps of 2, 5 or 10, and the sampling interval must not match those.
         step = n_rows // (10 * SAMPLED_ROWS_PER_RANGE * ranges) * 10 + 1
         remainders = [f"COALESCE({key} - FLOOR({key} / {step}) * {step}, 0)" for key in keys]

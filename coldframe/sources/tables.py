@@ -58,8 +58,7 @@ def replace_table(rows: DataFrame, destination: Location) -> DataFrame:
     spark = rows.sparkSession
     location = resolve(spark, destination)
     if isinstance(location, SqlTable):
-        location.replace(rows)
-        return location.read(spark)
+        return location.read(spark, n_rows=location.replace(rows))
     dataset = Dataset(spark, location)
     if dataset.has_commits():
         dataset.replace(rows)
