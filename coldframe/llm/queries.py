@@ -31,12 +31,23 @@ URL_RULES = (
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_BYTES_PER_TASK = 128 << 20
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A small table in a few files is dealt out, as it would leave cores idle."""
+    docs, cores = read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    n_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if n_bytes < cores * _BYTES_PER_TASK and len(docs.inputFiles()) < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The corpus's vocabulary, from the given folder or else the one that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -53,7 +64,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter of them."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = read(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
     model = language.fit_language_model(docs.where(~F.col("held_out")))
     predicted = F.col("language.lang").alias("lang_pred")
     return language.identify_languages(docs, model).select(
@@ -75,7 +86,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = load_vocabulary()
-    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary)
+    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
     decimal_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
@@ -100,7 +111,7 @@ def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and its severity from 0, harmless, to 2, severe."""
     rating = toxicity.severity("text", severity_model(spark, data_dir))
-    return read(spark, data_dir, "documents").select(
+    return read_documents(spark, data_dir).select(
         "doc_id",
         rating["toxic"].alias("toxic"),
         rating["probability"].alias("p_toxic"),
@@ -124,7 +135,7 @@ def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence phrases and tags of each document, and whether its terms are permissive."""
-    found = licenses.scan_licenses(read(spark, data_dir, "documents")).select("doc_id", "license.*")
+    found = licenses.scan_licenses(read_documents(spark, data_dir)).select("doc_id", "license.*")
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 

@@ -9,6 +9,7 @@ wave is the threshold that the next one starts with, so later shards prune more
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -149,7 +150,7 @@ def _hits(docs: DataFrame, query_files: list[str], mean_words: float, how: Ranki
         for ids, n_words, sizes, terms, counts in _bags(batches, how.shard_postings * 5 // 4):
             damping = np.repeat(how.k1 * (1 - how.b + how.b * n_words / mean_words), sizes)
             index = ShardIndex(ids, sizes, terms, counts * (how.k1 + 1) / (counts + damping))
-            for store, path in map(open_store, query_files):
+            for store, path in (open_store(unquote(uri)) for uri in query_files):
                 with pq.ParquetFile(path, filesystem=store, buffer_size=1 << 20) as file:
                     for queries in file.iter_batches(_QUERIES_AT_ONCE, use_threads=False):
                         yield index.search(queries, how.k)
