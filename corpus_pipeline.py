@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written as Parquet and reread."""
-    docs = queries.read(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with staging("corpus") as stage:
         for _, step in earlier:
