@@ -18,8 +18,8 @@ from coldframe.sources.files import RecordLog
 from coldframe.sources.frames import from_rows
 from coldframe.sources.swaps import Annex
 
-# The log of Spark's streaming file sink. Spark reads only the files that it lists.
-SINK_LOG = "_spark_metadata"
+# Any other hidden name, such as a stream's log or checkpoint, shows that the folder has an owner.
+_HARMLESS_NAMES = (".", "_SUCCESS", "_temporary", "_commits")
 
 
 @dataclass(frozen=True)
@@ -50,14 +50,13 @@ class Dataset:
 
     def snapshot(self) -> Snapshot:
         """The latest state. Its schema is None if the dataset does not exist yet."""
-        if not files.exists(self.spark, self.path):
-            self.annex.settle()
+        self.annex.settle()
         if record := self._commits.latest():
             self._carry_out(record)
             schema = StructType.fromJson(record["schema"])
             return Snapshot(record["number"], schema, record["notes"])
         names = files.child_names(self.spark, self.path)
-        plain = [name for name in names if name[0] not in "_." or name == SINK_LOG]
+        plain = [name for name in names if not name.startswith(_HARMLESS_NAMES)]
         if others := [name for name in plain if not name.endswith(".parquet")]:
             raise ValueError(f"{self.path} holds {others[0]}; a dataset starts as a flat folder")
         if plain:

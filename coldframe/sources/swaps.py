@@ -54,6 +54,8 @@ class Annex:
 
     def settle(self) -> None:
         """Finish an exchange that was stopped halfway."""
+        if not self.depth and files.exists(self.spark, self.folder):
+            return
         number = self.last_change()
         for new, current, old in self._units(number) if number else ():
             if not files.exists(self.spark, current) and files.exists(self.spark, old):

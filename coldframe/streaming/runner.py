@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from coldframe.session import changed_settings
-from coldframe.sources.dataset import SINK_LOG, Dataset
+from coldframe.sources.dataset import Dataset
 from coldframe.sources.files import child_names, read_json
 
 # Left to itself, Spark ignores a file that was last modified a week before the newest one.
 ANY_AGE = "36500d"
 
+# The log of Spark's file sink. Spark reads only the files that it lists.
+SINK_LOG = "_spark_metadata"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State lives on disk instead of the heap, and a batch uploads only its changes to it. A session

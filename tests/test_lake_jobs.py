@@ -181,6 +181,8 @@ def test_upsert_takes_over_a_plain_parquet_folder(spark, tmp_path):
     staged = from_rows(spark, [(1, 1, 2.0, None), (2, 1, 2.0, None)], STAGED)
     merged = incremental.upsert(spark, staged, lake)
     assert rows_of(merged) == [(1, 1, 2.0, "updated"), (2, 1, 2.0, "inserted")]
+    merged = incremental.upsert(spark, from_rows(spark, [(900, 1, 0.0, None)], STAGED), lake)
+    assert [row[-1] for row in rows_of(merged)] == ["unchanged", "unchanged", "inserted"]
 
 
 def test_folder_with_nested_data_is_not_taken_over(spark, tmp_path):

@@ -171,7 +171,8 @@ def test_replay_follows_creation_times_and_not_version_numbers(spark):
     created = {3: start, 1: start + 2 * tick, 2: start + 2 * tick}
     models = [replace(rule_model(v - 2), version=v, created_at=at) for v, at in created.items()]
     log = {"received_at": [start + n * tick for n in (-1, 0, 1, 2)], "payload": ["[[0,0,0,0]]"] * 4}
-    answers = requests.answer_as_of_arrival(from_frame(spark, log), models).orderBy("received_at")
+    latest = requests.version_at_arrival([(model.created_at, model.version) for model in models])
+    answers = requests.answer_by_version(from_frame(spark, log), models, latest).sort("received_at")
     first, second = (f'["{name}"]' for name in FLOWER_CLASSES[:2])
     assert [(row.model_version, row.response) for row in answers.collect()] == [
         (None, None),
