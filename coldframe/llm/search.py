@@ -21,10 +21,10 @@ from coldframe.llm.arrays import tally_within, to_lists
 from coldframe.llm.staging import staging, stored
 from coldframe.llm.stores import open_store
 from coldframe.llm.texts import Words, map_texts, text_or_empty, text_slices
-from coldframe.llm.wand import ShardIndex
+from coldframe.llm.wand import MAX_DOCS, ShardIndex
 
 # A term in more than this share of the documents has a long list, read only in promising blocks.
-COMMON_SHARE = 0.07
+COMMON_SHARE = 0.05
 
 _HITS = "query_id long, doc_id long, score double"
 _QUERIES_AT_ONCE = 384
@@ -146,8 +146,10 @@ def _weighted(queries: DataFrame, counts: DataFrame, n_docs: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, query_files: list[str], mean_words: float, how: Ranking) -> DataFrame:
+    limit = min(how.shard_postings * 5 // 4, _POSTINGS_PER_DOC * MAX_DOCS // 2)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, n_words, sizes, terms, counts in _bags(batches, how.shard_postings * 5 // 4):
+        for ids, n_words, sizes, terms, counts in _bags(batches, limit):
             damping = np.repeat(how.k1 * (1 - how.b + how.b * n_words / mean_words), sizes)
             index = ShardIndex(ids, sizes, terms, counts * (how.k1 + 1) / (counts + damping))
             for store, path in (open_store(unquote(uri)) for uri in query_files):

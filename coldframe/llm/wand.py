@@ -9,14 +9,18 @@ are scored.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from coldframe.llm.arrays import batches_by_weight, from_lists, offsets_of, owners, ranges
+from coldframe.llm.texts import to_binaries
 
-BLOCK_DOCS = 32
+BLOCK_DOCS = 64
+# The documents that one index can number. That leaves an impact nine decimal digits.
+MAX_DOCS = 1 << 20
 # Pruning works in single precision, with this much room for rounding. Hits are scored in double.
 _ROOM = 1 - 2e-3
 # Postings and accumulators of one step, so that they stay in the processor's cache.
@@ -44,21 +48,45 @@ class _LongLists:
     maxima: np.ndarray
 
 
+class _Postings:
+    """Posting lists, each a bytes object that is copied as a whole.
+
+    A posting is one word: its impact as a double, with the document in place of the last bits.
+    """
+
+    def __init__(self, lengths: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+        words = impacts.view(np.int64) & -MAX_DOCS | docs
+        self.lists = to_binaries(8 * offsets_of(lengths), words).to_numpy(zero_copy_only=False)
+
+    def __getitem__(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = np.frombuffer(b"".join(self.lists[lists].tolist()), np.int64)
+        return words & MAX_DOCS - 1, (words & -MAX_DOCS).view(np.float64)
+
+
+def _alike_together(sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray) -> np.ndarray:
+    """An order of documents that keeps the maxima of blocks tight.
+
+    Long documents come first, as they raise thresholds soonest. Among those of like length, the
+    most frequent word brings those of one language together.
+    """
+    spans = zip(offsets_of(sizes).tolist(), sizes.tolist())
+    commonest = [terms[at + impacts[at : at + n].argmax()] if n else 0 for at, n in spans]
+    return np.lexsort((-sizes, commonest, -np.frexp(sizes)[1]))
+
+
 class ShardIndex:
     """Posting lists of documents and their *impacts*, their own factor in a term's score."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray):
         """Invert documents that have ``sizes`` terms each."""
-        # Documents of like length keep the maxima tight, and long ones raise thresholds soonest.
-        by_size = (-sizes).argsort(kind="stable")
-        entries = ranges(offsets_of(sizes)[by_size], sizes[by_size])
+        order = _alike_together(sizes, terms, impacts)
+        entries = ranges(offsets_of(sizes)[order], sizes[order])
         codes, vocabulary = pd.factorize(terms[entries])
         by_term = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
-        self.ids, self.vocabulary = ids[by_size], pd.Index(vocabulary)
+        self.ids, self.vocabulary = ids[order], pd.Index(vocabulary)
         self.lengths = np.bincount(codes)
-        self.starts = offsets_of(self.lengths)
-        self.docs = owners(sizes[by_size]).astype(np.min_scalar_type(len(ids)))[by_term]
-        self.impacts = impacts[entries[by_term]]
+        docs = owners(sizes[order])[by_term]
+        self.postings = _Postings(self.lengths, docs, impacts[entries[by_term]])
         self.n_blocks = -(-len(ids) // BLOCK_DOCS)
         self.n_blocks_scored = 0
         self._long = None
@@ -74,7 +102,7 @@ class ShardIndex:
         known = _Terms(offsets, lists, from_lists(queries["weights"])[1])
         partial = self._partial_scores(known.where((lists >= 0) & ~is_common))
         common = known.where((lists >= 0) & is_common)
-        long_lists, columns = np.unique(common.lists, return_inverse=True)
+        columns, long_lists = pd.factorize(common.lists, sort=True)
         common = _Terms(common.offsets, columns, common.weights)
         self._unpack(long_lists)
 
@@ -89,26 +117,25 @@ class ShardIndex:
 
     def _unpack(self, lists: np.ndarray) -> None:
         if self._long is None or not np.array_equal(self._long.lists, lists):
-            entries = ranges(self.starts[lists], self.lengths[lists])
             impacts = np.zeros((self.n_blocks * BLOCK_DOCS, len(lists)))
-            impacts[self.docs[entries], owners(self.lengths[lists])] = self.impacts[entries]
+            docs, values = self.postings[lists]
+            impacts[docs, owners(self.lengths[lists])] = values
             maxima = impacts.reshape(self.n_blocks, BLOCK_DOCS, len(lists)).max(axis=1)
             self._long = _LongLists(lists, impacts, maxima.astype(np.float32))
 
     def _partial_scores(self, rare: _Terms) -> np.ndarray:
         """What the rare terms add up to, by query and document."""
-        starts, lengths = self.starts[rare.lists], self.lengths[rare.lists]
-        n_postings = np.diff(offsets_of(lengths)[rare.offsets])
-        partial = np.zeros((len(n_postings), self.n_blocks * BLOCK_DOCS))
-        firsts = np.arange(0, partial.size, partial.shape[1])
-        for step in batches_by_weight(n_postings, _STEP_ENTRIES):
+        lengths = self.lengths[rare.lists]
+        postings = offsets_of(lengths)[rare.offsets]
+        partial = np.empty((len(postings) - 1, self.n_blocks * BLOCK_DOCS))
+        for step in batches_by_weight(np.diff(postings), _STEP_ENTRIES):
             terms = slice(rare.offsets[step.start], rare.offsets[step.stop])
-            entries = ranges(starts[terms], lengths[terms])
-            cells = np.repeat(firsts[step], n_postings[step])
-            cells += self.docs.take(entries)
-            gains = np.repeat(rare.weights[terms], lengths[terms])
-            gains *= self.impacts.take(entries)
-            np.add.at(partial.ravel(), cells, gains)
+            docs, gains = self.postings[rare.lists[terms]]
+            gains *= np.repeat(rare.weights[terms], lengths[terms])
+            bounds = postings[step.start : step.stop + 1] - postings[step.start]
+            for scores, (start, end) in zip(partial[step], pairwise(bounds.tolist())):
+                scores.fill(0)
+                np.add.at(scores, docs[start:end], gains[start:end])
         return partial
 
     def _contenders(
@@ -116,7 +143,8 @@ class ShardIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Walk the blocks. Returns the queries and documents that reach the final thresholds."""
         weights = np.zeros((len(partial), len(self._long.lists)), np.float32)
-        np.add.at(weights, (owners(np.diff(common.offsets)), common.lists), common.weights)
+        cells = owners(np.diff(common.offsets)) * weights.shape[1] + common.lists
+        np.add.at(weights.ravel(), cells, common.weights.astype(np.float32))
         leading = np.maximum.reduceat(partial, range(0, partial.shape[1], BLOCK_DOCS), axis=1)
         bounds = leading.T + self._long.maxima @ weights.T
 
@@ -128,7 +156,7 @@ class ShardIndex:
             self.n_blocks_scored += len(rows)
             docs = slice(block * BLOCK_DOCS, (block + 1) * BLOCK_DOCS)
             scores = partial[rows, docs] + weights[rows] @ np.float32(self._long.impacts[docs]).T
-            at, places = np.nonzero(scores >= thresholds[rows, None])
+            at, places = np.divmod(np.flatnonzero(scores >= thresholds[rows, None]), BLOCK_DOCS)
             found.append((rows[at], docs.start + places, scores[at, places]))
 
             improved = np.unique(at)
