@@ -10,6 +10,7 @@ sequence, so no position is entered twice and the time is linear.
 import base64
 import math
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import Path
@@ -18,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import batches_by_weight, from_lists, offsets_of, to_lists
@@ -120,7 +121,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. There are no special tokens. Every row is kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": vocabulary.ranks})
+    token_ids = map_texts("text", _encoder(docs.sparkSession, vocabulary), "array<int>")
+    return docs.withColumn("token_ids", token_ids)
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace ``decoded``, the bytes that ``token_ids`` stand for. Needs no shuffle.
+
+    A null list gives no bytes. An id that is null or not in the vocabulary is an error.
+    """
+    decoded = F.arrow_udf(_decoder(docs.sparkSession, vocabulary), "binary")
+    return docs.withColumn("decoded", decoded("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step. Chained, Spark would encode twice."""
+    ids_of, bytes_of = (make(docs.sparkSession, vocabulary) for make in (_encoder, _decoder))
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = ids_of(texts)
+        return pa.record_batch({"token_ids": ids, "decoded": bytes_of(ids)}).to_struct_array()
+
+    both = map_texts("text", both_ways, "token_ids array<int>, decoded binary")
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    shared = spark.sparkContext.broadcast({"ranks": vocabulary.ranks})
     splitter = regex.compile(vocabulary.pattern)
 
     def token_ids(texts: pa.Array) -> pa.Array:
@@ -135,19 +162,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return to_lists(offsets, np.frombuffer(b"".join(packed), np.int32))
 
-    return docs.withColumn("token_ids", map_texts("text", token_ids, "array<int>"))
+    return token_ids
 
 
-def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the :func:`bytes_of` the column ``token_ids``."""
-    return docs.withColumn("decoded", bytes_of(docs.sparkSession, "token_ids", vocabulary))
-
-
-def bytes_of(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that a list of ids stands for.
-
-    A null list gives no bytes. An id that is null or not in the vocabulary is an error.
-    """
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
     shared = spark.sparkContext.broadcast(tokens)
@@ -164,4 +182,4 @@ def bytes_of(spark: SparkSession, token_ids: Column | str, vocabulary: Vocabular
         batches = batches_by_weight(lengths, DECODED_IDS_AT_ONCE)
         return pa.concat_arrays([joined(lists[rows]) for rows in batches])
 
-    return F.arrow_udf(decoded, "binary")(token_ids)
+    return decoded

@@ -46,8 +46,9 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], ddl: str) -> Column:
     """A column of type ``ddl``, computed from slices of a text column that hold no nulls."""
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(piece) for piece in text_slices(texts)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, text_slices(texts))
 
     return F.arrow_udf(by_slices, ddl)(text_or_empty(text))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coldframe.llm import bpe, queries
 from tests.llm.support import documents, prose, table_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def merge_loop(vocabulary):
@@ -64,7 +64,7 @@ def test_decoding_null_lists_unknown_ids_and_no_rows(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def test_query_equals_the_merge_loop(spark, corpus_dir, vocabulary):
+def test_query_equals_the_merge_loop_and_encodes_once(spark, corpus_dir, vocabulary):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
@@ -74,4 +74,6 @@ def test_query_equals_the_merge_loop(spark, corpus_dir, vocabulary):
         for doc_id, text in table_rows(corpus_dir, "documents", "doc_id", "text")
         for ids in [encode(text)]
     ]
-    assert rows_of(queries.bpe_round_trip(spark, corpus_dir)) == sorted(expected)
+    result = queries.bpe_round_trip(spark, corpus_dir)
+    assert rows_of(result) == sorted(expected)
+    assert plan_of(result).count("by_slices") == 1

@@ -35,13 +35,14 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     texts = [*clean, own + passage, *planted, *toxic]
     folder = write_tables(tmp_path, texts, range(len(texts) - 15, len(texts)), [item])
 
-    result = bpe.decode(corpus_pipeline.run(spark, folder), queries.load_vocabulary())
+    tokenized = corpus_pipeline.run(spark, folder)
+    result = bpe.decode(tokenized, queries.load_vocabulary())
     expected = [
         (n, text, None if text is None else len(text), n, (text or "").encode())
         for n, text in enumerate([*clean, own])
     ]
     assert rows_of(result.select("doc_id", "text", "n_chars", "shard", "decoded")) == expected
-    assert result.where("NOT lossless").isEmpty()
+    assert tokenized.where("NOT decoded").isEmpty()
 
 
 def test_empty_tables(spark, tmp_path):
