@@ -38,15 +38,11 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``token_ids``, ``n_tokens``, and whether the ids decode to the same text."""
-    vocabulary = queries.load_vocabulary()
-    decoded = bpe.bytes_of(spark, "token_ids", vocabulary).cast("string")
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "lossless": decoded == F.coalesce("text", F.lit("")),
-        }
-    )
+    """Add or replace ``token_ids``, ``n_tokens``, and whether the ids ``decoded`` to the text."""
+    n_tokens = F.size("token_ids").cast("long")
+    is_lossless = F.col("decoded").cast("string") == F.coalesce("text", F.lit(""))
+    encoded = bpe.round_trip(docs, queries.load_vocabulary())
+    return encoded.withColumns({"n_tokens": n_tokens, "decoded": is_lossless})
 
 
 STAGES = [
