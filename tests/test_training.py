@@ -100,7 +100,7 @@ def test_random_shards_train_like_one_after_the_other_for_just_the_given_epochs(
 
     flat = rows.selectExpr(*(f"float({name}) {name}" for name in FLOWER_FEATURES), "target")
     drawn = batching.draw_lots(flat).toPandas().sort_values("lot")
-    shards = [shard for _, shard in drawn.groupby(drawn.lot % 5)]
+    shards = [shard.drop(columns="lot") for _, shard in drawn.groupby(drawn.lot % 5)]
     copies = [Network.from_table(start.parameters(spark)) for _ in shards]
     for copy, shard in zip(copies, shards):
         for batch in pieces(shard, 4) * 3:
