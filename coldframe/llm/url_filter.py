@@ -19,6 +19,9 @@ from coldframe.session import shuffle_tasks
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
+# The most n-grams in a broadcast table. This decides the plan, and has no effect on any score.
+MAX_BROADCAST_GRAMS = 200_000
+
 # Control characters that pad a URL at its start and mark its end.
 _START, _END = "\x02", "\x03"
 # Printable ASCII, the end mark, and the space, which stands for every other character.
@@ -46,13 +49,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both Markov models in one bounded table, and the line from a score to log-odds of allowing.
+    """Both Markov models in one table, and the line from a score to log-odds of allowing.
 
     ``grams`` has, for each string and each verdict, the count ``n`` of the string's last symbol
     after its other ones, and the ``total`` and the ``kinds`` of the symbols that follow it.
     """
 
     grams: DataFrame
+    n_grams: int
     max_order: int
     slope: float = 1.0
     intercept: float = 0.0
@@ -83,20 +87,20 @@ def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def fit_url_model(labelled: DataFrame, max_order: int = 4, max_grams: int = 200_000) -> UrlModel:
+def fit_url_model(labelled: DataFrame, max_order: int = 4) -> UrlModel:
     """Learn from all distinct pairs of ``url`` and ``verdict`` in which neither is null.
 
-    Contexts have up to ``max_order`` characters. Only the ``max_grams`` most frequent n-grams are
-    kept, which bounds the broadcast model; the others fall back on shorter contexts. Unless both
+    Contexts have up to ``max_order`` characters, and every n-gram that occurs is kept. Unless both
     verdicts have URLs to count, nothing tells them apart, and every URL gets even odds. If only
     the calibration lacks them, the score itself is taken as the log-odds.
     """
     urls = labelled.select("url", "verdict").dropna().distinct()
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    grams = stored(_count_grams(urls.where(~held_out), max_order, max_grams), "url-model")
-    model = UrlModel(grams, max_order)
-    root = grams.where(F.col("gram") == "").first()
-    if not root or not all(root[f"total_{verdict}"] for verdict in VERDICTS):
+    grams = stored(_count_grams(urls.where(~held_out), max_order), "url-model")
+    totals = (F.max(f"total_{verdict}") for verdict in VERDICTS)
+    n_grams, *n_symbols = grams.agg(F.count("*"), *totals).first()
+    model = UrlModel(grams, n_grams, max_order)
+    if not all(n_symbols):
         return replace(model, slope=0.0)
     return _calibrated(model, urls.where(held_out))
 
@@ -136,17 +140,14 @@ def _windows(max_order: int) -> Column:
     return F.explode(F.regexp_extract_all(padded, overlapping, 1)).alias("window")
 
 
-def _count_grams(urls: DataFrame, max_order: int, max_grams: int) -> DataFrame:
+def _count_grams(urls: DataFrame, max_order: int) -> DataFrame:
     counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
     longest = urls.select("verdict", _windows(max_order)).groupBy("window").agg(*counts)
     endings = F.array(*(F.right("window", F.lit(n + 1)) for n in range(max_order + 1)))
-    # No n-gram is rarer than a longer one that ends with it, so the kept ones form a context tree.
-    kept = (
+    grams = (
         longest.select(F.explode(endings).alias("gram"), *VERDICTS)
         .groupBy("gram")
         .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
-        .orderBy((F.col(ALLOW) + F.col(BLOCK)).desc(), F.length("gram"), "gram")
-        .limit(max_grams)
     )
     roles = F.posexplode(F.array("gram", F.left("gram", F.length("gram") - 1)))
     as_context = F.col("role") == 1
@@ -157,7 +158,7 @@ def _count_grams(urls: DataFrame, max_order: int, max_grams: int) -> DataFrame:
             F.sum(F.when(as_context, F.col(verdict))).alias(f"total_{verdict}"),
             F.count_if(as_context & (F.col(verdict) > 0)).alias(f"kinds_{verdict}"),
         ]
-    return kept.select(roles.alias("role", "gram"), *VERDICTS).groupBy("gram").agg(*statistics)
+    return grams.select(roles.alias("role", "gram"), *VERDICTS).groupBy("gram").agg(*statistics)
 
 
 def _log_ratios(urls: DataFrame, by: str, model: UrlModel) -> DataFrame:
@@ -166,20 +167,47 @@ def _log_ratios(urls: DataFrame, by: str, model: UrlModel) -> DataFrame:
     spread = urls.withColumn("digest", F.sha2("url", 256))
     spread = spread.repartition(shuffle_tasks(urls.sparkSession), "digest", by).distinct()
     symbols = spread.select("digest", by, _windows(model.max_order))
-    grams = F.broadcast(model.grams)
+    rate = _rated if model.n_grams <= MAX_BROADCAST_GRAMS else _rated_once_per_window
+    return rate(symbols, model).groupBy("digest", by).agg(F.avg("log_ratio").alias("log_ratio"))
+
+
+def _rated_once_per_window(symbols: DataFrame, model: UrlModel) -> DataFrame:
+    """Like :func:`_rated`, for a model that is too large to broadcast.
+
+    Only distinct windows meet the model. The most frequent ones are then broadcast, and the others
+    joined by a shuffle, in which none can have more than one row in ``MAX_BROADCAST_GRAMS``.
+    """
+    windows = stored(_rated(symbols.groupBy("window").count(), model), "url-windows")
+    frequent = windows.orderBy(F.desc("count"), "window").limit(MAX_BROADCAST_GRAMS)
+    frequent = F.broadcast(stored(frequent.drop("count"), "url-windows"))
+    rare = symbols.join(frequent, "window", "anti").join(windows.drop("count"), "window")
+    return symbols.join(frequent, "window").unionByName(rare)
+
+
+def _lookup(model: UrlModel, length: int) -> DataFrame:
+    """A table with the n-grams of one length. Short ones are hot keys, but there are few."""
+    if model.n_grams <= MAX_BROADCAST_GRAMS:
+        return F.broadcast(model.grams)
+    grams = model.grams.where(F.length("gram") == length)
+    return F.broadcast(grams) if (_N_SYMBOLS + 1) ** length <= MAX_BROADCAST_GRAMS else grams
+
+
+def _rated(symbols: DataFrame, model: UrlModel) -> DataFrame:
+    """Add ``log_ratio``: how much likelier the last symbol of ``window`` is in an allowed URL."""
+    columns = symbols.columns
     chances = dict.fromkeys(VERDICTS, F.lit(1 / _N_SYMBOLS))
     for order in range(model.max_order + 1):
         gram, context = f"gram{order}", f"context{order}"
         for name, length in ((gram, order + 1), (context, order)):
             wanted = F.substring("window", model.max_order + 1 - order, length)
-            symbols = symbols.join(grams.alias(name), F.col(f"{name}.gram") == wanted, "left")
+            grams = _lookup(model, length).alias(name)
+            symbols = symbols.join(grams, F.col(f"{name}.gram") == wanted, "left")
         for verdict, shorter in chances.items():
             n = F.zeroifnull(f"{gram}.n_{verdict}")
             total = F.zeroifnull(f"{context}.total_{verdict}")
             kinds = F.greatest(f"{context}.kinds_{verdict}", F.lit(1))
             chances[verdict] = (n + kinds * shorter) / (total + kinds)
-    log_ratio = F.avg(F.log(chances[ALLOW] / chances[BLOCK])).alias("log_ratio")
-    return symbols.groupBy("digest", by).agg(log_ratio)
+    return symbols.select(*columns, F.log(chances[ALLOW] / chances[BLOCK]).alias("log_ratio"))
 
 
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:

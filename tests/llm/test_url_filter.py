@@ -55,7 +55,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert [row[2:] for row in rows_of(ruled)] == list(cases.values())
 
 
-def test_scores_equal_the_plain_estimator(spark):
+@pytest.mark.parametrize("max_broadcast", [url_filter.MAX_BROADCAST_GRAMS, 10])
+def test_scores_equal_the_plain_estimator(spark, many_partitions, monkeypatch, max_broadcast):
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_GRAMS", max_broadcast)
     rng = random.Random(1)
     labelled = [(f"a.example/{word}", ALLOW) for word in words(rng, 30)]
     labelled += [(f"b.example/{rng.randrange(999)}", BLOCK) for _ in range(30)]
