@@ -18,6 +18,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,22 @@ from coldframe.llm.texts import flatten, map_texts, to_binaries
 # Contractions, then words, numbers and punctuation with their leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16. The patterns of tiktoken take them
+# for unassigned, so they are split like the noncharacter below, whichever version `regex` knows.
+RECENT_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+NONCHARACTER = "\uffff"
+
 # What a worker remembers. These bound its memory and have no effect on the ids.
 REMEMBERED_PIECES = 650_000
 REMEMBERED_PIECE_LENGTH = 32
@@ -150,15 +167,20 @@ def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array]
     shared = spark.sparkContext.broadcast({"ranks": vocabulary.ranks})
     splitter = regex.compile(vocabulary.pattern)
 
+    def pieces_of(text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return splitter.findall(text, concurrent=False)
+        masked = regex.sub(RECENT_CHARACTERS, NONCHARACTER, text)
+        return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
     def token_ids(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and with it the encoder's memory.
         if "encoder" not in shared.value:
             shared.value["encoder"] = BacktrackingEncoder(shared.value["ranks"])
         ids_of = shared.value["encoder"].__getitem__
-        packed = [
-            b"".join(map(ids_of, splitter.findall(text, concurrent=False)))
-            for text in texts.to_pylist()
-        ]
+        has_recent = pc.match_substring_regex(texts, RECENT_CHARACTERS).to_pylist()
+        split = map(pieces_of, texts.to_pylist(), has_recent)
+        packed = [b"".join(map(ids_of, pieces)) for pieces in split]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return to_lists(offsets, np.frombuffer(b"".join(packed), np.int32))
 

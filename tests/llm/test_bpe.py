@@ -6,6 +6,7 @@ import random
 from array import array
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import settings as examples
@@ -53,6 +54,23 @@ def test_round_trip_of_odd_rows(spark, vocabulary):
     assert result == [(n, t, encode(t or ""), (t or "").encode()) for n, t in enumerate(texts)]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_same_kind_as_for_the_merge_loop(kind):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    as_bytes = merge_loop(bpe.Vocabulary({bytes([byte]): byte for byte in range(256)}, kind))
+    expected = set(bytes(as_bytes.encode_ordinary(characters)).decode())
+    masked = regex.sub(bpe.RECENT_CHARACTERS, bpe.NONCHARACTER, characters)
+    assert not expected.symmetric_difference(regex.findall(kind, masked))
+
+
+def test_recent_letters_and_digits_are_split_as_by_the_merge_loop(spark, vocabulary):
+    texts = [f"a{new}'s 1{new}'ll {new}{new}..." for new in "\u088f\U00011de0\U000323b0"]
+    texts.append("it's")
+    encode = merge_loop(vocabulary).encode_ordinary
+    result = rows_of(bpe.round_trip(documents(spark, texts), vocabulary))
+    assert result == [(n, text, encode(text), text.encode()) for n, text in enumerate(texts)]
+
+
 def test_decoding_null_lists_unknown_ids_and_no_rows(spark, vocabulary):
     def decoded(ids):
         row = spark.range(1).select(F.lit(ids).cast("array<int>").alias("token_ids"))
