@@ -15,7 +15,8 @@ from coldframe.session import shuffle_tasks
 
 SAMPLED_SHARE = 0.01
 MIN_HOT_ROWS = 5_000
-MAX_HOT_KEYS = 256
+# So many of the most frequent keys count as hot even if they would not fill a task.
+HOTTEST_KEYS = 256
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -31,15 +32,24 @@ class KeyProfile:
 
 
 def key_profile(rows: DataFrame, key: str) -> KeyProfile:
-    """Profile a key in one pass. The hot keys decide where work goes, not its result."""
+    """Profile a key in one pass. The hot keys decide where work goes, not its result.
+
+    Every key with more than one task's share of the rows is hot. There cannot be more of those
+    than tasks, which bounds the list however large the table is.
+    """
+    n_tasks = shuffle_tasks(rows.sparkSession)
     drawn = F.when(F.rand(0) < SAMPLED_SHARE, F.struct(column(key))).alias("drawn")
     groups = rows.select(column(key).alias("key"), drawn).rollup("drawn")
     bounds = F.min("key"), F.max("key")
     counts = groups.agg(F.grouping("drawn").alias("total"), F.count("*").alias("n"), *bounds)
     wanted = counts.where(f"total = 1 OR drawn IS NOT NULL AND n >= {MIN_HOT_ROWS * SAMPLED_SHARE}")
-    found = wanted.orderBy(F.desc("total"), F.desc("n")).take(1 + MAX_HOT_KEYS)
-    low, high = found[0][-2:] if found else (None, None)
-    return KeyProfile(low, high, [row.drawn[0] for row in found[1:]])
+    found = wanted.orderBy(F.desc("total"), F.desc("n")).take(1 + max(HOTTEST_KEYS, n_tasks))
+    if not found:
+        return KeyProfile(None, None, [])
+    whole, *frequent = found
+    n_overfull = sum(row.n > SAMPLED_SHARE * whole.n / n_tasks for row in frequent)
+    hot = frequent[: max(HOTTEST_KEYS, n_overfull)]
+    return KeyProfile(*whole[-2:], [row.drawn[0] for row in hot])
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

@@ -55,6 +55,13 @@ def test_hot_key_does_not_end_up_in_one_task(spark, skewed, operation):
     assert largest_share(operation(skewed, spark.range(N_ROWS).toDF("row_id"))) < 0.25
 
 
+def test_every_key_that_would_overfill_a_task_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOTTEST_KEYS", 1)
+    # Three keys have a quarter of the rows each; a fourth is frequent, but fits into a task.
+    key = "CASE WHEN id % 4 < 3 THEN id % 4 WHEN id % 16 = 3 THEN 3 ELSE id END AS row_id"
+    assert sorted(joins.hot_keys(spark.range(400_000).selectExpr(key), "row_id")) == [0, 1, 2]
+
+
 def test_hot_id_has_the_same_winner_as_any_other(skewed):
     staged = skewed.withColumn("ingested_at", F.timestamp_seconds(-F.abs(F.col("id") - 300)))
     winners = changes.latest_versions(staged).select("row_id", "id")
