@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldframe.sources.files import working_folder
+from coldframe.sources.files import session_folder, working_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -87,8 +87,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor."""
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    return _written(rows, f"{session_folder(spark, shared_folder(spark), purpose)}/rows")
 
 
 @contextmanager

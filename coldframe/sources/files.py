@@ -71,7 +71,7 @@ def last_taken(spark: SparkSession, path_of: Callable[[int], str]) -> int:
 def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """A folder under a new, random name, which is removed afterwards.
 
-    This is the only place where the library removes anything.
+    This and :func:`session_folder` are the only places where the library removes anything.
     """
     path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     system, location = hadoop_path(spark, path)
@@ -81,6 +81,15 @@ def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[s
         system.delete(location, True)
 
 
+def session_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder under a new, random name, which is removed when the application ends."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a small JSON file; None if it does not exist."""
     system, location = hadoop_path(spark, path)
