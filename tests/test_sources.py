@@ -1,6 +1,8 @@
 """Frames, Parquet folders, CSV files and SQL tables."""
 
 import math
+import subprocess
+import sys
 from contextlib import suppress
 from datetime import UTC, datetime
 from itertools import count
@@ -256,6 +258,19 @@ def test_temporary_table_removes_only_itself(spark):
     assert kept.count() == 3
 
 
+def test_application_removes_only_its_own_tables_when_it_ends(tmp_path, pytestconfig):
+    script = (
+        "import sys; from coldframe.session import build_session, materialize; "
+        "spark = build_session('short', {'spark.checkpoint.dir': sys.argv[1]}); "
+        "print(materialize(spark.range(3), 'own').count())"
+    )
+    (tmp_path / "own-by-name-only").mkdir()
+    command = [sys.executable, "-c", script, str(tmp_path)]
+    # The output stays open, and so is waited for, until the JVM has ended too.
+    assert subprocess.check_output(command, cwd=pytestconfig.rootpath).split() == [b"3"]
+    assert [path.name for path in tmp_path.glob("own-*")] == ["own-by-name-only"]
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
