@@ -58,7 +58,8 @@ class Dataset:
         names = files.child_names(self.spark, self.path)
         plain = [name for name in names if not name.startswith(_HARMLESS_NAMES)]
         if others := [name for name in plain if not name.endswith(".parquet")]:
-            raise ValueError(f"{self.path} holds {others[0]}; a dataset starts as a flat folder")
+            shown = min(others, key=lambda name: name.startswith("_"))
+            raise ValueError(f"{self.path} holds {shown}; a dataset starts as a flat folder")
         if plain:
             return Snapshot(0, self.spark.read.parquet(f"{self.path}/{plain[0]}").schema)
         return Snapshot()
