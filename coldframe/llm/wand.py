@@ -1,178 +1,302 @@
 """One shard's inverted index, searched by block-max WAND (Ding and Suel, SIGIR 2011).
 
-The cursors move for many queries at once, block by block. The short lists of a query's rare terms
-lead, and give each document a partial score. The long lists of its common terms move only
-shallowly: they add their maxima in the block. A block is skipped unless it has a pivot, a document
-whose bound reaches the query's threshold. That is the k-th best score so far, and rises as blocks
-are scored.
+The cursors move for many queries at once, block by block. A query whose lists' maxima stay below
+its threshold skips the whole shard. For the others, the short lists lead, and give each document a
+partial score. The long lists move only shallowly: they add their maxima in the block. A block is
+skipped unless it has a pivot, a document whose bound reaches the query's threshold. That is the
+k-th best score so far, and rises as blocks are scored.
+
+Pruning works in single precision, with room for its rounding. Hits are scored again in double.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from coldframe.llm.arrays import batches_by_weight, from_lists, offsets_of, owners, ranges
-from coldframe.llm.texts import to_binaries
-
-BLOCK_DOCS = 64
-# The documents that one index can number. That leaves an impact nine decimal digits.
-MAX_DOCS = 1 << 20
-# Pruning works in single precision, with this much room for rounding. Hits are scored in double.
-_ROOM = 1 - 2e-3
+from coldframe.llm.arrays import (
+    batches_by_weight,
+    from_lists,
+    offsets_of,
+    owners,
+    ranges,
+    run_bounds,
+)
+
+BLOCK_DOCS = 512
+# A posting that is added by itself takes as long as so many cells of a matrix product.
+_CELLS_PER_POSTING = 200
+# Lists are filled up to whole runs of so many postings, and a run is copied in one move.
+_RUN = 8
+# The long lists of an index, and the accumulators of one walk, take so many cells at most.
+_LONG_CELLS, _WALK_CELLS = 1 << 23, 1 << 22
 # Postings and accumulators of one step, so that they stay in the processor's cache.
-_STEP_ENTRIES = 1 << 15
+_STEP_ENTRIES = 1 << 16
+
+_BATCH_TYPES = {
+    "ids": "<i8",
+    "floors": "<f8",
+    "offsets": "<i8",
+    "entries": "<i4",
+    "terms": "<i8",
+    "weights": "<f8",
+}
+PACKED_BATCH = ", ".join(f"{name} binary" for name in _BATCH_TYPES)
 
 
 @dataclass(frozen=True)
-class _Terms:
-    """Some of the terms of several queries, as numbers of posting lists, with their weights."""
+class QueryBatch:
+    """Queries whose ``entries`` point to weighted terms, which they share and look up only once."""
 
+    ids: np.ndarray
+    floors: np.ndarray
     offsets: np.ndarray
-    lists: np.ndarray
+    entries: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
-    def where(self, wanted: np.ndarray) -> "_Terms":
-        return _Terms(offsets_of(wanted)[self.offsets], self.lists[wanted], self.weights[wanted])
+    @classmethod
+    def of(cls, queries: pa.RecordBatch) -> "QueryBatch":
+        """From rows with ``query_id``, ``floor``, and lists of ``terms`` and ``weights``."""
+        offsets, terms = from_lists(queries["terms"])
+        weights = from_lists(queries["weights"])[1]
+        order = np.lexsort((terms, weights))
+        bounds = run_bounds(terms[order], weights[order])
+        entries, firsts = np.empty(len(terms), np.int32), order[bounds[:-1]]
+        entries[order] = owners(np.diff(bounds))
+        ids, floors = queries["query_id"].to_numpy(), queries["floor"].to_numpy()
+        batch = cls(ids, floors, offsets, entries, terms[firsts], weights[firsts])
+        return batch.take(np.flatnonzero(batch.sizes))
+
+    @classmethod
+    def unpacked(cls, row: pa.RecordBatch) -> "QueryBatch":
+        """The reverse of :meth:`packed`."""
+        return cls(*(np.frombuffer(row[n][0].as_buffer(), t) for n, t in _BATCH_TYPES.items()))
+
+    def packed(self) -> pa.RecordBatch:
+        """One row of ``PACKED_BATCH``."""
+        arrays = {name: getattr(self, name).astype(kind) for name, kind in _BATCH_TYPES.items()}
+        return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """Each query's number of entries."""
+        return np.diff(self.offsets)
+
+    def take(self, rows: np.ndarray) -> "QueryBatch":
+        """The queries in these ascending rows."""
+        if len(rows) == len(self.ids):
+            return self
+        spans = zip(self.offsets[rows].tolist(), self.offsets[rows + 1].tolist())
+        return replace(
+            self,
+            ids=self.ids[rows],
+            floors=self.floors[rows],
+            offsets=offsets_of(self.sizes[rows]),
+            entries=np.concatenate([self.entries[:0], *(self.entries[a:b] for a, b in spans)]),
+        )
 
 
 @dataclass(frozen=True)
-class _LongLists:
-    """Posting lists as the columns of a matrix of documents, and their maxima in each block."""
+class _Terms:
+    """Some of the terms of several queries, as numbers of posting lists, with their weights."""
 
+    offsets: np.ndarray
     lists: np.ndarray
-    impacts: np.ndarray
-    maxima: np.ndarray
+    weights: np.ndarray
 
+    def where(self, wanted: np.ndarray) -> "_Terms":
+        kept = np.flatnonzero(wanted)
+        offsets = np.searchsorted(kept, self.offsets)
+        return _Terms(offsets, self.lists.take(kept), self.weights.take(kept))
 
-class _Postings:
-    """Posting lists, each a bytes object that is copied as a whole.
 
-    A posting is one word: its impact as a double, with the document in place of the last bits.
-    """
+def _room(sizes: np.ndarray) -> np.ndarray:
+    """A factor that covers the rounding of two sums of so many products in single precision."""
+    return np.maximum(1 - 2 * (sizes + 4) * float(np.finfo(np.float32).eps), 0)
 
-    def __init__(self, lengths: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        words = impacts.view(np.int64) & -MAX_DOCS | docs
-        self.lists = to_binaries(8 * offsets_of(lengths), words).to_numpy(zero_copy_only=False)
 
-    def __getitem__(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        words = np.frombuffer(b"".join(self.lists[lists].tolist()), np.int64)
-        return words & MAX_DOCS - 1, (words & -MAX_DOCS).view(np.float64)
+def _still_reaching(found: list[tuple], thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the found queries and documents whose scores reach the thresholds, by document."""
+    rows, docs, scores = map(np.concatenate, zip(*found))
+    reached = np.flatnonzero(scores >= thresholds[rows])
+    reached = reached[np.argsort(docs[reached])]
+    return rows[reached], docs[reached]
 
 
-def _alike_together(sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray) -> np.ndarray:
-    """An order of documents that keeps the maxima of blocks tight.
+class ShardIndex:
+    """Posting lists of documents and their *impacts*, their own factor in a term's score.
 
-    Long documents come first, as they raise thresholds soonest. Among those of like length, the
-    most frequent word brings those of one language together.
+    Lists are numbered from the longest. The last one is empty, and stands for all unknown terms.
     """
-    spans = zip(offsets_of(sizes).tolist(), sizes.tolist())
-    commonest = [terms[at + impacts[at : at + n].argmax()] if n else 0 for at, n in spans]
-    return np.lexsort((-sizes, commonest, -np.frexp(sizes)[1]))
-
-
-class ShardIndex:
-    """Posting lists of documents and their *impacts*, their own factor in a term's score."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray):
-        """Invert documents that have ``sizes`` terms each."""
-        order = _alike_together(sizes, terms, impacts)
-        entries = ranges(offsets_of(sizes)[order], sizes[order])
-        codes, vocabulary = pd.factorize(terms[entries])
-        by_term = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
-        self.ids, self.vocabulary = ids[order], pd.Index(vocabulary)
-        self.lengths = np.bincount(codes)
-        docs = owners(sizes[order])[by_term]
-        self.postings = _Postings(self.lengths, docs, impacts[entries[by_term]])
-        self.n_blocks = -(-len(ids) // BLOCK_DOCS)
+        """Invert documents that have ``sizes`` terms each. Like ones should be neighbours."""
+        self.ids, self.n_blocks = ids, -(-len(ids) // BLOCK_DOCS)
+        self.block_docs = -(-len(ids) // self.n_blocks)
+        self.width = self.n_blocks * self.block_docs
         self.n_blocks_scored = 0
-        self._long = None
-
-    def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """Each query's ``k`` best documents, of those that score above 0 and reach its ``floor``.
-
-        Queries have ``query_id``, ``floor``, and lists of ``terms``, ``weights`` and ``common``.
-        A score is added up in the order of those lists, so it is the same in every shard.
+        self._offsets, self._impacts = offsets_of(sizes), impacts
+        self._lists = self._number_lists(terms)
+        docs = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(self.width)), sizes)
+        self._invert(self._lists, docs, impacts.astype(np.float32))
+        self._one_doc = np.zeros(len(self.lengths))
+        n_queries = max(_WALK_CELLS // max(self.width, self._long.shape[1]), 1)
+        self._accumulators = np.empty((n_queries, self.width), np.float32)
+
+    def _number_lists(self, terms: np.ndarray) -> np.ndarray:
+        codes, vocabulary = pd.factorize(terms, size_hint=_STEP_ENTRIES)
+        lengths = np.bincount(codes)
+        order = np.argsort(-lengths)
+        self.vocabulary, self.lengths = pd.Index(vocabulary[order]), np.append(lengths[order], 0)
+        return np.argsort(order).astype(np.int32)[codes]
+
+    def _invert(self, lists: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
+        """Keep each list in runs, and the longest ones also as a matrix for each block."""
+        by_list = lists.astype(np.int64) << 32
+        by_list |= np.arange(len(lists), dtype=np.int32)
+        by_list.sort()
+        by_list &= 0xFFFFFFFF
+        lists, docs, impacts = lists[by_list], docs[by_list], impacts[by_list]
+        del by_list
+        offsets = offsets_of(self.lengths)
+        self._maxima = np.append(np.maximum.reduceat(impacts, offsets[:-2]), np.float32(0))
+
+        n_runs = -(-self.lengths // _RUN)
+        firsts = offsets_of(n_runs)
+        self._runs = np.column_stack([firsts[:-1], n_runs]).astype(np.int32)
+        places = ranges(_RUN * firsts[:-1], self.lengths)
+        # The filling adds nothing, and to changing documents: additions to one would have to queue.
+        self._run_docs = np.resize(np.arange(self.width, dtype=docs.dtype), (firsts[-1], _RUN))
+        self._run_impacts = np.zeros((firsts[-1], _RUN), np.float32)
+        self._run_docs.ravel()[places], self._run_impacts.ravel()[places] = docs, impacts
+
+        n_long = np.count_nonzero(self.lengths * _CELLS_PER_POSTING > self.width)
+        n_long = min(n_long, _LONG_CELLS // self.width)
+        blocks, places = np.divmod(docs[: offsets[n_long]], self.block_docs)
+        self._long = np.zeros((self.n_blocks, n_long, self.block_docs), np.float32)
+        self._long[blocks, lists[: len(blocks)], places] = impacts[: len(blocks)]
+        self._block_maxima = self._long.max(axis=2)
+
+    def search(self, queries: QueryBatch | pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each query's ``k`` best documents, of those that score above 0 and reach its floor.
+
+        A score is added up in the order of the query's terms, so it is the same in every shard.
         """
-        offsets, terms = from_lists(queries["terms"])
-        lists, is_common = self.vocabulary.get_indexer(terms), from_lists(queries["common"])[1]
-        known = _Terms(offsets, lists, from_lists(queries["weights"])[1])
-        partial = self._partial_scores(known.where((lists >= 0) & ~is_common))
-        common = known.where((lists >= 0) & is_common)
-        columns, long_lists = pd.factorize(common.lists, sort=True)
-        common = _Terms(common.offsets, columns, common.weights)
-        self._unpack(long_lists)
-
-        floors = queries["floor"].to_numpy()
-        rows, docs = self._contenders(partial, common, floors, k)
-        rest = np.concatenate([[], *self._common_scores(common, rows, docs)])
-        scores = partial[rows, docs] + rest
-        order = np.lexsort((self.ids[docs], -scores, rows))
-        top = order[(ranges(0, np.bincount(rows)) < k) & (scores >= floors[rows])[order]]
-        hits = {"doc_id": self.ids[docs[top]], "score": scores[top]}
-        return pa.record_batch({"query_id": queries["query_id"].take(rows[top])} | hits)
-
-    def _unpack(self, lists: np.ndarray) -> None:
-        if self._long is None or not np.array_equal(self._long.lists, lists):
-            impacts = np.zeros((self.n_blocks * BLOCK_DOCS, len(lists)))
-            docs, values = self.postings[lists]
-            impacts[docs, owners(self.lengths[lists])] = values
-            maxima = impacts.reshape(self.n_blocks, BLOCK_DOCS, len(lists)).max(axis=1)
-            self._long = _LongLists(lists, impacts, maxima.astype(np.float32))
-
-    def _partial_scores(self, rare: _Terms) -> np.ndarray:
-        """What the rare terms add up to, by query and document."""
-        lengths = self.lengths[rare.lists]
-        postings = offsets_of(lengths)[rare.offsets]
-        partial = np.empty((len(postings) - 1, self.n_blocks * BLOCK_DOCS))
-        for step in batches_by_weight(np.diff(postings), _STEP_ENTRIES):
-            terms = slice(rare.offsets[step.start], rare.offsets[step.stop])
-            docs, gains = self.postings[rare.lists[terms]]
-            gains *= np.repeat(rare.weights[terms], lengths[terms])
+        if not isinstance(queries, QueryBatch):
+            queries = QueryBatch.of(queries)
+        lists = self.vocabulary.get_indexer(queries.terms)
+        lists += (lists < 0) * len(self.lengths)
+        most = (queries.weights * self._maxima[lists]).take(queries.entries)
+        bounds = np.add.reduceat(most, queries.offsets[:-1])
+        hopeful = np.flatnonzero(bounds > queries.floors * _room(queries.sizes))
+        hits = [(queries.ids[:0], self.ids[:0], np.empty(0))]
+        if n_walks := -(-len(hopeful) // len(self._accumulators)):
+            walks, lists = np.array_split(hopeful, n_walks), lists.astype(np.int32)
+            hits += [self._best(queries.take(rows), lists, k) for rows in walks]
+        return pa.record_batch([*map(np.concatenate, zip(*hits))], ["query_id", "doc_id", "score"])
+
+    def _best(self, queries: QueryBatch, lists: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The query ids, document ids and scores of the hits of one walk."""
+        entries = queries.entries.astype(np.intp)
+        terms = _Terms(queries.offsets, lists.take(entries), queries.weights.take(entries))
+        rows, docs, scores = np.empty(0, int), np.empty(0, int), np.empty(0)
+        for new_rows, new_docs in self._contenders(terms, queries.floors, k):
+            rows, docs = np.append(rows, new_rows), np.append(docs, new_docs)
+            scores = np.concatenate([scores, *self._exact_scores(terms, new_rows, new_docs)])
+            order = np.lexsort((self.ids[docs], -scores, rows))
+            reached = scores >= queries.floors[rows]
+            top = order[(ranges(0, np.bincount(rows)) < k) & reached[order]]
+            rows, docs, scores = rows[top], docs[top], scores[top]
+        return queries.ids[rows], self.ids[docs], scores
+
+    def _long_weights(self, terms: _Terms) -> np.ndarray:
+        """Each query's weights of the long lists.
+
+        Lists count as long while they join so many of these queries with so many documents that a
+        matrix product is the quicker way through them.
+        """
+        n_queries, most = len(terms.offsets) - 1, self._long.shape[1]
+        n_users = np.bincount(np.minimum(terms.lists, most), minlength=most)[:most]
+        saved = n_users * self.lengths[:most] * _CELLS_PER_POSTING - n_queries * self.width
+        n_long = int(offsets_of(saved).argmax())
+        long = terms.where(terms.lists < n_long)
+        cells = np.repeat(n_long * np.arange(n_queries), np.diff(long.offsets)) + long.lists
+        weights = np.zeros((n_queries, n_long), np.float32)
+        np.add.at(weights.ravel(), cells, long.weights.astype(np.float32))
+        return weights
+
+    def _partial_scores(self, short: _Terms) -> np.ndarray:
+        """What the short lists add up to, by query and document."""
+        firsts, n_runs = self._runs.take(short.lists, axis=0).T
+        before, weights = offsets_of(n_runs), short.weights.astype(np.float32)
+        shifts, postings = firsts - before[:-1], _RUN * before[short.offsets]
+        partial = self._accumulators[: len(postings) - 1]
+        for step in batches_by_weight(np.diff(postings) + self.width, _STEP_ENTRIES):
+            terms = slice(short.offsets[step.start], short.offsets[step.stop])
+            term = owners(n_runs[terms])
+            runs = shifts[terms].take(term) + np.arange(before[terms.start], before[terms.stop])
+            docs = self._run_docs.take(runs, axis=0).ravel().astype(np.intp)
+            gains = self._run_impacts.take(runs, axis=0).ravel()
+            gains *= weights[terms].repeat(_RUN).reshape(-1, _RUN).take(term, axis=0).ravel()
             bounds = postings[step.start : step.stop + 1] - postings[step.start]
+            partial[step].view(np.uint8).fill(0)
             for scores, (start, end) in zip(partial[step], pairwise(bounds.tolist())):
-                scores.fill(0)
                 np.add.at(scores, docs[start:end], gains[start:end])
         return partial
 
     def _contenders(
-        self, partial: np.ndarray, common: _Terms, floors: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Walk the blocks. Returns the queries and documents that reach the final thresholds."""
-        weights = np.zeros((len(partial), len(self._long.lists)), np.float32)
-        cells = owners(np.diff(common.offsets)) * weights.shape[1] + common.lists
-        np.add.at(weights.ravel(), cells, common.weights.astype(np.float32))
-        leading = np.maximum.reduceat(partial, range(0, partial.shape[1], BLOCK_DOCS), axis=1)
-        bounds = leading.T + self._long.maxima @ weights.T
-
-        best = np.zeros((len(partial), k))
-        thresholds = np.maximum(floors * _ROOM, np.finfo(float).tiny)
+        self, terms: _Terms, floors: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk the blocks. Yields the queries and ascending documents that reach the thresholds.
+
+        They wait for the final thresholds, unless ties make them too many to hold.
+        """
+        weights = self._long_weights(terms)
+        n_long = weights.shape[1]
+        short = terms.where((terms.lists >= n_long) & (terms.lists < len(self.vocabulary)))
+        partial = self._partial_scores(short).reshape(-1, self.n_blocks, self.block_docs)
+        bounds = partial.max(axis=2).T + self._block_maxima[:, :n_long] @ weights.T
+
+        best, room = np.zeros((len(partial), k), np.float32), _room(np.diff(terms.offsets))
+        thresholds = np.maximum(floors * room, np.finfo(float).tiny)
         found = []
         for block, bound in enumerate(bounds):
             rows = np.flatnonzero(bound >= thresholds)
+            if not len(rows):
+                continue
             self.n_blocks_scored += len(rows)
-            docs = slice(block * BLOCK_DOCS, (block + 1) * BLOCK_DOCS)
-            scores = partial[rows, docs] + weights[rows] @ np.float32(self._long.impacts[docs]).T
-            at, places = np.divmod(np.flatnonzero(scores >= thresholds[rows, None]), BLOCK_DOCS)
-            found.append((rows[at], docs.start + places, scores[at, places]))
-
-            improved = np.unique(at)
+            wanted = rows if len(rows) < len(partial) else slice(None)
+            scores = weights[wanted] @ self._long[block, :n_long]
+            scores += partial[wanted, block]
+            improved = np.flatnonzero(scores.max(axis=1) >= thresholds[rows])
             rows, scores = rows[improved], scores[improved]
-            best[rows] = np.sort(np.hstack([best[rows], scores]))[:, -k:]
-            thresholds[rows] = np.maximum(thresholds[rows], best[rows, 0] * _ROOM)
-        rows, docs, scores = map(np.concatenate, zip(*found))
-        reached = scores >= thresholds[rows]
-        return rows[reached], docs[reached]
 
-    def _common_scores(
-        self, common: _Terms, rows: np.ndarray, docs: np.ndarray
+            best[rows] = np.sort(np.hstack([best[rows], scores]))[:, -k:]
+            thresholds[rows] = np.maximum(thresholds[rows], best[rows, 0] * room[rows])
+            at, places = np.nonzero(scores >= thresholds[rows, None])
+            found.append((rows[at], block * self.block_docs + places, scores[at, places]))
+            if sum(len(each[0]) for each in found) > _STEP_ENTRIES:
+                yield _still_reaching(found, thresholds)
+                found = []
+        if found:
+            yield _still_reaching(found, thresholds)
+
+    def _exact_scores(
+        self, terms: _Terms, rows: np.ndarray, docs: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """What the common terms add up to for these queries and documents, in portions."""
-        counts = np.diff(common.offsets)[rows]
-        for step in batches_by_weight(counts + 1, _STEP_ENTRIES):
-            terms, pairs = ranges(common.offsets[rows[step]], counts[step]), owners(counts[step])
-            impacts = self._long.impacts[docs[step][pairs], common.lists[terms]]
-            yield np.bincount(pairs, impacts * common.weights[terms], len(counts[step]))
+        """The scores of these queries and ascending documents in double precision, by document."""
+        starts, ends = terms.offsets[rows], terms.offsets[rows + 1]
+        before = offsets_of(ends - starts)
+        for first, last in pairwise(run_bounds(docs).tolist()):
+            own = slice(self._offsets[docs[first]], self._offsets[docs[first] + 1])
+            held = self._lists[own].astype(np.intp)
+            asked = list(map(slice, starts[first:last].tolist(), ends[first:last].tolist()))
+            self._one_doc[held] = self._impacts[own]
+            gains = self._one_doc.take(np.concatenate([terms.lists[span] for span in asked]))
+            gains *= np.concatenate([terms.weights[span] for span in asked])
+            self._one_doc[held] = 0
+            yield np.add.reduceat(gains, before[first:last] - before[first])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coldframe.llm import queries
+from coldframe.llm import queries, search
 from coldframe.llm.search import Ranking, top_k
 from coldframe.llm.wand import ShardIndex
 from tests.llm.support import documents, plain_words, prose, table_rows
@@ -67,3 +67,59 @@ def test_block_maxima_spare_most_documents_their_scoring():
 def test_empty_tables(spark):
     some, none = documents(spark, ["a b"]), documents(spark, [])
     assert top_k(none, as_queries(some)).count() == top_k(some, as_queries(none)).count() == 0
+
+
+def test_longest_documents_go_first_and_shards_hold_one_language(spark, monkeypatch):
+    # Two made-up languages without a word in common, each with its own most frequent word.
+    rng = random.Random(3)
+    languages = [("x ", "abcd"), ("y ", "efgh")]
+    sizes = [rng.randint(5, 60) for _ in range(400)]
+    texts = [word * n + prose(rng, n, letters) for n in sizes for word, letters in languages]
+    waves, hits = [], search._hits
+
+    def watched(docs, *rest):
+        waves.append(docs.withColumn("shard", F.spark_partition_id()).collect())
+        return hits(docs, *rest)
+
+    monkeypatch.setattr(search, "_hits", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    asked = as_queries(documents(spark, texts[:20]))
+    found = top_k(documents(spark, texts), asked, Ranking(3, shard_postings=3000))
+    docs = list(enumerate(texts))
+    assert rows_of(found) == list(brute_force(docs, docs[:20], 3))
+
+    first, second = waves
+    assert sorted(row.doc_id for row in first + second) == list(range(len(texts)))
+    assert min(len(row.text) for row in first) >= max(len(row.text) for row in second)
+    shards = Counter(row.shard for row in second)
+    assert len({(row.shard, row.text[0]) for row in second}) <= len(shards) + 1
+    assert len(shards) >= 20 and max(shards.values()) < 2 * min(shards.values())
+
+
+def test_a_shard_that_cannot_reach_the_floor_is_not_read(monkeypatch):
+    index = ShardIndex(np.arange(100), np.ones(100, int), np.arange(100), np.ones(100))
+    monkeypatch.setattr(index, "_partial_scores", lambda _: pytest.fail("postings were read"))
+    query = {"query_id": 1, "floor": 3.1, "terms": [4, 5, 777], "weights": [1.0, 2.0, 9.0]}
+    assert len(index.search(pa.RecordBatch.from_pylist([query]), k=2)) == 0
+
+
+@pytest.mark.parametrize("spread", [1, 1e-9, 0])
+def test_index_ranks_scores_that_are_apart_close_or_equal(spread):
+    rng = np.random.default_rng(5)
+    held = rng.random((2000, 300)) < 3 / np.arange(1, 301) ** 1.5
+    impacts = held * (1 + spread * rng.random(held.shape))
+    weights = (rng.random((300, 300)) < 1 / np.arange(1, 301) ** 1.5) * rng.integers(1, 4, 300)
+    ids = rng.permutation(len(held))
+    index = ShardIndex(ids, held.sum(axis=1), held.nonzero()[1], impacts[held])
+    asked = [
+        {"query_id": n, "floor": 0.0, "terms": row.nonzero()[0], "weights": 1.0 * row[row > 0]}
+        for n, row in enumerate(weights)
+    ]
+    hits = index.search(pa.RecordBatch.from_pylist(asked), k=4)
+    expected = [ids[np.lexsort((ids, -scores))[:4]] for scores in weights @ impacts.T]
+    assert hits["doc_id"].to_pylist() == np.concatenate(expected).tolist()
+
+
+def test_documents_without_words_are_never_found(spark):
+    blank, asked = documents(spark, [None, "", "..."]), as_queries(documents(spark, ["a b"]))
+    assert top_k(blank, asked).count() == 0
