@@ -13,7 +13,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from coldframe.queries.project import EMBEDDED_DATABASE
+from coldframe.queries import ingestion
+from coldframe.queries.project import EMBEDDED_DATABASE, SCHEMAS, sql_table, table_path
 from coldframe.session import materialize, scratch_folder, temporary_table
 from coldframe.sources import csv, files, parquet
 from coldframe.sources.dataset import Dataset
@@ -228,6 +229,28 @@ def test_sql_login_comes_from_the_session_and_is_never_shown(spark, settings):
     assert "made-up" not in repr(table)
 
 
+@pytest.mark.parametrize("master", ["local", "local[4]", "local[*]", "local[4,2]"])
+def test_single_process_falls_back_on_the_embedded_database(spark, monkeypatch, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    assert sql_table(spark, "staging") == SqlTable("staging", EMBEDDED_DATABASE)
+
+
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_collecting_on_separate_executors_needs_a_configured_database(
+    spark, settings, monkeypatch, tmp_path, master
+):
+    folder = str(tmp_path)
+    delivered = {"measurements": (1, 7, 5.1, 3.5, 1.4, 0.2, None), "row_targets": (1, 2, None)}
+    for name, row in delivered.items():
+        from_rows(spark, [row], SCHEMAS[name]).write.parquet(table_path(folder, name))
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(ValueError, match="spark.coldframe.jdbc.url"):
+        ingestion.collect_job(spark, folder)
+    settings({"spark.coldframe.jdbc.url": "jdbc:derby:memory:configured;create=true"})
+    staged = ingestion.collect_job(spark, folder).drop("ingested_at")
+    assert rows_of(staged) == [(1, 7, 5.1, 3.5, 1.4, 0.2, 2)]
+
+
 def test_record_is_never_overwritten(spark, tmp_path):
     log = RecordLog(spark, f"{tmp_path}/log")
     assert log.latest() is None
