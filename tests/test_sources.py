@@ -251,6 +251,20 @@ def test_collecting_on_separate_executors_needs_a_configured_database(
     assert rows_of(staged) == [(1, 7, 5.1, 3.5, 1.4, 0.2, 2)]
 
 
+@pytest.mark.parametrize("master", ["local-cluster[2,1,1024]", "yarn"])
+def test_parallel_read_on_separate_executors_needs_a_configured_database(
+    spark, settings, monkeypatch, tmp_path, master
+):
+    folder = str(tmp_path)
+    lake = [(1, 7, 5.1, 3.5, 1.4, 0.2, 0), (2, None, 6.3, 3.3, 6.0, 2.5, 2)]
+    from_rows(spark, lake, SCHEMAS["lake_rows"]).write.parquet(table_path(folder, "lake_rows"))
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(ValueError, match="spark.coldframe.jdbc.url"):
+        ingestion.sql_parallel_read(spark, folder)
+    settings({"spark.coldframe.jdbc.url": "jdbc:derby:memory:configured;create=true"})
+    assert rows_of(ingestion.sql_parallel_read(spark, folder)) == lake
+
+
 def test_record_is_never_overwritten(spark, tmp_path):
     log = RecordLog(spark, f"{tmp_path}/log")
     assert log.latest() is None
