language_id: score each document once

Symptom: Identifying languages took 229 CPU seconds per input GB, two thirds of them in Python.
Evidence: Training documents were scored against the same centroids twice, for the rejection radii (34 of 117 task seconds on 0.51 GB) and again for the result (41).
Fix: Keep the scores, without the texts, in a table in the shared folder, and take both the radii and the result from it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 763 -> 696 s, shuffle 2.75 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5370 -> 3965 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.22 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 458 -> 425 s, shuffle 0.78 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.llm.arrays import from_lists, offsets_of, owners, run_bounds
@@ -29,7 +29,10 @@ N_FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 1024
 DISTANCE_BINS = 1000
 
-PREDICTION = "lang string, score double, rejected boolean, centroid int"
+COVERAGE = 0.995
+MARGIN = 0.25
+
+PREDICTION = "lang string, score double, centroid int"
 
 
 @dataclass(frozen=True)
@@ -89,23 +92,28 @@ class LanguageModel:
     radii: np.ndarray
 
 
+def is_labelled() -> Column:
+    """Whether a row can be learned from: it has a ``lang``, and a letter in its ``text``."""
+    return F.col("lang").isNotNull() & text_or_empty("text").rlike(r"\p{L}")
+
+
 def fit_language_model(
     docs: DataFrame,
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
-    coverage: float = 0.995,
-    margin: float = 0.25,
+    coverage: float = COVERAGE,
+    margin: float = MARGIN,
+    with_radii: bool = True,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are left out.
 
     Centroids are clustered from at most ``sample_per_language`` distinct texts, chosen by hash.
-    The document frequencies come from all rows, and so do the radii: each takes in the share
-    ``coverage`` of the texts that its centroid identifies correctly, and then a cosine lower by
-    the share ``margin``, as new texts vary more than those that made the centroid.
+    The document frequencies come from all rows, and so do the radii; see :func:`fit_radii`.
+
+    For the radii every row is identified. A caller that will identify these rows anyway can save
+    that pass with ``with_radii=False``, and give its own result to :func:`fit_radii`.
     """
-    labelled = docs.select("lang", text_or_empty("text").alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    labelled = docs.where(is_labelled()).select("lang", text_or_empty("text").alias("text"))
     idf = _inverse_frequencies(labelled.select("text"))
 
     def cluster(sample: pa.Table) -> pa.Table:
@@ -118,7 +126,20 @@ def fit_language_model(
     found = found.toArrow().sort_by("lang")
     centroids = from_lists(found["centre"])[1].reshape(-1, N_FEATURES).T.copy()
     model = LanguageModel(idf, centroids, found["lang"].to_pylist(), np.ones(len(found)))
-    return replace(model, radii=margin + (1 - margin) * _radii(labelled, model, coverage))
+    if not with_radii:
+        return model
+    return fit_radii(identify_languages(labelled, model), model, coverage, margin)
+
+
+def fit_radii(
+    identified: DataFrame, model: LanguageModel, coverage: float = COVERAGE, margin: float = MARGIN
+) -> LanguageModel:
+    """The model with radii learned from the true ``lang`` and the ``language`` of labelled rows.
+
+    Each takes in the share ``coverage`` of the texts that its centroid identifies correctly, and
+    then a cosine lower by the share ``margin``, as new texts vary more than those that made it.
+    """
+    return replace(model, radii=margin + (1 - margin) * _radii(identified, model, coverage))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -138,16 +159,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         cosines[:, :none] = Vectors.weighing(texts, known.idf).times(known.centroids)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         nearest = np.where(has_letter, cosines.argmax(axis=1), none)
-        score = cosines[np.arange(len(texts)), nearest].clip(0, 1)
         fields = {
             "lang": pa.array([*known.languages, UNDETERMINED]).take(nearest),
-            "score": score,
-            "rejected": 1 - score > np.append(known.radii, 0)[nearest],
+            "score": cosines[np.arange(len(texts)), nearest].clip(0, 1),
             "centroid": pa.array(nearest, pa.int32(), mask=nearest == none),
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return docs.withColumn("language", map_texts("text", predict, PREDICTION))
+    identified = docs.withColumn("language", map_texts("text", predict, PREDICTION))
+    return reject_distant(identified, model)
+
+
+def reject_distant(identified: DataFrame, model: LanguageModel) -> DataFrame:
+    """Set ``language.rejected`` by the model's radii. The texts are not needed for that."""
+    lang, score, centroid = (F.col(f"language.{name}") for name in ("lang", "score", "centroid"))
+    radius = F.coalesce(F.get(F.lit(model.radii), centroid), F.lit(0.0))
+    rejected = (1 - score > radius).alias("rejected")
+    return identified.withColumn("language", F.struct(lang, score, rejected, centroid))
 
 
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
@@ -199,9 +227,9 @@ def _spherical_kmeans(texts: pa.Array, idf: np.ndarray, k: int, max_rounds: int
     return centres
 
 
-def _radii(labelled: DataFrame, model: LanguageModel, coverage: float) -> np.ndarray:
+def _radii(identified: DataFrame, model: LanguageModel, coverage: float) -> np.ndarray:
     distance = F.floor((1 - F.col("language.score")) * DISTANCE_BINS)
-    cells = identify_languages(labelled, model).groupBy("language.centroid", distance)
+    cells = identified.groupBy("language.centroid", distance)
     n_right = F.count_if(F.col("language.lang") == F.col("lang"))
     histogram = np.zeros((len(model.languages), DISTANCE_BINS + 1))
     for centroid, step, n in cells.agg(n_right).collect():

@@ -18,6 +18,7 @@ from coldframe.llm import (
     warc,
 )
 from coldframe.llm.pigeonhole import Similarity
+from coldframe.llm.staging import stored
 from coldframe.llm.url_filter import ALLOW, BLOCK, Rule
 from coldframe.session import scratch_folder
 
@@ -65,9 +66,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter of them."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(2))
-    model = language.fit_language_model(docs.where(~F.col("held_out")))
+    model = language.fit_language_model(docs.where(~F.col("held_out")), with_radii=False)
+    # The radii and the result need the same scores, so those are kept, without the texts.
+    scores = language.identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang", "language", language.is_labelled().alias("labelled")
+    )
+    scores = stored(scores, "languages")
+    model = language.fit_radii(scores.where(~F.col("held_out") & F.col("labelled")), model)
     predicted = F.col("language.lang").alias("lang_pred")
-    return language.identify_languages(docs, model).select(
+    return language.reject_distant(scores, model).select(
         "doc_id", "held_out", predicted, "language.score", "language.rejected"
     )
 

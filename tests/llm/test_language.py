@@ -4,17 +4,37 @@ import random
 import zlib
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from coldframe.llm import queries
+from coldframe.llm import language, queries
 from coldframe.llm.language import Vectors, fit_language_model, identify_languages
+from coldframe.llm.texts import map_texts
 from coldframe.sources.frames import from_rows
 from tests.llm.support import documents, prose, table_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 LABELLED = "lang string, text string"
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    """Documents with nulls, repeated ids, wrong labels and texts without a letter."""
+    rng = random.Random(3)
+    scripts = [("xx", "abcde"), ("yy", "αβγδε")]
+    pairs = [(lang, prose(rng, 60, letters).encode()) for lang, letters in scripts * 40]
+    # Made up for the test, as are the bytes that are not UTF-8.
+    odd = [None, b"", b"12 ?!", b"\xff\xe3\x80", b"\xc3" + pairs[0][1], b"1 " * 500 + pairs[1][1]]
+    pairs += [(lang, text) for lang in ("xx", None) for text in odd] * 4
+    pairs += [(None, "жук щи".encode())] * 4
+    rows = [(doc_id, *pair) for doc_id, pair in enumerate(pairs)]
+    rows += [*rows[::5], (0, *pairs[1]), (None, *pairs[2])]
+    docs = from_rows(spark, rows, "doc_id long, lang string, text binary")
+    folder = tmp_path_factory.mktemp("awkward")
+    docs.withColumn("text", docs.text.cast("string")).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
 def test_held_out_accuracy(spark, corpus_dir):
     truth = dict(table_rows(corpus_dir, "documents", "doc_id", "lang"))
     rows = queries.language_id(spark, corpus_dir).collect()
@@ -25,6 +45,46 @@ def test_held_out_accuracy(spark, corpus_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_each_document_is_scored_once(spark, awkward_dir, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def counting(text, compute, ddl):
+        def counted(texts):
+            n_scored.add(len(texts))
+            return compute(texts)
+
+        return map_texts(text, counted, ddl)
+
+    monkeypatch.setattr(language, "map_texts", counting)
+    rows = queries.language_id(spark, awkward_dir).collect()
+    assert n_scored.value == len(rows)
+
+
+def test_radii_from_kept_scores_equal_those_of_a_pass_of_their_own(spark, awkward_dir, monkeypatch):
+    fit_radii, models = language.fit_radii, []
+
+    def recorded(*arguments):
+        models.append(fit_radii(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(language, "fit_radii", recorded)
+    found = queries.language_id(spark, awkward_dir)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    docs = queries.read(spark, awkward_dir, "documents")
+    expected = identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out, "language.lang", "language.score", "language.rejected"
+    )
+    assert models[0].radii.tolist() == models[1].radii.tolist()
+    assert rows_of(found) == rows_of(expected)
+    assert {row.rejected for row in found.where("lang_pred != 'und'").collect()} == {False, True}
+
+
+def test_identifying_is_one_python_call_and_no_shuffle(spark):
+    model = fit_language_model(from_rows(spark, [("xx", "abc")], LABELLED))
+    plan = plan_of(identify_languages(documents(spark, ["abc"]), model))
+    assert plan.count("by_slices(") == 1 and "Exchange" not in plan
+
+
 def test_a_vector_does_not_depend_on_its_neighbours():
     def counts(texts):
         return [(f.tolist(), n.tolist()) for f, n in Vectors.counting(pa.array(texts)).rows()]
