language_id: look for a letter in a text's opening first

Symptom: Every scan of the documents spent JVM time on deciding whether a text has any letter.
Evidence: The regular expression turns the whole text into a Java string before it stops at the first letter. It ran in four scans, which took nearly all of the 59 JVM CPU seconds per GB.
Fix: Search the first 64 bytes, and the whole text only where they hold no letter. The same rows are learned from.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 763 -> 696 s, shuffle 2.75 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5370 -> 3965 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.22 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 458 -> 425 s, shuffle 0.78 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -94,7 +94,10 @@ class LanguageModel:
 
 def is_labelled() -> Column:
     """Whether a row can be learned from: it has a ``lang``, and a letter in its ``text``."""
-    return F.col("lang").isNotNull() & text_or_empty("text").rlike(r"\p{L}")
+    # A regular expression decodes all it is given, and the first bytes nearly always suffice.
+    opening = F.col("text").cast("binary").substr(1, 64).cast("string")
+    has_letter = opening.rlike(r"\p{L}") | text_or_empty("text").rlike(r"\p{L}")
+    return F.col("lang").isNotNull() & has_letter
 
 
 def fit_language_model(

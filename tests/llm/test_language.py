@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy, rejection, and texts without a language."""
 
 import random
+import re
 import zlib
 
 import pyarrow as pa
@@ -85,6 +86,23 @@ def test_identifying_is_one_python_call_and_no_shuffle(spark):
     assert plan.count("by_slices(") == 1 and "Exchange" not in plan
 
 
+def test_the_opening_is_searched_for_a_letter_before_the_whole_text(spark, awkward_dir):
+    docs = queries.read(spark, awkward_dir, "documents")
+    plan = plan_of(docs.where(language.is_labelled()).select("doc_id"))
+    assert re.search(r"RLIKE\(cast\(substr.* OR RLIKE", plan)
+
+
+def test_a_letter_counts_wherever_it_stands(spark):
+    # Made up for the test: letters, signs and broken UTF-8, at each distance from the start.
+    letters = [b"a", "é".encode(), "漢".encode(), "𐐀".encode(), b"\xe3a"]
+    others = [b"", "€".encode(), b"\xe6\xbc", b"\xc1\xa1", b"\xed\xa0\x80"]
+    rows = [("xx", b"1" * n + end, end in letters) for n in range(70) for end in letters + others]
+    rows += [("xx", None, False), (None, b"a", False)]
+    docs = from_rows(spark, rows, "lang string, text binary, wanted boolean")
+    kept = docs.withColumn("text", docs.text.cast("string")).where(language.is_labelled())
+    assert rows_of(kept.select("wanted")) == [(True,)] * 70 * len(letters)
+
+
 def test_a_vector_does_not_depend_on_its_neighbours():
     def counts(texts):
         return [(f.tolist(), n.tolist()) for f, n in Vectors.counting(pa.array(texts)).rows()]
