@@ -1,5 +1,6 @@
 """A repeatable shuffle of a whole table, and the shards and mini-batches that follow from it."""
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,6 +14,9 @@ from coldframe.session import shuffle_tasks
 BUCKETS_PER_TASK = 256
 MAX_BUCKET_BITS = 18
 
+# A small table is not spread over more tasks than it can give about this many rows each.
+MIN_ROWS_PER_TASK = 20_000
+
 # The copies of one row are dealt to the tasks in runs of this length.
 COPIES_PER_RUN = 2**16
 
@@ -32,19 +36,24 @@ def shuffle_rows(rows: DataFrame, key: str = "row_id", seed: int = 0) -> Shuffle
     at the same one. No task sorts the table: the digest's leading bits cut it into even buckets,
     and a position is the rank in the bucket plus the size of the buckets before it.
     """
-    bits = min((shuffle_tasks(rows.sparkSession) * BUCKETS_PER_TASK).bit_length(), MAX_BUCKET_BITS)
+    max_tasks = shuffle_tasks(rows.sparkSession)
+    bits = min((max_tasks * BUCKETS_PER_TASK).bit_length(), MAX_BUCKET_BITS)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))
-    bucket = F.shiftright(F.conv(F.substring("_digest", 1, 6), 16, 10).cast("int"), 24 - bits)
-    bucketed = rows.withColumn("_digest", digest).withColumn("_bucket", bucket)
+    bucket = F.shiftright(F.conv(F.substring(digest, 1, 6), 16, 10).cast("int"), 24 - bits)
 
-    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    sizes = dict(rows.groupBy(bucket).count().collect())
     if None in sizes:
         raise ValueError(f"{sizes[None]} rows have no {key} to be shuffled by")
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(2**bits))]
 
+    # A digest does not compress, so it is computed again after the shuffle instead of sent along.
+    n_tasks = max(1, min(max_tasks, math.ceil(starts[-1] / MIN_ROWS_PER_TASK)))
+    dealt = rows.repartition(n_tasks, bucket)
+    bucketed = dealt.withColumns({"_digest": F.unhex(digest), "_bucket": bucket})
+
     in_bucket = Window.partitionBy("_bucket").orderBy("_digest", column(key))
     position = F.get(long_array(starts), "_bucket") + F.row_number().over(in_bucket) - 1
-    numbered = bucketed.withColumn("_digest", F.unhex("_digest")).withColumn("position", position)
+    numbered = bucketed.withColumn("position", position)
     return Shuffled(numbered.drop("_digest", "_bucket"), starts[-1])
 
 
