@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldframe.functions.columns import column, long_array
@@ -29,12 +29,17 @@ class Shuffled:
     n_rows: int
 
 
-def shuffle_rows(rows: DataFrame, key: str = "row_id", seed: int = 0) -> Shuffled:
+def shuffle_rows(
+    rows: DataFrame, key: str = "row_id", seed: int = 0, contiguous: bool = False
+) -> Shuffled:
     """Number rows in the order of ``md5("<seed>:<key>")``. The key must be unique.
 
     The order depends on nothing but seed and keys, so a retried task or another cluster arrives
     at the same one. No task sorts the table: the digest's leading bits cut it into even buckets,
     and a position is the rank in the bucket plus the size of the buckets before it.
+
+    Buckets are dealt to the tasks in turn, so that all tasks share in any large batch. With
+    ``contiguous``, each task gets one unbroken run of positions, which keeps small batches whole.
     """
     max_tasks = shuffle_tasks(rows.sparkSession)
     bits = min((max_tasks * BUCKETS_PER_TASK).bit_length(), MAX_BUCKET_BITS)
@@ -46,15 +51,32 @@ def shuffle_rows(rows: DataFrame, key: str = "row_id", seed: int = 0) -> Shuffle
         raise ValueError(f"{sizes[None]} rows have no {key} to be shuffled by")
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(2**bits))]
 
+    n_rows = starts.pop()
+    n_tasks = max(1, min(max_tasks, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    if contiguous:
+        bucket, starts = _renumbered_into_runs(bucket, starts, n_tasks)
+
     # A digest does not compress, so it is computed again after the shuffle instead of sent along.
-    n_tasks = max(1, min(max_tasks, math.ceil(starts[-1] / MIN_ROWS_PER_TASK)))
-    dealt = rows.repartition(n_tasks, bucket)
+    dealt = rows.repartitionById(n_tasks, bucket)
     bucketed = dealt.withColumns({"_digest": F.unhex(digest), "_bucket": bucket})
 
     in_bucket = Window.partitionBy("_bucket").orderBy("_digest", column(key))
     position = F.get(long_array(starts), "_bucket") + F.row_number().over(in_bucket) - 1
     numbered = bucketed.withColumn("position", position)
-    return Shuffled(numbered.drop("_digest", "_bucket"), starts[-1])
+    return Shuffled(numbered.drop("_digest", "_bucket"), n_rows)
+
+
+def _renumbered_into_runs(
+    bucket: Column, starts: list[int], n_tasks: int
+) -> tuple[Column, list[int]]:
+    """Buckets and their starts, numbered so that dealing in turn gives each task adjacent ones.
+
+    For two tasks, the buckets 0 to 5 become 0, 2, 4, 1, 3, 5.
+    """
+    per_task = math.ceil(len(starts) / n_tasks)
+    renumbered = bucket % per_task * n_tasks + (bucket / per_task).cast("int")
+    padded = starts + [0] * (per_task * n_tasks - len(starts))
+    return renumbered, [start for turn in range(per_task) for start in padded[turn::per_task]]
 
 
 def draw_lots(rows: DataFrame, seed: int = 0) -> DataFrame:

@@ -70,7 +70,7 @@ def gradients_per_step(
     A step's gradient is the mean over its workers' batches. One far above the others points to
     rows that would throw training off.
 
-    The shuffle leaves long runs of positions together, so nearly every step is measured whole
+    The shuffle gives each task one run of positions, so nearly every step is measured whole
     where it lies. Only a step that straddles two runs sends partial gradients on to be added.
     """
     step_rows = workers * batch_size
@@ -90,7 +90,7 @@ def gradients_per_step(
         return {"step": steps[starts], "n_rows": sizes, "loss": losses, "gradient": gradients}
 
     examples = usable_examples(rows, model)
-    stepped = assign_steps(shuffle_rows(examples, seed=seed), workers, batch_size)
+    stepped = assign_steps(shuffle_rows(examples, seed=seed, contiguous=True), workers, batch_size)
     schema = "step bigint, n_rows bigint, loss double, gradient array<double>"
     added = """reduce(collect_list(gradient), array(0D),
                       (total, part) -> zip_with(total, part, (a, b) -> coalesce(a, 0D) + b))"""

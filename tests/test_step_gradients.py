@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from coldframe.model import kernels
-from coldframe.operators import batching
+from coldframe.operators import batching, gradients
 from coldframe.operators.gradients import gradients_per_step
+from coldframe.operators.tally import condense
 from coldframe.schema import LAKE_SCHEMA
 from coldframe.sources.frames import from_rows
 from tests.support import flowers, random_model, rows_of
+from tests.test_preparation import digest_order
 
 
 def test_only_key_target_and_features_are_shuffled(spark):
@@ -28,6 +30,30 @@ def test_tasks_grow_with_the_rows_up_to_the_shuffle_setting(spark, monkeypatch,
     assert batching.shuffle_rows(spark.range(n_rows), "id").rows.rdd.getNumPartitions() == n_tasks
 
 
+@pytest.mark.parametrize("tasks", [1, 7, 8])
+def test_contiguous_tasks_hold_the_same_positions_in_order(spark, settings, monkeypatch, tasks):
+    settings({"spark.sql.shuffle.partitions": str(tasks)})
+    monkeypatch.setattr(batching, "MIN_ROWS_PER_TASK", 1)
+    rows = batching.shuffle_rows(spark.range(5000), "id", contiguous=True).rows
+    parts = rows.select("position", "id").rdd.glom().collect()
+    assert [row for part in parts for row in part] == list(enumerate(digest_order(5000)))
+    assert max(map(len, parts)) < 1.2 * 5000 / tasks
+
+
+def test_only_steps_between_two_tasks_send_partial_gradients(spark, monkeypatch):
+    pieces = []
+
+    def recorded(*arguments):
+        pieces.append(condense(*arguments))
+        return pieces[-1]
+
+    monkeypatch.setattr(gradients, "condense", recorded)
+    monkeypatch.setattr(batching, "MIN_ROWS_PER_TASK", 640)
+    gradients_per_step(flowers(spark, [0, 1] * 1280), random_model())
+    assert pieces[0].rdd.getNumPartitions() == 4
+    assert pieces[0].where("size(gradient) > 1").count() <= 2 * 3
+
+
 @pytest.mark.parametrize("n_ids", [0, 1, 1001])
 def test_steps_count_every_copy_and_no_unusable_row(spark, monkeypatch, n_ids):
     monkeypatch.setattr(batching, "MIN_ROWS_PER_TASK", 200)
